@@ -6,7 +6,7 @@ into the session's time zone, which shifts times in a daylight-saving gap. These
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,13 +31,16 @@ def duration(length: timedelta) -> Column:
     return F.expr(_interval(length))
 
 
-def seconds_in(interval: Column) -> Column:
-    """An interval in seconds, with its fraction."""
-    return interval.cast("decimal(18, 6)").cast("double")
+def seconds_between(start: str, end: str) -> Column:
+    """From one time to another in seconds, with the fraction."""
+    return (F.col(end) - F.col(start)).cast("decimal(18, 6)").cast("double")
 
 
-def seconds_between(start: str, end: str) -> Column:
-    return seconds_in(F.col(end) - F.col(start))
+def on_days(time: str, first_day: date, last_day: date) -> Column:
+    """True from the first day to the last. It compares the bare column, so it reaches the scan."""
+    first = datetime.combine(first_day, datetime.min.time())
+    last = datetime.combine(last_day, datetime.max.time())
+    return F.col(time).between(instant(first), instant(last))
 
 
 def slot_number(time: str, length: timedelta) -> Column:

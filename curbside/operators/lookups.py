@@ -32,7 +32,7 @@ def join_lookup(
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join on equally named keys in which null equals null."""
+    """An inner, left, semi or anti join on equally named keys in which null equals null."""
     renamed = {key: f"_other_{key}" for key in keys}
     equal = reduce(and_, [F.equal_null(key, other) for key, other in renamed.items()])
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())

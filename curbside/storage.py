@@ -19,6 +19,12 @@ def locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path made absolute, with the scheme of its file system."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = locate(spark, path)
     return file_system.exists(hadoop_path)
