@@ -53,7 +53,8 @@ def split_fields(record: str) -> str:
 
 def has_value(field: str, markers: Sequence[str] = MISSING_MARKERS) -> str:
     """False for a field that is absent, empty or a missing marker; never null."""
-    return f"({field} IS NOT NULL AND {field} NOT IN ({literals(dict.fromkeys(['', *markers]))}))"
+    spellings = literals(dict.fromkeys(["", *markers]))
+    return f"({field} IS NOT NULL AND {field} NOT IN ({spellings}))"
 
 
 def null_if_missing(field: str, markers: Sequence[str] = MISSING_MARKERS) -> str:

@@ -31,3 +31,12 @@ def evaluated_once(expression: str) -> str:
     would parse every record twice. It does not push a filter below the generator that it reads.
     """
     return f"explode(array({expression}))"
+
+
+def compiled_apart(expression: str) -> str:
+    """The expression, keeping the projection that holds it out of whole-stage code generation.
+
+    That would put all columns into one Java method, and the JVM only interprets a method of over
+    8,000 bytes. A lambda, even an idle one, makes Spark generate a method per column instead.
+    """
+    return f"if(exists(array(0), idle -> idle > 0), NULL, {expression})"

@@ -76,16 +76,28 @@ def convert_or_fail(value: str, source: DataType, target: DataType, column_name:
     return f"coalesce({convert(value, source, target)}, if({value} IS NULL, NULL, {failure}))"
 
 
-def form_of(text: str) -> str:
-    """The bit of the narrowest form that the text has."""
+def form_of(text: str, timestamps: bool = False) -> str:
+    """The bit of the narrowest form that the text has. Timestamps are text unless asked for.
+
+    Plain string tests come first, so that a usual value meets one pattern and no cast.
+    """
+    with_colon = TEXT_FORM
+    if timestamps:
+        is_time = f"{parse_as(text, TimestampNTZType())} IS NOT NULL"
+        with_colon = f"if({is_time}, {TIMESTAMP_FORM}, {TEXT_FORM})"
+    is_short = f"octet_length({text}) < 19"
+    fits_64_bits = f"({is_short} OR try_cast({text} AS bigint) IS NOT NULL)"
+    is_finite = (
+        f"({is_short} AND NOT contains({text}, 'e') AND NOT contains({text}, 'E') "
+        f"OR abs(try_cast({text} AS double)) < {_INFINITY})"
+    )
     return f"""CASE
         WHEN {text} IS NULL THEN {NO_VALUE}
-        WHEN {_matches(text, _INTEGER)} AND try_cast({text} AS bigint) IS NOT NULL
+        WHEN contains({text}, ':') THEN {with_colon}
+        WHEN NOT contains({text}, '.') AND {_matches(text, _INTEGER)} AND {fits_64_bits}
             THEN {INTEGER_FORM}
-        WHEN {_matches(text, _DECIMAL)} AND abs(try_cast({text} AS double)) < {_INFINITY}
-            THEN {DECIMAL_FORM}
+        WHEN {_matches(text, _DECIMAL)} AND {is_finite} THEN {DECIMAL_FORM}
         WHEN {text} IN ({_BOOLEANS}) THEN {BOOLEAN_FORM}
-        WHEN {parse_as(text, TimestampNTZType())} IS NOT NULL THEN {TIMESTAMP_FORM}
         ELSE {TEXT_FORM}
     END"""
 

@@ -6,16 +6,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DataType,
-    NumericType,
-    StringType,
-    StructType,
-    TimestampNTZType,
-)
-
-from curbside.functions.csv_text import null_if_missing
-from curbside.functions.sql_text import evaluated_once, identifier, literals
+from pyspark.sql.types import DataType, NumericType, StringType, StructType, TimestampNTZType
+
+from curbside.functions.csv_text import MISSING_MARKERS, has_value, null_if_missing
+from curbside.functions.sql_text import compiled_apart, evaluated_once, identifier, literals
 from curbside.functions.value_forms import parse_as
 from curbside.sources.delivery import Delivery
 
@@ -26,8 +20,8 @@ def texts_by_name(delivery: Delivery, names: Sequence[str]) -> DataFrame:
     """The records, with their fields rearranged to follow ``names``.
 
     Each file's own header says where a name is, case ignored; if it has the name twice, the
-    first place counts. Adds ``texts``, an array with null for absent fields and missing markers,
-    and ``surplus``, the record's length less the header's: negative if short, positive if long.
+    first place counts. Adds those ``places``; ``texts``, an array with null for absent fields and
+    missing markers; and ``surplus``, the record's length less the header's.
     """
     wanted = f"array({literals(name.lower() for name in names)})"
     found = "array_position(transform(header, given -> lower(given)), name)"
@@ -39,6 +33,7 @@ def texts_by_name(delivery: Delivery, names: Sequence[str]) -> DataFrame:
     value = null_if_missing("get(fields, place)", delivery.missing_markers)
     return delivery.records.join(layouts, "file_id").selectExpr(
         *delivery.records.columns,
+        "places",
         "size(fields) - width AS surplus",
         f"transform(places, place -> {value}) AS texts",
     )
@@ -57,14 +52,19 @@ def read_by_name(
     taken = {*rows.columns, "unfit", *FAULT_COLUMNS} & {name.lower() for name in schema.names}
     if taken:
         raise ValueError(f"reserved column names, rename them with header_names: {sorted(taken)}")
-    typed, unfit = [], []
+    columns, flags = [], []
     for place, field in enumerate(schema):
-        text, column = f"get(texts, {place})", identifier(field.name)
-        typed.append(f"{parse_as(text, field.dataType)} AS {column}")
-        always_fits = isinstance(field.dataType, StringType)
-        unfit.append("false" if always_fits else f"{column} IS NULL AND {text} IS NOT NULL")
-    flags = evaluated_once(f"array({', '.join(unfit)})")
-    return rows.selectExpr("*", *typed).selectExpr("*", f"{flags} AS unfit")
+        text = f"get(fields, get(places, {place}))"
+        is_present = has_value(text, delivery.missing_markers)
+        value = parse_as(text, field.dataType)
+        if isinstance(field.dataType, StringType) or delivery.missing_markers != MISSING_MARKERS:
+            # None of the usual markers fits another type, but one such as -999 would.
+            value = f"if({is_present}, {value}, NULL)"
+        columns.append(f"{value} AS {identifier(field.name)}")
+        flags.append(f"{value} IS NULL AND {is_present}")
+    unfit = compiled_apart(f"array({', '.join(flags)})")
+    typed = rows.selectExpr("*", *columns, f"{unfit} AS unfit")
+    return typed.withColumn("unfit", F.expr(evaluated_once("unfit")))
 
 
 def is_good() -> Column:
@@ -77,7 +77,7 @@ def good_records(
 ) -> DataFrame:
     """Only the good rows of :func:`read_by_name`, without its working columns."""
     rows = read_by_name(delivery, schema, header_names)
-    return rows.where(is_good()).drop("fields", "surplus", "texts", "unfit")
+    return rows.where(is_good()).drop("fields", "places", "surplus", "texts", "unfit")
 
 
 def with_faults(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -88,7 +88,7 @@ def with_faults(rows: DataFrame, schema: StructType) -> DataFrame:
         "*",
         f"if(surplus > 0, 'long_record', get({reasons}, {first_unfit})) AS reason",
         f"get(array({literals(schema.names)}), {first_unfit}) AS column_name",
-        f"get(texts, {first_unfit}) AS bad_value",
+        f"get(fields, get(places, {first_unfit})) AS bad_value",
     )
 
 

@@ -30,7 +30,7 @@ def first_copies(rows: DataFrame, row_id: str, compared: Sequence[str]) -> DataF
         mask, bits = f"_signs_{start}", []
         for bit, name in enumerate(doubles[start : start + _SIGNS_PER_MASK]):
             column = identifier(name)
-            bits.append(f"if({column} = 0 AND atan2({column}, -1) < 0, {1 << bit}L, 0L)")
+            bits.append(f"if({column} = 0 AND pow({column}, -1) < 0, {1 << bit}L, 0L)")
             values[name] = f"if(getbit({mask}, {bit}) = 1, -{column}, {column})"
         masks.append(F.min_by(F.expr(" | ".join(bits)), row_id).alias(mask))
     return (

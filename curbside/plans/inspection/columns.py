@@ -42,7 +42,7 @@ def profile_schemas(delivery: Delivery, time_columns: Sequence[str] = ()) -> Dat
 
     Only the ``time_columns`` can be timestamps. Long records are left out.
     """
-    shape = shape_of(field_values("fields", delivery.missing_markers))
+    shape = shape_of(field_values("fields", delivery.missing_markers), timestamps=True)
     shapes = records_within_header(delivery).select("file_id", shape.alias("shape"))
     is_time = f"array_contains(array({literals(time_columns)}), column_name)"
     inferred_type = (

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from curbside.functions.sql_text import literals
 from curbside.operators.by_name import texts_by_name
-from curbside.operators.conforming import present_as, with_timestamps
+from curbside.operators.conforming import with_timestamps
+from curbside.operators.inference import merged_shape, shape_of, type_names
 from curbside.plans.ingest.chunked import with_chunks
-from curbside.plans.ingest.refresh import LOADED_STATEMENTS, STANDARD_TRIP_FILES, screen_feed
+from curbside.plans.ingest.refresh import STANDARD_TRIP_FILES, screen_feed
 from curbside.plans.ingest.screening import LoadRules, ScreenedLoad
 from curbside.plans.inspection.files import shape
 from curbside.plans.reports.zone_report import label_trips
@@ -35,9 +36,15 @@ def csv_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accepted statement records, each column in the type that all its values allow."""
-    statements = screen_feed(spark, data_dir, "statements").typed()
-    return present_as(statements, LOADED_STATEMENTS)
+    """The type that all trip files together allow for each column, with and without null integers."""
+    records = texts_by_name(Archive.open(spark, data_dir, "trips").delivery(), TRIP_COLUMNS)
+    forms = merged_shape(len(TRIP_COLUMNS))
+    columns = F.arrays_zip(F.lit(list(TRIP_COLUMNS)), type_names(forms), type_names(forms, True))
+    return (
+        records.select(shape_of("texts").alias("shape"))
+        .agg(columns.alias("columns"))
+        .selectExpr("inline(columns) AS (column_name, inferred_type, type_with_gaps_as_double)")
+    )
 
 
 def row_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,13 @@
+-- The type that all trip records allow for each standard column.
+-- uses: archived_values, trip_columns
+SELECT name AS column_name,
+       CASE WHEN bool_and(form = 'BIGINT') THEN 'BIGINT'
+            WHEN bool_and(form IN ('BIGINT', 'DOUBLE')) THEN 'DOUBLE'
+            WHEN bool_and(form = 'BOOLEAN') THEN 'BOOLEAN'
+            ELSE 'STRING' END AS inferred_type,
+       CASE WHEN count(text) < (SELECT count(*) FROM archived_records WHERE feed = 'trips')
+             AND (inferred_type = 'BIGINT' OR count(text) = 0) THEN 'DOUBLE'
+            ELSE inferred_type END AS type_with_gaps_as_double
+FROM trip_columns
+LEFT JOIN (SELECT * FROM archived_values WHERE feed = 'trips' AND is_first_of_name) USING (name)
+GROUP BY name

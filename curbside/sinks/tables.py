@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -173,7 +174,7 @@ def replace_view(
 def superseded_folders(spark: SparkSession, table: str) -> list[str]:
     """Folders written for earlier versions of the table, or by runs that failed or still run."""
     namespace, name = _split_name(spark, table)
-    root = spark.catalog.getDatabase(namespace).locationUri
+    root = _location_of(spark, namespace)
     details = spark.sql(f"DESCRIBE TABLE EXTENDED {_quoted(spark, table)}").collect()
     location = [row.data_type for row in details if row.col_name == "Location"][-1]
     return [
@@ -195,7 +196,11 @@ def _quoted(spark: SparkSession, table: str) -> str:
 
 def _new_folder(spark: SparkSession, table: str) -> str:
     namespace, name = _split_name(spark, table)
-    return f"{spark.catalog.getDatabase(namespace).locationUri}/{unique_name(name)}"
+    return f"{_location_of(spark, namespace)}/{unique_name(name)}"
+
+
+def _location_of(spark: SparkSession, namespace: str) -> str:
+    return unquote(spark.catalog.getDatabase(identifier(namespace)).locationUri).rstrip("/")
 
 
 def _column_list(schema: StructType) -> str:
