@@ -40,7 +40,8 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     """Replace a table with the records of CSV files."""
     options = {"rules": _rules(args), "position": not args.no_position}
     if args.database:
-        load_csv_into_database(spark, _source(args), Database.from_environment(), args.table, **options)
+        database = Database.from_environment()
+        load_csv_into_database(spark, _source(args), database, args.table, **options)
     else:
         load_csv(spark, _source(args), args.table, **options)
 

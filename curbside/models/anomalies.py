@@ -57,7 +57,8 @@ SIGNALS = {
     ),
 }
 
-_GROUPS = {f"{name}_{reach}": name for name in SIGNALS for reach in ("close", "loose")}
+_REACHES = ("close", "loose")
+_GROUPS = {f"{name}_{reach}": name for name in SIGNALS for reach in _REACHES}
 
 
 def measure_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def measure_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     for name, signal in SIGNALS.items():
         at_least_one = f"if({signal.measure} < 1, 1, {signal.measure})"
         columns.append(f"1 + try_cast(100 * ln({at_least_one}) AS int) AS {name}")
-        for reach, shared in (("close", signal.close), ("loose", signal.loose)):
+        for reach, shared in zip(_REACHES, (signal.close, signal.loose)):
             parts = ", ".join(f"isnull({part}), {part}" for part in shared)
             columns.append(f"xxhash64('{name}_{reach}', {parts}) AS {name}_{reach}")
     described = with_boroughs(trips, zones, BOTH_ENDS)
@@ -93,10 +94,13 @@ def score_trips(measured: DataFrame, norms: DataFrame) -> DataFrame:
 
     A signal without a measure has no score, and a trip without any scores 0.
     """
-    compared = join_lookup(measured, norms, "peer_group", {group: group for group in _GROUPS}, "left")
+    roles = {group: group for group in _GROUPS}
+    compared = join_lookup(measured, norms, "peer_group", roles, "left")
 
     def score(name: str) -> str:
-        close, loose = (f"({name} - {name}_{r}_median) / {name}_{r}_spread" for r in ("close", "loose"))
+        close, loose = (
+            f"({name} - {name}_{reach}_median) / {name}_{reach}_spread" for reach in _REACHES
+        )
         return f"if({name}_close_peers >= {FEWEST_PEERS}, {close}, {loose}) AS {name}_score"
 
     sizes = [f"abs({name}_score)" for name in SIGNALS]

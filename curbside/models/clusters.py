@@ -18,7 +18,7 @@ _STARTS, _MOST_STARTS = 3, 30
 
 def hourly_profiles(trips: DataFrame, fewest_trips: int) -> DataFrame:
     """Each pickup key's ``trips``, and its ``profile``: their 24 shares by hour of the day."""
-    shares = "transform(sequence(0, 23), hour -> coalesce(try_element_at(by_hour, hour), 0) / trips)"
+    shares = "transform(sequence(0, 23), hour -> nvl(try_element_at(by_hour, hour), 0) / trips)"
     return (
         trips.where(all_present(PICKUP_KEY, PICKUP_TIME))
         .groupBy(PICKUP_KEY, F.hour(PICKUP_TIME).alias("hour"))

@@ -6,6 +6,7 @@ duration. Its prediction is then a typical, median-like time, which keeps the ab
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.ml.regression import LinearRegression
@@ -13,14 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.wall_clock import seconds_between
-from curbside.models.training import (
-    DEFAULT_CUTOFF,
-    HOUR_OF_WEEK,
-    apply_saved,
-    coarse_log,
-    fit_and_save,
-    split_at,
-)
+from curbside.models.training import DEFAULT_CUTOFF, HOUR_OF_WEEK, CellModel, coarse_log, split_at
 from curbside.plans.reports.zones import BOTH_ENDS, with_boroughs
 from curbside.schemas import TRIP_TIMES
 from curbside.scratch import Scratch
@@ -30,15 +24,20 @@ SHORTEST_SECONDS, LONGEST_SECONDS = 60, 10_800
 
 _MILES = "if(trip_distance BETWEEN 0.1 AND 100, trip_distance, NULL)"
 _LOG_MILES = coarse_log(_MILES, 20)
-_FEATURES = {
-    "log_miles": _LOG_MILES,
-    "log_miles_squared": f"pow({_LOG_MILES}, 2)",
-    "unmeasured_within_borough": f"if({_MILES} IS NULL, string(pickup_borough <=> dropoff_borough), NULL)",
-    "hour_of_week": HOUR_OF_WEEK,
-    "origin": "coalesce(pickup_borough, '')",
-    "destination": "coalesce(dropoff_borough, '')",
-    "rate": "coalesce(string(ratecodeid), '')",
-}
+_STAYS_IN_BOROUGH = "string(pickup_borough <=> dropoff_borough)"
+_MODEL = CellModel(
+    features={
+        "log_miles": _LOG_MILES,
+        "log_miles_squared": f"pow({_LOG_MILES}, 2)",
+        "reach_if_unmeasured": f"if({_MILES} IS NULL, {_STAYS_IN_BOROUGH}, NULL)",
+        "hour_of_week": HOUR_OF_WEEK,
+        "origin": "coalesce(pickup_borough, '')",
+        "destination": "coalesce(dropoff_borough, '')",
+        "rate": "coalesce(string(ratecodeid), '')",
+    },
+    learner=lambda: LinearRegression(regParam=1e-3, maxIter=30),
+    uninformed_estimate=math.log(600),
+)
 
 
 def timed_trips(trips: DataFrame) -> DataFrame:
@@ -49,14 +48,13 @@ def timed_trips(trips: DataFrame) -> DataFrame:
 
 def train_duration_model(trips: DataFrame, zones: DataFrame, path: str) -> None:
     examples = with_boroughs(timed_trips(trips), zones, BOTH_ENDS)
-    learner = LinearRegression(regParam=1e-3, maxIter=30)
-    fit_and_save(examples, _FEATURES, F.log("actual_seconds"), learner, path, average_labels=True)
+    _MODEL.fit_and_save(examples, F.log("actual_seconds"), path)
 
 
 def predict_durations(trips: DataFrame, zones: DataFrame, path: str) -> DataFrame:
     """Add ``predicted_seconds``, which always lies within the believable range."""
-    scored = apply_saved(with_boroughs(trips, zones, BOTH_ENDS), _FEATURES, path)
-    seconds = f"least(greatest(exp(prediction), {SHORTEST_SECONDS}), {LONGEST_SECONDS})"
+    scored = _MODEL.apply_saved(with_boroughs(trips, zones, BOTH_ENDS), path)
+    seconds = f"least(greatest(exp(estimate), {SHORTEST_SECONDS}), {LONGEST_SECONDS})"
     return scored.selectExpr(*trips.columns, f"{seconds} AS predicted_seconds")
 
 

@@ -22,7 +22,9 @@ from curbside.sources.dataset import read_trips
 PRIOR_TRIPS = 15
 
 
-def forecast_pickups(trips: DataFrame, first_day: date, last_day: date, days_ahead: int) -> DataFrame:
+def forecast_pickups(
+    trips: DataFrame, first_day: date, last_day: date, days_ahead: int
+) -> DataFrame:
     """Forecast the days after a history, for each key in it, beside their ``actual_trips``."""
     series = daily_pickups(trips, first_day, last_day + timedelta(days=days_ahead)).selectExpr(
         "*", f"if(trip_day <= DATE '{last_day}', trips, NULL) AS known"
@@ -44,7 +46,7 @@ def forecast_pickups(trips: DataFrame, first_day: date, last_day: date, days_ahe
 
 
 def _fit_city(series: DataFrame) -> DataFrame:
-    """Per ``trip_day``, past or future, the ``city_trips`` on a straight trend with weekday factors."""
+    """The ``city_trips`` of each past or future day: a straight trend times a weekday factor."""
     factor = "try_divide(avg(known) OVER (PARTITION BY weekday(trip_day)), avg(known) OVER ())"
     points = "try_divide(known, factor), unix_date(trip_day)"
     trend = (

@@ -5,12 +5,11 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.money import cents
-from curbside.models.training import DEFAULT_CUTOFF, apply_saved, coarse_log, fit_and_save, split_at
+from curbside.models.training import DEFAULT_CUTOFF, CellModel, coarse_log, split_at
 from curbside.plans.reports.revenue import CARD
 from curbside.plans.reports.zones import BOTH_ENDS, with_boroughs
 from curbside.schemas import PICKUP_KEY, PICKUP_TIME
@@ -18,14 +17,18 @@ from curbside.scratch import Scratch
 from curbside.sources.dataset import read_trips, read_zones
 
 # The tip, and the total that includes it, are what is predicted, and so never features.
-_FEATURES = {
-    "log_fare": coarse_log("least(greatest(fare_amount, 2), 200) / 10", 8),
-    "pickup_hour": f"string(hour({PICKUP_TIME}))",
-    "vendor": "coalesce(string(vendorid), '')",
-    "pickup_zone": f"string({PICKUP_KEY})",
-    "origin": "coalesce(pickup_borough, '')",
-    "leaves_borough": "string(pickup_borough != dropoff_borough)",
-}
+_MODEL = CellModel(
+    features={
+        "log_fare": coarse_log("least(greatest(fare_amount, 2), 200) / 10", 8),
+        "pickup_hour": f"string(hour({PICKUP_TIME}))",
+        "vendor": "coalesce(string(vendorid), '')",
+        "pickup_zone": f"string({PICKUP_KEY})",
+        "origin": "coalesce(pickup_borough, '')",
+        "leaves_borough": "string(pickup_borough != dropoff_borough)",
+    },
+    learner=lambda: LogisticRegression(regParam=3e-4, standardization=False, maxIter=30),
+    uninformed_estimate=0.5,
+)
 
 
 def card_trips(trips: DataFrame) -> DataFrame:
@@ -37,14 +40,13 @@ def card_trips(trips: DataFrame) -> DataFrame:
 
 def train_tip_model(trips: DataFrame, zones: DataFrame, path: str) -> None:
     examples = with_boroughs(card_trips(trips), zones, BOTH_ENDS)
-    learner = LogisticRegression(regParam=3e-4, standardization=False, maxIter=30)
-    fit_and_save(examples, _FEATURES, F.col("generous").cast("double"), learner, path)
+    _MODEL.fit_and_save(examples, F.col("generous").cast("double"), path)
 
 
 def predict_generosity(trips: DataFrame, zones: DataFrame, path: str) -> DataFrame:
     """Add ``generous_chance``, from 0 to 1."""
-    scored = apply_saved(with_boroughs(trips, zones, BOTH_ENDS), _FEATURES, path)
-    return scored.select(*trips.columns, vector_to_array("probability")[1].alias("generous_chance"))
+    scored = _MODEL.apply_saved(with_boroughs(trips, zones, BOTH_ENDS), path)
+    return scored.selectExpr(*trips.columns, "estimate AS generous_chance")
 
 
 def generous_tip_model(

@@ -7,11 +7,15 @@ weights. It fits what it would on the trips themselves, and every trip takes par
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.classification import Classifier
+from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +23,8 @@ from curbside.functions.wall_clock import instant
 from curbside.schemas import PICKUP_TIME
 from curbside.scratch import checkpointed
 
+log = logging.getLogger(__name__)
+
 # Trips picked up before this time are learned from, and later ones are scored.
 DEFAULT_CUTOFF = datetime(2021, 3, 18)
 
@@ -39,34 +45,45 @@ def coarse_log(value: str, steps: int) -> str:
     return f"((floor(ln({value}) * {steps}) + 0.5D) / {steps})"
 
 
-def with_features(rows: DataFrame, features: Mapping[str, str]) -> DataFrame:
-    """Add SQL expressions as columns. Text is a category, a number a slope, and null is ignored."""
-    return rows.selectExpr("*", *[f"{sql} AS {name}" for name, sql in features.items()])
-
+@dataclass(frozen=True)
+class CellModel:
+    """A model's definition.
 
-def fit_and_save(
-    examples: DataFrame,
-    features: Mapping[str, str],
-    label: Column,
-    learner: Estimator,
-    path: str,
-    average_labels: bool = False,
-) -> None:
-    """Fit the learner, and save it with its feature encoding at a path that must be new.
-
-    With ``average_labels`` a cell keeps the mean of its labels, as least squares allows.
+    Attributes:
+        features: SQL for each feature. Text is a category, a number a slope, and null is ignored.
+        learner: Makes the untrained classifier or least-squares regression.
+        uninformed_estimate: What the model says if it had no example to learn from.
     """
-    labelled = with_features(examples, features).withColumn("observed", label)
-    cell = [*features] if average_labels else [*features, "observed"]
-    cells = checkpointed(
-        labelled.groupBy(*cell).agg(F.avg("observed").alias("label"), F.count("*").alias("weight"))
-    )
-    if cells.isEmpty():
-        raise ValueError("there are no trips to learn from")
-    encoder = FeatureHasher(inputCols=[*features], outputCol="features", numFeatures=_HASHED_FEATURES)
-    Pipeline(stages=[encoder, learner.setWeightCol("weight")]).fit(cells).save(path)
-
-
-def apply_saved(rows: DataFrame, features: Mapping[str, str], path: str) -> DataFrame:
-    """Add the output columns of the model that is saved at ``path``."""
-    return PipelineModel.load(path).transform(with_features(rows, features))
+
+    features: Mapping[str, str]
+    learner: Callable[[], Estimator]
+    uninformed_estimate: float
+
+    def fit_and_save(self, examples: DataFrame, label: Column, path: str) -> None:
+        """Fit the learner, and save it with its feature encoding at a path that must be new."""
+        learner = self.learner().setWeightCol("weight")
+        # Least squares needs only the mean label of a cell; a classifier needs each class apart.
+        cell = [*self.features, "observed"] if isinstance(learner, Classifier) else [*self.features]
+        cells = checkpointed(
+            self._with_features(examples.withColumn("observed", label))
+            .groupBy(*cell)
+            .agg(F.avg("observed").alias("label"), F.count("*").alias("weight"))
+        )
+        if cells.isEmpty():
+            log.warning("%s: no examples to learn from, so every estimate is the same", path)
+            constant = f"SELECT *, {self.uninformed_estimate}D AS prediction FROM __THIS__"
+            stages = [SQLTransformer(statement=constant)]
+        else:
+            encoder = FeatureHasher(inputCols=[*self.features], outputCol="features")
+            stages = [encoder.setNumFeatures(_HASHED_FEATURES), learner]
+        Pipeline(stages=stages).fit(cells).save(path)
+
+    def apply_saved(self, rows: DataFrame, path: str) -> DataFrame:
+        """Add the saved model's ``estimate``: its prediction, or its chance of the label 1."""
+        scored = PipelineModel.load(path).transform(self._with_features(rows))
+        if "probability" in scored.columns:
+            return scored.withColumn("estimate", vector_to_array("probability")[1])
+        return scored.withColumnRenamed("prediction", "estimate")
+
+    def _with_features(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", *[f"{sql} AS {name}" for name, sql in self.features.items()])

@@ -9,27 +9,29 @@ from pyspark.sql import functions as F
 
 from curbside.functions.wall_clock import slot_number
 from curbside.operators.running import before_here, up_to_here
+from curbside.operators.salting import SALT, copy_per_salt, salts_seen, with_salt
 
 _BLOCK = timedelta(hours=1)
 
 
 def with_next_event(
-    probes: DataFrame, events: DataFrame, key: str, time: str, event_id: str
+    probes: DataFrame, events: DataFrame, key: str, time: str, unique_id: str
 ) -> DataFrame:
     """Add ``next_id`` and ``next_time``: the key's earliest event at or after the probe's time.
 
-    Ties go to the lowest ``event_id``, and both are null if no event follows. Keys and times must
-    not be null.
+    Both sides have the three named columns, none of them null. Ties go to the lowest id, and the
+    added columns are null if no event follows.
 
     Both sides shrink to their distinct instants, which are swept backwards an hour at a time.
     Each hour is first handed the earliest event of the later hours, so a busy key is shared
     among many tasks, and a wait may be of any length.
     """
+    probes = with_salt(probes, unique_id)
     instants = (
-        events.selectExpr(key, time, f"{event_id} AS next_id", "false AS is_probed")
-        .union(probes.selectExpr(key, time, "NULL", "true"))
+        events.selectExpr(key, time, f"{unique_id} AS next_id")
+        .unionByName(probes.select(key, time, SALT), allowMissingColumns=True)
         .groupBy(key, time)
-        .agg(F.min("next_id").alias("next_id"), F.max("is_probed").alias("is_probed"))
+        .agg(F.min("next_id").alias("next_id"), salts_seen())
         .withColumn("next_time", F.when(F.isnotnull("next_id"), F.col(time)))
         .withColumn("block", slot_number(time, _BLOCK))
     )
@@ -40,17 +42,16 @@ def with_next_event(
         .agg(
             F.min_by("next_id", "next_time").alias("next_id"),
             F.min("next_time").alias("next_time"),
-            F.max("is_probed").alias("is_probed"),
+            salts_seen(),
         )
         .withColumns({name: F.last(name, ignorenulls=True).over(later_blocks) for name in found})
-        .where("is_probed")
-        .drop("is_probed")
+        .where(F.isnotnull(SALT))
+        .drop(SALT)
     )
     from_here_on = up_to_here(Window.partitionBy(key, "block").orderBy(F.desc_nulls_first(time)))
     answers = (
         instants.unionByName(handed_back, allowMissingColumns=True)
         .withColumns({name: F.last(name, ignorenulls=True).over(from_here_on) for name in found})
-        .where("is_probed")
-        .select(key, time, *found)
+        .select(key, time, SALT, *found)
     )
-    return probes.join(answers, [key, time], "left")
+    return probes.join(copy_per_salt(answers), [key, time, SALT], "left").drop(SALT)

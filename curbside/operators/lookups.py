@@ -24,8 +24,8 @@ def join_lookup(
     whose key is null or unmatched in any role. A key that the lookup repeats multiplies the fact.
     """
     for role, fact_key in roles.items():
-        named = lookup.toDF(*[f"{role}_{name}" if name != key else "_key" for name in lookup.columns])
-        facts = facts.join(named, F.col(fact_key) == F.col("_key"), how).drop("_key")
+        names = ["_key" if name == key else f"{role}_{name}" for name in lookup.columns]
+        facts = facts.join(lookup.toDF(*names), F.col(fact_key) == F.col("_key"), how).drop("_key")
     return facts
 
 

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from curbside.functions.money import sum_or_zero
 from curbside.functions.wall_clock import slot_number
+from curbside.operators.salting import SALT, copy_per_salt, salts_seen, with_salt
 
 _TICK = timedelta(microseconds=1)
 _REACHES_PER_BLOCK = 12
 
 
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], time: str, reach: timedelta, amount: str
+    rows: DataFrame, keys: Sequence[str], time: str, unique_id: str, reach: timedelta, amount: str
 ) -> DataFrame:
     """The rows that have another with equal keys at most ``reach`` away, before or after.
 
@@ -39,10 +40,10 @@ def with_neighbours(
 
     tick = F.col("_tick")
     gap = F.least(tick - F.lag(tick).over(in_order), F.lead(tick).over(in_order) - tick)
-    rows = rows.withColumn("_tick", slot_number(time, _TICK))
+    rows = with_salt(rows, unique_id).withColumn("_tick", slot_number(time, _TICK))
     surroundings = (
         rows.groupBy(*keys, "_tick")
-        .agg(F.count("*").alias("_rows"), sum_or_zero(amount).alias("_amount"))
+        .agg(F.count("*").alias("_rows"), sum_or_zero(amount).alias("_amount"), salts_seen())
         .withColumn("_block", F.explode(F.expr(blocks)))
         .withColumns(
             {
@@ -55,7 +56,7 @@ def with_neighbours(
         .drop("_block", "_rows", "_amount")
     )
     return (
-        rows.join(surroundings, [*keys, "_tick"])
+        rows.join(copy_per_salt(surroundings), [*keys, "_tick", SALT])
         .withColumn("neighbour_sum", F.col("neighbour_sum") - F.coalesce(amount, F.lit(0)))
-        .drop("_tick")
+        .drop("_tick", SALT)
     )

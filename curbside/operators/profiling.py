@@ -60,9 +60,8 @@ def _family(data_type: DataType) -> tuple[str, str]:
 
 def _profile_family(rows: DataFrame, names: Sequence[str], sql_type: str, kind: str) -> DataFrame:
     places = [f"c{place}" for place in range(len(names))]
-    alike = rows.selectExpr(
-        *[f"cast({identifier(name)} AS {sql_type}) AS {place}" for name, place in zip(names, places)]
-    )
+    casts = [f"cast({identifier(name)} AS {sql_type})" for name in names]
+    alike = rows.selectExpr(*casts).toDF(*places)
     tallies = alike.unpivot([], places, "place", "value").groupBy("place", "value").count()
     # An empty tally per column keeps the column in the profile of a table without rows.
     listed = rows.sparkSession.sql(f"SELECT explode(array({literals(places)})), NULL, 0L")

@@ -54,7 +54,7 @@ def match_first_come(
     most_steps = counted.agg(F.max("requested")).first()[0] or 0
     # An unserved request gets a number of its own that matches nothing, so these spread out too.
     taken = "if(greatest(slack, low) <= high, greatest(slack, low) + step + 1, -step)"
-    served = _with_slack(clamps, most_steps, run_length).selectExpr("queue", "id", f"{taken} AS turn")
+    served = _with_slack(clamps, most_steps, run_length).withColumn("turn", F.expr(taken))
     arrivals = counted.where(f"kind = {_ARRIVAL}").selectExpr(
         "queue", "id AS member_id", "arrived AS turn"
     )
@@ -90,26 +90,21 @@ def _count_events(
 def _with_slack(clamps: DataFrame, most_steps: int, run_length: int) -> DataFrame:
     """Add ``slack``: what 0 has become after all the queue's clamps before this ``step``."""
     details = [name for name in clamps.columns if name != "queue"]
-    runs = clamps.groupBy("queue", F.expr(f"step div {run_length}").alias("run")).agg(
-        F.sort_array(F.collect_list(F.struct(*details))).alias("clamps")
-    )
+    run = F.expr(f"struct(queue, step div {run_length} AS step)").alias("run")
+    runs = clamps.groupBy(run).agg(F.sort_array(F.collect_list(F.struct(*details))).alias("clamps"))
     if most_steps > run_length:
         fold = "aggregate(clamps, {}L, (value, c) -> least(greatest(value, c.low), c.high))"
         folded = runs.selectExpr(
-            "queue",
-            "run AS step",
-            f"{fold.format(-_UNBOUNDED)} AS low",
-            f"{fold.format(_UNBOUNDED)} AS high",
+            "run.*", f"{fold.format(-_UNBOUNDED)} AS low", f"{fold.format(_UNBOUNDED)} AS high"
         )
         entries = _with_slack(folded, math.ceil(most_steps / run_length), run_length)
-        runs = runs.join(entries.selectExpr("queue", "step AS run", "slack"), ["queue", "run"], "left")
+        runs = runs.join(entries.selectExpr("struct(queue, step) AS run", "slack"), "run")
     else:
-        runs = runs.withColumn("slack", F.lit(0).cast("long"))
+        runs = runs.selectExpr("*", "0L AS slack")
     slacks = """aggregate(
         slice(clamps, 1, size(clamps) - 1),
         array(slack),
         (seen, c) -> concat(seen, array(least(greatest(element_at(seen, -1), c.low), c.high)))
     )"""
-    return runs.selectExpr("queue", f"inline(arrays_zip(clamps, {slacks})) AS (clamp, slack)").select(
-        "queue", "clamp.*", "slack"
-    )
+    unfolded = runs.selectExpr("run", f"inline(arrays_zip(clamps, {slacks})) AS (clamp, slack)")
+    return unfolded.select("run.queue", "clamp.*", "slack")

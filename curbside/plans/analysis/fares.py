@@ -21,9 +21,9 @@ def match_reversals(trips: DataFrame) -> DataFrame:
     sides then meet on their rank, which is one to one however many copies there are.
     """
     group = [*TRIP_IDENTITY, "reversed_cents"]
-    signed = trips.select("trip_id", *TRIP_IDENTITY, cents("total_amount").alias("total_cents"))
-    entries = signed.where("total_cents != 0").selectExpr(
-        "trip_id", *TRIP_IDENTITY, "abs(total_cents) AS reversed_cents", "total_cents < 0 AS reverses"
+    signed = trips.select("trip_id", *TRIP_IDENTITY, cents("total_amount").alias("cents"))
+    entries = signed.where("cents != 0").selectExpr(
+        "trip_id", *TRIP_IDENTITY, "abs(cents) AS reversed_cents", "cents < 0 AS reverses"
     )
     reversed_groups = entries.where("reverses").select(*group).distinct()
     involved = stored(join_null_safe(entries, reversed_groups, group, "left_semi"))

@@ -23,8 +23,12 @@ _MOVES_FORWARD = f"{DROPOFF_TIME} > {PICKUP_TIME}"
 def find_ride_partners(trips: DataFrame, reach: timedelta = timedelta(minutes=5)) -> DataFrame:
     """The trips that have others on the same route starting within ``reach``, and how many."""
     placed = trips.where(all_present(PICKUP_TIME, *ROUTE))
-    return with_neighbours(placed, ROUTE, PICKUP_TIME, reach, "passenger_count").selectExpr(
-        "trip_id", "neighbours AS partners", "neighbour_sum AS partner_passengers", "nearest_seconds"
+    near = with_neighbours(placed, ROUTE, PICKUP_TIME, "trip_id", reach, "passenger_count")
+    return near.selectExpr(
+        "trip_id",
+        "neighbours AS partners",
+        "neighbour_sum AS partner_passengers",
+        "nearest_seconds",
     )
 
 
@@ -35,7 +39,9 @@ def find_next_pickups(trips: DataFrame) -> DataFrame:
     )
     pickups = trips.selectExpr("trip_id", f"{PICKUP_KEY} AS zone", f"{PICKUP_TIME} AS time")
     placed = all_present("zone", "time")
-    followed = with_next_event(dropoffs.where(placed), pickups.where(placed), "zone", "time", "trip_id")
+    followed = with_next_event(
+        dropoffs.where(placed), pickups.where(placed), "zone", "time", "trip_id"
+    )
     return followed.select(
         "trip_id",
         F.col("zone").alias(DROPOFF_KEY),

@@ -26,6 +26,7 @@ def load_and_report(
 
 def csv_to_zone_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the current trip files and the newest zone file, then label every trip."""
-    trip_files = Archive.open(spark, data_dir, "trips").choose(newest_versions).restore()
-    zone_file = Archive.open(spark, data_dir, "zones").choose(newest_file).restore()
-    return load_and_report(spark, trip_files, zone_file, scratch_namespace(spark))
+    trips = Archive.open(spark, data_dir, "trips").choose(newest_versions)
+    zones = Archive.open(spark, data_dir, "zones").choose(newest_file)
+    with trips.restored() as trip_files, zones.restored() as zone_file:
+        return load_and_report(spark, trip_files, zone_file, scratch_namespace(spark))

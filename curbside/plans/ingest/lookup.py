@@ -26,6 +26,6 @@ def refresh_zones(editions: Delivery, uploads: DataFrame, table: str) -> DataFra
 
 def load_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the zone lookup from its newest sound file."""
-    archive = Archive.open(spark, data_dir, "zones")
-    editions = read_csv_files(spark, archive.restore())
-    return refresh_zones(editions, archive.files, f"{scratch_namespace(spark)}.zones")
+    archive, table = Archive.open(spark, data_dir, "zones"), f"{scratch_namespace(spark)}.zones"
+    with archive.restored() as source:
+        return refresh_zones(read_csv_files(spark, source), archive.files, table)

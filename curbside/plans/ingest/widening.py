@@ -88,10 +88,10 @@ def _read_with_further_columns(
 
 def ingest_widening_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the current trip files into one table: first the standard ones, then all others."""
-    source = Archive.open(spark, data_dir, "trips").choose(newest_versions).restore()
-    delivery = read_csv_files(spark, source)
     table = f"{scratch_namespace(spark)}.trips"
     is_standard = F.col("header_line") == STANDARD_TRIP_HEADER
-    for layout in (is_standard, ~is_standard):
-        append_widening(delivery.only(delivery.files.where(layout)), TRIP_DATA, table)
+    with Archive.open(spark, data_dir, "trips").choose(newest_versions).restored() as source:
+        delivery = read_csv_files(spark, source)
+        for layout in (is_standard, ~is_standard):
+            append_widening(delivery.only(delivery.files.where(layout)), TRIP_DATA, table)
     return present_as(read_table(spark, table), TRIPS_WITH_AIRPORT_FEE)

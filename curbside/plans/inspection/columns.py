@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.csv_text import field_values, has_value
-from curbside.functions.sql_text import evaluated_once, literal, literals
+from curbside.functions.sql_text import evaluated_once, literals
 from curbside.functions.value_forms import TIMESTAMP_FORM, only_form, type_of_forms
 from curbside.operators.inference import column_evidence, shape_of
 from curbside.schemas import TRIP_TIMES
@@ -49,9 +49,9 @@ def profile_schemas(delivery: Delivery, time_columns: Sequence[str] = ()) -> Dat
         f"if({is_time} AND {only_form('forms', TIMESTAMP_FORM)}, "
         f"'TIMESTAMP_NTZ', {type_of_forms('forms')})"
     )
-    spellings = ", ".join(f"{literal(name)}, array({literals(sql)})" for name, sql in SQL_TYPES.items())
+    spellings = ", ".join(f"'{name}', array({literals(sql)})" for name, sql in SQL_TYPES.items())
     # Every record has a first field, so the largest field count is the file's record count.
-    null_count = "coalesce(max(field_count) OVER (PARTITION BY file_id), 0) - coalesce(value_count, 0)"
+    null_count = "nvl(max(field_count) OVER (PARTITION BY file_id), 0) - nvl(value_count, 0)"
     return (
         delivery.files.selectExpr("file_id", "posexplode(header) AS (place, column_name)")
         .join(column_evidence(shapes, "file_id"), ["file_id", "place"], "left")

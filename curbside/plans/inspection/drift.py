@@ -74,8 +74,9 @@ def compare_types(archive: Archive, time_columns: Sequence[str] = ()) -> DataFra
 
 def _infer_by_name(archive: Archive, names: Sequence[str]) -> list[DataType]:
     texts = texts_by_name(archive.delivery(), names)
-    not_long = texts.selectExpr("texts", f"{evaluated_once('surplus')} AS extra").where("extra <= 0")
-    return infer_types(not_long.selectExpr(*[f"texts[{i}] AS text_{i}" for i in range(len(names))]))
+    texts = texts.withColumn("surplus", F.expr(evaluated_once("surplus")))
+    columns = [f"texts[{place}] AS text_{place}" for place in range(len(names))]
+    return infer_types(texts.where("surplus <= 0").selectExpr(*columns))
 
 
 def _count_misfits(archive: Archive, names: Sequence[str], types: Sequence[DataType]) -> DataFrame:
@@ -86,19 +87,18 @@ def _count_misfits(archive: Archive, names: Sequence[str], types: Sequence[DataT
     )
     # Values that fit all share one group per file and column, so little is left to shuffle.
     tallies = (
-        records.selectExpr(
-            "file_id", "line_no", "unfit", "posexplode(if(surplus > 0, NULL, texts)) AS (place, text)"
-        )
+        records.selectExpr("*", "posexplode(if(surplus > 0, NULL, texts)) AS (place, text)")
         .where("text IS NOT NULL")
         .groupBy("place", "file_id", F.expr("if(unfit[place], text, NULL)").alias("misfit"))
         .agg(F.count("*").alias("copies"), F.min("line_no").alias("line_no"))
     )
     unfit = F.isnotnull("misfit")
+    file_order = F.when(unfit, F.struct("file_id", "line_no"))
     return tallies.groupBy("place").agg(
         F.sum("copies").alias("later_values"),
         F.sum(F.when(unfit, F.col("copies"))).alias("unfit_values"),
         F.count_distinct(F.when(unfit, F.col("file_id"))).alias("unfit_files"),
-        F.min_by("misfit", F.when(unfit, F.struct("file_id", "line_no"))).alias("first_unfit_value"),
+        F.min_by("misfit", file_order).alias("first_unfit_value"),
     )
 
 

@@ -37,14 +37,14 @@ def first_records(archive: Archive, count: int = 5) -> DataFrame:
     gathered in one place, and only the chosen records are split.
     """
     position = F.row_number().over(Window.partitionBy("file_id").orderBy("line_no"))
-    padding = "array_repeat(string(NULL), size(header) - size(texts))"
+    padded = "concat(texts, array_repeat(string(NULL), size(header) - size(texts)))"
     return (
         archive.records()
         .withColumn("position", position)
         .where(F.col("position") <= count)
         .withColumn("texts", F.expr(field_values(split_fields("record_text"))))
         .join(archive.headers(), "file_id")
-        .selectExpr("file_id", "position - 1L AS index", f"concat(texts, {padding}) AS field_values")
+        .selectExpr("file_id", "position - 1L AS index", f"{padded} AS field_values")
     )
 
 

@@ -117,8 +117,9 @@ def storage_by_day(events: DataFrame, days: int = RETENTION_DAYS) -> DataFrame:
         )
     )
     next_change = F.lead("first_day").over(Window.partitionBy("object_name").orderBy("first_day"))
+    days_current = F.least(F.datediff(next_change, "first_day"), F.lit(days))
     per_folder = (
-        per_object.withColumn("days_current", F.least(F.datediff(next_change, "first_day"), F.lit(days)))
+        per_object.withColumn("days_current", days_current)
         .where("versions > 0")
         .withColumn("folder", F.expr("left(object_name, instr(object_name, '/') - 1)"))
         .groupBy("folder", "first_day", "days_current")
@@ -130,7 +131,7 @@ def storage_by_day(events: DataFrame, days: int = RETENTION_DAYS) -> DataFrame:
         .agg(
             F.sum("versions").alias("versions_held"),
             F.sum("bytes").alias("bytes_held"),
-            F.expr("sum(bytes - if(age < days_current, current_bytes, 0))").alias("superseded_bytes"),
+            F.expr("sum(bytes - if(age < days_current, current_bytes, 0)) AS superseded_bytes"),
         )
     )
 

@@ -29,9 +29,10 @@ def load_current_files(archive: Archive, as_of: datetime, table: str) -> DataFra
     Older versions expire before the current one, so none can stand in for an expired one.
     """
     spark = archive.files.sparkSession
-    current = archive.choose(lambda files: newest_versions(files.where(is_held("uploaded_at", as_of))))
-    with Scratch(spark, "landing") as landing:
-        records = read_by_name(read_csv_files(spark, current.restore(landing.path)), TRIP_DATA)
+    held = archive.choose(lambda files: files.where(is_held("uploaded_at", as_of)))
+    current = held.choose(newest_versions)
+    with current.restored() as source:
+        records = read_by_name(read_csv_files(spark, source), TRIP_DATA)
         located = records.join(current.files.select("file_id", "file_path"), "file_id")
         return load_with_quarantine(located, TRIP_DATA, table, ["file_id", "file_path"])
 

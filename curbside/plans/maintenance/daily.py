@@ -50,11 +50,12 @@ def run_days(
     if last < first:
         raise ValueError(f"the last day, {last}, is before the first, {first}")
     days = summarise_days(trips, first, last)
+    is_in_run = F.expr(f"trip_day BETWEEN DATE '{first}' AND DATE '{last}'")
     if table_exists(spark, table):
-        is_rerun = F.expr(f"trip_day BETWEEN DATE '{first}' AND DATE '{last}'")
-        days = days.unionByName(read_table(spark, table).where(~is_rerun))
+        days = days.unionByName(read_table(spark, table).where(~is_in_run))
     result = replace_table(days.hint("rebalance"), table)
-    log.info("%s: summarised %s to %s", table, first, last)
+    done = result.where(is_in_run).agg(F.count("*"), F.min("trip_day"), F.max("trip_day")).first()
+    log.info("%s: summarised %d days with trips, from %s to %s", table, *done)
     return result
 
 

@@ -1,4 +1,4 @@
-"""Repairing the stored trips table, and merging corrections into it."""
+"""Repairing and compacting the stored trips table, and merging corrections into it."""
 
 from __future__ import annotations
 
@@ -8,11 +8,11 @@ from curbside.operators.by_name import read_by_name
 from curbside.operators.dedupe import first_copies, last_per_key
 from curbside.operators.merging import merge_rows
 from curbside.plans.ingest.quarantine import load_with_quarantine
-from curbside.schemas import TRIP_COLUMNS, TRIP_DATA, TRIP_IDENTITY
+from curbside.schemas import PICKUP_TIME, TRIP_COLUMNS, TRIP_DATA, TRIP_IDENTITY
 from curbside.scratch import Scratch
 from curbside.sinks.tables import read_table, replace_table
 from curbside.sources.archive import UPLOAD_ORDER, Archive
-from curbside.sources.catalog import attach_tables
+from curbside.sources.catalog import attach_table
 
 
 def remove_copies(spark: SparkSession, table: str) -> DataFrame:
@@ -39,12 +39,26 @@ def merge_trip_files(archive: Archive, table: str) -> DataFrame:
         return replace_table(merged, table)
 
 
+def sort_by_pickup(spark: SparkSession, table: str) -> DataFrame:
+    """Rewrite the table as well-sized files that each cover one stretch of pickup time.
+
+    Appends leave small files, and late or stray trips stretch every file's time range, so that a
+    filter on a day can skip none of them. The id in the sort key divides even a crowded instant.
+    """
+    return replace_table(read_table(spark, table).orderBy(PICKUP_TIME, "trip_id"), table)
+
+
+def compact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the trips table out by pickup time, so that a job on one day reads only that day."""
+    return sort_by_pickup(spark, attach_table(spark, data_dir, "taxi_trips"))
+
+
 def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair a trips table that was appended to twice, by keeping one copy of each trip."""
-    return remove_copies(spark, f"{attach_tables(spark, data_dir, ['taxi_trips'])}.taxi_trips")
+    return remove_copies(spark, attach_table(spark, data_dir, "taxi_trips"))
 
 
 def upsert_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all delivered trip records into the trips table, and say what became of each row."""
-    table = f"{attach_tables(spark, data_dir, ['taxi_trips'])}.taxi_trips"
+    table = attach_table(spark, data_dir, "taxi_trips")
     return merge_trip_files(Archive.open(spark, data_dir, "trips"), table)

@@ -14,7 +14,7 @@ from curbside.schemas import PICKUP_TIME, ROUTE, ZONE_HEADER_NAMES, ZONE_KEY, ZO
 from curbside.scratch import broadcast_if_small, checkpointed
 from curbside.sinks.tables import read_table, replace_table, scratch_namespace
 from curbside.sources.archive import Archive, newest_file
-from curbside.sources.catalog import attach_tables
+from curbside.sources.catalog import attach_table
 from curbside.sources.dataset import read_trips
 
 
@@ -90,9 +90,8 @@ def label_as_of(trips: DataFrame, archive: Archive) -> DataFrame:
     labelled = trips.withColumn("editions", newest_first.scalar()).selectExpr(
         "trip_id", *ROUTE, f"{in_force} AS zone_file_id"
     )
-    labels = broadcast_if_small(
-        edition_zones(archive).groupBy("file_id", ZONE_KEY).agg(F.min(label("borough", "zone_name")))
-    )
+    per_key = edition_zones(archive).groupBy("file_id", ZONE_KEY)
+    labels = broadcast_if_small(per_key.agg(F.min(label("borough", "zone_name"))))
     for role, key in BOTH_ENDS.items():
         named = labels.toDF("zone_file_id", key, f"{role}_loc")
         labelled = labelled.join(named, ["zone_file_id", key], "left")
@@ -102,7 +101,7 @@ def label_as_of(trips: DataFrame, archive: Archive) -> DataFrame:
 def upsert_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest zone file into the lookup, and count the trips that each key touches."""
     edition = edition_zones(Archive.open(spark, data_dir, "zones").choose(newest_file))
-    merged = merge_zones(edition, f"{attach_tables(spark, data_dir, ['taxi_zones'])}.taxi_zones")
+    merged = merge_zones(edition, attach_table(spark, data_dir, "taxi_zones"))
     touched = trips_per_zone(read_trips(spark, data_dir))
     return merged.join(touched, ZONE_KEY, "left").fillna({"trips": 0})
 

@@ -55,9 +55,8 @@ def service_areas(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return (
         find_communities(flows)
         .join(_traffic(flows), "node")
-        .selectExpr(
-            f"node AS {ZONE_KEY}", "departures + arrivals AS linked_trips", "community AS community_id"
-        )
+        .selectExpr("node", "departures + arrivals", "community")
+        .toDF(ZONE_KEY, "linked_trips", "community_id")
     )
 
 

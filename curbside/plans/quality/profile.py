@@ -15,7 +15,8 @@ from curbside.sources.dataset import read_trips
 def sample_trips(trips: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
     """One trip in ``one_in`` of every pickup key, and at least one, numbered by ``trip_id``."""
     shown = ["trip_id", PICKUP_TIME, "total_amount"]
-    drawn = stratified_sample(trips.select(PICKUP_KEY, *shown), [PICKUP_KEY], "trip_id", one_in, seed)
+    trips = trips.select(PICKUP_KEY, *shown)
+    drawn = stratified_sample(trips, [PICKUP_KEY], "trip_id", one_in, seed)
     numbered = number_rows(stored(drawn), [PICKUP_KEY], "trip_id", "draw_no")
     return numbered.selectExpr(PICKUP_KEY, "draw_no", "stratum_rows AS stratum_trips", *shown)
 

@@ -42,7 +42,7 @@ def hourly_net_flow(trips: DataFrame) -> DataFrame:
         f"stack(2, {PICKUP_KEY}, {PICKUP_TIME}, false, {DROPOFF_KEY}, {DROPOFF_TIME}, true) "
         f"AS ({ZONE_KEY}, time, arrives)"
     )
-    day_so_far = up_to_here(Window.partitionBy(ZONE_KEY, F.to_date("hour_start")).orderBy("hour_start"))
+    zone_day = Window.partitionBy(ZONE_KEY, F.to_date("hour_start")).orderBy("hour_start")
     return (
         trips.selectExpr(ends)
         .where(all_present(ZONE_KEY, "time"))
@@ -52,12 +52,12 @@ def hourly_net_flow(trips: DataFrame) -> DataFrame:
             F.expr("count_if(NOT arrives)").alias("departures"),
         )
         .withColumn("net_flow", F.expr("arrivals - departures"))
-        .withColumn("day_balance", F.sum("net_flow").over(day_so_far))
+        .withColumn("day_balance", F.sum("net_flow").over(up_to_here(zone_day)))
     )
 
 
 def daily_pickups(trips: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """``trips`` on every ``trip_day`` of the period, zeros too, for each key with a pickup in it."""
+    """``trips`` on every ``trip_day``, zeros too, for each key with a pickup in the period."""
     return (
         trips.where(all_present(PICKUP_KEY) & on_days(PICKUP_TIME, first_day, last_day))
         .groupBy(PICKUP_KEY, F.to_date(PICKUP_TIME).alias("day"))
@@ -66,7 +66,7 @@ def daily_pickups(trips: DataFrame, first_day: date, last_day: date) -> DataFram
         .agg(F.map_from_entries(F.collect_list(F.struct("day", "count"))).alias("by_day"))
         .selectExpr("*", f"explode(sequence(0, {(last_day - first_day).days})) AS day_no")
         .selectExpr("*", f"date_add(DATE '{first_day}', day_no) AS trip_day")
-        .selectExpr(PICKUP_KEY, "trip_day", "coalesce(try_element_at(by_day, trip_day), 0) AS trips")
+        .selectExpr(PICKUP_KEY, "trip_day", "nvl(try_element_at(by_day, trip_day), 0) AS trips")
     )
 
 

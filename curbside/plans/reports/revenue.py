@@ -97,7 +97,7 @@ def largest_tips(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def total_quantiles(trips: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Approximate percentiles of the total per pickup key, from sketches that merge across tasks."""
+    """Approximate percentiles of the total per pickup key, from mergeable sketches."""
     fractions = [percent / 100 for percent in percents]
     labelled = f"arrays_zip(array({', '.join(map(str, percents))}), estimates)"
     return (

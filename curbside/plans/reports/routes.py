@@ -40,9 +40,8 @@ def busiest_routes(trips: DataFrame, zones: DataFrame, per_borough: int = 10) ->
 
 def duration_percentiles(trips: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Exact percentiles of each route's travel time, without gathering a route in one task."""
-    durations = trips.where(all_present(*ROUTE) & (F.col(DROPOFF_TIME) > F.col(PICKUP_TIME))).select(
-        *ROUTE, seconds_between(*TRIP_TIMES).alias("seconds")
-    )
+    forward = trips.where(all_present(*ROUTE) & (F.col(DROPOFF_TIME) > F.col(PICKUP_TIME)))
+    durations = forward.select(*ROUTE, seconds_between(*TRIP_TIMES).alias("seconds"))
     return (
         value_ranks(durations, ROUTE, "seconds")
         .groupBy(*ROUTE)

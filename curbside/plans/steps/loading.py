@@ -15,16 +15,18 @@ from curbside.plans.ingest.screening import LoadRules, ScreenedLoad
 from curbside.plans.inspection.files import shape
 from curbside.plans.reports.zone_report import label_trips
 from curbside.schemas import STANDARD_TRIP_HEADER, STRING, TRIP_COLUMNS, TRIP_TIMES
+from curbside.scratch import Scratch
 from curbside.sinks.tables import create_empty_table, read_table, replace_table
 from curbside.sources.archive import Archive
-from curbside.sources.catalog import attach_tables
+from curbside.sources.catalog import attach_table
 from curbside.sources.csv_files import read_csv_files
 from curbside.sources.dataset import read_zones
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the statement files, whose quoted text spans lines, as arrays of unquoted fields."""
-    delivery = read_csv_files(spark, Archive.open(spark, data_dir, "statements").restore())
+    source = Archive.open(spark, data_dir, "statements").restore(Scratch(spark, "landing").path)
+    delivery = read_csv_files(spark, source)
     return delivery.records.selectExpr("file_id", "transform(fields, f -> nvl(f, '')) AS fields")
 
 
@@ -36,7 +38,7 @@ def csv_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type that all trip files together allow for each column, with and without null integers."""
+    """The type that all trip files together allow for each column, under both rules for gaps."""
     records = texts_by_name(Archive.open(spark, data_dir, "trips").delivery(), TRIP_COLUMNS)
     forms = merged_shape(len(TRIP_COLUMNS))
     columns = F.arrays_zip(F.lit(list(TRIP_COLUMNS)), type_names(forms), type_names(forms, True))
@@ -66,7 +68,7 @@ def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def empty_table_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the trips table with an empty one of the files' inferred schema, and describe it."""
-    table = f"{attach_tables(spark, data_dir, ['taxi_trips'])}.taxi_trips"
+    table = attach_table(spark, data_dir, "taxi_trips")
     inferred = screen_feed(spark, data_dir, "trips", STANDARD_TRIP_FILES).typed().schema
     create_empty_table(spark, table, inferred)
     created = read_table(spark, table)
@@ -77,7 +79,7 @@ def empty_table_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_trips_with_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the trips table, schema and rows, with the report that is computed from it."""
-    table = f"{attach_tables(spark, data_dir, ['taxi_trips'])}.taxi_trips"
+    table = attach_table(spark, data_dir, "taxi_trips")
     return replace_table(label_trips(read_table(spark, table), read_zones(spark, data_dir)), table)
 
 

@@ -10,13 +10,13 @@ from curbside.operators.lookups import join_lookup
 from curbside.plans.reports.zones import BOTH_ENDS, PICKUP
 from curbside.schemas import ROUTE, TRIP_TIMES, ZONE_KEY
 from curbside.sinks.tables import read_table
-from curbside.sources.catalog import attach_tables
+from curbside.sources.catalog import attach_table
 from curbside.sources.dataset import read_trips, read_zones
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the trips from the catalog by their qualified name."""
-    return read_table(spark, f"{attach_tables(spark, data_dir, ['taxi_trips'])}.taxi_trips")
+    return read_table(spark, attach_table(spark, data_dir, "taxi_trips"))
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:

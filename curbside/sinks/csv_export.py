@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from curbside.session import session_settings
 from curbside.sinks.tables import replace_table
 
 # Spark's defaults would trim text, escape quotes with a backslash and drop microseconds.
@@ -19,10 +20,18 @@ LOSSLESS_CSV = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# Rows take about ten times the room as text that they take in a shuffle, and a file whose fields
+# may span lines is read by a single task.
+_FILE_SIZES = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.files.maxRecordsPerFile": "1000000",
+}
+
 
 def export_csv(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace an export, a table of CSV files with headers, and return a scan of the files.
 
     Null is written as an empty field, so empty text also comes back as null.
     """
-    return replace_table(rows, table, partition_by, "csv", LOSSLESS_CSV)
+    with session_settings(rows.sparkSession, _FILE_SIZES):
+        return replace_table(rows, table, partition_by, "csv", LOSSLESS_CSV)

@@ -15,10 +15,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from curbside.storage import list_names, read_marker, unique_name, write_marker
+from curbside.storage import list_names, locate, read_marker, unique_name, write_marker
 
 _BUCKET = "bucket"
 
+# How many batches a superseded state stays readable, for readers that are still at work on it.
+KEPT_BATCHES = 10
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -32,6 +35,7 @@ class StreamTable:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
+        self._last_needed: dict[str, int] = {}
 
     def has_applied(self, batch_id: int) -> bool:
         return batch_id <= self._last_commit().batch_id
@@ -83,8 +87,8 @@ class StreamTable:
         changes.persist()
         try:
             touched = {f"{_BUCKET}={row[0]}" for row in changes.select(bucket).distinct().collect()}
-            present = self._scan(changes.schema, [last.parts[n] for n in touched & last.parts.keys()])
-            rows = combine(present.unionByName(changes))
+            affected = [part for name, part in last.parts.items() if name in touched]
+            rows = combine(self._scan(changes.schema, affected).unionByName(changes))
             written = self._write(rows.withColumn(_BUCKET, bucket), batch_id, _BUCKET)
         finally:
             changes.unpersist()
@@ -97,6 +101,7 @@ class StreamTable:
         part = f"data/{unique_name(f'batch_{batch_id}')}"
         sized = rows.hint("rebalance", *partition_by) if partition_by else rows
         sized.write.partitionBy(*partition_by).parquet(f"{self.folder}/{part}")
+        self._last_needed[part] = batch_id
         return part
 
     def _scan(self, schema: StructType, parts: Iterable[str]) -> DataFrame:
@@ -113,4 +118,18 @@ class StreamTable:
 
     def _commit(self, commit: _Commit) -> None:
         saved = {**vars(commit), "schema": commit.schema.jsonValue()}
-        write_marker(self.spark, f"{self.folder}/commits/{commit.batch_id + 1}", json.dumps(saved))
+        marker = f"commits/{commit.batch_id + 1}"
+        write_marker(self.spark, f"{self.folder}/{marker}", json.dumps(saved))
+        self._last_needed[marker] = commit.batch_id
+        self._remove_own_leftovers(commit)
+
+    def _remove_own_leftovers(self, commit: _Commit) -> None:
+        """Remove long superseded markers and folders, but only those that this object wrote."""
+        in_use = {part.partition(f"/{_BUCKET}=")[0] for part in commit.parts.values()}
+        for name, batch_id in list(self._last_needed.items()):
+            if name in in_use:
+                self._last_needed[name] = commit.batch_id
+            elif commit.batch_id - batch_id > KEPT_BATCHES:
+                file_system, own_path = locate(self.spark, f"{self.folder}/{name}")
+                file_system.delete(own_path, True)
+                del self._last_needed[name]

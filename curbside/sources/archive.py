@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -78,14 +79,13 @@ class Archive:
         records = spread.records().withColumn("fields", F.expr(split_fields("record_text")))
         return Delivery(self.headers(), records)
 
-    def restore(self, folder: str | None = None, lines_per_part: int = LINES_PER_PART) -> CsvSource:
-        """Write the files out again, line for line, into ``folder`` or a new scratch folder.
+    def restore(self, folder: str, lines_per_part: int = LINES_PER_PART) -> CsvSource:
+        """Write the files out again, line for line, into ``folder``.
 
         A file is written in parts of bounded length, each under the file's header, so that no
         task has to write, or later read, a large file alone. The folder may hold other files
         already, but not these.
         """
-        folder = folder or Scratch(self.files.sparkSession, "landing").path
         lines = self._listed(self.stored_lines)
         first_parts = self.files.selectExpr("file_id", "0L AS part_no")
         part = Window.partitionBy("file_id", "part_no").orderBy("line_no")
@@ -103,3 +103,9 @@ class Archive:
             .text(folder)
         )
         return CsvSource(folder, multiline=True, line_end="\n", in_parts=True)
+
+    @contextmanager
+    def restored(self) -> Iterator[CsvSource]:
+        """:meth:`restore` into a scratch folder that is removed when the ``with`` block ends."""
+        with Scratch(self.files.sparkSession, "landing") as landing:
+            yield self.restore(landing.path)

@@ -26,3 +26,8 @@ def attach_tables(
         location = qualified(spark, table_path(data_dir, name))
         register_table(spark, f"{namespace}.{name}", TABLE_SCHEMAS[name], location)
     return namespace
+
+
+def attach_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Register one table in a new scratch namespace, and return its qualified name."""
+    return f"{attach_tables(spark, data_dir, [name])}.{name}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +14,22 @@ _STANDARD_QUOTING = {
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",
 }
 
+# Quoted text or a comment, which is left alone, or else the start of a call of concat.
+_CONCAT_CALL = re.compile(
+    r"""('(?:[^'\\]|\\.)*'|"[^"]*"|`[^`]*`|--[^\n]*|/\*.*?\*/)|\bconcat\s*\(""",
+    re.IGNORECASE | re.DOTALL,
+)
+
 
 def run_sql(
     spark: SparkSession, statement: str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
-    """Run a statement in which ``"Name"`` is an identifier. The session's settings are kept.
+    """Run a statement with two of PostgreSQL's conventions. The session's settings are kept.
 
-    ``parameters`` fill ``:name`` markers. All else is Spark SQL: names ignore case even when
-    quoted, and ``concat`` is null if any part is, so use ``concat_ws('', ...)`` to skip nulls.
+    ``"Name"`` is an identifier, and ``concat`` treats null as empty text, while ``||`` gives null
+    for it. All else is Spark SQL, where names ignore case even when quoted. ``parameters`` fill
+    ``:name`` markers.
     """
+    statement = _CONCAT_CALL.sub(lambda found: found.group(1) or "concat_ws('', ", statement)
     with session_settings(spark, _STANDARD_QUOTING):
         return spark.sql(statement, args=dict(parameters or {}))

@@ -48,11 +48,13 @@ class IncrementalLoad:
         reader = self._spark.readStream.option("maxBytesPerTrigger", batch_bytes)
         rows = stream_csv_files(reader, source, schema.names)
         faults = schema_of(**dict.fromkeys(FAULT_COLUMNS, STRING))
-        self._records.create(StructType([*rows.select("file_id", "fields").schema, *faults, *schema]))
+        origin = rows.select("file_id", "fields").schema
+        self._records.create(StructType([*origin, *faults, *schema]))
 
         def load(batch: DataFrame, batch_id: int) -> None:
             started = time.monotonic()
-            records, _ = with_evidence(read_by_name(delivery_of_batch(batch, source), schema), schema)
+            delivery = delivery_of_batch(batch, source)
+            records, _ = with_evidence(read_by_name(delivery, schema), schema)
             added = self._records.append(
                 records.select(*_BOOKKEEPING, *map(identifier, schema.names)), batch_id
             )

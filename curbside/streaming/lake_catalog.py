@@ -34,8 +34,8 @@ def start_catalog(events: DataFrame, folder: str, every: timedelta | None = None
     def settle(rows: DataFrame) -> DataFrame:
         return (
             rows.groupBy("object_name")
-            .agg(F.max(F.struct(*_EVENT)).alias("last"), F.sum("version_count").alias("version_count"))
-            .select("object_name", "last.*", "version_count")
+            .agg(F.max(F.struct(*_EVENT)).alias("last"), F.sum("version_count").alias("puts"))
+            .selectExpr("object_name", "last.*", "puts AS version_count")
         )
 
     def update(batch: DataFrame, batch_id: int) -> None:

@@ -33,12 +33,13 @@ _WINDOW_BUCKET = timedelta(days=92)
 def window_demand(trips: DataFrame) -> DataFrame:
     """Trips and revenue per pickup key and sliding window. Trips are summed per slide first."""
     offsets = F.explode(F.sequence(F.lit(0), F.lit(WINDOW_LENGTH // WINDOW_SLIDE - 1)))
+    earlier = duration(WINDOW_SLIDE) * F.col("offset")
     return (
         trips.where(all_present(PICKUP_KEY, PICKUP_TIME))
         .groupBy(PICKUP_KEY, slot_start(PICKUP_TIME, WINDOW_SLIDE).alias("window_start"))
         .agg(F.count("*").alias("trips"), sum_cents("total_amount").alias("total_cents"))
         .withColumn("offset", offsets)
-        .withColumn("window_start", F.col("window_start") - duration(WINDOW_SLIDE) * F.col("offset"))
+        .withColumn("window_start", F.col("window_start") - earlier)
         .drop("offset")
     )
 

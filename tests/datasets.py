@@ -17,7 +17,9 @@ from curbside.sources.archive import LINE_TABLES
 from curbside.sources.dataset import TABLE_SCHEMAS, table_path
 
 ZONE_HEADER = '"LocationID","Borough","Zone","service_zone"'
-STATEMENT_HEADER = "index,posted_on,account,Details,amount,Balance After,cleared,ref.no,disputed,memo"
+STATEMENT_HEADER = (
+    "index,posted_on,account,Details,amount,Balance After,cleared,ref.no,disputed,memo"
+)
 
 # Clocks in New York skip from 02:00 to 03:00 on this night.
 GAP_NIGHT = datetime(2021, 3, 14)
@@ -70,14 +72,20 @@ def write_dataset(
     for feed, name in LINE_TABLES.items():
         foreign_id = next((file.file_id for file in files if file.feed != feed), -404)
         rows[name] = [{"file_id": foreign_id, "line_no": 1, "record_text": "1,stray"}] + [
-            {"file_id": file.file_id, "line_no": file.first_line + n * file.line_step, "record_text": line}
+            {
+                "file_id": file.file_id,
+                "line_no": file.first_line + n * file.line_step,
+                "record_text": line,
+            }
             for file in files
             if file.feed == feed
             for n, line in enumerate(file.lines)
         ]
         random.Random(0).shuffle(rows[name])
     for name, schema in TABLE_SCHEMAS.items():
-        pq.write_table(pa.Table.from_pylist(rows[name], to_arrow_schema(schema)), table_path(folder, name))
+        pq.write_table(
+            pa.Table.from_pylist(rows[name], to_arrow_schema(schema)), table_path(folder, name)
+        )
     return str(folder)
 
 
@@ -140,9 +148,15 @@ def _awkward_trip_files(trips: Sequence[dict]) -> list[File]:
     ]
     bad_times = [
         with_value(tpep_dropoff_datetime=text, extra="$3.00")
-        for text in ("2021-02-29 00:00:00", "2021-03-01 24:00:00", "2021-03-01T10:00:00", "2021-3-1")
+        for text in (
+            "2021-02-29 00:00:00",
+            "2021-03-01 24:00:00",
+            "2021-03-01T10:00:00",
+            "2021-3-1",
+        )
     ]
     backwards = TRIP_COLUMNS[::-1]
+    wide_lines = [f"{trip_line(row, backwards)},1.25,x" for row in trips[90:120]]
     june = datetime(2021, 6, 1)
     return [
         File(1, lines[:60] + harmless, first_line=-3, line_step=100_000),
@@ -153,10 +167,15 @@ def _awkward_trip_files(trips: Sequence[dict]) -> list[File]:
         File(6, lines[:5], file_path="emptied.csv", uploaded_at=june - timedelta(days=1)),
         File(7, lines[89:29:-1] + harmless, file_path="old.csv", uploaded_at=datetime(2021, 5, 16)),
         File(8, lines[:9], file_path="long.csv", uploaded_at=datetime(2021, 6, 15, 0, 0, 1)),
-        File(9, bad_numbers + bad_times + lines[:9], STANDARD_TRIP_HEADER.lower(), file_path="bad.csv"),
+        File(
+            9,
+            bad_numbers + bad_times + lines[:9],
+            STANDARD_TRIP_HEADER.lower(),
+            file_path="bad.csv",
+        ),
         File(
             10,
-            [f"{trip_line(row, backwards)},1.25,x" for row in trips[90:120]] + [STANDARD_TRIP_HEADER],
+            [*wide_lines, STANDARD_TRIP_HEADER],
             ",".join(backwards) + ',"Airport_Fee",VENDORID',
             file_path="wide.csv",
         ),
@@ -171,7 +190,11 @@ def _awkward_zone_files() -> list[File]:
         (23, "2021-03-14 02:30", ["1,Never,In force,x"]),
         (24, "2021-03-14 02:30", ["1,North,Harbor,Core", '2,South,"Mall, ""New""",NA', "", "4,,,"]),
         (21, "2021-03-15", ["01,North,Harbor,Core", "2,South,Market,Core", "3,East", "3,,A,b"]),
-        (25, "2021-03-16", ["1,North,Harbor,Core", "5,West,Mill,Na", "x,Bad,Key,x", "2,Too,Long,a,b"]),
+        (
+            25,
+            "2021-03-16",
+            ["1,North,Harbor,Core", "5,West,Mill,Na", "x,Bad,Key,x", "2,Too,Long,a,b"],
+        ),
     ]
     return [
         File(file_id, lines, ZONE_HEADER, "zones", "zones.csv", at(uploaded), None)
@@ -210,7 +233,8 @@ def awkward_events(count: int, seed: int = 2) -> list[tuple]:
             microseconds=rng.choice([0, 0, 1, -1, 43_200_000_000]),
         )
         size = rng.choice([None, 0, 7, 2**40]) if kind == "put" else None
-        events.append((event_id, rng.choice(names), kind, time, size, size and f"h{event_id}" or None))
+        checksum = f"h{event_id}" if size else None
+        events.append((event_id, rng.choice(names), kind, time, size, checksum))
     return events + rng.choices(events, k=count // 5)
 
 

@@ -73,7 +73,9 @@ def test_blank_lines_take_no_position_and_short_records_are_padded(
     text = line_end.join(["\ufeffk,v", "1,a", "", "  ", "", "2", "k,v", "3,c"])
     load_csv(spark, files(text, multiline=multiline), table)
     assert read_table(spark, table).columns == ["index", "k", "v"]
-    assert_rows(read_table(spark, table), [(0, "1", "a"), (1, "2", None), (2, "k", "v"), (3, "3", "c")])
+    assert_rows(
+        read_table(spark, table), [(0, "1", "a"), (1, "2", None), (2, "k", "v"), (3, "3", "c")]
+    )
 
 
 def test_a_file_may_have_one_column_or_no_records(spark, files, table):
@@ -89,7 +91,9 @@ def test_compressed_files_are_read(spark, tmp_path, table):
 
 
 def test_positions_do_not_depend_on_how_files_are_split(spark, files, table):
-    halves = ["k\n" + "".join(f"{n}\n" for n in numbers) for numbers in (range(3000), range(3000, 5000))]
+    halves = [
+        "k\n" + "".join(f"{n}\n" for n in numbers) for numbers in (range(3000), range(3000, 5000))
+    ]
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         load_csv(spark, files(*halves), table)
     assert_rows(read_table(spark, table), [(n, n) for n in range(5000)])
@@ -181,7 +185,12 @@ class TestChunks:
         assert audit.agg(F.min("write_seconds")).first()[0] > 0
         assert_rows(
             audit.drop("write_seconds"),
-            [(0, 1, 2, 0, 1, 1, 4), (1, 1, 1, 2, 2, 5, 5), (1, 2, 1, 3, 3, 1, 1), (2, 2, 1, 4, 4, 2, 2)],
+            [
+                (0, 1, 2, 0, 1, 1, 4),
+                (1, 1, 1, 2, 2, 5, 5),
+                (1, 2, 1, 3, 3, 1, 1),
+                (2, 2, 1, 4, 4, 2, 2),
+            ],
         )
 
 
@@ -208,7 +217,8 @@ def test_bad_records_are_set_aside_and_none_is_lost(spark, files, table):
 
 @pytest.mark.parametrize("step", [1, -1], ids=["forwards", "backwards"])
 def test_a_table_widens_alike_in_any_order(spark, files, table, step):
-    for text in ["k,v\n1,a\nx,b\n", "k,Fee,code\n2,3,007\n", "CODE,k,fee,reason\nb7,3,0.5,true\n"][::step]:
+    texts = ["k,v\n1,a\nx,b\n", "k,Fee,code\n2,3,007\n", "CODE,k,fee,reason\nb7,3,0.5,true\n"]
+    for text in texts[::step]:
         widened = append_widening(read_csv_files(spark, files(text)), KEY_AND_VALUE, table)
     assert_rows(
         widened.select("k", "v", "fee", "code", "`reason.1`"),

@@ -26,8 +26,13 @@ def read_frame(data_dir: str) -> pd.DataFrame:
 
 def altered(dataset, data_dir: str, changes) -> str:
     """A copy of the data set in which each trip has taken the values that ``changes`` gives it."""
-    trips, zones = (pq.read_table(table_path(data_dir, name)).to_pylist() for name in ("taxi_trips", "taxi_zones"))
-    return dataset(trips=[{**row, **changes(row)} for row in trips], zones=[zone.values() for zone in zones])
+    trips, zones = (
+        pq.read_table(table_path(data_dir, name)).to_pylist()
+        for name in ("taxi_trips", "taxi_zones")
+    )
+    return dataset(
+        trips=[{**row, **changes(row)} for row in trips], zones=[zone.values() for zone in zones]
+    )
 
 
 def is_scored(row: dict) -> bool:
@@ -57,15 +62,22 @@ def test_generous_tips_are_ranked_and_calibrated(spark, medium_data):
 
 @pytest.mark.parametrize(
     "job, column, low, high",
-    [(trip_duration_model, "predicted_seconds", 60, 10_800), (generous_tip_model, "generous_chance", 0, 1)],
+    [
+        (trip_duration_model, "predicted_seconds", 60, 10_800),
+        (generous_tip_model, "generous_chance", 0, 1),
+    ],
 )
-def test_predictions_stay_in_range_and_ignore_what_they_predict(spark, awkward_data, dataset, job, column, low, high):
+def test_predictions_stay_in_range_and_ignore_what_they_predict(
+    spark, awkward_data, dataset, job, column, low, high
+):
     def other_outcome(row):
         later = is_scored(row) and row[PICKUP_TIME] + timedelta(minutes=77)
         return {DROPOFF_TIME: later, "tip_amount": 50.0, "total_amount": 1.0} if later else {}
 
-    before = job(spark, awkward_data).toPandas().set_index("trip_id")[column]
-    after = job(spark, altered(dataset, awkward_data, other_outcome)).toPandas().set_index("trip_id")[column]
+    before, after = (
+        job(spark, data).toPandas().set_index("trip_id")[column]
+        for data in (awkward_data, altered(dataset, awkward_data, other_outcome))
+    )
     assert len(before) and after.between(low, high).all()
     np.testing.assert_allclose(after[before.index], before, rtol=1e-9)
 
@@ -84,7 +96,7 @@ def test_the_forecast_beats_each_zones_mean(spark, medium_data):
 def test_the_forecast_ignores_later_trips(spark, awkward_data, dataset):
     moved = altered(dataset, awkward_data, lambda row: {PICKUP_KEY: 777} if is_scored(row) else {})
     before, after = (
-        zone_demand_forecast(spark, data).drop("actual_trips").orderBy(PICKUP_KEY, "trip_day").toPandas()
+        zone_demand_forecast(spark, data).drop("actual_trips").orderBy(1, 2).toPandas()
         for data in (awkward_data, moved)
     )
     assert len(before) and np.isfinite(before.forecast_trips).all()
@@ -123,8 +135,13 @@ def test_there_are_no_more_clusters_than_profiles(spark, dataset, hours, cluster
 def test_planted_faults_stand_out_for_the_right_reason(spark, medium_data, dataset):
     trips = read_frame(medium_data).dropna()
     minutes = (trips[DROPOFF_TIME] - trips[PICKUP_TIME]).dt.total_seconds() / 60
-    usual = trips[trips.trip_distance.between(1, 5) & trips.fare_amount.between(5, 20) & minutes.between(5, 25)]
-    planted = dict(zip(usual.trip_id.sample(120, random_state=0), ["distance", "duration", "fare", "total"] * 30))
+    usual = trips[minutes.between(5, 25)].query("1 <= trip_distance <= 5 & 5 <= fare_amount <= 20")
+    planted = dict(
+        zip(
+            usual.trip_id.sample(120, random_state=0),
+            ["distance", "duration", "fare", "total"] * 30,
+        ),
+    )
 
     def plant(row):
         """These faults are made up for the test."""
@@ -139,7 +156,8 @@ def test_planted_faults_stand_out_for_the_right_reason(spark, medium_data, datas
                 return {"total_amount": row["total_amount"] * 5}
         return {}
 
-    result = trip_anomaly_scores(spark, altered(dataset, medium_data, plant)).toPandas().set_index("trip_id")
+    data_dir = altered(dataset, medium_data, plant)
+    result = trip_anomaly_scores(spark, data_dir).toPandas().set_index("trip_id")
     found = result.loc[list(planted)]
     assert sorted(result.index) == sorted(read_frame(medium_data).trip_id)
     assert (found.is_anomalous & (found.main_signal == list(planted.values()))).mean() >= 0.9
@@ -149,3 +167,14 @@ def test_planted_faults_stand_out_for_the_right_reason(spark, medium_data, datas
 def test_every_odd_trip_gets_a_finite_anomaly_score(spark, awkward_data):
     scores = trip_anomaly_scores(spark, awkward_data).toPandas().anomaly_score
     assert len(scores) == len(read_frame(awkward_data)) and np.isfinite(scores).all()
+
+
+def test_without_earlier_trips_the_models_give_a_constant(spark, dataset):
+    data_dir = dataset(trips=[trip(1, DEFAULT_CUTOFF)])
+    assert trip_duration_model(spark, data_dir).first().predicted_seconds == pytest.approx(600)
+    assert generous_tip_model(spark, data_dir).first().generous_chance == 0.5
+
+
+@pytest.mark.parametrize("job", [zone_demand_forecast, trip_anomaly_scores])
+def test_no_trips_give_no_rows(spark, empty_data, job):
+    assert job(spark, empty_data).isEmpty()

@@ -15,6 +15,7 @@ from curbside.operators.dedupe import first_copies
 from curbside.operators.overlap import daily_peaks
 from curbside.operators.queueing import match_first_come
 from curbside.operators.running import running_sums
+from curbside.operators.salting import SALT, copy_per_salt, salts_seen, with_salt
 from curbside.operators.sampling import stratified_sample
 from curbside.plans.analysis.fleet import vehicle_chains
 from curbside.plans.reports.zone_report import label_trips
@@ -40,7 +41,13 @@ def serve_one_by_one(members, requests, patience) -> dict:
 
 
 def test_the_report_drops_and_multiplies_trips_as_a_join_does(spark):
-    zones = [(1, "North", "Harbor"), (3, "East", None), (4, None, None), (5, "West", "Mill"), (5, "West", "Dock")]
+    zones = [
+        (1, "North", "Harbor"),
+        (3, "East", None),
+        (4, None, None),
+        (5, "West", "Mill"),
+        (5, "West", "Dock"),
+    ]
     zones = spark.createDataFrame(zones, "LocationID bigint, Borough string, Zone string")
     trips = spark.createDataFrame([(3, 1), (1, 4), (1, 5), (None, 1), (1, 99)], list(ROUTE))
     harbor = "North/Harbor"
@@ -50,7 +57,12 @@ def test_the_report_drops_and_multiplies_trips_as_a_join_does(spark):
     )
     assert_rows(
         label_trips(trips, zones, keep=(), legacy_dropoff_label=True),
-        [("East/", "North/"), (harbor, "/Harbor"), (harbor, "West/Harbor"), (harbor, "West/Harbor")],
+        [
+            ("East/", "North/"),
+            (harbor, "/Harbor"),
+            (harbor, "West/Harbor"),
+            (harbor, "West/Harbor"),
+        ],
     )
 
 
@@ -66,10 +78,17 @@ def test_running_sums_carry_across_blocks(spark):
     assert_rows(summed, [(*row, totals[row[0]]) for row in running])
 
 
+def test_a_result_is_copied_only_for_the_salts_of_its_key(spark):
+    rows = with_salt(spark.range(0, 10**7, 1000).selectExpr("id", "least(id, 5000) AS key"), "id")
+    copies = copy_per_salt(rows.groupBy("key").agg(salts_seen()))
+    assert sorted(row["count"] for row in copies.groupBy("key").count().collect()) == [1] * 5 + [64]
+    assert rows.join(copies, ["key", SALT]).count() == rows.count()
+
+
 def test_the_first_copy_keeps_the_sign_of_its_zero(spark):
     rows = spark.createDataFrame([(2, 0.0, -0.0), (1, -0.0, 0.0)], "id bigint, a double, b double")
     [kept] = first_copies(rows, "id", ["a", "b"]).collect()
-    assert (kept.id, math.copysign(1, kept.a), math.copysign(1, kept.b), kept.copies) == (1, -1, 1, 2)
+    assert repr(tuple(kept)) == "(1, -0.0, 0.0, 2)"
 
 
 def test_a_peak_can_be_carried_over_from_the_day_before(spark):
@@ -80,7 +99,9 @@ def test_a_peak_can_be_carried_over_from_the_day_before(spark):
         ("2021-03-02 22:00", "2021-03-03 00:00"),
         ("2021-03-03 09:10", "2021-03-03 09:20"),
     ]
-    intervals = spark.createDataFrame([tuple(map(at, s)) for s in spans], "a timestamp_ntz, b timestamp_ntz")
+    intervals = spark.createDataFrame(
+        [tuple(map(at, s)) for s in spans], "a timestamp_ntz, b timestamp_ntz"
+    )
     assert_rows(
         daily_peaks(intervals, "a", "b"),
         [
@@ -110,10 +131,16 @@ def test_queues_serve_as_a_simulation_does(spark, run_length):
     rng, patience = random.Random(run_length), timedelta(minutes=5)
 
     def events(queues):
-        return [(rng.choice(queues), GAP_NIGHT + timedelta(minutes=rng.randrange(90)), n) for n in range(400)]
+        return [
+            (rng.choice(queues), GAP_NIGHT + timedelta(minutes=rng.randrange(90)), n)
+            for n in range(400)
+        ]
 
     members, requests = events([1, 1, 1, 2, 2, 3, 4]), events([1, 2, 2, 3, 3, 3, 5])
-    frames = [spark.createDataFrame(rows, "queue int, time timestamp_ntz, id int") for rows in (members, requests)]
+    frames = [
+        spark.createDataFrame(rows, "queue int, time timestamp_ntz, id int")
+        for rows in (members, requests)
+    ]
     with Scratch(spark) as scratch:
         matched = match_first_come(*frames, patience, scratch, run_length)
         assert_rows(matched, serve_one_by_one(members, requests, patience).items())
@@ -122,7 +149,11 @@ def test_queues_serve_as_a_simulation_does(spark, run_length):
 def test_long_chains_are_traced_to_their_start(spark):
     ids = random.Random(0).sample(range(1000), 150)
     chains = [ids[:1], ids[1:3], ids[3:20], ids[20:]]
-    expected = [(row, chain[n - 1] if n else None, chain[0], n) for chain in chains for n, row in enumerate(chain)]
+    expected = [
+        (row, chain[n - 1] if n else None, chain[0], n)
+        for chain in chains
+        for n, row in enumerate(chain)
+    ]
     links = spark.createDataFrame([row[:2] for row in expected], "id bigint, previous_id bigint")
     with Scratch(spark) as scratch:
         assert_rows(trace_chains(links, scratch), expected)
@@ -131,8 +162,8 @@ def test_long_chains_are_traced_to_their_start(spark):
 @pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
 def test_vehicle_chains_follow_a_simulation(spark, data, request):
     data_dir = request.getfixturevalue(data)
-    trips = read_trips(spark, data_dir).dropna(subset=[*ROUTE, *TRIP_TIMES]).orderBy(PICKUP_TIME).collect()
-    trips = [row for row in trips if row[DROPOFF_TIME] > row[PICKUP_TIME]]
+    trips = read_trips(spark, data_dir).dropna(subset=[*ROUTE, *TRIP_TIMES])
+    trips = trips.where(f"{DROPOFF_TIME} > {PICKUP_TIME}").orderBy(PICKUP_TIME).collect()
     previous = serve_one_by_one(
         [(row[DROPOFF_KEY], row[DROPOFF_TIME], row.trip_id) for row in trips],
         [(row[PICKUP_KEY], row[PICKUP_TIME], row.trip_id) for row in trips],

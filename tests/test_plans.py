@@ -45,7 +45,9 @@ def test_rows_are_labelled_and_numbered_without_a_shuffle(spark, small_data, job
 
 
 def test_labels_as_of_need_no_range_join(spark, small_data):
-    assert not re.search("SortMerge|Cartesian|NestedLoop", plan_of(trip_labels_as_of(spark, small_data)))
+    assert not re.search(
+        "SortMerge|Cartesian|NestedLoop", plan_of(trip_labels_as_of(spark, small_data))
+    )
 
 
 def test_the_report_reads_only_its_columns(spark, small_data):
@@ -71,7 +73,9 @@ def test_a_summary_is_broadcast_only_under_the_limit(spark):
     facts, summary = spark.range(100), spark.range(10)
     with session_settings(spark, AS_IF_LARGE):
         assert "Broadcast" in plan_of(facts.join(broadcast_if_small(summary, row_limit=10), "id"))
-        assert "Broadcast" not in plan_of(facts.join(broadcast_if_small(summary, row_limit=9), "id"))
+        assert "Broadcast" not in plan_of(
+            facts.join(broadcast_if_small(summary, row_limit=9), "id")
+        )
 
 
 @pytest.fixture(scope="module")
@@ -92,7 +96,9 @@ def crowded_trips(spark) -> DataFrame:
 
 
 def report_on(trips: DataFrame) -> DataFrame:
-    zones = trips.sparkSession.range(97).selectExpr("id AS locationid", "'' borough", "'' zone_name")
+    zones = trips.sparkSession.range(97).selectExpr(
+        "id AS locationid", "'' borough", "'' zone_name"
+    )
     return label_trips(trips, stored(zones))
 
 
@@ -101,7 +107,9 @@ def merge_into(trips: DataFrame) -> DataFrame:
     return merge_rows(trips, source, [PICKUP_TIME])
 
 
-@pytest.mark.parametrize("transform", [find_ride_partners, find_next_pickups, report_on, merge_into])
+@pytest.mark.parametrize(
+    "transform", [find_ride_partners, find_next_pickups, report_on, merge_into]
+)
 def test_a_hot_key_in_a_shuffle_join_is_split(spark, crowded_trips, transform):
     with session_settings(spark, AS_IF_LARGE):
         result = transform(crowded_trips)

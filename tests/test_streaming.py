@@ -8,17 +8,23 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.plans.ingest.screening import LoadRules
 from curbside.schemas import BIGINT, LAKE_EVENTS, TRIPS, schema_of
+from curbside.sinks import stream_table
 from curbside.sinks.stream_table import StreamTable
 from curbside.sources.csv_files import CsvSource
 from curbside.streaming.arrivals import start_deduplication
 from curbside.streaming.ingest import IncrementalLoad
 from curbside.streaming.lake_catalog import current_objects, start_catalog
 from curbside.streaming.runtime import stream_parquet
-from curbside.streaming.summaries import start_busy_periods, start_route_counters, start_window_demand
+from curbside.streaming.summaries import (
+    start_busy_periods,
+    start_route_counters,
+    start_window_demand,
+)
 from tests.comparison import assert_rows
 from tests.datasets import GAP_NIGHT, at, trip
 
@@ -31,7 +37,8 @@ class Feed:
         self.inbox, self.table = str(folder / "inbox"), StreamTable(spark, str(folder / "table"))
 
     def send(self, *rows) -> None:
-        self.spark.createDataFrame(rows, self.schema).coalesce(1).write.mode("append").parquet(self.inbox)
+        wave = self.spark.createDataFrame(rows, self.schema)
+        wave.coalesce(1).write.mode("append").parquet(self.inbox)
         self.restart()
 
     def restart(self) -> None:
@@ -84,7 +91,9 @@ def test_a_late_trip_joins_two_busy_periods(spark, tmp_path, monkeypatch):
     assert feed.table.read().count() == 3
     crash_after_commit(monkeypatch, lambda: feed.send(trip(4, minute(15))))
     feed.send(trip(5, minute(1)))
-    assert_rows(feed.table.read(), [(1, minute(0), minute(30), 4), (1, minute(45.01), minute(45.01), 1)])
+    assert_rows(
+        feed.table.read(), [(1, minute(0), minute(30), 4), (1, minute(45.01), minute(45.01), 1)]
+    )
 
 
 def test_few_counters_still_bound_the_error(spark, tmp_path):
@@ -109,17 +118,33 @@ def test_a_late_put_neither_overwrites_nor_revives(spark, tmp_path, monkeypatch)
     crash_after_commit(monkeypatch, lambda: feed.send(*late))
     feed.send(*late)
     catalog = current_objects(spark, feed.table.folder)
-    assert_rows(catalog.select("object_name", "event_id", "version_count"), [("b/kept", 4, 2), ("c/back", 6, 1)])
+    assert_rows(
+        catalog.select("object_name", "event_id", "version_count"),
+        [("b/kept", 4, 2), ("c/back", 6, 1)],
+    )
 
 
 def test_a_failed_batch_leaves_the_table_as_it_was(spark, tmp_path):
     table = StreamTable(spark, str(tmp_path))
     table.append(spark.range(2), 0)
     with pytest.raises(Exception, match="disk full"):
-        table.append(spark.range(50).selectExpr("if(id = 49, raise_error('disk full'), id) AS id"), 1)
+        table.append(
+            spark.range(50).selectExpr("if(id = 49, raise_error('disk full'), id) AS id"), 1
+        )
     assert_rows(table.read(), [(0,), (1,)])
 
 
+def test_a_writer_removes_only_what_it_wrote_and_superseded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_table, "KEPT_BATCHES", 1)
+    StreamTable(spark, str(tmp_path)).merge(spark.range(1), 0, DataFrame.distinct, F.lit(0))
+    table = StreamTable(spark, str(tmp_path))
+    for batch_id in range(1, 6):
+        row = spark.range(batch_id, batch_id + 1)
+        table.merge(row, batch_id, DataFrame.distinct, F.expr("int(id = 1)"))
+    assert sorted(folder.name.split("_")[1] for folder in tmp_path.glob("data/*")) == list("0145")
+    assert_rows(table.read(), spark.range(6).collect())
+
+
 def test_arriving_files_are_loaded_once_with_the_first_schema(spark, tmp_path, monkeypatch):
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -133,8 +158,13 @@ def test_arriving_files_are_loaded_once_with_the_first_schema(spark, tmp_path, m
         load.start(source, schema_of(other=BIGINT)).awaitTermination()
 
     assert_rows(load.loaded().drop("file_id"), [(1, at("2021-03-14 02:30")), (1, None), (2, None)])
-    assert_rows(load.set_aside().select(F.right("file_id", F.lit(5)), "bad_value"), [("c.csv", "2.5"), ("c.csv", "K")])
-    assert_rows(load.batches().where("seconds > 0").drop("seconds"), [(0, 1, 0), (1, 1, 0), (2, 1, 2)])
+    assert_rows(
+        load.set_aside().select(F.right("file_id", F.lit(5)), "bad_value"),
+        [("c.csv", "2.5"), ("c.csv", "K")],
+    )
+    assert_rows(
+        load.batches().where("seconds > 0").drop("seconds"), [(0, 1, 0), (1, 1, 0), (2, 1, 2)]
+    )
 
 
 def test_a_stream_can_keep_running(spark, tmp_path):

@@ -13,13 +13,13 @@ from curbside.operators.conforming import with_timestamps
 from curbside.plans.lake.publishing import export_by_month
 from curbside.plans.lake.versions import VersionedTable
 from curbside.plans.maintenance.daily import run_days
-from curbside.plans.maintenance.trips import merge_trip_files, remove_copies
+from curbside.plans.maintenance.trips import compact_trips, merge_trip_files, remove_copies
 from curbside.schemas import BIGINT, PICKUP_TIME, TRIPS, schema_of
 from curbside.scratch import Scratch, shared_folder
 from curbside.session import session_settings
 from curbside.sinks import tables
 from curbside.sources.archive import Archive
-from curbside.sources.catalog import attach_tables
+from curbside.sources.catalog import attach_table
 from curbside.sources.dataset import table_path
 from curbside.sources.sql import run_sql
 from curbside.storage import exists, read_marker, write_marker
@@ -82,7 +82,7 @@ def test_a_second_export_replaces_the_first(spark, table):
 def test_repairs_can_be_repeated_and_leave_the_data_set_alone(spark, awkward_data):
     source = Path(table_path(awkward_data, "taxi_trips"))
     digest = hashlib.sha256(source.read_bytes()).digest()
-    table = f"{attach_tables(spark, awkward_data, ['taxi_trips'])}.taxi_trips"
+    table = attach_table(spark, awkward_data, "taxi_trips")
     archive = Archive.open(spark, awkward_data, "trips")
 
     kept = remove_copies(spark, table).drop("copies").collect()
@@ -94,6 +94,14 @@ def test_repairs_can_be_repeated_and_leave_the_data_set_alone(spark, awkward_dat
     assert hashlib.sha256(source.read_bytes()).digest() == digest
 
 
+def test_compacted_files_cover_separate_stretches_of_time(spark, medium_data):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        compacted = compact_trips(spark, medium_data)
+    ranges = compacted.groupBy(F.input_file_name()).agg(F.min(PICKUP_TIME), F.max(PICKUP_TIME))
+    edges = [edge for stretch in sorted(row[1:] for row in ranges.collect()) for edge in stretch]
+    assert len(edges) > 2 and edges == sorted(edges)
+
+
 def test_a_rerun_replaces_only_its_own_days(spark, table):
     def trips(*days):
         return spark.createDataFrame([trip(n, at(day)) for n, day in enumerate(days)], TRIPS)
@@ -104,7 +112,9 @@ def test_a_rerun_replaces_only_its_own_days(spark, table):
     assert_rows(daily.select("trip_day", "trips"), [(date(2021, 3, 1), 1), (date(2021, 3, 2), 2)])
 
 
-@pytest.mark.parametrize("days", [["2021-3-1"], ["20210301"], ["2021-02-30"], ["2021-03-02", "2021-03-01"]])
+@pytest.mark.parametrize(
+    "days", [["2021-3-1"], ["20210301"], ["2021-02-30"], ["2021-03-02", "2021-03-01"]]
+)
 def test_malformed_days_are_rejected(spark, table, days):
     with pytest.raises(ValueError):
         run_days(spark.createDataFrame([], TRIPS), table, *days)
@@ -124,7 +134,9 @@ def test_versions_stay_readable_and_are_stored_once(spark, dataset, table):
 
 def test_timestamps_follow_a_pattern_and_malformed_text_fails(spark):
     rows = spark.createDataFrame([("14/03/2021 2.30",), (None,)], "t string")
-    assert_rows(with_timestamps(rows, ["t"], "dd/MM/yyyy H.mm"), [(at("2021-03-14 02:30"),), (None,)])
+    assert_rows(
+        with_timestamps(rows, ["t"], "dd/MM/yyyy H.mm"), [(at("2021-03-14 02:30"),), (None,)]
+    )
     with pytest.raises(Exception, match="cannot hold: 14/03/2021"):
         with_timestamps(rows, ["t"]).collect()
 
@@ -138,6 +150,12 @@ def test_double_quotes_name_columns_for_one_statement_only(spark):
     assert_rows(spark.sql('SELECT "id" FROM range(1)'), [("id",)])
 
 
+def test_concat_in_sql_text_skips_nulls(spark):
+    statement = """SELECT CONCAT('East', '/', NULL), -- it's no concat( here
+                          'concat(a)' AS "concat(", 'a' || NULL"""
+    assert_rows(run_sql(spark, statement), [("East/", "concat(a)", None)])
+
+
 def test_settings_that_were_set_come_back(spark):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"

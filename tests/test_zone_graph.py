@@ -68,14 +68,18 @@ def test_travel_times_equal_floyd_warshall(spark, data, request):
         if source != target and (source, via) in best and (via, target) in best:
             through = tuple(map(sum, zip(best[source, via], best[via, target])))
             best[source, target] = min(best.get((source, target), through), through)
-    assert_rows(zone_travel_times(spark, data_dir), [(*pair, *best[pair], legs.get(pair)) for pair in best])
+    assert_rows(
+        zone_travel_times(spark, data_dir), [(*pair, *best[pair], legs.get(pair)) for pair in best]
+    )
 
 
 def test_paths_may_be_long_and_a_large_graph_is_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(iteration, "BROADCAST_ROW_LIMIT", 5)
     monkeypatch.setattr(iteration.F, "broadcast", None)
     line = [(n, n + 1, 1) for n in range(8)] + [(0, 2, 2), (0, 8, 9)]
-    paths = shortest_paths(spark.createDataFrame(line, "source bigint, target bigint, length bigint"))
+    paths = shortest_paths(
+        spark.createDataFrame(line, "source bigint, target bigint, length bigint")
+    )
     assert_rows(paths.where("source = 0"), [(0, n, n, max(n - 1, 1)) for n in range(1, 9)])
 
 
@@ -92,7 +96,9 @@ def test_cliques_on_a_ring_are_found_however_the_edges_are_divided(spark):
 def test_communities_keep_more_trips_inside_than_boroughs(spark, data, request):
     data_dir = request.getfixturevalue(data)
     links = [trip[:2] for trip in zones_and_trips(spark, data_dir)[1] if trip[0] != trip[1]]
-    boroughs = dict(read_zones(spark, data_dir).groupBy("locationid").agg({"borough": "min"}).collect())
+    boroughs = dict(
+        read_zones(spark, data_dir).groupBy("locationid").agg({"borough": "min"}).collect()
+    )
     rows = zone_communities(spark, data_dir).collect()
     communities = {row.locationid: row.community_id for row in rows}
 
