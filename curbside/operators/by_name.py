@@ -31,7 +31,7 @@ def texts_by_name(delivery: Delivery, names: Sequence[str]) -> DataFrame:
         f"transform({wanted}, name -> int({found}) - 1) AS places",
     )
     value = null_if_missing("get(fields, place)", delivery.missing_markers)
-    return delivery.records.join(layouts, "file_id").selectExpr(
+    return delivery.records_with(layouts).selectExpr(
         *delivery.records.columns,
         "places",
         "size(fields) - width AS surplus",

@@ -12,7 +12,7 @@ from curbside.functions.sql_text import identifier, literals
 from curbside.operators.by_name import read_by_name, with_faults
 from curbside.plans.ingest.refresh import LoadReport, report_load
 from curbside.schemas import TRIP_DATA
-from curbside.scratch import Scratch, broadcast_if_small
+from curbside.scratch import Scratch, broadcast_if_few, checkpointed
 from curbside.sinks.tables import append_to_table, read_table, scratch_namespace
 from curbside.sources.archive import Archive
 from curbside.sources.dataset import read_trips
@@ -36,9 +36,9 @@ def append_files(delivery: Delivery, table: str, columns: StructType | None = No
     with Scratch(spark) as scratch:
         rows = scratch.store(parsed.select("file_id", "reason", *map(identifier, columns.names)))
         faults = rows.where("reason IS NOT NULL").select("file_id", "reason").union(unknown_columns)
-        refused = broadcast_if_small(faults.groupBy("file_id").agg(F.max("reason").alias("reason")))
-        accepted = rows.join(refused, "file_id", "left_anti").drop("file_id", "reason")
-        append_to_table(accepted, table)
+        refused = checkpointed(faults.groupBy("file_id").agg(F.max("reason").alias("reason")))
+        accepted = rows.join(broadcast_if_few(refused, refused.count()), "file_id", "left_anti")
+        append_to_table(accepted.drop("file_id", "reason"), table)
         return report_load(table, accepted.count(), started, refused)
 
 

@@ -93,5 +93,5 @@ def ingest_widening_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     with Archive.open(spark, data_dir, "trips").choose(newest_versions).restored() as source:
         delivery = read_csv_files(spark, source)
         for layout in (is_standard, ~is_standard):
-            append_widening(delivery.only(delivery.files.where(layout)), TRIP_DATA, table)
+            append_widening(delivery.only(layout), TRIP_DATA, table)
     return present_as(read_table(spark, table), TRIPS_WITH_AIRPORT_FEE)

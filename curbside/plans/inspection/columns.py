@@ -29,12 +29,8 @@ SQL_TYPES = {
 def records_within_header(delivery: Delivery) -> DataFrame:
     """``file_id`` and ``fields`` of the records that aren't long."""
     widths = delivery.files.selectExpr("file_id", "size(header) AS width")
-    return (
-        delivery.records.selectExpr("file_id", f"{evaluated_once('fields')} AS fields")
-        .join(widths, "file_id")
-        .where("size(fields) <= width")
-        .drop("width")
-    )
+    records = delivery.records_with(widths).withColumn("fields", F.expr(evaluated_once("fields")))
+    return records.where("size(fields) <= width").select("file_id", "fields")
 
 
 def profile_schemas(delivery: Delivery, time_columns: Sequence[str] = ()) -> DataFrame:

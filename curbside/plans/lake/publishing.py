@@ -13,6 +13,7 @@ from curbside.plans.lake.policy import DEFAULT_AS_OF, is_held
 from curbside.plans.reports.zone_report import trip_zone_report
 from curbside.schemas import PICKUP_TIME, TRIP_DATA
 from curbside.scratch import Scratch
+from curbside.session import has_lasting_catalog
 from curbside.sinks.csv_export import export_csv
 from curbside.sinks.tables import create_namespace, scratch_namespace
 from curbside.sources.archive import Archive, newest_versions
@@ -47,8 +48,12 @@ def export_by_month(report: DataFrame, table: str) -> DataFrame:
 def lake_to_warehouse(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Load the lake's current trip files into the warehouse table, and return that table."""
-    create_namespace(spark, WAREHOUSE_NAMESPACE, Scratch(spark, "tables").path)
+    """Load the lake's current trip files into the warehouse table, and return that table.
+
+    The table lasts as long as the catalog does.
+    """
+    location = None if has_lasting_catalog(spark) else Scratch(spark, "tables").path
+    create_namespace(spark, WAREHOUSE_NAMESPACE, location)
     archive = Archive.open(spark, data_dir, "trips")
     return load_current_files(archive, as_of, f"{WAREHOUSE_NAMESPACE}.{WAREHOUSE_TABLE}")
 

@@ -69,12 +69,20 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(summary: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Compute a summary of narrow rows once, and mark it for broadcast only if it is small.
+def broadcast_if_few(summary: DataFrame, row_count: int | None) -> DataFrame:
+    """Mark narrow rows for broadcast only if they were counted and are within the limit.
+
+    Others are left to the ordinary shuffle join, whose hot keys adaptive execution splits.
+    """
+    is_few = row_count is not None and row_count <= BROADCAST_ROW_LIMIT
+    return F.broadcast(summary) if is_few else summary
+
+
+def broadcast_if_small(summary: DataFrame) -> DataFrame:
+    """Compute a summary once, count it, and pass it to :func:`broadcast_if_few`.
 
     Spark cannot tell in advance that an aggregate of a huge table is tiny, and would shuffle the
-    huge side of a join with it. A summary over the limit is left to the ordinary shuffle join,
-    whose hot keys adaptive execution splits.
+    huge side of a join with it.
     """
     summary = checkpointed(summary)
-    return F.broadcast(summary) if summary.count() <= row_limit else summary
+    return broadcast_if_few(summary, summary.count())

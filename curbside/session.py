@@ -38,6 +38,11 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def has_lasting_catalog(spark: SparkSession) -> bool:
+    """Whether table names outlive the application."""
+    return spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block, then put back what was set, or unset, before."""

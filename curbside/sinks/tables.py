@@ -8,6 +8,7 @@ is moved, which on an object store would mean copied. The superseded folder is l
 
 from __future__ import annotations
 
+import atexit
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 from curbside.functions.sql_text import identifier, literal
 from curbside.operators.conforming import align_to_schema
 from curbside.scratch import Scratch
+from curbside.session import has_lasting_catalog
 from curbside.storage import list_names, make_folder, unique_name
 
 ACCEPTED = "_is_accepted"
@@ -40,9 +42,11 @@ def create_namespace(spark: SparkSession, name: str, location: str | None = None
 
 
 def scratch_namespace(spark: SparkSession) -> str:
-    """A new, empty namespace whose data lasts until the application exits."""
+    """A new, empty namespace that lasts until the application exits."""
     name = unique_name("curbside")
     create_namespace(spark, name, Scratch(spark, "tables").path)
+    if has_lasting_catalog(spark):
+        atexit.register(_drop_scratch_namespace, spark, name)
     return name
 
 
@@ -185,6 +189,11 @@ def superseded_folders(spark: SparkSession, table: str) -> list[str]:
     ]
 
 
+def _drop_scratch_namespace(spark: SparkSession, name: str) -> None:
+    if SparkSession.getActiveSession() is not None:
+        spark.sql(f"DROP NAMESPACE IF EXISTS {identifier(name)} CASCADE")
+
+
 def _split_name(spark: SparkSession, table: str) -> tuple[str, str]:
     namespace, _, name = table.rpartition(".")
     return namespace or spark.catalog.currentDatabase(), name

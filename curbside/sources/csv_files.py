@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from curbside.functions.csv_text import MISSING_MARKERS, is_blank, split_fields
 from curbside.functions.sql_text import evaluated_once, identifier
 from curbside.schemas import BIGINT, STRING, schema_of
-from curbside.scratch import broadcast_if_small
+from curbside.scratch import broadcast_if_few, checkpointed
 from curbside.sources.delivery import Delivery
 from curbside.storage import exists, list_names
 
@@ -69,10 +69,10 @@ def read_csv_files(spark: SparkSession, source: CsvSource) -> Delivery:
     """Read the headers now and the records lazily. Records carry ``SPLIT_KEY`` and ``serial``."""
     if source.in_parts and _holds_no_parts(spark, source.path):
         return _empty_delivery(spark)
-    files = broadcast_if_small(_read_headers(spark, source))
-    usual_header = files.agg(F.mode("header")).first()[0] or []
-    records = _parse(spark.read.option("header", True), source, usual_header)
-    return Delivery(files, _numbered(records), source.missing_markers)
+    files = checkpointed(_read_headers(spark, source))
+    file_count, usual_header = files.agg(F.count("*"), F.mode("header")).first()
+    records = _parse(spark.read.option("header", True), source, usual_header or [])
+    return Delivery(files, _numbered(records), source.missing_markers, file_count)
 
 
 def stream_csv_files(
@@ -89,17 +89,15 @@ def delivery_of_batch(batch: DataFrame, source: CsvSource) -> Delivery:
     header can be told by its number.
     """
     rows = _numbered(batch)
-    first_rows = broadcast_if_small(
+    first_rows = checkpointed(
         rows.where("split_start = 0")
         .groupBy("file_id", "part_no")
         .agg(F.min_by("fields", "serial").alias("header"), F.min("serial").alias("serial"))
     )
-    files = first_rows.select("file_id", "header").distinct()
-    return Delivery(
-        files.withColumn("header_line", F.array_join("header", ",", null_replacement="")),
-        rows.join(first_rows, "serial", "left_anti"),
-        source.missing_markers,
-    )
+    part_count = first_rows.count()
+    files = first_rows.selectExpr("file_id", "array_join(header, ',', '') AS header_line", "header")
+    records = rows.join(broadcast_if_few(first_rows, part_count), "serial", "left_anti")
+    return Delivery(files.dropDuplicates(["file_id"]), records, source.missing_markers, part_count)
 
 
 def _holds_no_parts(spark: SparkSession, folder: str) -> bool:
@@ -158,6 +156,8 @@ def _parse(
     names = distinct_names([*usual_header, "", ""][: max(len(usual_header), 2)], _RESERVED_NAMES)
     reader = reader.format("csv").options(
         escape='"',
+        # By default this is NUL, which the parser would then drop from quoted fields.
+        charToEscapeQuoteEscaping='"',
         multiLine=source.multiline,
         mode="PERMISSIVE",
         columnNameOfCorruptRecord=_RAW_RECORD,

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from curbside.functions.csv_text import MISSING_MARKERS
+from curbside.scratch import broadcast_if_few
 
 
 @dataclass(frozen=True)
@@ -19,17 +20,19 @@ class Delivery:
         records: One row per record: ``file_id`` and ``fields``, an array as long as the record
             really is. Blank lines are no records. A source adds columns that locate the record.
         missing_markers: The spellings that mean "no value" in these files.
+        file_count: At most how many files there are, where Spark cannot estimate that itself.
     """
 
     files: DataFrame
     records: DataFrame
     missing_markers: tuple[str, ...] = MISSING_MARKERS
+    file_count: int | None = None
 
-    def only(self, chosen: DataFrame) -> Delivery:
-        """The part of the delivery whose ``file_id`` is listed in ``chosen``."""
-        ids = chosen.select("file_id")
-        return Delivery(
-            self.files.join(ids, "file_id", "left_semi"),
-            self.records.join(ids, "file_id", "left_semi"),
-            self.missing_markers,
-        )
+    def records_with(self, per_file: DataFrame, how: str = "inner") -> DataFrame:
+        """The records joined by ``file_id`` to at most one row per file."""
+        return self.records.join(broadcast_if_few(per_file, self.file_count), "file_id", how)
+
+    def only(self, condition: Column) -> Delivery:
+        """The files that meet a condition on the columns of ``files``, and their records."""
+        files = self.files.where(condition)
+        return replace(self, files=files, records=self.records_with(files, "left_semi"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 import gzip
+import io
+import random
 
 import pandas as pd
 import pytest
@@ -78,6 +81,17 @@ def test_blank_lines_take_no_position_and_short_records_are_padded(
     )
 
 
+def test_any_fields_survive_being_written_and_read(spark, files):
+    rng, text = random.Random(0), io.StringIO()
+    records = [
+        ["".join(rng.choices('a ,"\n\\#\t\0é', k=rng.randrange(6))) for _ in range(width)]
+        for width in rng.choices([2, 3, 3, 3, 4], k=3000)
+    ]
+    csv.writer(text, lineterminator="\n").writerows([["a", "b", "c"], *records])
+    read = read_csv_files(spark, files(text.getvalue(), multiline=True)).records.orderBy("serial")
+    assert [[field or "" for field in row.fields] for row in read.collect()] == records
+
+
 def test_a_file_may_have_one_column_or_no_records(spark, files, table):
     load_csv(spark, files('index\n9\n \n""\n', "index\n"), table)
     assert read_table(spark, table).columns == ["level_0", "index"]

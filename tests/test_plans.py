@@ -69,13 +69,12 @@ def test_a_record_is_split_only_once(spark, small_data, job):
     assert plan_of(job(spark, small_data)).count("split(record_text") == 1
 
 
-def test_a_summary_is_broadcast_only_under_the_limit(spark):
-    facts, summary = spark.range(100), spark.range(10)
+def test_a_summary_is_broadcast_only_under_the_limit(spark, monkeypatch):
+    monkeypatch.setattr("curbside.scratch.BROADCAST_ROW_LIMIT", 10)
+    facts = spark.range(100)
     with session_settings(spark, AS_IF_LARGE):
-        assert "Broadcast" in plan_of(facts.join(broadcast_if_small(summary, row_limit=10), "id"))
-        assert "Broadcast" not in plan_of(
-            facts.join(broadcast_if_small(summary, row_limit=9), "id")
-        )
+        assert "Broadcast" in plan_of(facts.join(broadcast_if_small(spark.range(10)), "id"))
+        assert "Broadcast" not in plan_of(facts.join(broadcast_if_small(spark.range(11)), "id"))
 
 
 @pytest.fixture(scope="module")
