@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,13 @@ from curbside.functions.sql_text import identifier
 def all_present(*columns: str) -> Column:
     """True if none of the columns is null. Unlike ``dropna``, this reaches the Parquet reader."""
     return F.expr(" AND ".join(f"{identifier(name)} IS NOT NULL" for name in columns))
+
+
+def key_between(columns: Sequence[str], low: Sequence, high: Sequence) -> Column:
+    """``BETWEEN`` for a key of several columns. Comparing structs would not reach the scan."""
+    from_low = up_to_high = F.lit(True)
+    for name, least, greatest in reversed(list(zip(columns, low, high))):
+        column = F.col(identifier(name))
+        from_low = (column > least) | ((column == least) & from_low)
+        up_to_high = (column < greatest) | ((column == greatest) & up_to_high)
+    return from_low & up_to_high

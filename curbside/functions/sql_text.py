@@ -38,5 +38,6 @@ def compiled_apart(expression: str) -> str:
 
     That would put all columns into one Java method, and the JVM only interprets a method of over
     8,000 bytes. A lambda, even an idle one, makes Spark generate a method per column instead.
+    The expression stays unconditional, so that Spark shares its parts with the other columns.
     """
-    return f"if(exists(array(0), idle -> idle > 0), NULL, {expression})"
+    return f"get(array({expression}), size(filter(array(0), idle -> idle > 0)))"

@@ -13,13 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbside.broadcasting import broadcast_if_small
 from curbside.functions.wall_clock import seconds_between
 from curbside.models.training import HOUR_OF_WEEK, coarse_log
 from curbside.operators.lookups import join_lookup
 from curbside.operators.running import value_at, value_ranks
 from curbside.plans.reports.zones import BOTH_ENDS, with_boroughs
 from curbside.schemas import ROUTE, TRIP_TIMES
-from curbside.scratch import broadcast_if_small
 from curbside.sources.dataset import read_trips, read_zones
 
 FEWEST_PEERS = 12

@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbside.broadcasting import broadcast_if_small
 from curbside.operators.graph.iteration import iterating_over
-from curbside.scratch import broadcast_if_small, checkpointed
+from curbside.scratch import checkpointed
 
 # For each level: the number of steps, and the percentage of nodes that may move in one.
 LEVELS = ((8, 70), (4, 50))

@@ -9,7 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.scratch import BROADCAST_ROW_LIMIT, checkpointed
+from curbside.broadcasting import fits_broadcast
+from curbside.scratch import checkpointed
 from curbside.session import session_settings
 
 
@@ -23,7 +24,7 @@ def iterating_over(edges: DataFrame, edges_per_task: int = 30_000) -> Iterator[D
     """
     edges = checkpointed(edges)
     edge_count = edges.count()
-    if edge_count > BROADCAST_ROW_LIMIT:
+    if not fits_broadcast(edges, edge_count):
         yield edges
         return
     settings = {

@@ -7,35 +7,50 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbside.broadcasting import fits_broadcast
 from curbside.functions.sql_text import identifier
 from curbside.operators.lookups import join_null_safe
+from curbside.operators.salting import SALT, copy_per_salt, salts_seen, with_salt
+from curbside.scratch import Scratch
 
 
-def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_rows(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], scratch: Scratch
+) -> DataFrame:
     """The target's rows after a merge, each with its ``outcome``. Null keys equal each other.
 
-    ``source`` has one row per key and is read several times. Every target row with that key takes
-    its values, and is ``updated`` or, if nothing changed, ``confirmed``. A source row without such
-    a row is ``inserted``, with null in columns that only the target has. The rest is ``untouched``.
+    ``source`` has one row per key. Every target row with that key takes its values, and is
+    ``updated`` or, if nothing changed, ``confirmed``. A source row without such a row is
+    ``inserted``, with null in columns that only the target has. The rest is ``untouched``.
 
-    A left join and an anti join stand in for one full outer join, because adaptive execution can
-    split a hot key in those, and a small source then leaves the target unshuffled.
+    The source first meets only the target's keys, which tells updates from inserts. The target's
+    rows then meet just the updates: by broadcast if those are few, and otherwise by a salted
+    shuffle, so that a key with many rows is shared out. The result reads from ``scratch``.
     """
-    target = target.drop("outcome")
+    columns = [identifier(name) for name in target.columns if name != "outcome"]
     values = [identifier(name) for name in source.columns if name not in keys]
-    offered = source.selectExpr(*keys, f"struct({', '.join(values)}) AS _new")
+    own_columns = [name for name in columns if name not in values]
+    target = with_salt(target, f"xxhash64({', '.join(own_columns)})")
+
+    source = scratch.store(source)
+    concerned, source_keys = target, source.select(*keys)
+    if fits_broadcast(source_keys, source.count()):
+        concerned = join_null_safe(target, F.broadcast(source_keys), keys, "left_semi")
+    present = concerned.groupBy(*keys).agg(salts_seen())
+    matched = scratch.store(join_null_safe(source, present, keys))
+
+    updates = copy_per_salt(matched).selectExpr(*keys, SALT, f"struct({', '.join(values)}) AS _new")
     merged_columns = [
         f"if(_new IS NULL, {name}, _new.{name}) AS {name}" if name in values else name
-        for name in map(identifier, target.columns)
+        for name in columns
     ]
     outcome = f"""CASE
         WHEN _new IS NULL THEN 'untouched'
         WHEN {" AND ".join(f"{name} <=> _new.{name}" for name in values)} THEN 'confirmed'
         ELSE 'updated'
     END AS outcome"""
-    kept = join_null_safe(target, offered, keys, "left").selectExpr(*merged_columns, outcome)
-    matched = join_null_safe(target.select(*keys), source.select(*keys), keys, "left_semi")
-    inserted = join_null_safe(source, matched.distinct(), keys, "left_anti")
-    return kept.unionByName(
+    kept = join_null_safe(target, updates, [*keys, SALT], "left")
+    inserted = join_null_safe(source, matched.select(*keys), keys, "left_anti")
+    return kept.selectExpr(*merged_columns, outcome).unionByName(
         inserted.withColumn("outcome", F.lit("inserted")), allowMissingColumns=True
     )

@@ -18,6 +18,7 @@ _EVERY_SALT = f"array({', '.join(f'shiftleft(1L, {bit})' for bit in range(64))})
 
 
 def with_salt(rows: DataFrame, unique_id: str) -> DataFrame:
+    """Add the salt, from the name or SQL of a whole number that tells a key's rows apart."""
     bit = f"int(shiftright({unique_id}, {BLOCK_BITS}) & 63)"
     return rows.withColumn(SALT, F.expr(f"shiftleft(1L, {bit})"))
 

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbside.broadcasting import broadcast_if_small
 from curbside.operators.lookups import join_null_safe
 from curbside.operators.running import sum_before
-from curbside.scratch import broadcast_if_small
 
 _TICKET_BITS = 48
 

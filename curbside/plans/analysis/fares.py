@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbside.broadcasting import broadcast_if_small
 from curbside.functions.conditions import all_present
 from curbside.functions.money import cents
 from curbside.operators.lookups import join_null_safe
 from curbside.operators.running import number_rows, value_at, value_ranks
 from curbside.schemas import ROUTE, TRIP_IDENTITY
-from curbside.scratch import broadcast_if_small, stored
+from curbside.scratch import stored
 from curbside.sources.dataset import read_trips
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbside.broadcasting import broadcast_if_few
 from curbside.functions.sql_text import identifier, literals
 from curbside.operators.by_name import read_by_name, with_faults
 from curbside.plans.ingest.refresh import LoadReport, report_load
 from curbside.schemas import TRIP_DATA
-from curbside.scratch import Scratch, broadcast_if_few, checkpointed
+from curbside.scratch import Scratch, checkpointed
 from curbside.sinks.tables import append_to_table, read_table, scratch_namespace
 from curbside.sources.archive import Archive
 from curbside.sources.dataset import read_trips

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from curbside.broadcasting import broadcast_if_small
 from curbside.operators.running import number_rows
-from curbside.scratch import broadcast_if_small, checkpointed
+from curbside.scratch import checkpointed
 from curbside.sources.archive import Archive
 
 _PAIR = ["first_file_id", "second_file_id"]

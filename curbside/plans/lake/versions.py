@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbside.broadcasting import broadcast_if_small
 from curbside.operators.by_name import good_records
 from curbside.schemas import BIGINT, ROUTE, STRING, TIMESTAMP, TRIP_DATA, TRIP_TIMES, schema_of
-from curbside.scratch import broadcast_if_small
 from curbside.sinks.tables import (
     append_to_table,
     create_empty_table,

@@ -35,7 +35,7 @@ def merge_trip_files(archive: Archive, table: str) -> DataFrame:
         values=[name for name in TRIP_COLUMNS if name not in TRIP_IDENTITY],
     )
     with Scratch(spark) as scratch:
-        merged = merge_rows(read_table(spark, table), scratch.store(winners), TRIP_IDENTITY)
+        merged = merge_rows(read_table(spark, table), winners, TRIP_IDENTITY, scratch)
         return replace_table(merged, table)
 
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from curbside.broadcasting import broadcast_if_small
 from curbside.functions.labels import label
 from curbside.operators.by_name import good_records
 from curbside.operators.dedupe import least_per_key
 from curbside.operators.merging import merge_rows
 from curbside.plans.reports.zones import BOTH_ENDS
 from curbside.schemas import PICKUP_TIME, ROUTE, ZONE_HEADER_NAMES, ZONE_KEY, ZONE_VALUES, ZONES
-from curbside.scratch import broadcast_if_small, checkpointed
+from curbside.scratch import Scratch
 from curbside.sinks.tables import read_table, replace_table, scratch_namespace
 from curbside.sources.archive import Archive, newest_file
 from curbside.sources.catalog import attach_table
@@ -36,8 +37,8 @@ def merge_zones(edition: DataFrame, table: str) -> DataFrame:
         return least_per_key(zones.where(F.isnotnull(ZONE_KEY)), [ZONE_KEY], ZONE_VALUES)
 
     current = one_per_key(read_table(edition.sparkSession, table))
-    merged = merge_rows(current, checkpointed(one_per_key(edition)), [ZONE_KEY])
-    return replace_table(merged, table)
+    with Scratch(edition.sparkSession) as scratch:
+        return replace_table(merge_rows(current, one_per_key(edition), [ZONE_KEY], scratch), table)
 
 
 def trips_per_zone(trips: DataFrame) -> DataFrame:

@@ -9,13 +9,10 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from curbside.session import runs_in_one_process
 from curbside.storage import locate, unique_name
 
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a single-process session may do without the setting."""
@@ -67,22 +64,3 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """A reliable checkpoint: quicker to make than :func:`stored`, and meant for summaries."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-def broadcast_if_few(summary: DataFrame, row_count: int | None) -> DataFrame:
-    """Mark narrow rows for broadcast only if they were counted and are within the limit.
-
-    Others are left to the ordinary shuffle join, whose hot keys adaptive execution splits.
-    """
-    is_few = row_count is not None and row_count <= BROADCAST_ROW_LIMIT
-    return F.broadcast(summary) if is_few else summary
-
-
-def broadcast_if_small(summary: DataFrame) -> DataFrame:
-    """Compute a summary once, count it, and pass it to :func:`broadcast_if_few`.
-
-    Spark cannot tell in advance that an aggregate of a huge table is tiny, and would shuffle the
-    huge side of a join with it.
-    """
-    summary = checkpointed(summary)
-    return broadcast_if_few(summary, summary.count())

@@ -25,11 +25,22 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start a session, or return the running one. ``spark-submit`` names the master if omitted."""
-    builder = SparkSession.builder.appName(app_name)
+    """Start a session, or return the running one. ``spark-submit`` names the master if omitted.
+
+    Its JVMs run in UTC, because JDBC passes zone-less timestamps through the JVM's time zone.
+    """
+    builder = SparkSession.builder.appName(app_name).config("spark.executorEnv.TZ", "UTC")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    time_zones = spark.sparkContext._jvm.java.util.TimeZone
+    time_zones.setDefault(time_zones.getTimeZone("UTC"))
+    return spark
+
+
+def jvm_runs_in_utc(spark: SparkSession) -> bool:
+    time_zones = spark.sparkContext._jvm.java.util.TimeZone
+    return time_zones.getDefault().hasSameRules(time_zones.getTimeZone("UTC"))
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -38,6 +49,15 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def smallest_heap_bytes(spark: SparkSession) -> int:
+    """The heap of the application's own JVM or that of its executors, whichever is smaller."""
+    context = spark.sparkContext
+    own = context._jvm.Runtime.getRuntime().maxMemory()
+    if runs_in_one_process(spark):
+        return own
+    return min(own, context._jsc.getConf().getSizeAsMb("spark.executor.memory", "1g") * 2**20)
+
+
 def has_lasting_catalog(spark: SparkSession) -> bool:
     """Whether table names outlive the application."""
     return spark.conf.get("spark.sql.catalogImplementation") != "in-memory"

@@ -79,8 +79,7 @@ def register_table(
 
     The new entry is made under a spare name first, so one that the catalog rejects does no harm.
     """
-    namespace, _ = _split_name(spark, table)
-    spare, target = _quoted(spark, f"{namespace}.{unique_name('incoming')}"), _quoted(spark, table)
+    spare = _spare_name(spark, table, "incoming")
     clauses = [f"CREATE TABLE {spare} ({_column_list(schema)}) USING {file_format}"]
     if partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(map(identifier, partition_by))})")
@@ -91,8 +90,7 @@ def register_table(
     spark.sql(" ".join([*clauses, f"LOCATION {literal(location)}"]))
     if partition_by:
         spark.catalog.recoverPartitions(spare)
-    spark.sql(f"DROP TABLE IF EXISTS {target}")
-    spark.sql(f"ALTER TABLE {spare} RENAME TO {target}")
+    _hand_over_name(spark, spare, table)
 
 
 def create_empty_table(
@@ -189,6 +187,26 @@ def superseded_folders(spark: SparkSession, table: str) -> list[str]:
     ]
 
 
+def _spare_name(spark: SparkSession, beside: str, purpose: str) -> str:
+    namespace, _ = _split_name(spark, beside)
+    return _quoted(spark, f"{namespace}.{unique_name(purpose)}")
+
+
+def _hand_over_name(spark: SparkSession, incoming: str, table: str) -> None:
+    """Rename ``incoming`` to ``table``. If that fails, the old table gets its name back."""
+    target, outgoing = _quoted(spark, table), _spare_name(spark, table, "outgoing")
+    if not table_exists(spark, table):
+        spark.sql(f"ALTER TABLE {incoming} RENAME TO {target}")
+        return
+    spark.sql(f"ALTER TABLE {target} RENAME TO {outgoing}")
+    try:
+        spark.sql(f"ALTER TABLE {incoming} RENAME TO {target}")
+    except BaseException:
+        spark.sql(f"ALTER TABLE {outgoing} RENAME TO {target}")
+        raise
+    spark.sql(f"DROP TABLE {outgoing}")
+
+
 def _drop_scratch_namespace(spark: SparkSession, name: str) -> None:
     if SparkSession.getActiveSession() is not None:
         spark.sql(f"DROP NAMESPACE IF EXISTS {identifier(name)} CASCADE")

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from curbside.broadcasting import broadcast_if_few
 from curbside.functions.csv_text import MISSING_MARKERS, is_blank, split_fields
 from curbside.functions.sql_text import evaluated_once, identifier
 from curbside.schemas import BIGINT, STRING, schema_of
-from curbside.scratch import broadcast_if_few, checkpointed
+from curbside.scratch import checkpointed
 from curbside.sources.delivery import Delivery
 from curbside.storage import exists, list_names
 
@@ -96,7 +97,8 @@ def delivery_of_batch(batch: DataFrame, source: CsvSource) -> Delivery:
     )
     part_count = first_rows.count()
     files = first_rows.selectExpr("file_id", "array_join(header, ',', '') AS header_line", "header")
-    records = rows.join(broadcast_if_few(first_rows, part_count), "serial", "left_anti")
+    header_serials = broadcast_if_few(first_rows.select("serial"), part_count)
+    records = rows.join(header_serials, "serial", "left_anti")
     return Delivery(files.dropDuplicates(["file_id"]), records, source.missing_markers, part_count)
 
 

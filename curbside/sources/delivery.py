@@ -6,8 +6,8 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 
+from curbside.broadcasting import broadcast_if_few
 from curbside.functions.csv_text import MISSING_MARKERS
-from curbside.scratch import broadcast_if_few
 
 
 @dataclass(frozen=True)
@@ -35,4 +35,5 @@ class Delivery:
     def only(self, condition: Column) -> Delivery:
         """The files that meet a condition on the columns of ``files``, and their records."""
         files = self.files.where(condition)
-        return replace(self, files=files, records=self.records_with(files, "left_semi"))
+        records = self.records_with(files.select("file_id"), "left_semi")
+        return replace(self, files=files, records=records)

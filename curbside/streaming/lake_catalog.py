@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +14,17 @@ from curbside.sinks.stream_table import StreamTable
 from curbside.sources.dataset import read_lake_events
 from curbside.streaming.runtime import first_arrivals, replay, run_through, start
 
-# Part of the stored layout: a table keeps the number that it was started with.
-_BUCKETS = 16
-
 _EVENT = (*EVENT_ORDER, "event_kind", "size_bytes", "content_hash")
 
 
-def start_catalog(events: DataFrame, folder: str, every: timedelta | None = None) -> StreamingQuery:
+def start_catalog(
+    events: DataFrame, folder: str, every: timedelta | None = None, buckets: int = 1024
+) -> StreamingQuery:
     """Keep each object's last event, and its number of puts, in the ``StreamTable`` in ``folder``.
 
     A deleted object keeps its row, so that an older put arriving late cannot bring it back.
-    Objects of one directory share a bucket, because they tend to change together.
+    Objects of one directory share a bucket, because they tend to change together, and a batch
+    rewrites only the buckets that it touches. A table must keep its number of ``buckets``.
     """
     table = StreamTable(events.sparkSession, folder)
     changes = first_arrivals(puts_and_deletes(events)).selectExpr(
@@ -43,7 +44,7 @@ def start_catalog(events: DataFrame, folder: str, every: timedelta | None = None
             run_through(batch)
         else:
             directory = F.regexp_extract("object_name", "(?s)^(.*)/", 1)
-            table.merge(batch, batch_id, settle, F.pmod(F.hash(directory), F.lit(_BUCKETS)))
+            table.merge(batch, batch_id, settle, F.pmod(F.hash(directory), F.lit(buckets)))
 
     writer = changes.writeStream.outputMode("update").foreachBatch(update)
     return start(table.spark, writer, folder, every)
@@ -59,4 +60,5 @@ def current_objects(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lake_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's current objects, maintained from its change log as that streams in."""
-    return current_objects(spark, replay(read_lake_events(spark, data_dir), start_catalog))
+    start_job = partial(start_catalog, buckets=spark.sparkContext.defaultParallelism)
+    return current_objects(spark, replay(read_lake_events(spark, data_dir), start_job))

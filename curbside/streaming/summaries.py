@@ -27,6 +27,7 @@ WINDOW_SLIDE = timedelta(minutes=15)
 LONGEST_LULL = timedelta(minutes=15)
 ROUTE_COUNTERS = 4_000
 
+# A batch rewrites only the stretches of this length in which it changes a window.
 _WINDOW_BUCKET = timedelta(days=92)
 
 

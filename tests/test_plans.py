@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbside.broadcasting import broadcast_if_small
 from curbside.operators.merging import merge_rows
 from curbside.plans.access.statements import join_implicit, sql_query
 from curbside.plans.analysis.fleet import find_next_pickups, find_ride_partners
+from curbside.plans.ingest.refresh import screen_feed
 from curbside.plans.inspection.files import file_validation, head_rows
 from curbside.plans.lake.expiry import lake_snapshot_as_of
 from curbside.plans.lake.versions import version_diff
@@ -20,8 +22,9 @@ from curbside.plans.reports.revenue import largest_tip_per_zone
 from curbside.plans.reports.zone_report import label_trips, trip_zone_report
 from curbside.plans.steps.loading import row_index
 from curbside.schemas import DROPOFF_TIME, PICKUP_TIME, ROUTE
-from curbside.scratch import broadcast_if_small, stored
+from curbside.scratch import Scratch, stored
 from curbside.session import session_settings
+from tests.comparison import assert_rows
 
 # Adaptive execution as it treats large tables, scaled down to kilobytes.
 AS_IF_LARGE = {
@@ -59,6 +62,13 @@ def test_time_ranges_reach_the_scan(spark, small_data, job):
     assert re.search(r"PushedFilters: .*LessThanOrEqual", plan_of(job(spark, small_data)))
 
 
+def test_a_stretch_of_a_load_skips_the_other_splits(spark, small_data):
+    load = screen_feed(spark, small_data, "trips")
+    stretch = load.stretch(200, 700).texts
+    assert re.search(r"PushedFilters: .*GreaterThan\(file_id", plan_of(stretch))
+    assert_rows(stretch, load.texts.where("position BETWEEN 200 AND 699").collect())
+
+
 @pytest.mark.parametrize("job", [head_rows, largest_tip_per_zone])
 def test_rank_limits_apply_before_the_shuffle(spark, small_data, job):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(job(spark, small_data)))
@@ -70,7 +80,7 @@ def test_a_record_is_split_only_once(spark, small_data, job):
 
 
 def test_a_summary_is_broadcast_only_under_the_limit(spark, monkeypatch):
-    monkeypatch.setattr("curbside.scratch.BROADCAST_ROW_LIMIT", 10)
+    monkeypatch.setattr("curbside.broadcasting.MOST_BROADCAST_BYTES", 10 * 48)
     facts = spark.range(100)
     with session_settings(spark, AS_IF_LARGE):
         assert "Broadcast" in plan_of(facts.join(broadcast_if_small(spark.range(10)), "id"))
@@ -85,7 +95,7 @@ def crowded_trips(spark) -> DataFrame:
         spark.range(0, 40_000, numPartitions=8)
         .withColumn("kind", F.expr("if(id % 10 = 0, id, 0)"))
         .selectExpr(
-            "id AS trip_id",
+            "id * 1000 AS trip_id",
             f"{start} AS {PICKUP_TIME}",
             f"{start} + INTERVAL 5 MINUTES AS {DROPOFF_TIME}",
             *[f"kind % 97 AS {key}" for key in ROUTE],
@@ -101,16 +111,21 @@ def report_on(trips: DataFrame) -> DataFrame:
     return label_trips(trips, stored(zones))
 
 
+def test_a_hot_key_in_a_large_lookup_is_split(spark, crowded_trips):
+    with session_settings(spark, AS_IF_LARGE):
+        report = report_on(crowded_trips)
+        report.toArrow()
+        assert "skew=true" in plan_of(report)
+
+
 def merge_into(trips: DataFrame) -> DataFrame:
-    source = stored(trips.select(PICKUP_TIME, "passenger_count").distinct())
-    return merge_rows(trips, source, [PICKUP_TIME])
+    source = trips.select(PICKUP_TIME, "passenger_count").distinct()
+    return merge_rows(trips, source, [PICKUP_TIME], Scratch(trips.sparkSession))
 
 
-@pytest.mark.parametrize(
-    "transform", [find_ride_partners, find_next_pickups, report_on, merge_into]
-)
-def test_a_hot_key_in_a_shuffle_join_is_split(spark, crowded_trips, transform):
-    with session_settings(spark, AS_IF_LARGE):
-        result = transform(crowded_trips)
-        result.toArrow()
-        assert "skew=true" in plan_of(result)
+@pytest.mark.parametrize("transform", [find_ride_partners, find_next_pickups, merge_into])
+def test_a_hot_key_is_salted_over_the_tasks(spark, crowded_trips, transform, monkeypatch):
+    monkeypatch.setattr("curbside.broadcasting.MOST_BROADCAST_BYTES", 0)
+    with session_settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        result = transform(crowded_trips).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(result) >= 36_000 and result.task.value_counts(normalize=True).max() < 0.3

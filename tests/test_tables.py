@@ -35,6 +35,19 @@ def test_a_failed_replacement_leaves_the_old_table(spark, table):
     assert_rows(tables.read_table(spark, table), [(0,), (1,)])
 
 
+def test_a_failed_swap_gives_the_old_table_its_name_back(spark, table, monkeypatch):
+    def run_unless_handing_over(statement, run=spark.sql):
+        if statement.startswith("ALTER") and "incoming" in statement:
+            raise RuntimeError("catalog is down")
+        return run(statement)
+
+    tables.replace_table(spark.range(1), table)
+    monkeypatch.setattr(spark, "sql", run_unless_handing_over)
+    with pytest.raises(RuntimeError, match="catalog is down"):
+        tables.replace_table(spark.range(5), table)
+    assert_rows(tables.read_table(spark, table), [(0,)])
+
+
 def test_a_table_can_be_replaced_from_itself(spark, table):
     old = tables.replace_table(spark.range(2), table)
     new = tables.replace_table(old.selectExpr("string(id + 1) AS `a b.c`"), table)

@@ -74,7 +74,7 @@ def test_travel_times_equal_floyd_warshall(spark, data, request):
 
 
 def test_paths_may_be_long_and_a_large_graph_is_not_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(iteration, "BROADCAST_ROW_LIMIT", 5)
+    monkeypatch.setattr("curbside.broadcasting.MOST_BROADCAST_BYTES", 0)
     monkeypatch.setattr(iteration.F, "broadcast", None)
     line = [(n, n + 1, 1) for n in range(8)] + [(0, 2, 2), (0, 8, 9)]
     paths = shortest_paths(
