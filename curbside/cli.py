@@ -98,7 +98,11 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
 def build_parser() -> argparse.ArgumentParser:
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument("--source", required=True, help="a CSV file, a folder or a glob")
-    files.add_argument("--multiline", action="store_true", help="quoted fields may span lines")
+    files.add_argument(
+        "--multiline",
+        action=argparse.BooleanOptionalAction,
+        help="whether quoted fields span lines (default: find out)",
+    )
     times = argparse.ArgumentParser(add_help=False)
     times.add_argument("--time-column", action="append", default=[], help="parse as a timestamp")
     rules = argparse.ArgumentParser(add_help=False, parents=[files, times])

@@ -29,8 +29,10 @@ MISSING_MARKERS = (
     "null",
 )
 
-# A comma and the quoted or plain field after it. Possessive, so long fields need no stack.
-_COMMA_AND_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+# These patterns are possessive, so long fields need no stack.
+_OPENED_QUOTE = r'"(?:[^"]++|"")*+'
+_COMMA_AND_FIELD = rf',({_OPENED_QUOTE}"(?=,|\z)|[^,]*+)'
+_FIELD_AND_COMMA = rf'(?:{_OPENED_QUOTE}"|(?!"))[^,]*+,'
 
 
 def is_blank(line: str) -> str:
@@ -38,6 +40,12 @@ def is_blank(line: str) -> str:
     return f"ltrim({line}) = ''"
 
 
+def ends_inside_quotes(line: str) -> str:
+    """True for a line whose last field opens a quote and doesn't close it."""
+    pattern = rf"\A(?:{_FIELD_AND_COMMA})*+{_OPENED_QUOTE}\z"
+    return f"""(contains({line}, '"') AND {line} RLIKE r'{pattern}')"""
+
+
 def split_fields(record: str) -> str:
     """The unquoted fields of a record, exactly as many as it has.
 

@@ -14,7 +14,7 @@ _STEPS_PER_CHECKPOINT = 12
 
 
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11
 ) -> DataFrame:
     """The long-run share of steps that a random walk spends at each ``node``, as its ``score``.
 

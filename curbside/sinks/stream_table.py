@@ -47,11 +47,10 @@ class StreamTable:
             raise FileNotFoundError(f"no batch has been written to {self.folder} yet")
         return self._scan(commit.schema, commit.parts.values())
 
-    def create(self, schema: StructType) -> StructType:
-        """Fix the table's schema unless it has one already, and return the one that holds."""
+    def create(self, schema: StructType) -> None:
+        """Make a new table readable, with no rows, before its first batch."""
         if self._last_commit().schema is None:
             self._commit(_Commit(schema=schema))
-        return self._last_commit().schema
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add the rows, and return a scan of what this batch has added."""

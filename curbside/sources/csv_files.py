@@ -8,7 +8,7 @@ refuse a file or set a record aside.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from curbside.broadcasting import broadcast_if_few
-from curbside.functions.csv_text import MISSING_MARKERS, is_blank, split_fields
+from curbside.functions.csv_text import MISSING_MARKERS, ends_inside_quotes, is_blank, split_fields
 from curbside.functions.sql_text import evaluated_once, identifier
 from curbside.schemas import BIGINT, STRING, schema_of
 from curbside.scratch import checkpointed
@@ -37,8 +37,9 @@ class CsvSource:
     Attributes:
         path: A file, folder or glob in storage that all executors can reach. Compressed files
             are recognised by their extension.
-        multiline: Whether quoted fields may span lines. Such a file cannot be divided among
-            tasks, so a large one should be delivered in parts.
+        multiline: Whether quoted fields may span lines. If so, no file is divided among tasks,
+            and a large one should be delivered in parts. By default a batch read looks whether
+            any field does, and a stream or a delivery in parts assumes so.
         line_end: The line separator. By default LF, CRLF and CR are all accepted.
         in_parts: Whether each file is delivered as folders ``file_id=<n>/part_no=<m>``, counted
             from 0, every part starting with the header. Otherwise ``file_id`` is the path.
@@ -46,7 +47,7 @@ class CsvSource:
     """
 
     path: str
-    multiline: bool = False
+    multiline: bool | None = None
     line_end: str | None = None
     in_parts: bool = False
     missing_markers: tuple[str, ...] = MISSING_MARKERS
@@ -71,7 +72,11 @@ def read_csv_files(spark: SparkSession, source: CsvSource) -> Delivery:
     if source.in_parts and _holds_no_parts(spark, source.path):
         return _empty_delivery(spark)
     files = checkpointed(_read_headers(spark, source))
-    file_count, usual_header = files.agg(F.count("*"), F.mode("header")).first()
+    file_count, usual_header, spans_lines = files.agg(
+        F.count("*"), F.mode("header"), F.bool_or("spans_lines")
+    ).first()
+    if source.multiline is None and not source.in_parts:
+        source = replace(source, multiline=bool(spans_lines))
     records = _parse(spark.read.option("header", True), source, usual_header or [])
     return Delivery(files, _numbered(records), source.missing_markers, file_count)
 
@@ -137,12 +142,17 @@ def _scan(
 
 
 def _read_headers(spark: SparkSession, source: CsvSource) -> DataFrame:
+    """Each file's first line, and whether a quoted field ``spans_lines``. Nothing is parsed."""
     lines = _scan(spark.read.format("text"), source, ["line"])
-    opening_lines = lines.where(f"part_no = 0 AND split_start = 0 AND NOT {is_blank('line')}")
     return (
-        _numbered(opening_lines)
+        _numbered(lines.where(f"part_no = 0 AND NOT {is_blank('line')}"))
+        .withColumn("spans_lines", F.expr(ends_inside_quotes("line")))
+        .where("split_start = 0 OR spans_lines")
         .groupBy("file_id")
-        .agg(F.min_by("line", "serial").alias("header_line"))
+        .agg(
+            F.expr("min_by(line, if(split_start = 0, serial, NULL))").alias("header_line"),
+            F.bool_or("spans_lines").alias("spans_lines"),
+        )
         .withColumn("header", F.expr(split_fields("header_line")))
     )
 
@@ -160,7 +170,7 @@ def _parse(
         escape='"',
         # By default this is NUL, which the parser would then drop from quoted fields.
         charToEscapeQuoteEscaping='"',
-        multiLine=source.multiline,
+        multiLine=source.multiline is not False,
         mode="PERMISSIVE",
         columnNameOfCorruptRecord=_RAW_RECORD,
     )

@@ -92,6 +92,18 @@ def test_any_fields_survive_being_written_and_read(spark, files):
     assert [[field or "" for field in row.fields] for row in read.collect()] == records
 
 
+@pytest.mark.parametrize(
+    "written, value, is_divided",
+    [('"a,""\nb"', 'a,"\nb', False), ('"a,"""', 'a,"', True), ('5" disk', '5" disk', True)],
+)
+def test_a_file_is_divided_unless_a_field_spans_lines(spark, files, written, value, is_divided):
+    source = files("k,v\n" + '"0",filler\n' * 300 + f"1,{written}\n")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        records = read_csv_files(spark, source).records.collect()
+    assert [row.fields for row in records if row.fields[0] != "0"] == [["1", value]]
+    assert (len({row.split_start for row in records}) > 1) == is_divided
+
+
 def test_a_file_may_have_one_column_or_no_records(spark, files, table):
     load_csv(spark, files('index\n9\n \n""\n', "index\n"), table)
     assert read_table(spark, table).columns == ["level_0", "index"]
