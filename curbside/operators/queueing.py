@@ -23,7 +23,7 @@ from curbside.functions.wall_clock import duration
 from curbside.operators.running import id_block, running_sums
 from curbside.scratch import Scratch
 
-RUN_LENGTH = 256
+RUN_LENGTH = 64
 
 # At one instant, members arrive, then requests are served, and only then members give up.
 _ARRIVAL, _REQUEST, _EXPIRY = 0, 1, 2

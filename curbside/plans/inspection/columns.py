@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,13 +68,12 @@ def count_markers(delivery: Delivery, *groups: str) -> DataFrame:
 
     ``groups`` are columns of the file list to count by as well.
     """
-    markers = "|".join(map(re.escape, delivery.missing_markers))
-    looks_like_marker = F.col("token").rlike(rf"(?i)\A *+(?:{markers})? *+\z")
+    markers = sorted({"", *[marker.lower() for marker in delivery.missing_markers]})
     per_file = (
         records_within_header(delivery)
         .selectExpr("file_id", "posexplode(fields) AS (place, field)")
         .withColumn("token", F.coalesce("field", F.lit("")))
-        .where(looks_like_marker)
+        .where(f"lower(trim(token)) IN ({literals(markers)})")
         .groupBy("file_id", "place", "token")
         .agg(F.count("*").alias("occurrences"))
     )

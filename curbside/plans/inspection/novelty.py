@@ -22,15 +22,13 @@ def count_novelties(delivery: Delivery, trips: DataFrame) -> DataFrame:
     A correction is about a trip that the table has, but equals none of its rows.
     """
     offered = stored(good_records(delivery, TRIP_DATA).groupBy("file_id", *TRIP_COLUMNS).count())
-    concerned = stored(
-        join_null_safe(trips, offered.select(*TRIP_IDENTITY), TRIP_IDENTITY, "left_semi")
-        .select(*TRIP_COLUMNS)
-        .distinct()
-    )
+    present = trips.select(*TRIP_COLUMNS).distinct()
+    identities = offered.select(*TRIP_IDENTITY)
+    concerned = stored(join_null_safe(present, identities, TRIP_IDENTITY, "left_semi"))
 
     def flagged(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-        present = concerned.select(*keys).distinct().withColumn(flag, F.lit(True))
-        return join_null_safe(rows, present, keys, "left").fillna({flag: False})
+        found = concerned.select(*keys).distinct().withColumn(flag, F.lit(True))
+        return join_null_safe(rows, found, keys, "left").fillna({flag: False})
 
     kinds = {
         "loaded": "is_equal",

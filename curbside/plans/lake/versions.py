@@ -51,12 +51,11 @@ class VersionedTable:
 
     def versions(self) -> DataFrame:
         """The stored files, with ``version_no`` from 1 in each path's upload order."""
-        in_order = Window.partitionBy("file_path").orderBy(*UPLOAD_ORDER)
-        return read_table(self._spark, self._list_table).withColumns(
-            {
-                "version_no": F.row_number().over(in_order),
-                "is_latest": F.lead("file_id").over(in_order).isNull(),
-            }
+        path = Window.partitionBy("file_path")
+        return (
+            read_table(self._spark, self._list_table)
+            .withColumn("version_no", F.row_number().over(path.orderBy(*UPLOAD_ORDER)))
+            .withColumn("is_latest", F.col("version_no") == F.count("*").over(path))
         )
 
     def read(self, version_no: int | None = None, file_path: str | None = None) -> DataFrame:

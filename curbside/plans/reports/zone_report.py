@@ -14,6 +14,8 @@ from curbside.sources.dataset import read_trips, read_zones
 
 PREVIEW_ROWS = 100
 
+_LABEL_PARTS = ("borough", "zone_name")
+
 
 def label_trips(
     trips: DataFrame,
@@ -30,13 +32,12 @@ def label_trips(
     wrong, but it is what older copies of this report show, and comparing with them needs it.
     """
     named = zones.withColumnsRenamed({given: name for name, given in ZONE_HEADER_NAMES.items()})
-    joined = join_lookup(trips, named.select(ZONE_KEY, "borough", "zone_name"), ZONE_KEY, BOTH_ENDS)
-    dropoff_zone = "pickup_zone_name" if legacy_dropoff_label else "dropoff_zone_name"
-    return joined.select(
-        *keep,
-        label("pickup_borough", "pickup_zone_name").alias("pickup_loc"),
-        label("dropoff_borough", dropoff_zone).alias("dropoff_loc"),
-    )
+    # Labels are built once per zone, not once per trip.
+    lookup = named.select(ZONE_KEY, *_LABEL_PARTS, label(*_LABEL_PARTS).alias("loc"))
+    joined = join_lookup(trips, lookup, ZONE_KEY, BOTH_ENDS)
+    if legacy_dropoff_label:
+        joined = joined.withColumn("dropoff_loc", label("dropoff_borough", "pickup_zone_name"))
+    return joined.select(*keep, "pickup_loc", "dropoff_loc")
 
 
 def trip_zone_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from curbside.plans.analysis.fleet import find_next_pickups, find_ride_partners
 from curbside.plans.ingest.refresh import screen_feed
 from curbside.plans.inspection.files import file_validation, head_rows
 from curbside.plans.lake.expiry import lake_snapshot_as_of
-from curbside.plans.lake.versions import version_diff
+from curbside.plans.lake.versions import version_diff, versioned_loads
 from curbside.plans.maintenance.zones import trip_labels_as_of
 from curbside.plans.reports.demand import zone_demand_trend
 from curbside.plans.reports.revenue import largest_tip_per_zone
@@ -62,6 +62,11 @@ def test_time_ranges_reach_the_scan(spark, small_data, job):
     assert re.search(r"PushedFilters: .*LessThanOrEqual", plan_of(job(spark, small_data)))
 
 
+def test_reading_a_version_skips_the_folders_of_the_others(spark, small_data):
+    scans = re.findall(r"FileScan .*\.trips\[.*", plan_of(versioned_loads(spark, small_data)))
+    assert len(scans) == 2 and all("dynamicpruningexpression(file_id" in scan for scan in scans)
+
+
 def test_a_stretch_of_a_load_skips_the_other_splits(spark, small_data):
     load = screen_feed(spark, small_data, "trips")
     stretch = load.stretch(200, 700).texts

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -184,6 +185,16 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert exists(spark, neighbour.path)
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    def session(settings):
+        context = Mock(master="yarn", getCheckpointDir=lambda: None)
+        return Mock(conf=settings, sparkContext=context)
+
+    assert shared_folder(session({"spark.checkpoint.dir": "hdfs:///work/"})) == "hdfs:///work"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session({}))
+
+
 def test_a_marker_is_written_once(spark, tmp_path):
     path = str(tmp_path / "marker")
     write_marker(spark, path, "é")
