@@ -200,6 +200,12 @@ class TestChunks:
         load_in_chunks(load, table, chunk_rows=3, resume=True)
         assert_rows(read_table(spark, table), self.EXPECTED)
 
+    def test_only_gaps_in_the_first_chunk_make_a_double(self, spark, files, table):
+        source = files("a,b\n1,1\n,2\n3,\n")
+        load = screen_files(spark, source, Scratch(spark), LoadRules(gaps_as_double=True))
+        load_in_chunks(load, table, chunk_rows=2)
+        assert read_table(spark, table).dtypes[2:] == [("a", "double"), ("b", "bigint")]
+
     def test_a_later_value_that_does_not_fit_fails(self, spark, files, table):
         load = screen_files(spark, files("k\n1\n2\n1.7\n"), Scratch(spark))
         with pytest.raises(Exception, match="column k is bigint and cannot hold: 1.7"):
