@@ -17,7 +17,7 @@ _BLOCKS_PER_DOUBLING = 8
 
 
 def id_block(unique_id: Column | str) -> Column:
-    """A block of at most 65,536 consecutive values of a whole-number id."""
+    """A block of 65,536 consecutive values of a serial number. Number sparse ids first."""
     return F.shiftright(unique_id, BLOCK_BITS)
 
 
@@ -70,12 +70,6 @@ def running_sums(
     )
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], unique_id: str, name: str) -> DataFrame:
-    """Number each key's rows from 1 in order of a whole-number id."""
-    numbered = running_sums(rows, keys, [unique_id], id_block(unique_id), {name: F.lit(1)})
-    return numbered.drop(f"{name}_total")
-
-
 def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Where each distinct positive value stands among its key's values, sorted and counted from 1.
 

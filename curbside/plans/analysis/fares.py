@@ -9,7 +9,8 @@ from curbside.broadcasting import broadcast_if_small
 from curbside.functions.conditions import all_present
 from curbside.functions.money import cents
 from curbside.operators.lookups import join_null_safe
-from curbside.operators.running import number_rows, value_at, value_ranks
+from curbside.operators.numbering import number_rows
+from curbside.operators.running import value_at, value_ranks
 from curbside.schemas import ROUTE, TRIP_IDENTITY
 from curbside.scratch import stored
 from curbside.sources.dataset import read_trips
@@ -29,7 +30,7 @@ def match_reversals(trips: DataFrame) -> DataFrame:
     reversed_groups = entries.where("reverses").select(*group).distinct()
     involved = stored(join_null_safe(entries, reversed_groups, group, "left_semi"))
     return (
-        number_rows(involved, [*group, "reverses"], "trip_id", "turn")
+        number_rows(involved, [*group, "reverses"], ["trip_id"], "turn")
         .groupBy(*group, "turn")
         .agg(
             F.expr("max(if(reverses, trip_id, NULL))").alias("reversal_trip_id"),

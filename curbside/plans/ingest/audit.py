@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from curbside.functions.sql_text import identifier
 from curbside.operators.by_name import good_records
-from curbside.operators.running import id_block, running_sums
+from curbside.operators.numbering import number_rows
 from curbside.plans.ingest.chunked import CHUNK_ROWS, with_chunks
 from curbside.schemas import TRIP_DATA
 from curbside.scratch import Scratch
@@ -18,11 +18,10 @@ from curbside.sinks.tables import replace_table, scratch_namespace
 from curbside.sources.archive import Archive
 
 
-def with_index(records: DataFrame) -> DataFrame:
+def with_index(records: DataFrame, scratch: Scratch) -> DataFrame:
     """Add ``index``, the gapless 0-based position by ``file_id`` and then ``line_no``."""
-    block = F.struct("file_id", id_block("line_no").alias("lines"))
-    numbered = running_sums(records, [], ["line_no"], block, {"index": F.lit(1)})
-    return numbered.withColumn("index", F.col("index") - 1).drop("index_total")
+    numbered = number_rows(records, [], ["file_id", "line_no"], "index", scratch)
+    return numbered.withColumn("index", F.col("index") - 1)
 
 
 def audit_chunks(loaded: DataFrame) -> DataFrame:
@@ -47,7 +46,7 @@ def load_audited(
     with Scratch(records.sparkSession) as scratch:
         parsed = scratch.store(records.select("file_id", "line_no", *map(identifier, schema.names)))
         started = time.monotonic()
-        loaded = replace_table(with_chunks(with_index(parsed), "index", chunk_rows), table)
+        loaded = replace_table(with_chunks(with_index(parsed, scratch), "index", chunk_rows), table)
         seconds = time.monotonic() - started
     audit = audit_chunks(loaded).withColumn("write_seconds", F.lit(seconds))
     return replace_table(audit, f"{table}_audit")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.broadcasting import broadcast_if_small
-from curbside.operators.running import number_rows
+from curbside.operators.numbering import number_rows
 from curbside.scratch import checkpointed
 from curbside.sources.archive import Archive
 
@@ -52,7 +52,7 @@ def find_redeliveries(archive: Archive) -> DataFrame:
         lambda files: broadcast_if_small(files.join(suspect_ids, "file_id", "left_semi"))
     )
     headers = suspects.files.selectExpr("file_id", "header_line AS record_text", "0L AS position")
-    numbered = number_rows(suspects.records(), ["file_id"], "line_no", "position").drop("line_no")
+    numbered = number_rows(suspects.records(), ["file_id"], ["line_no"], "position").drop("line_no")
     identical = count_overlaps(numbered.unionByName(headers), "position", "record_text").selectExpr(
         *_PAIR, f"{_COMPLETE} AS identical"
     )

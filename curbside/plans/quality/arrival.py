@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.conditions import all_present
+from curbside.operators.numbering import number_rows
 from curbside.schemas import PICKUP_TIME
 from curbside.sources.dataset import read_trips
 
@@ -14,14 +15,17 @@ def count_delays(trips: DataFrame, batch_rows: int = 64) -> DataFrame:
     """The ``trips`` by ``days_late``, and the ``share_arrived`` that were at most that late.
 
     The table keeps the order of arrival, in ``trip_id``, but not its time. So each batch of
-    consecutive ids is taken to have arrived on its median pickup day, which stray dates don't move.
+    consecutive trips is taken to have arrived on its median pickup day, which stray dates don't
+    move. Only the ids' order counts, not their gaps.
     """
+    dated = trips.where(all_present(PICKUP_TIME))
+    days = dated.select("trip_id", F.to_date(PICKUP_TIME).alias("day"))
     batch = Window.partitionBy("batch")
     reaches_half = 2 * F.sum("count").over(batch.orderBy("day")) >= F.sum("count").over(batch)
     arrived = F.expr("sum(trips) OVER (ORDER BY days_late) / sum(trips) OVER ()")
     return (
-        trips.where(all_present(PICKUP_TIME))
-        .groupBy(F.expr(f"trip_id div {batch_rows} AS batch"), F.to_date(PICKUP_TIME).alias("day"))
+        number_rows(days, [], ["trip_id"], "turn")
+        .groupBy(F.expr(f"(turn - 1) div {batch_rows} AS batch"), "day")
         .count()
         .withColumn("median_or_later", F.when(reaches_half, F.col("day")))
         .withColumn("days_late", F.datediff(F.min("median_or_later").over(batch), "day"))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbside.operators.numbering import number_rows
 from curbside.operators.profiling import estimate_cardinalities, profile_columns
-from curbside.operators.running import number_rows
 from curbside.operators.sampling import stratified_sample
 from curbside.schemas import PICKUP_KEY, PICKUP_TIME
 from curbside.scratch import stored
@@ -17,7 +17,7 @@ def sample_trips(trips: DataFrame, one_in: int = 100, seed: int = 0) -> DataFram
     shown = ["trip_id", PICKUP_TIME, "total_amount"]
     trips = trips.select(PICKUP_KEY, *shown)
     drawn = stratified_sample(trips, [PICKUP_KEY], "trip_id", one_in, seed)
-    numbered = number_rows(stored(drawn), [PICKUP_KEY], "trip_id", "draw_no")
+    numbered = number_rows(stored(drawn), [PICKUP_KEY], ["trip_id"], "draw_no")
     return numbered.selectExpr(PICKUP_KEY, "draw_no", "stratum_rows AS stratum_trips", *shown)
 
 

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.csv_text import is_blank, split_fields
+from curbside.operators.numbering import number_rows
 from curbside.scratch import Scratch
 from curbside.sources.csv_files import CsvSource
-from curbside.sources.dataset import read_dataset_table, spread_over_cores
+from curbside.sources.dataset import read_dataset_table, dealt_as_configured
 from curbside.sources.delivery import Delivery
 
 LINE_TABLES = {"trips": "trip_records", "zones": "zone_records", "statements": "statement_records"}
@@ -61,6 +62,12 @@ class Archive:
         """Narrow the file list, for example with :func:`newest_versions`."""
         return Archive(choice(self.files), self.stored_lines)
 
+    def in_waves(self, count: int) -> list[Archive]:
+        """The files divided, in upload order, into this many about equal lots."""
+        waves = self.files.withColumn("wave", F.ntile(count).over(Window.orderBy(*UPLOAD_ORDER)))
+        lots = (waves.where(F.col("wave") == wave + 1).drop("wave") for wave in range(count))
+        return [Archive(files, self.stored_lines) for files in lots]
+
     def _listed(self, lines: DataFrame) -> DataFrame:
         listed = self.files.select("feed", "file_id")
         return lines.join(listed, ["feed", "file_id"], "left_semi").drop("feed")
@@ -75,7 +82,7 @@ class Archive:
 
     def delivery(self) -> Delivery:
         """The files split into fields. Records keep their ``line_no`` and ``record_text``."""
-        spread = Archive(self.files, spread_over_cores(self.stored_lines, "file_id", "line_no"))
+        spread = Archive(self.files, dealt_as_configured(self.stored_lines, "file_id", "line_no"))
         records = spread.records().withColumn("fields", F.expr(split_fields("record_text")))
         return Delivery(self.headers(), records)
 
@@ -86,13 +93,28 @@ class Archive:
         task has to write, or later read, a large file alone. The folder may hold other files
         already, but not these.
         """
+        with Scratch(self.files.sparkSession) as scratch:
+            self._write_parts(self._in_parts(lines_per_part, scratch), folder)
+        return CsvSource(folder, multiline=True, check_quotes=False, line_end="\n", in_parts=True)
+
+    def _in_parts(self, lines_per_part: int, scratch: Scratch) -> DataFrame:
+        """The lines with their ``part_no``. Only files that need several parts are counted out."""
         lines = self._listed(self.stored_lines)
+        long = lines.groupBy("file_id").count().where(F.col("count") > lines_per_part)
+        if long.isEmpty():
+            return lines.selectExpr("*", "0L AS part_no")
+        whole = lines.join(long, "file_id", "left_anti").selectExpr("*", "0L AS part_no")
+        divided = lines.join(long, "file_id", "left_semi")
+        numbered = number_rows(divided, ["file_id"], ["line_no"], "part_no", scratch)
+        part_no = F.expr(f"(part_no - 1) div {lines_per_part}")
+        return whole.unionByName(numbered.withColumn("part_no", part_no))
+
+    def _write_parts(self, lines: DataFrame, folder: str) -> None:
         first_parts = self.files.selectExpr("file_id", "0L AS part_no")
         part = Window.partitionBy("file_id", "part_no").orderBy("line_no")
         header = F.when(F.row_number().over(part) == 1, F.col("header_line"))
         (
-            lines.selectExpr("*", f"line_no div {lines_per_part} AS part_no")
-            .unionByName(first_parts, allowMissingColumns=True)
+            lines.unionByName(first_parts, allowMissingColumns=True)
             .repartition("file_id", "part_no")
             .join(self.files.select("file_id", "header_line"), "file_id")
             .withColumn("text", F.concat_ws("\n", header, "record_text"))
@@ -102,7 +124,6 @@ class Archive:
             .mode("append")
             .text(folder)
         )
-        return CsvSource(folder, multiline=True, line_end="\n", in_parts=True)
 
     @contextmanager
     def restored(self) -> Iterator[CsvSource]:

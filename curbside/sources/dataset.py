@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbside.schemas import ARCHIVED_FILES, ARCHIVED_LINES, LAKE_EVENTS, TRIPS, ZONES
 
+# A setting for tables that Spark cannot divide itself, such as one large Parquet row group.
+INPUT_PARTITIONS = "spark.curbside.inputPartitions"
+
 TABLE_SCHEMAS = {
     "taxi_trips": TRIPS,
     "taxi_zones": ZONES,
@@ -38,12 +41,7 @@ def read_lake_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset_table(spark, data_dir, "lake_events")
 
 
-def spread_over_cores(scan: DataFrame, *unique_key: str) -> DataFrame:
-    """Redistribute a scan with too few splits to keep the cores busy, ahead of heavy row work.
-
-    A large table has more splits than there are cores, and is returned as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores, *unique_key)
+def dealt_as_configured(scan: DataFrame, *unique_key: str) -> DataFrame:
+    """The scan, dealt out ahead of heavy row work only if ``INPUT_PARTITIONS`` is set."""
+    partitions = scan.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return scan.repartition(int(partitions), *unique_key) if partitions else scan
