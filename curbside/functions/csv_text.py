@@ -46,6 +46,19 @@ def ends_inside_quotes(line: str) -> str:
     return f"""(contains({line}, '"') AND {line} RLIKE r'{pattern}')"""
 
 
+def quote_effect(line: str) -> str:
+    """What a line does to being inside a quoted field: null if nothing, else a word for it.
+
+    It ``opens`` or ``closes`` if it ends that way whichever way it began, and otherwise ``flips``.
+    """
+    from_inside = ends_inside_quotes(f"""concat('"', {line})""")
+    return f"""CASE
+        WHEN NOT contains({line}, '"') THEN NULL
+        WHEN {ends_inside_quotes(line)} THEN if({from_inside}, 'opens', 'flips')
+        WHEN NOT {from_inside} THEN 'closes'
+    END"""
+
+
 def split_fields(record: str) -> str:
     """The unquoted fields of a record, exactly as many as it has.
 

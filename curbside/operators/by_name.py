@@ -6,7 +6,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    DataType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from curbside.functions.csv_text import MISSING_MARKERS, has_value, null_if_missing
 from curbside.functions.sql_text import compiled_apart, evaluated_once, identifier, literals
@@ -92,6 +99,15 @@ def with_faults(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def read_as_struct(delivery: Delivery, schema: StructType) -> DataFrame:
+    """The records with ``FAULT_COLUMNS`` and their typed ``values``, whose names can be any."""
+    names = {f"_value_{place}": name for place, name in enumerate(schema.names)}
+    private = StructType([StructField(own, field.dataType) for own, field in zip(names, schema)])
+    values = F.struct(*(F.col(own).alias(name) for own, name in names.items()))
+    rows = with_faults(read_by_name(delivery, private, names), schema)
+    return rows.select(*delivery.records.columns, *FAULT_COLUMNS, values.alias("values"))
+
+
 def _unfit_reason(data_type: DataType) -> str:
     if isinstance(data_type, TimestampNTZType):
         return "bad_timestamp"

@@ -1,7 +1,6 @@
--- The trips table, and the good records of the current trip files.
+-- The trips table, and the good records of all trip files.
 -- uses: good_trip_records
 SELECT * FROM taxi_trips
 UNION ALL
 SELECT NULL, * EXCLUDE (file_id, line_no)
 FROM good_trip_records
-WHERE file_id IN (SELECT file_id FROM archived_files WHERE is_newest_version)

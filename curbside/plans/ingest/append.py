@@ -1,46 +1,47 @@
-"""Appending delivered files to an existing table, whole or not at all."""
+"""Appending delivered files to a catalog table, whole or not at all."""
 
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbside.broadcasting import broadcast_if_few
-from curbside.functions.sql_text import identifier, literals
-from curbside.operators.by_name import read_by_name, with_faults
 from curbside.plans.ingest.refresh import LoadReport, report_load
+from curbside.plans.ingest.vetting import founding_columns, unknown_column, vet_files
 from curbside.schemas import TRIP_DATA
-from curbside.scratch import Scratch, checkpointed
+from curbside.scratch import Scratch
 from curbside.sinks.tables import append_to_table, read_table, scratch_namespace
+from curbside.sinks.targets import CatalogTable
 from curbside.sources.archive import Archive
 from curbside.sources.dataset import read_trips
 from curbside.sources.delivery import Delivery
 
 
-def append_files(delivery: Delivery, table: str, columns: StructType | None = None) -> LoadReport:
+def append_files(
+    delivery: Delivery,
+    table: str,
+    columns: StructType | None = None,
+    time_columns: Sequence[str] = (),
+) -> LoadReport:
     """Append the files whose every value the table can hold, and refuse the others.
 
     ``columns`` are those of the table that a file may fill, by default all. A file is refused if
-    its header has another name, or if it has a long record or a value that doesn't fit.
+    its header has another name, or if it has a long record or a value that doesn't fit. A missing
+    table is created from the first sound file, with ``time_columns`` as timestamps.
     """
-    started, spark = time.monotonic(), delivery.records.sparkSession
-    columns = columns or read_table(spark, table).schema
-    known = literals(name.lower() for name in columns.names)
-    unknown_columns = delivery.files.where(
-        f"exists(header, name -> lower(name) NOT IN ({known}))"
-    ).select("file_id", F.lit("unknown_column").alias("reason"))
-    parsed = with_faults(read_by_name(delivery, columns), columns)
-
-    with Scratch(spark) as scratch:
-        rows = scratch.store(parsed.select("file_id", "reason", *map(identifier, columns.names)))
-        faults = rows.where("reason IS NOT NULL").select("file_id", "reason").union(unknown_columns)
-        refused = checkpointed(faults.groupBy("file_id").agg(F.max("reason").alias("reason")))
-        accepted = rows.join(broadcast_if_few(refused, refused.count()), "file_id", "left_anti")
-        append_to_table(accepted.drop("file_id", "reason"), table)
-        return report_load(table, accepted.count(), started, refused)
+    started, target = time.monotonic(), CatalogTable(delivery.records.sparkSession, table)
+    if columns is None and target.exists():
+        columns = target.read().schema
+    elif columns is None:
+        columns, refused = founding_columns(delivery, time_columns)
+        if columns is None:
+            return report_load(target, 0, started, refused, appended=True)
+    with Scratch(target.spark) as scratch:
+        files = vet_files(delivery, columns, scratch, unknown_column(columns))
+        target.append(files.accepted.select("values.*"))
+        return report_load(target, files.accepted.count(), started, files.refused, appended=True)
 
 
 def append_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,26 +1,26 @@
-"""The steps that turn CSV files into a table."""
+"""The steps that turn CSV files into a table. Those on records keep every one, faulty or not."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from curbside.functions.csv_text import field_values
 from curbside.functions.sql_text import literals
-from curbside.operators.by_name import texts_by_name
-from curbside.operators.conforming import with_timestamps
-from curbside.operators.inference import merged_shape, shape_of, type_names
+from curbside.operators.by_name import read_by_name, texts_by_name, with_faults
+from curbside.operators.inference import typed_fields
+from curbside.operators.numbering import number_stretches
 from curbside.plans.ingest.chunked import with_chunks
 from curbside.plans.ingest.refresh import STANDARD_TRIP_FILES, screen_feed
-from curbside.plans.ingest.screening import LoadRules, ScreenedLoad
 from curbside.plans.inspection.files import shape
 from curbside.plans.reports.zone_report import label_trips
-from curbside.schemas import STANDARD_TRIP_HEADER, STRING, TRIP_COLUMNS, TRIP_TIMES
-from curbside.scratch import Scratch
+from curbside.schemas import TIMESTAMP, TRIP_COLUMNS, TRIP_TIMES, schema_of
+from curbside.scratch import Scratch, stored
 from curbside.sinks.tables import create_empty_table, read_table, replace_table
 from curbside.sources.archive import Archive
 from curbside.sources.catalog import attach_table
-from curbside.sources.csv_files import read_csv_files
+from curbside.sources.csv_files import SPLIT_KEY, read_csv_files
 from curbside.sources.dataset import read_zones
+from curbside.sources.delivery import Delivery
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,39 +31,51 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trip record's columns as text, with all spellings of "no value" turned into null."""
+    """Every trip record's fields as text, with all spellings of "no value" turned into null.
+
+    The standard columns are found by name. Any further fields, those of a long record too, are in
+    ``other_values``.
+    """
     records = texts_by_name(Archive.open(spark, data_dir, "trips").delivery(), TRIP_COLUMNS)
     columns = [f"texts[{place}] AS {name}" for place, name in enumerate(TRIP_COLUMNS)]
-    return records.selectExpr("file_id", "line_no", *columns)
+    others = field_values("filter(fields, (each, place) -> NOT array_contains(places, place))")
+    return records.selectExpr(
+        "file_id", "line_no", *columns, f"{others} AS other_values", "surplus > 0 AS is_long"
+    )
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type that all trip files together allow for each column, under both rules for gaps."""
-    records = texts_by_name(Archive.open(spark, data_dir, "trips").delivery(), TRIP_COLUMNS)
-    forms = merged_shape(len(TRIP_COLUMNS))
-    columns = F.arrays_zip(F.lit(list(TRIP_COLUMNS)), type_names(forms), type_names(forms, True))
-    return (
-        records.select(shape_of("texts").alias("shape"))
-        .agg(columns.alias("columns"))
-        .selectExpr("inline(columns) AS (column_name, inferred_type, type_with_gaps_as_double)")
+    """Infer the types of each trip file's own columns, and give every field in its type."""
+    records = _whole_records(Archive.open(spark, data_dir, "trips").delivery(), "line_no", "header")
+    return typed_fields(records, "file_id", "field_values").selectExpr(
+        "file_id",
+        "line_no",
+        "place",
+        "get(header, place) AS column_name",
+        "* EXCEPT (file_id, line_no, place, header, is_long)",
     )
 
 
 def row_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the accepted trip records from 0 in file order, without shuffling them."""
-    return _numbered_values(screen_feed(spark, data_dir, "trips", STANDARD_TRIP_FILES))
+    """Number all trip records from 0 in file order, without shuffling them."""
+    with Archive.open(spark, data_dir, "trips").restored() as source:
+        records = stored(_whole_records(read_csv_files(spark, source), *SPLIT_KEY[1:], "serial"))
+    numbered = number_stretches(records, [], SPLIT_KEY, "serial", "index")
+    return numbered.select("index", "file_id", "field_values", "is_long")
 
 
 def csv_chunked_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide the accepted trip records, in file order, into chunks of 100,000."""
+    """Divide all trip records, in file order, into chunks of 100,000."""
     return with_chunks(row_index(spark, data_dir))
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn both times of the sound trip files from text into zone-less timestamps."""
-    load = screen_feed(spark, data_dir, "trips", LoadRules(STANDARD_TRIP_HEADER, TRIP_TIMES))
-    texts = load.typed([STRING] * len(load.names)).select("index", *TRIP_TIMES)
-    return with_timestamps(texts, TRIP_TIMES)
+    """Turn both times of every trip record into zone-less timestamps, and flag what is faulty."""
+    times = schema_of(**dict.fromkeys(TRIP_TIMES, TIMESTAMP))
+    parsed = read_by_name(Archive.open(spark, data_dir, "trips").delivery(), times)
+    return with_faults(parsed, times).select(
+        "file_id", "line_no", *TRIP_TIMES, "reason", "bad_value"
+    )
 
 
 def empty_table_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +95,9 @@ def replace_trips_with_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(label_trips(read_table(spark, table), read_zones(spark, data_dir)), table)
 
 
-def _numbered_values(load: ScreenedLoad) -> DataFrame:
-    values = F.array(*load.text_columns).alias("field_values")
-    return load.texts.select(F.col("position").alias("index"), "file_id", values)
+def _whole_records(delivery: Delivery, *kept: str) -> DataFrame:
+    """``field_values`` in each file's own order: short records padded, long ones not cut."""
+    values = field_values("concat(fields, array_repeat('', size(header) - size(fields)))")
+    return delivery.records_with(delivery.files.select("file_id", "header")).selectExpr(
+        "file_id", *kept, f"{values} AS field_values", "size(fields) > size(header) AS is_long"
+    )

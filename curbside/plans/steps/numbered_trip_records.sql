@@ -1,5 +1,6 @@
--- The accepted trip records with their position.
--- uses: accepted_trip_files
+-- All trip records with their position.
+-- uses: archived_records
 SELECT row_number() OVER (ORDER BY file_id, line_no) - 1 AS index, file_id,
-       list_resize(texts, len(header)) AS field_values
-FROM archived_records JOIN accepted_trip_files USING (file_id)
+       list_resize(texts, greatest(len(header), len(texts))) AS field_values, is_long
+FROM archived_records
+WHERE feed = 'trips'

@@ -1,5 +1,5 @@
--- Every trip record's columns as text, with missing markers as null.
--- uses: archived_values
+-- Every trip record's fields as text, with missing markers as null.
+-- uses: archived_values, trip_columns
 SELECT file_id, line_no,
        max(text) FILTER (name = 'vendorid') AS vendorid,
        max(text) FILTER (name = 'tpep_pickup_datetime') AS tpep_pickup_datetime,
@@ -18,7 +18,15 @@ SELECT file_id, line_no,
        max(text) FILTER (name = 'tolls_amount') AS tolls_amount,
        max(text) FILTER (name = 'improvement_surcharge') AS improvement_surcharge,
        max(text) FILTER (name = 'total_amount') AS total_amount,
-       max(text) FILTER (name = 'congestion_surcharge') AS congestion_surcharge
+       max(text) FILTER (name = 'congestion_surcharge') AS congestion_surcharge,
+       any_value(others) AS other_values, bool_or(is_long) AS is_long
 FROM archived_values
+JOIN (SELECT file_id, line_no,
+             list_filter(texts, lambda each, place:
+                 NOT list_contains(standard, lower(coalesce(header[place], '')))
+                 OR list_position(names, lower(header[place])) < place) AS others
+      FROM (SELECT *, [lower(given) FOR given IN header] AS names,
+                   (SELECT list(name) FROM trip_columns) AS standard
+            FROM archived_records)) USING (file_id, line_no)
 WHERE feed = 'trips' AND is_first_of_name
 GROUP BY file_id, line_no

@@ -3,7 +3,7 @@
 A table is replaced by writing a new folder and then pointing the name at it. A failed write
 therefore leaves the old table as it was, a job may read the table that it replaces, and no data
 is moved, which on an object store would mean copied. The superseded folder is left in place;
-:func:`superseded_folders` lists what can be given up.
+:func:`superseded_folders` lists what can be given up. An absent namespace is created.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ from curbside.session import has_lasting_catalog
 from curbside.storage import list_names, make_folder, unique_name
 
 ACCEPTED = "_is_accepted"
+MOST_ROWS_PER_FILE = 10_000_000
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -71,25 +74,26 @@ def register_table(
     schema: StructType,
     location: str,
     partition_by: Sequence[str] = (),
-    file_format: str = "parquet",
-    options: Mapping[str, str] | None = None,
     properties: Mapping[str, str] | None = None,
+    other_partitions: Sequence[str] = (),
 ) -> None:
     """Make ``table`` the name of the files at ``location``, in place of any table of that name.
 
+    ``other_partitions`` are folders named ``column=value`` elsewhere that belong to it as well.
     The new entry is made under a spare name first, so one that the catalog rejects does no harm.
     """
     spare = _spare_name(spark, table, "incoming")
-    clauses = [f"CREATE TABLE {spare} ({_column_list(schema)}) USING {file_format}"]
+    clauses = [f"CREATE TABLE {spare} ({_column_list(schema)}) USING parquet"]
     if partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(map(identifier, partition_by))})")
-    for keyword, pairs in (("OPTIONS", options), ("TBLPROPERTIES", properties)):
-        if pairs:
-            listed = ", ".join(f"{literal(key)} = {literal(value)}" for key, value in pairs.items())
-            clauses.append(f"{keyword} ({listed})")
+    if properties:
+        pairs = (f"{literal(key)} = {literal(value)}" for key, value in properties.items())
+        clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
     spark.sql(" ".join([*clauses, f"LOCATION {literal(location)}"]))
     if partition_by:
         spark.catalog.recoverPartitions(spare)
+    if other_partitions:
+        spark.sql(f"ALTER TABLE {spare} ADD {' '.join(map(_partition_clause, other_partitions))}")
     _hand_over_name(spark, spare, table)
 
 
@@ -107,21 +111,26 @@ def create_empty_table(
 
 
 def replace_table(
-    rows: DataFrame,
-    table: str,
-    partition_by: Sequence[str] = (),
-    file_format: str = "parquet",
-    options: Mapping[str, str] | None = None,
+    rows: DataFrame, table: str, partition_by: Sequence[str] = (), keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Replace the table's schema and rows, and return a scan of what is then stored."""
+    """Replace the table's schema and rows, and return a scan of what is then stored.
+
+    ``keep`` names some of its :func:`partition_folders`, which stay part of it as they are.
+    """
     spark = rows.sparkSession
     folder = _new_folder(spark, table)
-    writer = _sized_for(rows, partition_by).write.format(file_format).options(**(options or {}))
-    writer.partitionBy(*partition_by).save(folder)
-    register_table(spark, table, rows.schema, folder, partition_by, file_format, options)
+    writer = _sized_for(rows, partition_by).write.option("maxRecordsPerFile", MOST_ROWS_PER_FILE)
+    writer.partitionBy(*partition_by).parquet(folder)
+    register_table(spark, table, rows.schema, folder, partition_by, other_partitions=keep)
     return read_table(spark, table)
 
 
+def partition_folders(spark: SparkSession, table: str, column: str) -> dict[str | None, str]:
+    """The folder of each value, as text, of the one column that the table is partitioned by."""
+    folders = {_partition_of(folder): folder for folder in _folders_in_use(spark, table)}
+    return {value: folder for (name, value), folder in folders.items() if name == column}
+
+
 def split_into_tables(
     rows: DataFrame,
     is_accepted: Column,
@@ -179,12 +188,34 @@ def superseded_folders(spark: SparkSession, table: str) -> list[str]:
     root = _location_of(spark, namespace)
     details = spark.sql(f"DESCRIBE TABLE EXTENDED {_quoted(spark, table)}").collect()
     location = [row.data_type for row in details if row.col_name == "Location"][-1]
-    return [
-        f"{root}/{folder}"
-        for folder in sorted(list_names(spark, root))
-        if re.fullmatch(rf"{re.escape(name)}_[0-9a-f]{{16}}", folder)
-        and folder not in location.split("/")
-    ]
+    in_use = _folders_in_use(spark, table)
+    partly_used = {folder.split("/")[-2] for folder in in_use}
+    tails = {"/".join(folder.split("/")[-2:]) for folder in in_use}
+    superseded = []
+    for folder in sorted(set(list_names(spark, root)) - set(location.split("/"))):
+        if not re.fullmatch(rf"{re.escape(name)}_[0-9a-f]{{16}}", folder):
+            continue
+        if folder in partly_used:
+            partitions = [f"{folder}/{part}" for part in list_names(spark, f"{root}/{folder}")]
+            superseded += sorted(part for part in partitions if "=" in part and part not in tails)
+        else:
+            superseded.append(folder)
+    return [f"{root}/{folder}" for folder in superseded]
+
+
+def _folders_in_use(spark: SparkSession, table: str) -> set[str]:
+    return {unquote(file.rpartition("/")[0]) for file in read_table(spark, table).inputFiles()}
+
+
+def _partition_of(folder: str) -> tuple[str, str | None]:
+    column, _, value = map(unquote, folder.rpartition("/")[2].partition("="))
+    return column, None if value == _NULL_PARTITION else value
+
+
+def _partition_clause(folder: str) -> str:
+    column, value = _partition_of(folder)
+    written = "NULL" if value is None else literal(value)
+    return f"PARTITION ({identifier(column)} = {written}) LOCATION {literal(folder)}"
 
 
 def _spare_name(spark: SparkSession, beside: str, purpose: str) -> str:
@@ -223,6 +254,8 @@ def _quoted(spark: SparkSession, table: str) -> str:
 
 def _new_folder(spark: SparkSession, table: str) -> str:
     namespace, name = _split_name(spark, table)
+    if not spark.catalog.databaseExists(identifier(namespace)):
+        create_namespace(spark, namespace)
     return f"{_location_of(spark, namespace)}/{unique_name(name)}"
 
 

@@ -7,27 +7,28 @@ refuse a file or set a record aside.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from curbside.broadcasting import broadcast_if_few
-from curbside.functions.csv_text import MISSING_MARKERS, ends_inside_quotes, is_blank, split_fields
-from curbside.functions.sql_text import evaluated_once, identifier
+from curbside.functions.csv_text import MISSING_MARKERS, is_blank, quote_effect, split_fields
+from curbside.functions.sql_text import evaluated_once, identifier, literals
 from curbside.schemas import BIGINT, STRING, schema_of
 from curbside.scratch import checkpointed
-from curbside.sources.delivery import Delivery
+from curbside.sources.delivery import Delivery, RefusedFileError
 from curbside.storage import exists, list_names
 
 # Sorting by these puts the splits in file order. In a split, "serial" counts up without gaps.
 SPLIT_KEY = ("file_id", "part_no", "split_start")
 
 _RAW_RECORD = "_raw_record"
-_RESERVED_NAMES = (_RAW_RECORD, "_metadata", *SPLIT_KEY)
+_RESERVED_NAMES = (_RAW_RECORD, "_metadata", "_path", *SPLIT_KEY)
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
 @dataclass(frozen=True)
@@ -37,9 +38,10 @@ class CsvSource:
     Attributes:
         path: A file, folder or glob in storage that all executors can reach. Compressed files
             are recognised by their extension.
-        multiline: Whether quoted fields may span lines. If so, no file is divided among tasks,
-            and a large one should be delivered in parts. By default a batch read looks whether
-            any field does, and a stream or a delivery in parts assumes so.
+        multiline: Whether quoted fields span lines. By default that is found out for each file.
+            One in which they do is read by a single task, so deliver a large one in parts.
+        check_quotes: Whether to make sure that no file ends inside a quoted field, which would
+            swallow the records after it. Turn it off only for files that are known to be sound.
         line_end: The line separator. By default LF, CRLF and CR are all accepted.
         in_parts: Whether each file is delivered as folders ``file_id=<n>/part_no=<m>``, counted
             from 0, every part starting with the header. Otherwise ``file_id`` is the path.
@@ -48,6 +50,7 @@ class CsvSource:
 
     path: str
     multiline: bool | None = None
+    check_quotes: bool = True
     line_end: str | None = None
     in_parts: bool = False
     missing_markers: tuple[str, ...] = MISSING_MARKERS
@@ -67,44 +70,51 @@ def distinct_names(header: Sequence[str], taken: Sequence[str] = ()) -> list[str
     return names
 
 
-def read_csv_files(spark: SparkSession, source: CsvSource) -> Delivery:
-    """Read the headers now and the records lazily. Records carry ``SPLIT_KEY`` and ``serial``."""
+def read_csv_files(
+    spark: SparkSession,
+    source: CsvSource,
+    *,
+    paths: Sequence[str] = (),
+    skip_unreadable: bool = False,
+) -> Delivery:
+    """Read the headers now and the records lazily. Records carry ``SPLIT_KEY`` and ``serial``.
+
+    ``paths`` narrows the source to some of its files. A file that ends inside quotes raises
+    ``RefusedFileError``, or with ``skip_unreadable`` is listed for the caller to report.
+    """
     if source.in_parts and _holds_no_parts(spark, source.path):
         return _empty_delivery(spark)
-    files = checkpointed(_read_headers(spark, source))
-    file_count, usual_header, spans_lines = files.agg(
-        F.count("*"), F.mode("header"), F.bool_or("spans_lines")
+    parts = checkpointed(_survey(spark, source, paths))
+    part_count, usual_header, spanning, unclosed = parts.selectExpr(
+        "count(*)",
+        "mode(header)",
+        "collect_list(_path) FILTER (WHERE spans_lines AND NOT ends_open)",
+        "collect_list(_path) FILTER (WHERE ends_open)",
     ).first()
-    if source.multiline is None and not source.in_parts:
-        source = replace(source, multiline=bool(spans_lines))
-    records = _parse(spark.read.option("header", True), source, usual_header or [])
-    return Delivery(files, _numbered(records), source.missing_markers, file_count)
+    if unclosed and not skip_unreadable:
+        raise RefusedFileError(f"file {min(unclosed)} is refused: unclosed_quote")
 
+    def parsed(multiline: bool, which: Column) -> DataFrame:
+        return _parse(spark, source, paths, usual_header or [], multiline, which)
 
-def stream_csv_files(
-    reader: DataStreamReader, source: CsvSource, usual_header: Sequence[str]
-) -> DataFrame:
-    """The rows of arriving files, headers included; see :func:`delivery_of_batch`."""
-    return _parse(reader, source, usual_header)
+    records = parsed(bool(source.multiline), ~_among([*spanning, *unclosed]))
+    if spanning:
+        records = records.union(parsed(True, _among(spanning)))
+    files = parts.where("part_no = 0").select("file_id", "header_line", "header")
+    unreadable = None
+    if unclosed:
+        unreadable = parts.where("ends_open").selectExpr("file_id", "'unclosed_quote' AS reason")
+        unreadable = unreadable.distinct()
+        files = files.join(unreadable, "file_id", "left_anti")
+    delivery = Delivery(files, _numbered(records), source.missing_markers, part_count, unreadable)
+    # The sound parts of an unreadable file go with it.
+    return delivery.only(F.lit(True)) if unclosed else delivery
 
 
-def delivery_of_batch(batch: DataFrame, source: CsvSource) -> Delivery:
-    """The files in one micro-batch of :func:`stream_csv_files`.
-
-    The splits of a micro-batch are fixed, so every pass over it numbers the rows alike, and a
-    header can be told by its number.
-    """
-    rows = _numbered(batch)
-    first_rows = checkpointed(
-        rows.where("split_start = 0")
-        .groupBy("file_id", "part_no")
-        .agg(F.min_by("fields", "serial").alias("header"), F.min("serial").alias("serial"))
-    )
-    part_count = first_rows.count()
-    files = first_rows.selectExpr("file_id", "array_join(header, ',', '') AS header_line", "header")
-    header_serials = broadcast_if_few(first_rows.select("serial"), part_count)
-    records = rows.join(header_serials, "serial", "left_anti")
-    return Delivery(files.dropDuplicates(["file_id"]), records, source.missing_markers, part_count)
+def stream_csv_paths(reader: DataStreamReader, source: CsvSource) -> DataFrame:
+    """The ``path`` of each arriving file, for :func:`read_csv_files`. No content is read."""
+    listing = reader.format("binaryFile").schema(_FILE_LISTING).option("recursiveFileLookup", True)
+    return listing.load(source.path).select("path")
 
 
 def _holds_no_parts(spark: SparkSession, folder: str) -> bool:
@@ -124,41 +134,73 @@ def _numbered(scan: DataFrame) -> DataFrame:
     return scan.withColumn("serial", F.monotonically_increasing_id())
 
 
+def _among(paths: Sequence[str]) -> Column:
+    """A condition on a :func:`_scan`, by which Spark skips the other files unopened."""
+    return F.expr(f"_path IN ({literals(paths)})") if paths else F.lit(False)
+
+
 def _scan(
-    reader: DataFrameReader | DataStreamReader, source: CsvSource, text_columns: Sequence[str]
+    reader: DataFrameReader, source: CsvSource, paths: Sequence[str], text_columns: Sequence[str]
 ) -> DataFrame:
-    """The text columns that the reader yields, and the ``SPLIT_KEY`` of each row."""
+    """The text columns that the reader yields, and each row's ``_path`` and ``SPLIT_KEY``."""
     schema = schema_of(**dict.fromkeys(text_columns, STRING))
     if source.in_parts:
         schema = StructType([*schema, *schema_of(file_id=BIGINT, part_no=BIGINT)])
+        reader = reader.option("basePath", source.path) if paths else reader
         identity = []
     else:
         reader = reader.option("recursiveFileLookup", True)
         identity = ["_metadata.file_path AS file_id", "0L AS part_no"]
     if source.line_end:
         reader = reader.option("lineSep", source.line_end)
-    rows = reader.schema(schema).load(source.path)
-    return rows.selectExpr("*", *identity, "_metadata.file_block_start AS split_start")
+    no_globs = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    return reader.load(no_globs or source.path, schema=schema).selectExpr(
+        "*", *identity, "_metadata.file_path AS _path", "_metadata.file_block_start AS split_start"
+    )
+
 
+def _survey(spark: SparkSession, source: CsvSource, paths: Sequence[str]) -> DataFrame:
+    """Per stored file: its first line, whether a field ``spans_lines``, whether it ``ends_open``.
 
-def _read_headers(spark: SparkSession, source: CsvSource) -> DataFrame:
-    """Each file's first line, and whether a quoted field ``spans_lines``. Nothing is parsed."""
-    lines = _scan(spark.read.format("text"), source, ["line"])
+    Lines are not parsed, and files are divided among tasks. A split comes to the last line that
+    opens or closes a quote whatever went before, and the flips after it.
+    """
+    minds_quotes = source.multiline is None or (source.multiline and source.check_quotes)
+    lines = _scan(spark.read.format("text"), source, paths, ["line"])
+    lines = lines.where(f"NOT {is_blank('line')} AND (part_no = 0 OR {minds_quotes})")
+    flips_after = "size(filter(flips, serial -> serial > coalesce(settled.serial, -1)))"
+    inverts = f"({flips_after} % 2 = 1) != (settled.effect <=> 'opens')"
+    splits = f"collect_list(struct(split_start, settled IS NULL AS carries, {inverts} AS inverts))"
+    after_split = "(was_open, split) -> (was_open AND split.carries) != split.inverts"
+    ends_open = f"aggregate(sort_array({splits}), false, {after_split})"
     return (
-        _numbered(lines.where(f"part_no = 0 AND NOT {is_blank('line')}"))
-        .withColumn("spans_lines", F.expr(ends_inside_quotes("line")))
-        .where("split_start = 0 OR spans_lines")
-        .groupBy("file_id")
+        _numbered(lines)
+        .withColumn("effect", F.expr(quote_effect("line") if minds_quotes else "string(NULL)"))
+        .where("split_start = 0 OR effect IS NOT NULL")
+        .groupBy("_path", *SPLIT_KEY)
+        .agg(
+            F.expr("min_by(line, serial) FILTER (WHERE split_start = 0) AS header_line"),
+            F.expr("max(struct(serial, effect)) FILTER (WHERE effect != 'flips') AS settled"),
+            F.expr("collect_list(serial) FILTER (WHERE effect = 'flips') AS flips"),
+            F.expr("count_if(effect != 'closes') > 0 AS spans_lines"),
+        )
+        .groupBy("_path", "file_id", "part_no")
         .agg(
-            F.expr("min_by(line, if(split_start = 0, serial, NULL))").alias("header_line"),
+            F.max("header_line").alias("header_line"),
             F.bool_or("spans_lines").alias("spans_lines"),
+            F.expr(ends_open).alias("ends_open"),
         )
         .withColumn("header", F.expr(split_fields("header_line")))
     )
 
 
 def _parse(
-    reader: DataFrameReader | DataStreamReader, source: CsvSource, usual_header: Sequence[str]
+    spark: SparkSession,
+    source: CsvSource,
+    paths: Sequence[str],
+    usual_header: Sequence[str],
+    multiline: bool,
+    which: Column,
 ) -> DataFrame:
     """Parse with Spark's CSV reader, and split anew the records that don't have the usual width.
 
@@ -166,11 +208,12 @@ def _parse(
     that a line of spaces is among them and can be dropped.
     """
     names = distinct_names([*usual_header, "", ""][: max(len(usual_header), 2)], _RESERVED_NAMES)
-    reader = reader.format("csv").options(
+    reader = spark.read.format("csv").options(
+        header=True,
         escape='"',
         # By default this is NUL, which the parser would then drop from quoted fields.
         charToEscapeQuoteEscaping='"',
-        multiLine=source.multiline is not False,
+        multiLine=multiline,
         mode="PERMISSIVE",
         columnNameOfCorruptRecord=_RAW_RECORD,
     )
@@ -180,6 +223,6 @@ def _parse(
         WHEN {_RAW_RECORD} IS NULL THEN array({", ".join(map(identifier, names))})
         WHEN NOT {is_blank(raw)} THEN {split_fields(raw)}
     END"""
-    rows = _scan(reader, source, [*names, _RAW_RECORD])
+    rows = _scan(reader, source, paths, [*names, _RAW_RECORD]).where(which)
     records = rows.selectExpr(*SPLIT_KEY, f"{evaluated_once(fields)} AS fields")
     return records.where("fields IS NOT NULL")

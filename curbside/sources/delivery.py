@@ -10,6 +10,10 @@ from curbside.broadcasting import broadcast_if_few
 from curbside.functions.csv_text import MISSING_MARKERS
 
 
+class RefusedFileError(ValueError):
+    """A load that may leave out no file met one that it cannot take."""
+
+
 @dataclass(frozen=True)
 class Delivery:
     """A set of CSV files, split into fields but not yet typed.
@@ -21,12 +25,21 @@ class Delivery:
             really is. Blank lines are no records. A source adds columns that locate the record.
         missing_markers: The spellings that mean "no value" in these files.
         file_count: At most how many files there are, where Spark cannot estimate that itself.
+        unreadable: ``file_id`` and ``reason`` of further files, if there are any, that could not
+            be split into records.
     """
 
     files: DataFrame
     records: DataFrame
     missing_markers: tuple[str, ...] = MISSING_MARKERS
     file_count: int | None = None
+    unreadable: DataFrame | None = None
+
+    def with_unreadable(self, refused: DataFrame) -> DataFrame:
+        """Rows that have a ``file_id`` and a ``reason``, and one more for each unreadable file."""
+        if self.unreadable is None:
+            return refused
+        return refused.unionByName(self.unreadable, allowMissingColumns=True)
 
     def records_with(self, per_file: DataFrame, how: str = "inner") -> DataFrame:
         """The records joined by ``file_id`` to at most one row per file."""

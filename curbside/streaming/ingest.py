@@ -5,24 +5,19 @@ from __future__ import annotations
 import time
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from curbside.functions.sql_text import identifier
-from curbside.operators.by_name import FAULT_COLUMNS, read_by_name
-from curbside.plans.ingest.quarantine import with_evidence
+from curbside.operators.by_name import FAULT_COLUMNS, read_as_struct
 from curbside.plans.ingest.screening import LoadRules, screen_files
-from curbside.schemas import STRING, TRIP_DATA, schema_of
+from curbside.schemas import BIGINT, STRING, TRIP_DATA, schema_of
 from curbside.scratch import Scratch
 from curbside.sinks.stream_table import StreamTable
-from curbside.sources.archive import UPLOAD_ORDER, Archive
-from curbside.sources.csv_files import CsvSource, delivery_of_batch, stream_csv_files
+from curbside.sources.archive import Archive
+from curbside.sources.csv_files import CsvSource, distinct_names, read_csv_files, stream_csv_paths
 from curbside.streaming.runtime import BATCH_BYTES, start
 
-_BOOKKEEPING = ("file_id", "fields", *FAULT_COLUMNS)
-
 
 class IncrementalLoad:
     """A load that lives in ``folder``: its schema, its rows, its progress and a log of batches."""
@@ -42,22 +37,24 @@ class IncrementalLoad:
         """Load the files that haven't been loaded yet, each by its own header.
 
         ``schema`` counts only on the first start, and is saved for all later ones. Given rules in
-        its place, it is inferred by them from the files that are there at that time.
+        its place, it is inferred by them from the files that are there at that time. The stream
+        carries only file names; each batch reads its files as a batch load would, parsing once.
         """
+        strict = isinstance(schema, LoadRules) and schema.strict
         schema = self._saved_schema() or self._first_schema(source, schema)
-        reader = self._spark.readStream.option("maxBytesPerTrigger", batch_bytes)
-        rows = stream_csv_files(reader, source, schema.names)
-        faults = schema_of(**dict.fromkeys(FAULT_COLUMNS, STRING))
-        origin = rows.select("file_id", "fields").schema
-        self._records.create(StructType([*origin, *faults, *schema]))
-
-        def load(batch: DataFrame, batch_id: int) -> None:
-            started = time.monotonic()
-            delivery = delivery_of_batch(batch, source)
-            records, _ = with_evidence(read_by_name(delivery, schema), schema)
-            added = self._records.append(
-                records.select(*_BOOKKEEPING, *map(identifier, schema.names)), batch_id
+        origin = {"file_id": BIGINT if source.in_parts else STRING, "fields": ArrayType(STRING)}
+        faults = dict.fromkeys(FAULT_COLUMNS, STRING)
+        self._records.create(schema_of(**origin, **faults, values=schema))
+
+        def load(arrived: DataFrame, batch_id: int) -> None:
+            started, paths = time.monotonic(), [row.path for row in arrived.collect()]
+            if not paths:
+                return
+            delivery = read_csv_files(self._spark, source, paths=paths, skip_unreadable=not strict)
+            records = read_as_struct(delivery, schema).selectExpr(
+                "file_id", "if(reason IS NULL, NULL, fields) AS fields", *FAULT_COLUMNS, "values"
             )
+            added = self._records.append(delivery.with_unreadable(records), batch_id)
             entry = added.selectExpr(
                 f"{batch_id}L AS batch_id",
                 "count_if(reason IS NULL) AS loaded",
@@ -66,15 +63,18 @@ class IncrementalLoad:
             )
             self._batches.append(entry, batch_id)
 
-        return start(self._spark, rows.writeStream.foreachBatch(load), self._folder, every)
+        reader = self._spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+        writer = stream_csv_paths(reader, source).writeStream.foreachBatch(load)
+        return start(self._spark, writer, self._folder, every)
 
     def loaded(self) -> DataFrame:
         """``file_id`` and the typed columns of every good record."""
-        return self._records.read().where("reason IS NULL").drop("fields", *FAULT_COLUMNS)
+        rows = self._records.read().where("reason IS NULL").select("file_id", "values.*")
+        return rows.toDF(*distinct_names(["file_id"], rows.columns[1:]), *rows.columns[1:])
 
     def set_aside(self) -> DataFrame:
-        """``file_id``, ``fields`` and the first fault of every bad record."""
-        return self._records.read().where("reason IS NOT NULL").select(*_BOOKKEEPING)
+        """``file_id``, ``fields`` and the first fault of every bad record and unreadable file."""
+        return self._records.read().where("reason IS NOT NULL").drop("values")
 
     def batches(self) -> DataFrame:
         """Per batch: the rows ``loaded`` and ``set_aside``, and the ``seconds`` that it took."""
@@ -82,7 +82,7 @@ class IncrementalLoad:
 
     def _saved_schema(self) -> StructType | None:
         try:
-            return self._records.read().drop(*_BOOKKEEPING).schema
+            return self._records.read().schema["values"].dataType
         except FileNotFoundError:
             return None
 
@@ -96,11 +96,8 @@ class IncrementalLoad:
 
 def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the trip files as they arrive: the earlier uploads, a stop, then the later ones."""
-    archive = Archive.open(spark, data_dir, "trips")
-    waves = archive.files.withColumn("wave", F.ntile(2).over(Window.orderBy(*UPLOAD_ORDER)))
     load = IncrementalLoad(spark, Scratch(spark, "stream").path)
     with Scratch(spark, "landing") as landing:
-        for wave in (1, 2):
-            arrived = Archive(waves.where(F.col("wave") == wave), archive.stored_lines)
+        for arrived in Archive.open(spark, data_dir, "trips").in_waves(2):
             load.start(arrived.restore(landing.path), TRIP_DATA).awaitTermination()
     return load.loaded()

@@ -56,3 +56,15 @@ def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
         return tuple(tuple(value) if isinstance(value, list) else value for value in row)
 
     assert Counter(map(hashable, actual.collect())) == Counter(map(hashable, expected))
+
+
+def reasons_by_name(refused: DataFrame) -> dict[str, str]:
+    """The reason for each refused file, by the last part of its path."""
+    return {row.file_id.rpartition("/")[2]: row.reason for row in refused.collect()}
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a plan without shuffles, and count the rows that its scans really read."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))

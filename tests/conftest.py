@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import SparkSession
 
 from curbside.session import build_session
 from curbside.sinks.tables import scratch_namespace
+from curbside.sources.csv_files import CsvSource
+from curbside.sources.database import URL_VARIABLE, Database, default_database
 from tests.datasets import write_awkward_dataset, write_dataset
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -34,14 +37,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _sample_data(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample data sets")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -64,3 +73,23 @@ def dataset(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
 def table(spark: SparkSession) -> str:
     """The name of a table that doesn't exist yet."""
     return f"{scratch_namespace(spark)}.subject"
+
+
+@pytest.fixture
+def files(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., CsvSource]:
+    """Write texts as the files ``0.csv``, ``1.csv`` and so on of a new folder."""
+
+    def write(*texts: str, **options) -> CsvSource:
+        folder = tmp_path_factory.mktemp("landing zone+")
+        for number, text in enumerate(texts):
+            (folder / f"{number}.csv").write_bytes(text.encode())
+        return CsvSource(str(folder), **options)
+
+    return write
+
+
+@pytest.fixture
+def database(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Database:
+    """An empty schema in a database that runs inside the test's own process."""
+    monkeypatch.delenv(URL_VARIABLE, raising=False)
+    return replace(default_database(spark), max_connections=3, batch_rows=2)

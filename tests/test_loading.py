@@ -19,35 +19,20 @@ from curbside.plans.ingest.quarantine import check_nothing_lost, load_with_quara
 from curbside.plans.ingest.refresh import load_csv
 from curbside.plans.ingest.screening import LoadRules, RefusedFileError, screen_files
 from curbside.plans.ingest.widening import append_widening
+from curbside.plans.steps import loading
 from curbside.schemas import BIGINT, STRING, schema_of
 from curbside.scratch import Scratch
 from curbside.session import session_settings
 from curbside.sinks.tables import append_to_table, read_table, replace_table
+from curbside.sinks.targets import CatalogTable
 from curbside.sources.archive import Archive
 from curbside.sources.csv_files import CsvSource, read_csv_files
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, reasons_by_name
 from tests.datasets import File, at
 
 KEY_AND_VALUE = schema_of(k=BIGINT, v=STRING)
 
 
-@pytest.fixture
-def files(tmp_path_factory):
-    """Write texts as the files ``0.csv``, ``1.csv`` and so on of a new folder."""
-
-    def write(*texts: str, **options) -> CsvSource:
-        folder = tmp_path_factory.mktemp("landing zone+")
-        for number, text in enumerate(texts):
-            (folder / f"{number}.csv").write_bytes(text.encode())
-        return CsvSource(str(folder), **options)
-
-    return write
-
-
-def reasons_by_name(refused) -> dict[str, str]:
-    return {row.file_id.rpartition("/")[2]: row.reason for row in refused.collect()}
-
-
 def test_types_come_from_all_values(spark, files, table):
     text = "a,b,c,d,e,f,g,h\n1,1,True,Y,1d,2021-01-01,,1\n007,NA,false,N,2,2021-01-02,,.5\n"
     load_csv(spark, files(text), table, position=False)
@@ -161,9 +146,11 @@ def test_a_number_can_be_a_missing_marker(spark, files):
     assert_rows(good_records(delivery, KEY_AND_VALUE).select("k", "v"), [(None, "NA")])
 
 
-def test_restored_parts_join_up_to_the_archived_file(spark, dataset, tmp_path):
+@pytest.mark.parametrize("line_step", [1, 10**6])
+def test_restored_parts_join_up_to_the_archived_file(spark, dataset, tmp_path, line_step):
     lines = ["1,a", "", '2,"b\nc"', "  ", "3, d "]
-    archive = Archive.open(spark, dataset(files=[File(7, lines, "k,v"), File(8, [], "k")]), "trips")
+    archived = [File(7, lines, "k,v", first_line=-3, line_step=line_step), File(8, [], "k")]
+    archive = Archive.open(spark, dataset(files=archived), "trips")
     archive.restore(str(tmp_path), lines_per_part=2)
     parts = [part.read_text() for part in sorted(tmp_path.glob("file_id=7/*/*.txt"))]
     assert len(parts) == 3 and all(part.startswith("k,v\n") for part in parts)
@@ -200,6 +187,26 @@ class TestChunks:
         load_in_chunks(load, table, chunk_rows=3, resume=True)
         assert_rows(read_table(spark, table), self.EXPECTED)
 
+    def test_a_crash_keeps_the_finished_chunks(self, spark, load, table, monkeypatch):
+        def append_twice_only(target, rows, append=CatalogTable.append, left=iter("ab")):
+            if not next(left, None):
+                raise RuntimeError("power cut")
+            append(target, rows)
+
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+            patch.setattr(CatalogTable, "append", append_twice_only)
+            load_in_chunks(load, table, chunk_rows=3)
+        assert_rows(read_table(spark, table), self.EXPECTED[:9])
+        assert load_in_chunks(load, table, chunk_rows=3, resume=True).rows_written == 1
+        assert_rows(read_table(spark, table), self.EXPECTED)
+
+    def test_a_corrected_file_of_equal_length_is_not_resumed(self, spark, tmp_path, table):
+        for text, stop in (("k\n1\n2\n", 1), ("k\n2\n1\n", None)):
+            (tmp_path / "a.csv").write_text(text)
+            load = screen_files(spark, CsvSource(str(tmp_path)), Scratch(spark))
+            load_in_chunks(load, table, chunk_rows=1, resume=True, stop_at_chunk=stop)
+        assert_rows(read_table(spark, table), [(0, 0, 2), (1, 1, 1)])
+
     def test_only_gaps_in_the_first_chunk_make_a_double(self, spark, files, table):
         source = files("a,b\n1,1\n,2\n3,\n")
         load = screen_files(spark, source, Scratch(spark), LoadRules(gaps_as_double=True))
@@ -257,3 +264,61 @@ def test_a_table_widens_alike_in_any_order(spark, files, table, step):
         [(1, "a", None, None, None), (2, None, 3.0, "007", None), (3, None, 0.5, "b7", True)],
     )
     assert_rows(read_table(spark, quarantine_of(table)).select("bad_value"), [("x",)])
+
+
+def test_every_refusal_is_stored(spark, files, table):
+    load_csv(spark, files("k\n1\n", *["k\n1,2\n"] * 60), table)
+    stored = reasons_by_name(read_table(spark, f"{table}_refused"))
+    assert stored == {f"{number}.csv": "long_record" for number in range(1, 61)}
+
+
+def test_a_file_that_ends_inside_quotes_is_refused(spark, files, table):
+    source = files("k,v\n1,a\n", 'k,v\n1,x\n2,"y\n' + "3,z\n" * 998)
+    load_csv(spark, source, table, position=False)
+    append_files(read_csv_files(spark, source, skip_unreadable=True), table)
+    assert_rows(read_table(spark, table), [(1, "a")] * 2)
+    assert_rows(read_table(spark, f"{table}_refused").select("reason"), [("unclosed_quote",)] * 2)
+    with pytest.raises(RefusedFileError, match="1.csv is refused: unclosed_quote"):
+        load_csv(spark, source, table, LoadRules(strict=True))
+
+
+def test_open_quotes_are_followed_across_splits(spark, files):
+    rng, texts = random.Random(0), []
+    lines = ["1,plain", '2,"a"', '3,"opens', 'closes"', '",', '"', '5" disk', 'a""b', '",x,"', ""]
+    for _ in range(60):
+        texts.append("k,v\n" + "".join(f"{line}\n" for line in rng.choices(lines, k=40)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        delivery = read_csv_files(spark, files(*texts), skip_unreadable=True)
+    last_records = [list(csv.reader(io.StringIO(f"{text}end")))[-1] for text in texts]
+    swallowing = {f"{number}.csv" for number, last in enumerate(last_records) if last != ["end"]}
+    assert set(reasons_by_name(delivery.unreadable)) == swallowing
+    assert delivery.files.count() == len(texts) - len(swallowing) > 0
+
+
+def test_a_plain_file_is_divided_beside_one_whose_fields_span_lines(spark, files, table):
+    source = files('k,v\n0,"a\nb"\n', "k,v\n" + "".join(f"{n},x\n" for n in range(1, 1000)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert read_csv_files(spark, source).records.select("split_start").distinct().count() > 4
+        load_csv(spark, source, table)
+    assert_rows(read_table(spark, table), [(n, n, "x" if n else "a\nb") for n in range(1000)])
+
+
+def test_the_first_sound_file_creates_a_table_whose_columns_may_have_any_name(spark, files, table):
+    header = "reason,file_id,serial,values,t\n"
+    source = files("other\n", "k\n1,2\n", f"{header}a,1,2.5,v,2021-03-14 02:30:00\n", "SERIAL\n3\n")
+    report = append_files(read_csv_files(spark, source), table, time_columns=["t"])
+    assert set(reasons_by_name(report.refused)) == {"0.csv", "1.csv"}
+    assert_rows(
+        read_table(spark, table),
+        [("a", 1, 2.5, "v", at("2021-03-14 02:30")), (None, None, 3.0, None, None)],
+    )
+
+
+def test_the_single_steps_account_for_every_record(spark, small_data):
+    records = Archive.open(spark, small_data, "trips").records().count()
+    fields = loading.csv_infer_types(spark, small_data)
+    assert fields.select("file_id", "line_no").distinct().count() == records
+    for step in (loading.csv_null_tokens, loading.csv_chunked_scan, loading.parse_timestamps):
+        assert step(spark, small_data).count() == records
+    usual = dict(fields.groupBy("column_name").agg(F.mode("inferred_type")).collect())
+    assert (usual["PULocationID"], usual["fare_amount"]) == ("BIGINT", "DOUBLE")
