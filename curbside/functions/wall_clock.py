@@ -37,7 +37,10 @@ def seconds_between(start: str, end: str) -> Column:
 
 
 def on_days(time: str, first_day: date, last_day: date) -> Column:
-    """True from the first day to the last. It compares the bare column, so it reaches the scan."""
+    """True from the first day to the last.
+
+    The Parquet reader skips nothing by a zone-less timestamp. For that, filter on a date as well.
+    """
     first = datetime.combine(first_day, datetime.min.time())
     last = datetime.combine(last_day, datetime.max.time())
     return F.col(time).between(instant(first), instant(last))

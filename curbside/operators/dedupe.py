@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -17,26 +17,38 @@ from curbside.functions.sql_text import identifier
 _SIGNS_PER_MASK = 63
 
 
-def first_copies(rows: DataFrame, row_id: str, compared: Sequence[str]) -> DataFrame:
-    """Of rows that are equal in ``compared``, the one with the lowest id, and their ``copies``.
-
-    Null equals null and 0.0 equals -0.0. Grouping turns -0.0 into 0.0, so the kept row's signs
-    travel beside it as bits and are put back.
+def zero_signs(rows: DataFrame, grouped: Sequence[str]) -> tuple[dict[str, Column], list[str]]:
+    """Grouping turns -0.0 into 0.0. Gives named bit masks of a row's signs, to be carried through
+    an aggregate, and SQL for the grouped columns that puts the signs back from those masks.
     """
-    doubles = [name for name in compared if isinstance(rows.schema[name].dataType, DoubleType)]
-    values = {name: identifier(name) for name in compared}
-    masks = []
+    doubles = [name for name in grouped if isinstance(rows.schema[name].dataType, DoubleType)]
+    values = {name: identifier(name) for name in grouped}
+    masks = {}
     for start in range(0, len(doubles), _SIGNS_PER_MASK):
         mask, bits = f"_signs_{start}", []
         for bit, name in enumerate(doubles[start : start + _SIGNS_PER_MASK]):
             column = identifier(name)
             bits.append(f"if({column} = 0 AND pow({column}, -1) < 0, {1 << bit}L, 0L)")
             values[name] = f"if(getbit({mask}, {bit}) = 1, -{column}, {column})"
-        masks.append(F.min_by(F.expr(" | ".join(bits)), row_id).alias(mask))
+        masks[mask] = F.expr(" | ".join(bits))
+    return masks, [f"{value} AS {identifier(name)}" for name, value in values.items()]
+
+
+def first_copies(rows: DataFrame, row_id: str, compared: Sequence[str]) -> DataFrame:
+    """Of rows that are equal in ``compared``, the one with the lowest id, and their ``copies``.
+
+    Null equals null and 0.0 equals -0.0. The kept row has its own signs, and its other columns.
+    """
+    masks, columns = zero_signs(rows, compared)
+    known = {name.lower() for name in (row_id, *compared, "copies")}
+    if others := [identifier(name) for name in rows.columns if name.lower() not in known]:
+        masks["_others"] = F.struct(*others)
+        columns.append("_others.*")
+    carried = [F.min_by(value, row_id).alias(name) for name, value in masks.items()]
     return (
         rows.groupBy(*map(identifier, compared))
-        .agg(F.min(row_id).alias(row_id), F.count("*").alias("copies"), *masks)
-        .selectExpr(row_id, *[f"{values[n]} AS {identifier(n)}" for n in compared], "copies")
+        .agg(F.min(row_id).alias(row_id), F.count("*").alias("copies"), *carried)
+        .selectExpr(row_id, *columns, "copies")
     )
 
 

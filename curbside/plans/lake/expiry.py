@@ -61,7 +61,7 @@ def plan_restore(
 ) -> DataFrame:
     """Each object's live version at the restore point, and whether it is kept, restorable or lost.
 
-    An event older than the age limit cannot make a version live, so the scan skips it.
+    An event older than the age limit cannot make a version live, so it is not shuffled.
     """
     if present < restore_point:
         raise ValueError("the restore point lies after the present")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.money import sum_cents, sum_or_zero
-from curbside.functions.wall_clock import on_days
+from curbside.plans.maintenance.layout import trips_of_days
 from curbside.schemas import PICKUP_KEY, PICKUP_TIME
 from curbside.sinks.tables import read_table, replace_table, scratch_namespace, table_exists
 from curbside.sources.dataset import read_trips
@@ -27,7 +27,7 @@ def parse_day(day: date | str) -> date:
 
 def summarise_days(trips: DataFrame, first_day: date, last_day: date) -> DataFrame:
     return (
-        trips.where(on_days(PICKUP_TIME, first_day, last_day))
+        trips_of_days(trips, first_day, last_day)
         .groupBy(F.to_date(PICKUP_TIME).alias("trip_day"))
         .agg(
             F.count("*").alias("trips"),
@@ -43,8 +43,8 @@ def run_days(
 ) -> DataFrame:
     """Replace the rows of a day, or of a range of days, and keep the rows of all other days.
 
-    Only those days' trips are read. The table has one row per day, so it is kept whole and
-    swapped in one step; a folder per day would hold a single row each.
+    Of a compacted trips table, only those days are read. The daily table has one row per day, so
+    it is kept whole and swapped in one step; a folder per day would hold a single row each.
     """
     spark, first, last = trips.sparkSession, parse_day(first_day), parse_day(last_day or first_day)
     if last < first:

@@ -3,25 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbside.operators.by_name import read_by_name
 from curbside.operators.dedupe import first_copies, last_per_key
 from curbside.operators.merging import merge_rows
 from curbside.plans.ingest.quarantine import load_with_quarantine
+from curbside.plans.maintenance.layout import PICKUP_DAY, partition_by_day, with_pickup_day
 from curbside.schemas import PICKUP_TIME, TRIP_COLUMNS, TRIP_DATA, TRIP_IDENTITY
 from curbside.scratch import Scratch
-from curbside.sinks.tables import read_table, replace_table
+from curbside.sinks.tables import partition_folders, read_table, replace_table
 from curbside.sources.archive import UPLOAD_ORDER, Archive
 from curbside.sources.catalog import attach_table
 
 
 def remove_copies(spark: SparkSession, table: str) -> DataFrame:
     """Replace the table with the first copy of each trip, and how many ``copies`` there were."""
-    return replace_table(first_copies(read_table(spark, table), "trip_id", TRIP_COLUMNS), table)
+    kept = first_copies(read_table(spark, table), "trip_id", TRIP_COLUMNS)
+    return replace_table(kept, table, [PICKUP_DAY] if PICKUP_DAY in kept.columns else [])
 
 
 def merge_trip_files(archive: Archive, table: str) -> DataFrame:
-    """Replace the table with itself merged with the files, the latest record of a trip winning.
+    """Merge the files into the table, the latest record of a trip winning.
+
+    A trip's identity holds its pickup time, so only the days that the files touch are read and
+    rewritten, and the table takes them all in one step. One that isn't laid out by day yet becomes
+    so. Returns the table with every row's ``outcome`` in this merge.
 
     The parsed records are kept in ``<table>_offered``, and the bad ones in its quarantine.
     """
@@ -34,23 +41,23 @@ def merge_trip_files(archive: Archive, table: str) -> DataFrame:
         order=[*UPLOAD_ORDER, "line_no"],
         values=[name for name in TRIP_COLUMNS if name not in TRIP_IDENTITY],
     )
-    with Scratch(spark) as scratch:
-        merged = merge_rows(read_table(spark, table), winners, TRIP_IDENTITY, scratch)
-        return replace_table(merged, table)
-
+    days = offered.select(F.to_date(PICKUP_TIME).cast("string")).distinct()
+    touched = {None, *(day for (day,) in days.collect())}
+    folders = partition_folders(spark, table, PICKUP_DAY)
+    untouched = [folder for day, folder in folders.items() if day not in touched]
+    is_touched = F.isnull(PICKUP_DAY) | F.col(PICKUP_DAY).cast("string").isin(touched - {None})
 
-def sort_by_pickup(spark: SparkSession, table: str) -> DataFrame:
-    """Rewrite the table as well-sized files that each cover one stretch of pickup time.
-
-    Appends leave small files, and late or stray trips stretch every file's time range, so that a
-    filter on a day can skip none of them. The id in the sort key divides even a crowded instant.
-    """
-    return replace_table(read_table(spark, table).orderBy(PICKUP_TIME, "trip_id"), table)
+    target = read_table(spark, table).where(is_touched) if untouched else read_table(spark, table)
+    with Scratch(spark) as scratch:
+        merged = merge_rows(target.drop(PICKUP_DAY), winners, TRIP_IDENTITY, scratch)
+        result = replace_table(with_pickup_day(merged), table, [PICKUP_DAY], keep=untouched)
+    outcome = F.when(is_touched, F.col("outcome")).otherwise("untouched")
+    return result.withColumn("outcome", outcome).drop(PICKUP_DAY)
 
 
 def compact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay the trips table out by pickup time, so that a job on one day reads only that day."""
-    return sort_by_pickup(spark, attach_table(spark, data_dir, "taxi_trips"))
+    """Lay the trips table out by pickup day, so that a job on one day reads only that day."""
+    return partition_by_day(spark, attach_table(spark, data_dir, "taxi_trips"))
 
 
 def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
