@@ -15,7 +15,7 @@ from curbside.schemas import PICKUP_TIME, TRIP_DATA
 from curbside.scratch import Scratch
 from curbside.session import has_lasting_catalog
 from curbside.sinks.csv_export import export_csv
-from curbside.sinks.tables import create_namespace, scratch_namespace
+from curbside.sinks.tables import create_namespace
 from curbside.sources.archive import Archive, newest_versions
 from curbside.sources.csv_files import read_csv_files
 
@@ -38,10 +38,10 @@ def load_current_files(archive: Archive, as_of: datetime, table: str) -> DataFra
         return load_with_quarantine(located, TRIP_DATA, table, ["file_id", "file_path"])
 
 
-def export_by_month(report: DataFrame, table: str) -> DataFrame:
+def export_by_month(report: DataFrame, path: str) -> DataFrame:
     """Export a report as CSV, one folder per pickup month, and return what the files hold."""
     month = F.coalesce(F.date_format(F.to_date(PICKUP_TIME), "yyyy-MM"), F.lit("unknown"))
-    exported = export_csv(report.withColumn("pickup_month", month), table, ["pickup_month"])
+    exported = export_csv(report.withColumn("pickup_month", month), path, ["pickup_month"])
     return exported.select("pickup_month", *report.columns)
 
 
@@ -58,7 +58,7 @@ def lake_to_warehouse(
     return load_current_files(archive, as_of, f"{WAREHOUSE_NAMESPACE}.{WAREHOUSE_TABLE}")
 
 
-def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_report_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Publish the zone report as monthly CSV files, and read them back."""
-    table = f"{scratch_namespace(spark)}.zone_report"
-    return export_by_month(trip_zone_report(spark, data_dir), table)
+    path = path or f"{Scratch(spark, 'lake').path}/zone_report"
+    return export_by_month(trip_zone_report(spark, data_dir), path)

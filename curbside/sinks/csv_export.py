@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from curbside.session import session_settings
-from curbside.sinks.tables import replace_table
+from curbside.storage import exists, list_names, move, qualified, unique_name, write_marker
+
+log = logging.getLogger(__name__)
 
 # Spark's defaults would trim text, escape quotes with a backslash and drop microseconds.
 LOSSLESS_CSV = {
@@ -27,11 +30,30 @@ _FILE_SIZES = {
     "spark.sql.files.maxRecordsPerFile": "1000000",
 }
 
+_MARKER = "_curbside_export"
+
 
-def export_csv(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace an export, a table of CSV files with headers, and return a scan of the files.
+def export_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Publish CSV files with headers at ``path``, in place of an earlier export, and scan them.
 
-    Null is written as an empty field, so empty text also comes back as null.
+    They are written beside it first, so a failed export leaves the earlier one in place. That one
+    then gets a name starting with ``_superseded``, which readers of the lake skip; it is yours to
+    delete. A folder that holds anything but an export is refused. Null is written as an empty
+    field, so empty text also comes back as null.
     """
-    with session_settings(rows.sparkSession, _FILE_SIZES):
-        return replace_table(rows, table, partition_by, "csv", LOSSLESS_CSV)
+    spark = rows.sparkSession
+    path = qualified(spark, path)
+    if (present := list_names(spark, path)) and _MARKER not in present:
+        raise FileExistsError(f"{path} holds something other than an export")
+    parent, _, name = path.rpartition("/")
+    incoming = f"{parent}/{unique_name(f'_incoming_{name}')}"
+    with session_settings(spark, _FILE_SIZES):
+        sized = rows.hint("rebalance", *partition_by) if partition_by else rows
+        sized.write.options(**LOSSLESS_CSV).partitionBy(*partition_by).csv(incoming)
+    write_marker(spark, f"{incoming}/{_MARKER}", rows.schema.json())
+    if exists(spark, path):
+        superseded = f"{parent}/{unique_name(f'_superseded_{name}')}"
+        move(spark, path, superseded)
+        log.info("%s: the earlier export is now at %s", path, superseded)
+    move(spark, incoming, path)
+    return spark.read.schema(rows.schema).options(**LOSSLESS_CSV).csv(path)

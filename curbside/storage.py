@@ -35,6 +35,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that doesn't exist yet."""
+    file_system, target = locate(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(locate(spark, path)[1], target):
+        raise OSError(f"cannot move {path} to {new_path}")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries in a folder; none if the folder is missing."""
     file_system, hadoop_path = locate(spark, folder)
