@@ -8,9 +8,10 @@ overwritten, so a batch can read the table that it changes, and a crash leaves t
 
 from __future__ import annotations
 
+import itertools
 import json
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,12 +23,19 @@ _BUCKET = "bucket"
 # How many batches a superseded state stays readable, for readers that are still at work on it.
 KEPT_BATCHES = 10
 
+# This many appended folders of one generation are compacted into one of the next.
+COMPACTED_FOLDERS = 16
+
 
 @dataclass(frozen=True)
 class _Commit:
     batch_id: int = -1
     schema: StructType | None = None
     parts: dict[str, str] = field(default_factory=dict)
+    buckets: int | None = None
+
+    def folders(self) -> set[str]:
+        return {part.partition(f"/{_BUCKET}=")[0] for part in self.parts.values()}
 
 
 class StreamTable:
@@ -47,16 +55,21 @@ class StreamTable:
             raise FileNotFoundError(f"no batch has been written to {self.folder} yet")
         return self._scan(commit.schema, commit.parts.values())
 
-    def create(self, schema: StructType) -> None:
-        """Make a new table readable, with no rows, before its first batch."""
+    def create(self, schema: StructType, buckets: int | None = None) -> int | None:
+        """Make a new table readable, with no rows. Returns the ``buckets`` it was made with."""
         if self._last_commit().schema is None:
-            self._commit(_Commit(schema=schema))
+            self._commit(_Commit(schema=schema, buckets=buckets))
+        return self._last_commit().buckets or buckets
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add the rows, and return a scan of what this batch has added."""
+        """Add the rows, and return a scan of what this batch has added.
+
+        Earlier batches are compacted as they pile up, so a million leave at most 80 folders.
+        """
         last, name = self._last_commit(), str(batch_id)
         if batch_id > last.batch_id:
-            last = _Commit(batch_id, rows.schema, {**last.parts, name: self._write(rows, batch_id)})
+            parts = {**self._compacted(last, batch_id), name: self._write(rows, batch_id)}
+            last = _Commit(batch_id, rows.schema, parts)
             self._commit(last)
         return self._scan(last.schema, [last.parts[name]])
 
@@ -94,7 +107,22 @@ class StreamTable:
         filled = touched.intersection(list_names(self.spark, f"{self.folder}/{written}"))
         parts = {name: part for name, part in last.parts.items() if name not in touched}
         parts.update({name: f"{written}/{name}" for name in filled})
-        self._commit(_Commit(batch_id, rows.schema, parts))
+        self._commit(replace(last, batch_id=batch_id, schema=rows.schema, parts=parts))
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that the table no longer needs. A writer removes only those of its own run."""
+        present = {f"data/{name}" for name in list_names(self.spark, f"{self.folder}/data")}
+        return [f"{self.folder}/{name}" for name in sorted(present - self._last_commit().folders())]
+
+    def _compacted(self, last: _Commit, batch_id: int) -> dict[str, str]:
+        """The parts after merging each full generation. A part's name has a ``+`` per merge."""
+        parts = dict(last.parts)
+        for generation in itertools.count():
+            peers = [name for name in parts if name.count("+") == generation]
+            if len(peers) < COMPACTED_FOLDERS:
+                return parts
+            rows = self._scan(last.schema, [parts.pop(name) for name in peers])
+            parts[f"{peers[0]}+"] = self._write(rows.hint("rebalance"), batch_id)
 
     def _write(self, rows: DataFrame, batch_id: int, *partition_by: str) -> str:
         part = f"data/{unique_name(f'batch_{batch_id}')}"
@@ -113,7 +141,7 @@ class StreamTable:
         if not numbers:
             return _Commit()
         saved = json.loads(read_marker(self.spark, f"{self.folder}/commits/{max(numbers)}"))
-        return _Commit(saved["batch_id"], StructType.fromJson(saved["schema"]), saved["parts"])
+        return _Commit(**{**saved, "schema": StructType.fromJson(saved["schema"])})
 
     def _commit(self, commit: _Commit) -> None:
         saved = {**vars(commit), "schema": commit.schema.jsonValue()}
@@ -124,7 +152,7 @@ class StreamTable:
 
     def _remove_own_leftovers(self, commit: _Commit) -> None:
         """Remove long superseded markers and folders, but only those that this object wrote."""
-        in_use = {part.partition(f"/{_BUCKET}=")[0] for part in commit.parts.values()}
+        in_use = commit.folders()
         for name, batch_id in list(self._last_needed.items()):
             if name in in_use:
                 self._last_needed[name] = commit.batch_id

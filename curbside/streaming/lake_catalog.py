@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,22 +14,26 @@ from curbside.sources.dataset import read_lake_events
 from curbside.streaming.runtime import first_arrivals, replay, run_through, start
 
 _EVENT = (*EVENT_ORDER, "event_kind", "size_bytes", "content_hash")
+_BUCKETS_PER_DIRECTORY = 8
 
 
 def start_catalog(
-    events: DataFrame, folder: str, every: timedelta | None = None, buckets: int = 1024
+    events: DataFrame, folder: str, every: timedelta | None = None, buckets: int = 256
 ) -> StreamingQuery:
     """Keep each object's last event, and its number of puts, in the ``StreamTable`` in ``folder``.
 
     A deleted object keeps its row, so that an older put arriving late cannot bring it back.
-    Objects of one directory share a bucket, because they tend to change together, and a batch
-    rewrites only the buckets that it touches. A table must keep its number of ``buckets``.
+    A batch rewrites only the buckets that it touches. Objects of one directory tend to change
+    together, so they lie in a few neighbouring buckets, which also share out a busy directory.
+    ``buckets`` counts only on the first start, and is saved with the table.
     """
     table = StreamTable(events.sparkSession, folder)
     changes = first_arrivals(puts_and_deletes(events)).selectExpr(
         "object_name", *_EVENT, "if(event_kind = 'put', 1L, 0L) AS version_count"
     )
-    table.create(changes.schema)
+    buckets = table.create(changes.schema, buckets)
+    directory = F.hash(F.regexp_extract("object_name", "(?s)^(.*)/", 1)).cast("long")
+    within = F.pmod(F.hash("object_name"), F.lit(_BUCKETS_PER_DIRECTORY))
 
     def settle(rows: DataFrame) -> DataFrame:
         return (
@@ -43,8 +46,7 @@ def start_catalog(
         if table.has_applied(batch_id):
             run_through(batch)
         else:
-            directory = F.regexp_extract("object_name", "(?s)^(.*)/", 1)
-            table.merge(batch, batch_id, settle, F.pmod(F.hash(directory), F.lit(buckets)))
+            table.merge(batch, batch_id, settle, F.pmod(directory + within, F.lit(buckets)))
 
     writer = changes.writeStream.outputMode("update").foreachBatch(update)
     return start(table.spark, writer, folder, every)
@@ -60,5 +62,4 @@ def current_objects(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lake_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's current objects, maintained from its change log as that streams in."""
-    start_job = partial(start_catalog, buckets=spark.sparkContext.defaultParallelism)
-    return current_objects(spark, replay(read_lake_events(spark, data_dir), start_job))
+    return current_objects(spark, replay(read_lake_events(spark, data_dir), start_catalog))

@@ -15,8 +15,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from curbside.functions.sql_text import identifier
+from curbside.operators.dedupe import zero_signs
 from curbside.scratch import Scratch
-from curbside.session import runs_in_one_process, session_settings
+from curbside.session import session_settings
 
 BATCH_BYTES = 64 * 2**30
 
@@ -44,15 +45,11 @@ def start(
 
     It looks for new input ``every`` so often, or else takes what is there and then stops.
     """
-    settings = dict(_STATE_ON_DISK)
-    if runs_in_one_process(spark):
-        # Every state partition commits files in every batch, and extra ones gain nothing here.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     if every is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
-    with session_settings(spark, settings):
+    with session_settings(spark, _STATE_ON_DISK):
         return writer.option("checkpointLocation", f"{folder}/_progress").start()
 
 
@@ -62,12 +59,14 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     ``dropDuplicates`` would send every copy of a row to one task. An aggregate merges the copies
     before the shuffle, and a row is new as long as all its sightings carry one batch's time.
     """
+    masks, columns = zero_signs(stream, stream.columns)
+    signs = [F.min(mask).alias(name) for name, mask in masks.items()]
     return (
         stream.withColumn("_batch_time", F.current_timestamp())
         .groupBy(*map(identifier, stream.columns))
-        .agg(F.expr("min(_batch_time) = max(_batch_time)").alias("_is_new"))
+        .agg(F.expr("min(_batch_time) = max(_batch_time)").alias("_is_new"), *signs)
         .where("_is_new")
-        .drop("_is_new")
+        .selectExpr(*columns)
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -25,7 +26,7 @@ from curbside.streaming.summaries import (
     start_route_counters,
     start_window_demand,
 )
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, reasons_by_name
 from tests.datasets import GAP_NIGHT, at, trip
 
 
@@ -176,3 +177,38 @@ def test_a_stream_can_keep_running(spark, tmp_path):
         assert query.isActive and StreamTable(spark, str(tmp_path / "table")).read().count() == 1
     finally:
         query.stop()
+
+
+def test_a_negative_zero_is_stored_as_it_came(spark, tmp_path):
+    feed = Feed(spark, tmp_path, start_deduplication)
+    feed.send(trip(1, tip_amount=-0.0))
+    assert str(feed.table.read().select("tip_amount", "tolls_amount").first()[:]) == "(-0.0, 0.0)"
+
+
+def test_appended_batches_are_compacted_across_restarts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_table, "COMPACTED_FOLDERS", 3)
+    for batch_id in range(20):
+        table = StreamTable(spark, str(tmp_path))
+        table.append(spark.range(batch_id, batch_id + 1), batch_id)
+    assert len({name.rpartition("/")[0] for name in table.read().inputFiles()}) == 4
+    assert len(table.superseded_folders()) == len(list(tmp_path.glob("data/*"))) - 4
+    assert_rows(table.read(), spark.range(20).collect())
+
+
+def test_a_catalog_keeps_its_buckets_and_shares_out_a_busy_directory(spark, tmp_path):
+    for wave, buckets in enumerate((16, 5)):
+        feed = Feed(spark, tmp_path, partial(start_catalog, buckets=buckets), LAKE_EVENTS)
+        feed.send(*[(100 * wave + n, f"busy/{n}", "put", minute(wave), 1, None) for n in range(60)])
+    assert_rows(current_objects(spark, feed.table.folder).select("version_count"), [(2,)] * 60)
+    assert len(feed.table.read().inputFiles()) > 4
+
+
+def test_an_arriving_file_with_an_open_quote_is_set_aside(spark, tmp_path):
+    landing = tmp_path / "landing zone+"
+    landing.mkdir()
+    (landing / "a [1] {x} 5%.csv").write_text('reason,file_id\n1,"a\nb"\n')
+    (landing / "b.csv").write_text('reason,file_id\n1,x\n2,"y\n' + "3,z\n" * 998)
+    load = IncrementalLoad(spark, str(tmp_path / "load"))
+    load.start(CsvSource(str(landing))).awaitTermination()
+    assert_rows(load.loaded().select("reason", "file_id"), [(1, "a\nb")])
+    assert reasons_by_name(load.set_aside()) == {"b.csv": "unclosed_quote"}
