@@ -7,16 +7,21 @@ import logging
 from argparse import Namespace
 from collections.abc import Sequence
 from datetime import timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from curbside.jobs import find_jobs
 from curbside.plans.ingest.append import append_files
-from curbside.plans.ingest.chunked import CHUNK_ROWS, load_in_chunks
+from curbside.plans.ingest.chunked import CHUNK_ROWS, CHUNKS_PER_COMMIT, load_in_chunks
+from curbside.plans.ingest.database_append import append_csv_to_database
+from curbside.plans.ingest.parquet_files import load_parquet
 from curbside.plans.ingest.refresh import load_csv, load_csv_into_database
 from curbside.plans.ingest.screening import LoadRules, screen_files
 from curbside.plans.inspection.columns import profile_schemas
+from curbside.plans.lake.publishing import export_by_month
 from curbside.plans.maintenance.daily import parse_day, run_days
+from curbside.plans.maintenance.layout import partition_by_day
 from curbside.plans.reports.zone_report import label_trips
 from curbside.schemas import TRIP_TIMES
 from curbside.scratch import Scratch
@@ -24,7 +29,7 @@ from curbside.session import build_session
 from curbside.sinks.tables import read_table, replace_table
 from curbside.sources.csv_files import CsvSource, read_csv_files
 from curbside.sources.database import URL_VARIABLE, Database, read_database
-from curbside.sources.sql import run_sql
+from curbside.sources.sql import run_script, run_sql
 from curbside.streaming.ingest import IncrementalLoad
 
 
@@ -36,6 +41,10 @@ def _rules(args: Namespace) -> LoadRules:
     return LoadRules(args.header, args.time_column, args.gaps_as_double, args.strict)
 
 
+def _chunking(args: Namespace) -> dict[str, int]:
+    return {"chunk_rows": args.chunk_rows, "chunks_per_commit": args.chunks_per_commit}
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Replace a table with the records of CSV files."""
     options = {"rules": _rules(args), "position": not args.no_position}
@@ -48,14 +57,26 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _load_chunks(spark: SparkSession, args: Namespace) -> None:
     """Load CSV files in chunks, typed by the first chunk."""
+    database = Database.from_environment() if args.database else None
     with Scratch(spark) as scratch:
         load = screen_files(spark, _source(args), scratch, _rules(args))
-        load_in_chunks(load, args.table, resume=args.resume, chunk_rows=args.chunk_rows)
+        load_in_chunks(load, args.table, database=database, resume=args.resume, **_chunking(args))
+
+
+def _load_parquet(spark: SparkSession, args: Namespace) -> None:
+    """Replace a table with Parquet deliveries whose columns and types may differ."""
+    load_parquet(spark, args.delivery, args.table)
 
 
 def _append(spark: SparkSession, args: Namespace) -> None:
-    """Append the CSV files that fit an existing table."""
-    append_files(read_csv_files(spark, _source(args)), args.table)
+    """Append the CSV files that fit a table, creating it from the first if it is missing."""
+    if args.database:
+        options = {"time_columns": args.time_column, **_chunking(args)}
+        database = Database.from_environment()
+        append_csv_to_database(spark, _source(args), database, args.table, **options)
+    else:
+        delivery = read_csv_files(spark, _source(args), skip_unreadable=True)
+        append_files(delivery, args.table, time_columns=args.time_column)
 
 
 def _follow(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -77,6 +98,16 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     return label_trips(trips, zones, TRIP_TIMES, args.legacy_dropoff_label)
 
 
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Publish a report as CSV files by pickup month, in place of the export before."""
+    export_by_month(read_table(spark, args.report), args.path)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Lay a trips table out by pickup day, so that jobs on a day skip the others."""
+    partition_by_day(spark, args.table)
+
+
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Summarise one day of trips, or a range of days, into the daily table."""
     run_days(read_table(spark, args.trips), args.table, args.day, args.last_day)
@@ -87,7 +118,14 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.database:
         database = Database.from_environment()
         return read_database(spark, database, query=args.statement, divide_by=args.divide_by)
-    return run_sql(spark, args.statement)
+    return run_sql(spark, args.statement, concat_skips_null=args.concat_skips_null)
+
+
+def _script(spark: SparkSession, args: Namespace) -> None:
+    """Run the SQL statements in a file on the catalog's tables, and print each one's result."""
+    script = args.file.read_text(encoding="utf-8")
+    for result in run_script(spark, script, concat_skips_null=args.concat_skips_null):
+        result.show(args.show, truncate=False)
 
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -115,9 +153,20 @@ def build_parser() -> argparse.ArgumentParser:
     trips.add_argument("--trips", required=True, help="a table name or a Parquet path")
     database = argparse.ArgumentParser(add_help=False)
     database.add_argument("--database", action="store_true", help=f"work in ${URL_VARIABLE}")
-    result = argparse.ArgumentParser(add_help=False)
+    chunking = argparse.ArgumentParser(add_help=False)
+    chunking.add_argument("--chunk-rows", type=int, default=CHUNK_ROWS)
+    chunking.add_argument(
+        "--chunks-per-commit",
+        type=int,
+        default=CHUNKS_PER_COMMIT,
+        help="commits double from one chunk up to this many",
+    )
+    dialect = argparse.ArgumentParser(add_help=False)
+    dialect.add_argument("--concat-skips-null", action="store_true", help="as in PostgreSQL")
+    printed = argparse.ArgumentParser(add_help=False)
+    printed.add_argument("--show", type=int, default=100, help="the rows to print")
+    result = argparse.ArgumentParser(add_help=False, parents=[printed])
     result.add_argument("--output", help="store the whole result as this table or new Parquet path")
-    result.add_argument("--show", type=int, default=100, help="the rows to print otherwise")
 
     parser = argparse.ArgumentParser(prog="curbside", description=__doc__)
     parser.add_argument("--conf", action="append", default=[], help="a Spark setting, as key=value")
@@ -130,10 +179,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     load = command("load", _load, rules, target, database)
     load.add_argument("--no-position", action="store_true", help="add no index column")
-    chunks = command("load-chunks", _load_chunks, rules, target)
-    chunks.add_argument("--chunk-rows", type=int, default=CHUNK_ROWS)
+    chunks = command("load-chunks", _load_chunks, rules, target, database, chunking)
     chunks.add_argument("--resume", action="store_true", help="continue a stopped load")
-    command("append", _append, files, target)
+    parquet = command("load-parquet", _load_parquet, target)
+    parquet.add_argument("delivery", nargs="+", help="a file, or a folder of files with one schema")
+    command("append", _append, files, times, target, database, chunking)
     follow = command("follow", _follow, rules, result)
     follow.add_argument("--folder", required=True, help="where rows and progress are kept")
     follow.add_argument("--every", type=float, help="keep running, and look this often (seconds)")
@@ -141,12 +191,17 @@ def build_parser() -> argparse.ArgumentParser:
     report = command("report", _report, trips, result)
     report.add_argument("--zones", required=True, help="a table name or a Parquet path")
     report.add_argument("--legacy-dropoff-label", action="store_true")
+    export = command("export", _export)
+    export.add_argument("--report", required=True, help="a table name or a Parquet path")
+    export.add_argument("--path", required=True, help="the folder that readers of the export use")
+    command("compact", _compact, target)
     daily = command("daily", _daily, trips, target)
     daily.add_argument("day", type=parse_day, help="yyyy-mm-dd")
     daily.add_argument("last_day", type=parse_day, nargs="?")
-    sql = command("sql", _sql, database, result)
+    sql = command("sql", _sql, database, dialect, result)
     sql.add_argument("statement")
     sql.add_argument("--divide-by", help="the column by which connections share a database read")
+    command("script", _script, dialect, printed).add_argument("file", type=Path)
     run = command("run", _run, result)
     run.add_argument("job", choices=find_jobs(), metavar="job", help="one of: %(choices)s")
     run.add_argument("--data", required=True, help="the folder of the data set")

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbside.scratch import checkpointed
 from curbside.session import session_settings
 
 _STANDARD_QUOTING = {
@@ -14,22 +15,48 @@ _STANDARD_QUOTING = {
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",
 }
 
-# Quoted text or a comment, which is left alone, or else the start of a call of concat.
-_CONCAT_CALL = re.compile(
-    r"""('(?:[^'\\]|\\.)*'|"[^"]*"|`[^`]*`|--[^\n]*|/\*.*?\*/)|\bconcat\s*\(""",
-    re.IGNORECASE | re.DOTALL,
-)
+_COMMENT = r"--[^\n]*|/\*.*?\*/"
+# Quoted text and comments, within which nothing counts as SQL.
+_INERT = rf"""'(?:[^'\\]|\\.)*'|"[^"]*"|`[^`]*`|{_COMMENT}"""
+_CONCAT_CALL = re.compile(rf"({_INERT})|\bconcat\s*\(", re.IGNORECASE | re.DOTALL)
+_STATEMENT = re.compile(rf"(?:{_INERT}|[^;])+", re.DOTALL)
 
 
 def run_sql(
-    spark: SparkSession, statement: str, parameters: Mapping[str, object] | None = None
+    spark: SparkSession,
+    statement: str,
+    parameters: Mapping[str, object] | None = None,
+    concat_skips_null: bool = False,
 ) -> DataFrame:
-    """Run a statement with two of PostgreSQL's conventions. The session's settings are kept.
+    """Run a statement in which ``"Name"`` is an identifier. The session's settings are kept.
 
-    ``"Name"`` is an identifier, and ``concat`` treats null as empty text, while ``||`` gives null
-    for it. All else is Spark SQL, where names ignore case even when quoted. ``parameters`` fill
-    ``:name`` markers.
+    All else is Spark SQL, where names ignore case even when quoted, and ``concat`` gives null for
+    a null part. ``concat_skips_null`` makes every ``concat`` join text as PostgreSQL's does, so
+    leave it off where one joins arrays. ``parameters`` fill ``:name`` markers.
     """
-    statement = _CONCAT_CALL.sub(lambda found: found.group(1) or "concat_ws('', ", statement)
+    if concat_skips_null:
+        statement = _CONCAT_CALL.sub(lambda found: found.group(1) or "concat_ws('', ", statement)
     with session_settings(spark, _STANDARD_QUOTING):
         return spark.sql(statement, args=dict(parameters or {}))
+
+
+def run_script(
+    spark: SparkSession,
+    script: str,
+    parameters: Mapping[str, object] | None = None,
+    concat_skips_null: bool = False,
+) -> list[DataFrame]:
+    """Run the statements between semicolons in order, each as :func:`run_sql` does.
+
+    Returns their results. Each but the last is stored before the next statement runs, so it
+    shows the tables as they were at its turn.
+    """
+    parts = _STATEMENT.findall(script)
+    statements = [part for part in parts if re.sub(_COMMENT, "", part, flags=re.DOTALL).strip()]
+    results = []
+    for number, statement in enumerate(statements, 1):
+        result = run_sql(spark, statement, parameters, concat_skips_null)
+        if result.columns and number < len(statements):
+            result = checkpointed(result)
+        results.append(result)
+    return results

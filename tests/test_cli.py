@@ -8,9 +8,11 @@ import pytest
 
 from curbside.cli import main
 from curbside.jobs import find_jobs
+from curbside.plans.access.script import ZONE_REPORT_SCRIPT
 from curbside.schemas import STANDARD_TRIP_HEADER
 from curbside.sinks.tables import read_table, scratch_namespace
 from curbside.sources.database import URL_VARIABLE, default_database
+from curbside.sources.sql import run_script
 from tests.comparison import assert_rows
 from tests.datasets import ZONE_HEADER, trip, trip_line
 
@@ -31,16 +33,19 @@ def run(spark, tmp_path, capsys):
     return run_line
 
 
-def test_files_become_tables_and_reports(spark, run):
+def test_files_become_tables_and_reports(spark, run, tmp_path):
     space = scratch_namespace(spark)
     run(f"load-chunks --source {{trips}} --table {space}.trips {TIMES}")
     run(f"append --source {{trips}} --table {space}.trips")
     run(f"load --source {{zones}} --table {space}.zones --no-position")
     run(f"report --trips {space}.trips --zones {space}.zones --output {space}.report")
+    run(f"export --report {space}.report --path {tmp_path}/export")
+    run(f"compact --table {space}.trips")
     run(f"daily 2021-03-14 --trips {space}.trips --table {space}.daily")
 
     labels = read_table(spark, f"{space}.report").select("pickup_loc", "dropoff_loc")
     assert_rows(labels, [("North/Harbor", "South/")] * 2)
+    assert spark.read.csv(f"{tmp_path}/export", header=True).count() == 2
     assert "3160" in run(f"""sql 'SELECT "total_cents" FROM {space}.daily'""")
 
 
@@ -49,6 +54,25 @@ def test_a_file_becomes_a_database_table(spark, run, monkeypatch):
     monkeypatch.setenv(URL_VARIABLE, default_database(spark).url)
     run("load --source {zones} --table zones --database")
     assert "Harbor" in run("sql --database --divide-by index 'SELECT * FROM zones'")
+    run("load-chunks --source {zones} --table chunked --database --chunk-rows 1")
+    run("append --source {zones} --table appended --database --chunks-per-commit 1")
+    for table in ("chunked", "appended"):
+        assert "South" in run(f"sql --database 'SELECT * FROM {table}'")
+
+
+def test_both_join_forms_run_over_a_namespace_that_the_loads_create(spark, run, tmp_path):
+    spark.sql("DROP NAMESPACE IF EXISTS public CASCADE")
+    lines = [trip_line(trip(number, minutes=number)) for number in range(150)]
+    (tmp_path / "trips.csv").write_text("\n".join([STANDARD_TRIP_HEADER, *lines]))
+    run(f"append --source {{trips}} --table public.yellow_taxi_data {TIMES}")
+    run("load --source {zones} --table public.zones --no-position")
+    limited, whole = (ZONE_REPORT_SCRIPT.format(namespace="public", limit=n) for n in (100, "ALL"))
+    (tmp_path / "report.sql").write_text(limited)
+    printed = run(f"script {tmp_path}/report.sql --concat-skips-null --show 999")
+    assert printed.count("North/Harbor|South/Harbor") == 200
+    for some, every in zip(run_script(spark, limited), run_script(spark, whole), strict=True):
+        preview = set(some.collect())
+        assert len(preview) == 100 and preview < set(every.collect())
 
 
 def test_files_are_profiled_and_followed(run, tmp_path):

@@ -58,7 +58,7 @@ def test_the_report_reads_only_its_columns(spark, small_data):
 
 
 @pytest.mark.parametrize("job", [zone_demand_trend, lake_snapshot_as_of])
-def test_time_ranges_reach_the_scan(spark, small_data, job):
+def test_time_ranges_are_applied_right_after_the_scan(spark, small_data, job):
     assert re.search(r"PushedFilters: .*LessThanOrEqual", plan_of(job(spark, small_data)))
 
 

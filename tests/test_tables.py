@@ -11,10 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbside.operators.conforming import with_timestamps
+from curbside.plans.ingest.parquet_files import load_parquet
 from curbside.plans.lake.publishing import export_by_month
 from curbside.plans.lake.versions import VersionedTable
+from curbside.plans.maintenance import restatement
 from curbside.plans.maintenance.daily import run_days
-from curbside.plans.maintenance.trips import compact_trips, merge_trip_files, remove_copies
+from curbside.plans.maintenance.layout import partition_by_day, trips_of_days
+from curbside.plans.maintenance.trips import merge_trip_files, remove_copies
 from curbside.schemas import BIGINT, PICKUP_TIME, TRIPS, schema_of
 from curbside.scratch import Scratch, shared_folder
 from curbside.session import session_settings
@@ -22,10 +25,10 @@ from curbside.sinks import tables
 from curbside.sources.archive import Archive
 from curbside.sources.catalog import attach_table
 from curbside.sources.dataset import table_path
-from curbside.sources.sql import run_sql
+from curbside.sources.sql import run_script, run_sql
 from curbside.storage import exists, read_marker, write_marker
-from tests.comparison import assert_rows
-from tests.datasets import File, at, trip
+from tests.comparison import assert_rows, rows_scanned
+from tests.datasets import File, at, trip, trip_line
 
 
 def test_a_failed_replacement_leaves_the_old_table(spark, table):
@@ -82,12 +85,21 @@ def test_an_append_that_would_lose_data_adds_nothing(spark, table):
     assert tables.read_table(spark, table).isEmpty()
 
 
-def test_a_second_export_replaces_the_first(spark, table):
-    schema = f"{PICKUP_TIME} timestamp_ntz, loc string"
-    export_by_month(spark.createDataFrame([(at("2020-01-01"), "old")], schema), table)
+def test_a_second_export_replaces_the_first(spark, tmp_path):
+    schema, path = f"{PICKUP_TIME} timestamp_ntz, loc string", str(tmp_path / "report")
+    old = export_by_month(spark.createDataFrame([(at("2020-01-01"), "old")], schema), path)
+    with pytest.raises(Exception, match="disk full"):
+        export_by_month(old.withColumn("loc", F.raise_error("disk full").cast("string")), path)
+    assert old.count() == 1
+    with pytest.raises(FileExistsError, match="other than an export"):
+        export_by_month(old, str(tmp_path))
+
     rows = [(at("2021-03-14 02:30:00.000001"), ' a,"b"\n\\ '), (None, None)]
-    exported = export_by_month(spark.createDataFrame(rows, schema), table)
+    exported = export_by_month(spark.createDataFrame(rows, schema), path)
     assert_rows(exported, [("2021-03", *rows[0]), ("unknown", None, None)])
+    plain = spark.read.options(header=True, multiLine=True, escape='"', recursiveFileLookup=True)
+    for folder in (path, str(tmp_path)):
+        assert_rows(plain.csv(folder).select("loc"), [row[1:] for row in rows])
     [march] = [name for name in exported.inputFiles() if "pickup_month=2021-03" in name]
     expected_text = f'{PICKUP_TIME},loc\n2021-03-14 02:30:00.000001," a,""b""\n\\ "\n'
     assert read_marker(spark, march) == expected_text
@@ -108,12 +120,89 @@ def test_repairs_can_be_repeated_and_leave_the_data_set_alone(spark, awkward_dat
     assert hashlib.sha256(source.read_bytes()).digest() == digest
 
 
-def test_compacted_files_cover_separate_stretches_of_time(spark, medium_data):
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        compacted = compact_trips(spark, medium_data)
-    ranges = compacted.groupBy(F.input_file_name()).agg(F.min(PICKUP_TIME), F.max(PICKUP_TIME))
-    edges = [edge for stretch in sorted(row[1:] for row in ranges.collect()) for edge in stretch]
-    assert len(edges) > 2 and edges == sorted(edges)
+def test_removing_copies_keeps_the_other_columns(spark, table):
+    trips = spark.createDataFrame([trip(2), trip(1), trip(3, minutes=1)], TRIPS)
+    tables.replace_table(trips.withColumn("airport_fee", F.expr("trip_id * 1.25D")), table)
+    kept = remove_copies(spark, table).select("trip_id", "airport_fee", "copies")
+    assert_rows(kept, [(1, 1.25, 2), (3, 3.75, 1)])
+
+
+def test_one_day_of_a_compacted_table_reads_little_else(spark, medium_data):
+    table, day = attach_table(spark, medium_data, "taxi_trips"), date(2021, 3, 14)
+    expected = trips_of_days(tables.read_table(spark, table), day, day).count()
+    compacted = partition_by_day(spark, table)
+    assert 0 < expected <= rows_scanned(trips_of_days(compacted, day, day)) < compacted.count() / 20
+    tables.append_to_table(spark.createDataFrame([trip(-1)], TRIPS), table)
+    assert run_days(
+        tables.read_table(spark, table), f"{table}_daily", day
+    ).first().trips == expected + 1
+
+
+def test_a_crowded_day_gets_several_files(spark, table, monkeypatch):
+    tables.replace_table(spark.createDataFrame([trip(n) for n in range(5)], TRIPS), table)
+    monkeypatch.setattr(tables, "MOST_ROWS_PER_FILE", 2)
+    assert len(partition_by_day(spark, table).inputFiles()) == 3
+
+
+def test_a_merge_leaves_the_files_of_other_days_alone(spark, dataset):
+    trips = [trip(n, at(f"2021-03-0{n}")) for n in (1, 2, 3)] + [trip(4, None)]
+    corrections = [File(n, [trip_line({**trips[n - 1], "tip_amount": 9.0})]) for n in (1, 2)]
+    data = dataset(trips=trips, files=corrections)
+    table = attach_table(spark, data, "taxi_trips")
+    before = set(partition_by_day(spark, table).inputFiles())
+    for delivered in Archive.open(spark, data, "trips").in_waves(2):
+        merged = merge_trip_files(delivered, table)
+    assert_rows(
+        merged.select("trip_id", "tip_amount", "outcome"),
+        [(1, 9.0, "untouched"), (2, 9.0, "updated"), (3, 2.0, "untouched"), (4, 2.0, "untouched")],
+    )
+    after = set(tables.read_table(spark, table).inputFiles())
+    assert [name.split("/")[-2] for name in before & after] == ["pickup_day=2021-03-03"]
+    superseded = [folder.partition(":")[2] for folder in tables.superseded_folders(spark, table)]
+    assert len(superseded) == 4
+    assert not any(folder in name for folder in superseded for name in after)
+
+
+def test_totals_are_restated_once_whatever_the_runs(spark, dataset, table, monkeypatch):
+    def lines(*days):
+        return [trip_line(trip(0, at(f"2021-03-0{day}"), total_amount=1.0)) for day in days]
+
+    def fail_on_the_log(rows, name):
+        if name.endswith("_log"):
+            raise RuntimeError("power cut")
+        return tables.replace_table(rows, name)
+
+    versions = [File(1, lines(1, 2)), File(2, lines(1, 1, 2)), File(3, lines(2, 1, 1))]
+    versions += [File(4, lines(2), file_path="other.csv"), File(5, ["junk"])]
+    archive = Archive.open(spark, dataset(files=versions), "trips")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(restatement, "replace_table", fail_on_the_log)
+        restatement.apply_deliveries(archive.in_waves(2)[1], table)
+    log = restatement.apply_deliveries(archive, table)
+    assert_rows(
+        log.selectExpr("file_id", "day(trip_day)", "trips_before", "trips_after"),
+        [(1, 1, 0, 1), (1, 2, 0, 1), (2, 1, 1, 2), (4, 2, 1, 2), (5, 1, 2, 0), (5, 2, 2, 1)],
+    )
+    assert_rows(tables.read_table(spark, table), [(date(2021, 3, 2), 1, 100)])
+    assert tables.read_table(spark, f"{table}_quarantine").count() == 1
+
+
+def test_parquet_deliveries_widen_to_the_types_that_have_values(spark, tmp_path, table):
+    selections = [
+        "1 AS k, 1L AS fee, 7L AS code, string(NULL) AS gap",
+        "0.5D AS FEE, 2L AS K, 'x' AS code, 3L AS gap, true AS `a b`",
+    ]
+    for number, columns in enumerate(selections):
+        spark.sql(f"SELECT {columns}").write.parquet(str(tmp_path / str(number)))
+    loaded = load_parquet(spark, [str(tmp_path / "1"), str(tmp_path / "0")], table)
+    assert [kind for _, kind in loaded.dtypes] == [
+        "bigint", "double", "string", "bigint", "boolean"
+    ]
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        load_parquet(spark, [str(tmp_path / "absent")], table)
+    assert_rows(
+        tables.read_table(spark, table), [(1, 1.0, "7", None, None), (2, 0.5, "x", 3, True)]
+    )
 
 
 def test_a_rerun_replaces_only_its_own_days(spark, table):
@@ -164,10 +253,20 @@ def test_double_quotes_name_columns_for_one_statement_only(spark):
     assert_rows(spark.sql('SELECT "id" FROM range(1)'), [("id",)])
 
 
-def test_concat_in_sql_text_skips_nulls(spark):
+def test_concat_in_sql_text_skips_nulls_only_on_request(spark):
     statement = """SELECT CONCAT('East', '/', NULL), -- it's no concat( here
                           'concat(a)' AS "concat(", 'a' || NULL"""
-    assert_rows(run_sql(spark, statement), [("East/", "concat(a)", None)])
+    assert_rows(run_sql(spark, statement, concat_skips_null=True), [("East/", "concat(a)", None)])
+    assert_rows(run_sql(spark, "SELECT concat(array('a'), array('b'))"), [(["a", "b"],)])
+
+
+def test_a_script_runs_in_order_and_splits_only_at_bare_semicolons(spark, table):
+    script = f"""-- a comment; it's no statement
+        CREATE TABLE {table} ("a;b" STRING) USING parquet;;
+        SELECT count(*) FROM {table}; /* ; */ INSERT INTO {table} VALUES ('x;''y');
+        SELECT "a;b" FROM {table}; -- the end"""
+    _, before, _, after = run_script(spark, script)
+    assert (before.first()[0], after.first()[0]) == (0, "x;'y")
 
 
 def test_settings_that_were_set_come_back(spark):
