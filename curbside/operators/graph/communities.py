@@ -7,72 +7,80 @@ joins, and the best one is kept, so the result depends on nothing but the graph.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import itertools
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbside.broadcasting import broadcast_if_small
-from curbside.operators.graph.iteration import iterating_over
+from curbside.broadcasting import broadcast_if_few
+from curbside.operators.graph.iteration import Edges
 from curbside.scratch import checkpointed
 
-# For each level: the number of steps, and the percentage of nodes that may move in one.
-LEVELS = ((8, 70), (4, 50))
-
+_MOVING_PERCENT = 60
 _STEPS_PER_CHECKPOINT = 4
 
 
-def find_communities(
-    edges: DataFrame, trials: int = 4, levels: Sequence[tuple[int, int]] = LEVELS
-) -> DataFrame:
+def find_communities(edges: DataFrame, trials: int = 4, tolerance: float = 1e-4) -> DataFrame:
     """Each ``node`` with its ``community``, which is named after its least node.
 
     ``edges`` has ``source``, ``target`` and a positive whole ``weight``; direction is ignored. On
     each level nodes move to their best community, and the communities become the next's nodes.
+    Moving, and adding levels, each go on until modularity rises by no more than ``tolerance``.
     """
     total = 2 * (edges.agg(F.sum("weight")).first()[0] or 0)
     graph = edges.selectExpr(
         "stack(2, source, target, target, source) AS (node, neighbour)", "weight"
     ).selectExpr(f"explode(sequence(1, {trials})) AS trial", "*")
+    graph = checkpointed(graph)
     members = graph.selectExpr("trial", "node AS member", "node").distinct()
     if total == 0:
         return members.selectExpr("member AS node", "node AS community")
 
-    for step_count, moving_percent in levels:
-        placed = _move_nodes(graph, total, step_count, moving_percent)
+    best_trial, modularity = _best_trial(graph, total)
+    while moved := _move_nodes(graph, total, modularity, tolerance):
+        placed, best_trial, modularity = moved
         members = _renamed(members, placed, "node")
         merged = _renamed(_renamed(graph, placed, "node"), placed, "neighbour")
         graph = checkpointed(
             merged.groupBy("trial", "node", "neighbour").agg(F.sum("weight").alias("weight"))
         )
-    best = members.where(F.col("trial") == _best_trial(graph, total))
+    best = members.where(F.col("trial") == best_trial)
     least_member = F.min("member").over(Window.partitionBy("node"))
     return best.select("member", least_member).toDF("node", "community")
 
 
-def _move_nodes(graph: DataFrame, total: int, step_count: int, moving_percent: int) -> DataFrame:
-    """The ``community`` of each trial's nodes, after starting from one community per node."""
+def _move_nodes(
+    graph: DataFrame, total: int, modularity: float, tolerance: float
+) -> tuple[DataFrame, int, float] | None:
+    """Start from one community per node, and move nodes for as long as that raises ``modularity``.
+
+    Gives each trial's ``community`` of each node, the best trial and its modularity, if it rose.
+    """
     degrees = graph.groupBy("trial", "node").agg(F.sum("weight").alias("degree"))
     # A tie of no weight to itself tells a node about the community that it is in.
     own = degrees.selectExpr("*", "node AS neighbour", "0L AS weight")
     others = graph.where("node != neighbour").join(degrees, ["trial", "node"])
     placed = degrees.withColumn("community", F.col("node"))
-    with iterating_over(own.unionByName(others)) as ties:
-        for step in range(step_count):
-            if step and step % _STEPS_PER_CHECKPOINT == 0:
-                placed = checkpointed(placed)
-            may_move = f"pmod(xxhash64(trial, node, {step}), 100) < {moving_percent}"
+    ties, outcome = Edges(own.unionByName(others)), None
+    for first_step in itertools.count(step=_STEPS_PER_CHECKPOINT):
+        for step in range(first_step, first_step + _STEPS_PER_CHECKPOINT):
+            may_move = f"pmod(xxhash64(trial, node, {step}), 100) < {_MOVING_PERCENT}"
             placed = _move_once(placed, ties, total, may_move)
-        return broadcast_if_small(placed.drop("degree"))
+        placed = checkpointed(placed)
+        homes = broadcast_if_few(placed.drop("degree"), placed.count())
+        merged = _renamed(_renamed(ties.narrow(graph), homes, "node"), homes, "neighbour")
+        trial, reached = _best_trial(merged, total)
+        if reached <= modularity + tolerance:
+            return outcome
+        outcome, modularity = (homes, trial, reached), reached
 
 
-def _move_once(placed: DataFrame, ties: DataFrame, total: int, may_move: str) -> DataFrame:
+def _move_once(placed: DataFrame, ties: Edges, total: int, may_move: str) -> DataFrame:
     volume = "sum(degree) OVER (PARTITION BY trial, community) AS volume"
     gain = f"weight - degree / {total} * (volume - if(is_own, degree, 0))"
+    offers = ties.narrow(placed).selectExpr("trial", "node AS neighbour", "community", volume)
     return (
-        placed.selectExpr("trial", "node AS neighbour", "community", volume)
-        .join(ties, ["trial", "neighbour"])
-        .repartition("trial", "node")
+        ties.gather(offers.join(ties.rows, ["trial", "neighbour"]), "trial", "node")
         .groupBy("trial", "node", "degree", "community", "volume")
         .agg(F.sum("weight").alias("weight"), F.expr("max(node = neighbour)").alias("is_own"))
         .where(f"is_own OR {may_move}")
@@ -87,14 +95,15 @@ def _renamed(rows: DataFrame, placed: DataFrame, column: str) -> DataFrame:
     return joined.drop(column).withColumnRenamed("community", column)
 
 
-def _best_trial(communities: DataFrame, total: int) -> int:
+def _best_trial(communities: Edges, total: int) -> tuple[int, float]:
+    """The trial with the highest modularity, and that; each node here is a community."""
     share = f"sum(if(node = neighbour, weight, 0)) / {total} - pow(sum(weight) / {total}, 2)"
-    return (
+    trial, modularity = (
         communities.groupBy("trial", "node")
         .agg(F.expr(f"cast({share} AS decimal(18, 15))").alias("share"))
         .groupBy("trial")
         .agg(F.sum("share").alias("modularity"))
         .orderBy(F.desc("modularity"), "trial")
         .first()
-        .trial
     )
+    return trial, float(modularity)

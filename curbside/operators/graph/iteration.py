@@ -3,33 +3,32 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.broadcasting import fits_broadcast
 from curbside.scratch import checkpointed
-from curbside.session import session_settings
 
 
-@contextmanager
-def iterating_over(edges: DataFrame, edges_per_task: int = 30_000) -> Iterator[DataFrame]:
-    """Checkpoint the edges, count them, and fit the session to their number for a ``with`` block.
+class Edges:
+    """Checkpointed and counted edges, as ``rows``, which are broadcast if they are few enough.
 
-    On a small graph a step's time goes into planning and task launches. So its edges are
-    broadcast, and its steps run with few tasks and without being planned again after each
-    shuffle. A large graph keeps the session's settings, and is joined by shuffle.
+    On a small graph a step's time goes into launching tasks, so it gets only as many as its edges
+    call for. A large one has the session's number of partitions, and is joined by shuffle.
     """
-    edges = checkpointed(edges)
-    edge_count = edges.count()
-    if not fits_broadcast(edges, edge_count):
-        yield edges
-        return
-    settings = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.shuffle.partitions": str(max(1, math.ceil(edge_count / edges_per_task))),
-    }
-    with session_settings(edges.sparkSession, settings):
-        yield F.broadcast(edges)
+
+    def __init__(self, edges: DataFrame, edges_per_task: int = 100_000):
+        self.rows, self._tasks = checkpointed(edges), None
+        if fits_broadcast(self.rows, count := self.rows.count()):
+            self.rows, self._tasks = F.broadcast(self.rows), math.ceil(count / edges_per_task)
+
+    def gather(self, state: DataFrame, *keys: str) -> DataFrame:
+        """Partition a step's rows by these keys."""
+        if self._tasks is None:
+            return state.repartition(*keys)
+        return state.repartition(self._tasks, *keys) if self._tasks > 1 else state.coalesce(1)
+
+    def narrow(self, state: DataFrame) -> DataFrame:
+        """Hold a step's rows in no more partitions than the edges call for, without a shuffle."""
+        return state if self._tasks is None else state.coalesce(max(self._tasks, 1))

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.operators.graph.iteration import iterating_over
+from curbside.operators.graph.iteration import Edges
 from curbside.scratch import checkpointed
 
 _STEPS_PER_CHECKPOINT = 12
@@ -25,13 +25,13 @@ def pagerank(
     Jumps pass through one extra node, whose key is null. That leaves the other nodes' shares in
     proportion, and makes each step a single join and sum, with no total to work out in between.
     """
-    with iterating_over(_moves(nodes, edges, damping)) as moves:
-        scores = _settle(moves, damping, tolerance).where("node IS NOT NULL")
+    moves = Edges(_moves(nodes, edges, damping))
+    scores = _settle(moves, damping, tolerance).where("node IS NOT NULL")
     return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
 
 
-def _settle(moves: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    scores = moves.where("source IS NULL").selectExpr("target AS node", "chance AS score")
+def _settle(moves: Edges, damping: float, tolerance: float) -> DataFrame:
+    scores = moves.rows.where("source IS NULL").selectExpr("target AS node", "chance AS score")
     scores = checkpointed(scores)
     leaves_node, arriving = F.expr("source <=> node"), F.expr("sum(score * chance) AS score")
     # Each pass leaves at most this share of the error, so its change bounds what is left.
@@ -39,7 +39,8 @@ def _settle(moves: DataFrame, damping: float, tolerance: float) -> DataFrame:
     for _ in range(4 * math.ceil(math.log(tolerance, shrink))):
         before = scores
         for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = scores.join(moves, leaves_node).groupBy(F.expr("target AS node")).agg(arriving)
+            flows = moves.narrow(scores).join(moves.rows, leaves_node)
+            scores = flows.groupBy(F.expr("target AS node")).agg(arriving)
         scores = checkpointed(scores)
         if _distance(scores, before) * shrink / (1 - shrink) <= tolerance:
             return scores

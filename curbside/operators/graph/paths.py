@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.operators.graph.iteration import iterating_over
+from curbside.operators.graph.iteration import Edges
 from curbside.scratch import checkpointed
 
 _STEPS_PER_CHECKPOINT = 5
@@ -27,12 +27,12 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     stay = edges.selectExpr("target", "explode(array(true, false))", "target", "0L").distinct()
     paths = priced.selectExpr("source", "target AS via", "cost", "true AS is_fresh")
     # Every edge is tried from every source, so a task gets only a few.
-    with iterating_over(onward.union(stay), edges_per_task=2_000) as steps:
-        while not paths.where("is_fresh").isEmpty():
-            paths = paths.repartition("source")
-            for _ in range(_STEPS_PER_CHECKPOINT):
-                paths = _extend(paths, steps)
-            paths = checkpointed(paths)
+    steps = Edges(onward.union(stay), edges_per_task=2_000)
+    while not paths.where("is_fresh").isEmpty():
+        paths = steps.gather(paths, "source")
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            paths = _extend(paths, steps.rows)
+        paths = checkpointed(paths)
     return paths.where("source != via").selectExpr(
         "source",
         "via AS target",
