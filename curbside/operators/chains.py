@@ -17,7 +17,9 @@ def trace_chains(links: DataFrame, scratch: Scratch) -> DataFrame:
     ``links`` has a unique ``id`` and a ``previous_id``, null at the start of a chain. In each
     pass, a row that hasn't reached its start takes over the pointer of the row that it points
     to. Pointers double in reach, so a chain of n rows needs log2(n) passes, and as no two open
-    rows point to the same one, a long chain makes no hot key. The result reads from ``scratch``.
+    rows point to the same one, a long chain makes no hot key. A row that nothing points to is never
+    pointed to again, so each pass joins only the rows of the pass before and what those pointed to.
+    The result reads from ``scratch``.
     """
     state = scratch.store(
         links.selectExpr(
@@ -28,23 +30,24 @@ def trace_chains(links: DataFrame, scratch: Scratch) -> DataFrame:
             "previous_id IS NULL AS is_traced",
         )
     )
-    traced = []
+    traced, targets = [], state.drop("previous_id")
     for _ in range(_MOST_DOUBLINGS):
-        everything = reduce(DataFrame.union, traced, state)
-        still_open = state.where("NOT is_traced")
+        traced.append(state.where("is_traced").select("id", "previous_id", "head", "distance"))
+        still_open = state.where("NOT is_traced").select("id", "previous_id", "head", "distance")
         if still_open.isEmpty():
-            return everything.drop("is_traced")
-        traced.append(state.where("is_traced"))
-        pointed_to = everything.selectExpr(
-            "id AS head", "head AS next_head", "distance AS further", "is_traced AS ends_trace"
-        )
+            return reduce(DataFrame.union, traced)
+        pointed_to = targets.toDF("head", "next_head", "further", "is_traced")
         state = scratch.store(
             still_open.join(pointed_to, "head").selectExpr(
                 "id",
                 "previous_id",
                 "next_head AS head",
                 "distance + further AS distance",
-                "ends_trace AS is_traced",
+                "is_traced",
+                "head AS via",
+                "further",
             )
         )
+        finished_targets = state.where("is_traced").select("via", "head", "further", "is_traced")
+        targets = state.select("id", "head", "distance", "is_traced").union(finished_targets)
     raise ValueError("the links form a cycle")

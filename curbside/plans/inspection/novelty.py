@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbside.broadcasting import broadcast_if_small
 from curbside.operators.by_name import good_records
 from curbside.operators.lookups import join_null_safe
-from curbside.schemas import TRIP_COLUMNS, TRIP_DATA, TRIP_IDENTITY
+from curbside.schemas import PICKUP_TIME, TRIP_COLUMNS, TRIP_DATA, TRIP_IDENTITY
 from curbside.scratch import stored
 from curbside.sources.archive import Archive
 from curbside.sources.dataset import read_trips
@@ -19,12 +20,16 @@ from curbside.sources.delivery import Delivery
 def count_novelties(delivery: Delivery, trips: DataFrame) -> DataFrame:
     """Per file, its good records that are ``loaded`` already, ``corrections``, or ``new``.
 
-    A correction is about a trip that the table has, but equals none of its rows.
+    A correction is about a trip that the table has, but equals none of its rows. Trips of other
+    days, and then of other identities, are dropped before any are compared.
     """
     offered = stored(good_records(delivery, TRIP_DATA).groupBy("file_id", *TRIP_COLUMNS).count())
-    present = trips.select(*TRIP_COLUMNS).distinct()
-    identities = offered.select(*TRIP_IDENTITY)
-    concerned = stored(join_null_safe(present, identities, TRIP_IDENTITY, "left_semi"))
+    concerned = trips.select(*TRIP_COLUMNS)
+    # Both sieves only spare work: a trip that passes them by chance matches nothing below.
+    for sieve in (F.xxhash64(F.to_date(PICKUP_TIME)), F.xxhash64(*TRIP_IDENTITY)):
+        wanted = broadcast_if_small(offered.select(sieve.alias("wanted")).distinct())
+        concerned = concerned.join(wanted, sieve == F.col("wanted"), "left_semi")
+    concerned = stored(concerned.distinct())
 
     def flagged(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
         found = concerned.select(*keys).distinct().withColumn(flag, F.lit(True))
