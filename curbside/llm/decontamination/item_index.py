@@ -9,29 +9,33 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from curbside.llm.arrays import HashIndex, bounds_of, ranges, run_hashes
+from curbside.llm.arrays import HashIndex, bounds_of, owners_of, ranges, run_hashes
 from curbside.llm.decontamination.edit_distance import best_occurrence
 from curbside.llm.decontamination.embedding import WindowHasher
 from curbside.llm.words import Words
 
-# Items whose lengths differ by less than this factor share one window length.
+# The walks lose their way in long windows, so a longer item is indexed as several equal segments.
+# One of those has no greater share of edits than the whole, and the whole is then verified.
+_SEGMENT_WORDS = 96
+# Segments whose lengths differ by less than this factor share one window length.
 _SIZE_STEP = 1.2
 _CELLS_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
 class _SizeClass:
-    """Items of about one length. Windows are as long as the shortest."""
+    """Segments of about one length, mostly whole items. Windows are as long as the shortest."""
 
     items: np.ndarray
+    """Each segment's item."""
     hasher: WindowHasher
     keys: HashIndex
     pairs: HashIndex
-    """The items' adjacent word pairs."""
+    """The segments' adjacent word pairs."""
     reach: int
     """The most words that a match can span."""
     least_pairs: int
-    """The fewest adjacent word pairs that a match must have kept from its item."""
+    """The fewest adjacent word pairs that a match must have kept from its segment."""
 
 
 class ItemIndex:
@@ -40,24 +44,36 @@ class ItemIndex:
     def __init__(self, item_texts: pa.Array, edit_share: float, recall: float):
         words = Words.folded(item_texts)
         self._symbols, self._bounds, self._sizes = words.hashes, words.bounds, words.counts
-        self._edits = np.floor(words.counts * edit_share + 1e-9).astype(np.int64)
-        items = np.flatnonzero(words.counts)
-        self._pairs = self._pairs_of(items)
-        classes = np.floor(np.log(words.counts[items]) / np.log(_SIZE_STEP))
-        self._classes = [self._index(items[classes == c], recall) for c in np.unique(classes)]
-
-    def _pairs_of(self, items: np.ndarray) -> HashIndex:
-        starts = ranges(self._bounds[items], self._sizes[items] - 1)
-        return HashIndex(np.unique(run_hashes(self._symbols, starts, 2)))
-
-    def _index(self, items: np.ndarray, recall: float) -> _SizeClass:
-        sizes, edits = self._sizes[items], self._edits[items]
+        self._edit_share = edit_share
+        parts = -(-words.counts // _SEGMENT_WORDS)
+        items, numbers = owners_of(parts), ranges(0, parts)
+        starts, ends = (
+            words.bounds[items] + words.counts[items] * n // parts[items] for n in (
+                numbers, numbers + 1
+            )
+        )
+        self._pairs = self._pairs_of(starts, ends - starts)
+        classes = np.floor(np.log(ends - starts) / np.log(_SIZE_STEP))
+        segments = np.stack([items, starts, ends - starts])
+        self._classes = [
+            self._index(*segments[:, classes == c], recall) for c in np.unique(classes)
+        ]
+
+    def _edits_in(self, sizes: np.ndarray) -> np.ndarray:
+        return np.floor(sizes * self._edit_share + 1e-9).astype(np.int64)
+
+    def _pairs_of(self, starts: np.ndarray, sizes: np.ndarray) -> HashIndex:
+        return HashIndex(np.unique(run_hashes(self._symbols, ranges(starts, sizes - 1), 2)))
+
+    def _index(
+        self, items: np.ndarray, starts: np.ndarray, sizes: np.ndarray, recall: float
+    ) -> _SizeClass:
+        edits = self._edits_in(sizes)
         hasher = WindowHasher.for_recall(int(sizes.min()), int(edits.max()), recall)
-        keys = [hasher.keys(self._symbols, self._bounds[items], w) for w in range(hasher.walks)]
+        keys = np.ravel([hasher.keys(self._symbols, starts, walk) for walk in range(hasher.walks)])
         reach, least_pairs = int((sizes + edits).max()), int((sizes - 1 - 2 * edits).min())
-        return _SizeClass(
-            items, hasher, HashIndex(np.ravel(keys)), self._pairs_of(items), reach, least_pairs
-        )
+        pairs = self._pairs_of(starts, sizes)
+        return _SizeClass(items, hasher, HashIndex(keys), pairs, reach, least_pairs)
 
     def search(self, texts: pa.Array) -> list[list[tuple[int, int, int, int]]]:
         """Per text, each item found: its number, and the distance and span of its best match."""
@@ -66,7 +82,7 @@ class ItemIndex:
         for item, first, end in self._stretches(words):
             pattern = self._symbols[self._bounds[item] : self._bounds[item + 1]].tolist()
             distance, start, stop = best_occurrence(pattern, words.hashes[first:end].tolist())
-            if distance <= self._edits[item]:
+            if distance <= self._edits_in(self._sizes[item]):
                 key, match = (int(words.owners[first]), item), (
                     distance, first + start, first + stop
                 )
@@ -80,7 +96,7 @@ class ItemIndex:
         """Items with the stretches of words to verify them in: overlapping collisions, joined."""
         items, starts = np.divmod(self._collisions(words), max(len(words), 1))
         owners, sizes = words.owners[starts], self._sizes[items]
-        firsts = np.maximum(starts - sizes, words.bounds[owners])
+        firsts = np.maximum(starts - 2 * sizes, words.bounds[owners])
         ends = np.minimum(starts + 2 * sizes, words.bounds[owners + 1])
         apart = (items[1:] != items[:-1]) | (firsts[1:] >= ends[:-1])
         cuts = [0, *(np.flatnonzero(apart) + 1).tolist(), len(items)] if len(items) else []
@@ -91,7 +107,7 @@ class ItemIndex:
         """The sorted, distinct ``item * len(words) + start`` of windows with a key of that item.
 
         An edit spoils two adjacent word pairs at most. So a window with too few pairs from the
-        items of its size provably matches none of them, and is spared the walks.
+        segments of its size provably matches none of them, and is spared the walks.
         """
         pair_starts = words.run_starts(2)
         pairs = run_hashes(words.hashes, pair_starts, 2)

@@ -2,21 +2,25 @@
 
 Items and the item-sized windows at every word of a document are embedded by CGK random walks and
 hashed by bit sampling, as often as the target recall needs. A collision is only a candidate: the
-exact word edit distance decides. The corpus is never shuffled.
+exact word edit distance decides. The corpus is read once for each block of the benchmark, and is
+not shuffled.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm.columns import other_columns
 from curbside.llm.decontamination.item_index import ItemIndex
-from curbside.llm.tasks import over_texts
+from curbside.llm.tasks import lookup_table, over_texts
+from curbside.scratch import Scratch
 from curbside.storage import unique_name
 
 
@@ -53,7 +57,7 @@ def find_leaks(
     documents stay. Other columns pass through, and those named like the results are replaced.
     """
     name = unique_name("leaks")
-    found = documents.withColumn(name, _leaks_in(text, benchmark, search))
+    found = _with_leaks(documents, benchmark, search, text, name)
     return found.select(
         *other_columns(documents, "contaminated", "leaks"),
         (F.size(name) > 0).alias("contaminated"),
@@ -68,23 +72,37 @@ def drop_contaminated(
     text: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, in which :func:`find_leaks` finds nothing."""
-    return documents.where(F.size(_leaks_in(text, benchmark, search)) == 0)
+    name = unique_name("leaks")
+    return _with_leaks(documents, benchmark, search, text, name).where(F.size(name) == 0).drop(name)
 
 
-def _leaks_in(text: str, benchmark: DataFrame, search: LeakSearch) -> Column:
+def _with_leaks(
+    documents: DataFrame, benchmark: DataFrame, search: LeakSearch, text: str, name: str
+) -> DataFrame:
+    """Executors hold one block's index at a time. Between blocks, only finds are kept."""
+    spark = documents.sparkSession
     items = benchmark.select("item_id", F.make_valid_utf8("text").alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0]
     blocks = max(math.ceil((size or 0) / search.block_bytes), 1)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     items = items.where(F.length("text") > 0)
-    per_block = [
-        _leaks_from(items.where(block == b).distinct(), text, search) for b in range(blocks)
-    ]
-    return F.sort_array(F.concat(*per_block))
-
-
-def _leaks_from(block: DataFrame, text: str, search: LeakSearch) -> Column:
-    spark, items = block.sparkSession, block.toArrow()
+    if blocks == 1:
+        return documents.withColumn(name, F.sort_array(_leaks_from(items, text, search)[0]))
+
+    scratch, key, finds = Scratch(spark, "leaks"), unique_name("text"), []
+    for number in range(blocks):
+        leaks, index = _leaks_from(items.where(block == number), text, search)
+        own = documents.select(F.sha1(text).alias(key), F.explode(leaks).alias("leak"))
+        finds.append(scratch.store(own.distinct()))
+        index.destroy()
+    by_text = reduce(DataFrame.union, finds).groupBy(key)
+    found = lookup_table(by_text.agg(F.sort_array(F.collect_list("leak")).alias(name)), scratch)
+    joined = documents.join(found, F.sha1(text) == F.col(key), "left").drop(key)
+    return joined.withColumn(name, F.coalesce(name, F.array()))
+
+
+def _leaks_from(block: DataFrame, text: str, search: LeakSearch) -> tuple[Column, Broadcast]:
+    spark, items = block.sparkSession, block.distinct().toArrow()
     index = ItemIndex(items["text"].combine_chunks(), search.edit_share, search.recall)
     shared = spark.sparkContext.broadcast((items["item_id"].to_pylist(), index))
     figures = [(name, pa.int32()) for name in ("distance", "start", "end")]
@@ -97,4 +115,4 @@ def _leaks_from(block: DataFrame, text: str, search: LeakSearch) -> Column:
             [[(ids[item], *rest) for item, *rest in matches] for matches in found], leaks
         )
 
-    return over_texts(spark, search_for_items, text, leaks, 8 * 2**20)
+    return over_texts(spark, search_for_items, text, leaks, 8 * 2**20), shared

@@ -13,11 +13,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 import curbside
+from curbside.broadcasting import broadcast_if_few
 from curbside.llm.arrays import bounds_of
 from curbside.scratch import Scratch
 from curbside.storage import locate, unique_name
@@ -82,3 +83,13 @@ def over_texts(
 def group_count(spark: SparkSession, amount: int | None, per_group: int) -> int:
     """Enough groups that each holds ``per_group`` of the amount, and that every core has a few."""
     return max(math.ceil((amount or 0) / per_group), 3 * spark.sparkContext.defaultParallelism)
+
+
+def lookup_table(summary: DataFrame, scratch: Scratch) -> DataFrame:
+    """An aggregate made ready to be joined back to its rows.
+
+    It is stored and counted. If it is small it is broadcast, and otherwise adaptive execution can
+    split the join's hot keys, which it cannot while the join sits on the aggregate's own shuffle.
+    """
+    kept = scratch.store(summary)
+    return broadcast_if_few(kept, kept.count())

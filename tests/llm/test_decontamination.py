@@ -91,6 +91,14 @@ def test_leaks_have_their_distance_and_place_in_any_block_of_items(spark):
     assert [row.contaminated for row in result] == [True] * 3 + [False] * (len(texts) - 3)
 
 
+def test_a_very_long_item_is_verified_whole():
+    words = prose(1, 5000).split()
+    spoiled_start = " ".join(["other"] * 900 + words[900:])
+    texts = pa.array([spoiled_start, " ".join(words[:3900]), edited(" ".join(words), 500, 0)])
+    found = ItemIndex(pa.array([" ".join(words)]), 0.2, 0.98).search(texts)
+    assert [len(matches) for matches in found] == [1, 0, 1] and found[0][0][1] == 900
+
+
 def test_an_item_split_between_two_documents_is_in_neither():
     words = prose(1, 40).split()
     halves = pa.array([" ".join(words[:20]), " ".join(words[20:])])
