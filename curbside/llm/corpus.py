@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.sources.dataset import table_path
+from curbside.sources.dataset import dealt_as_configured, table_path
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
-    return spark.read.parquet(table_path(data_dir, "documents"))
+    return dealt_as_configured(spark.read.parquet(table_path(data_dir, "documents")), "doc_id")
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """``page_id``, ``url`` and ``html``."""
-    return spark.read.parquet(table_path(data_dir, "pages"))
+    return dealt_as_configured(spark.read.parquet(table_path(data_dir, "pages")), "page_id")
 
 
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ and those are compared by 96-bit fingerprints. No repeated window can be missed.
 
 The texts are shuffled once, into blocks of bounded size, and all three passes read that shuffle.
 Copies are never paired with each other, so a passage in a third of all documents is no hot key.
+Rows are dealt by all their columns, so copies of a document spread out by their ids.
 """
 
 from __future__ import annotations

@@ -1,14 +1,14 @@
 """Giving every piece its sequence and offset, from one plan for the whole corpus.
 
 Only the histogram of lengths, which has at most ``capacity`` rows, leaves the executors. The plan
-has a numbered place for every piece of a length. Pieces are numbered within their length, in salted
-blocks, and each looks its place up.
+has a numbered place for every piece of a length. Pieces are numbered within their length by a
+range sort, which shares out even the commonest length, and each looks its place up.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from curbside.llm.arrays import bounds_of
 from curbside.llm.columns import other_columns
 from curbside.llm.packing.plan import Run, plan_sequences
 from curbside.llm.tasks import ship_package
-from curbside.operators.running import running_sums
+from curbside.operators.numbering import number_rows
 from curbside.scratch import stored
 
 _PLACE = pa.struct([("sequence_id", pa.int64()), ("offset", pa.int64())])
@@ -50,8 +50,7 @@ def pack_pieces(
     def look_up_places(lengths: pa.Array, numbers: pa.Array) -> pa.Array:
         return places.value.look_up(lengths.to_numpy(), numbers.to_numpy() - 1)
 
-    block = F.pmod("turn", F.lit(_block_count(histogram)))
-    numbered = running_sums(rows, ["length"], ["turn"], block, {"number": F.lit(1)})
+    numbered = number_rows(rows, ["length"], ["turn"], "number")
     placed = numbered.select("piece", look_up_places("length", "number").alias("place"))
     return placed.select("piece.*", "place.*")
 
@@ -70,11 +69,6 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _block_count(histogram: Mapping[int, int]) -> int:
-    """As many blocks as each holds pieces of the commonest length, which keeps both small."""
-    return int(max(histogram.values(), default=1) ** 0.5)
-
-
 class _Places:
     """A plan's places by their length. A *column* is one place of each sequence of a run."""
 
