@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.wall_clock import duration
+from curbside.operators.numbering import number_rows
 from curbside.operators.running import id_block, running_sums
 from curbside.scratch import Scratch
 
@@ -75,16 +76,14 @@ def _count_events(
         .union(events(requests, _REQUEST))
         .union(events(members, _EXPIRY, patience))
     )
-    # A range sort shares out even the events of one instant. Storing it fixes the serial numbers.
-    in_order = scratch.store(
-        timeline.orderBy("queue", "time", "kind", "id").select(
-            "queue", "kind", "id", F.monotonically_increasing_id().alias("serial")
-        )
-    )
-    kinds = {"arrived": _ARRIVAL, "requested": _REQUEST, "expired": _EXPIRY}
+    # Expiries only need counting, and the events' numbers do that, so they go no further.
+    numbered = number_rows(timeline, ["queue"], ["time", "kind", "id"], "event_no", scratch)
+    active = numbered.where(f"kind != {_EXPIRY}").drop("time")
+    kinds = {"arrived": _ARRIVAL, "requested": _REQUEST}
     tallies = {name: F.expr(f"int(kind = {kind})") for name, kind in kinds.items()}
-    counted = running_sums(in_order, ["queue"], ["serial"], id_block("serial"), tallies)
-    return counted.where(f"kind != {_EXPIRY}").select("queue", "kind", "id", *kinds)
+    counted = running_sums(active, ["queue"], ["event_no"], id_block("event_no"), tallies)
+    expired = "event_no - arrived - requested AS expired"
+    return counted.selectExpr("queue", "kind", "id", *kinds, expired)
 
 
 def _with_slack(clamps: DataFrame, most_steps: int, run_length: int) -> DataFrame:
