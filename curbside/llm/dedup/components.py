@@ -32,9 +32,12 @@ def connected_components(
         if not shares:
             return labels
         claims = scratch.store(_local_roots(links, shares, turn))
-        chosen = claims.groupBy("node").agg(F.min("root").alias("chosen"))
-        disputed = claims.join(chosen, "node").where("root != chosen")
-        links = scratch.store(disputed.selectExpr("chosen AS a", "root AS b").distinct())
+        if shares == 1:
+            chosen, links = claims.toDF("node", "chosen"), links.limit(0)
+        else:
+            chosen = claims.groupBy("node").agg(F.min("root").alias("chosen"))
+            disputed = claims.join(chosen, "node").where("root != chosen")
+            links = scratch.store(disputed.selectExpr("chosen AS a", "root AS b").distinct())
         if turn:
             moved = labels.join(chosen.withColumnRenamed("node", "component"), "component", "left")
             chosen = moved.select("node", F.coalesce("chosen", "component").alias("chosen"))

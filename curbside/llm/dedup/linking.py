@@ -1,15 +1,13 @@
 """From buckets of similar sketches to confirmed links, without listing a bucket's pairs.
 
 *Members* are the distinct sets that share a band with another. Their columns are ``node``,
-``size``, ``registers``, ``text`` and ``buckets``, a list of ``band``, ``bucket`` and ``crowd``,
-the bucket's number of members. Pairs have the nodes ``a`` and ``b``, and their total ``weight``.
+``size``, ``registers``, ``text`` and ``buckets``, a list of ``bucket`` and ``crowd``, that bucket's
+number of members. Pairs have the nodes ``a`` and ``b``, and their total ``weight``.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -18,14 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.llm.arrays import bounds_of, unpack
+from curbside.llm.arrays import unpack
 from curbside.llm.dedup.setsketch import REGISTER, JointEstimate, shingle_sets
-from curbside.llm.tasks import group_count, slice_bounds
+from curbside.llm.tasks import group_count, lookup_table, slice_bounds
 from curbside.scratch import Scratch
 
-_PAIRS = "a long, b long, weight long"
-_PAIRS_AT_ONCE = 2**15
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -38,8 +33,10 @@ class Similarity:
     threshold: float = 0.8
     bands: int = 32
     band_registers: int = 4
-    tile_members: int = 1024
-    """A crowded bucket is compared in tiles with about this many members a side."""
+    crowded_from: int = 24
+    """A bucket with more members than this is searched through their rarest shingles."""
+    tile_members: int = 512
+    """Sketches are compared in tiles with about this many members a side at most."""
     cell_shingles: int = 2_000_000
     """Pairs are confirmed in cells that hold about this many shingles at most."""
 
@@ -51,12 +48,17 @@ class Similarity:
     def registers(self) -> int:
         return self.bands * self.band_registers
 
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as a fraction, so that a pair exactly on it is judged exactly."""
+        return Fraction(str(self.threshold)).limit_denominator().as_integer_ratio()
+
     def sketches(self, column: pa.Array) -> np.ndarray:
         """A binary column of registers as a matrix."""
         return unpack(column, REGISTER)[0].reshape(-1, self.registers)
 
 
-def hub_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
+def hub_pairs(members: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Each member with the hub of each of its buckets, if their sketches allow a link.
 
     The hub is the member whose buckets are the most crowded: the likeliest original of a group
@@ -65,7 +67,8 @@ def hub_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     centrality = F.aggregate("buckets.crowd", F.lit(0).cast("long"), lambda a, b: a + b)
     places = members.select("node", centrality.alias("centrality"), F.inline("buckets"))
     hubs = places.groupBy("bucket").agg(F.max_by("node", F.struct("centrality", "node")).alias("a"))
-    pairs = places.join(hubs, "bucket").selectExpr("a", "node AS b").where("a != b").distinct()
+    pairs = places.join(lookup_table(hubs, scratch), "bucket").selectExpr("a", "node AS b")
+    pairs = pairs.where("a != b").distinct()
     for end in "ab":
         own = members.selectExpr(
             f"node AS {end}", f"size AS size_{end}", f"registers AS sketch_{end}"
@@ -82,96 +85,6 @@ def hub_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     return likely.selectExpr("a", "b", "size_a + size_b AS weight")
 
 
-def bridging_pairs(members: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
-    """The credible pairs that share a bucket but aren't yet connected, so that no link is lost.
-
-    Only a bucket's *outsiders*, those not in its largest component, are compared with the others.
-    Both kinds are salted into parts, and a task gets two parts at a time.
-    """
-    labelled = members.join(components, "node", "left").select(
-        "node", "size", "registers", "buckets", F.coalesce("component", "node").alias("component")
-    )
-    places = labelled.select("*", F.inline("buckets")).drop("buckets").where("crowd > 2")
-    unsettled = (
-        places.groupBy("bucket", "component")
-        .agg(F.count("*").alias("n"))
-        .groupBy("bucket")
-        .agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("largest"))
-        .where("n > largest.n")
-        .selectExpr(
-            "bucket",
-            "largest.component AS largest",
-            f"ceil((n - largest.n) / {similarity.tile_members}) AS outer_parts",
-            f"ceil(largest.n / {similarity.tile_members}) AS inner_parts",
-        )
-    )
-    inside, salt = F.expr("component = largest"), F.xxhash64("node")
-    outer, inner = F.col("outer_parts"), F.col("inner_parts")
-    part = F.when(inside, outer + F.pmod(salt, inner)).otherwise(F.pmod(salt, outer))
-    facing = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-    tiles = (
-        places.join(unsettled, "bucket")
-        .select("*", part.alias("part"), F.explode(facing).alias("facing"))
-        .groupBy(
-            "bucket",
-            "band",
-            F.least("part", "facing").alias("low"),
-            F.greatest("part", "facing").alias("high"),
-        )
-        .agg(
-            F.collect_list(
-                F.struct("node", "size", "component", "part", "registers")
-            ).alias("members")
-        )
-    )
-
-    def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _compare_tiles(batch, similarity)
-
-    return tiles.mapInArrow(compare_tiles, _PAIRS)
-
-
-def _compare_tiles(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    members = tiles["members"].flatten()
-    node, size, component, part = (
-        members.field(name).to_numpy() for name in ("node", "size", "component", "part")
-    )
-    sketches = similarity.sketches(members.field("registers"))
-    bounds = bounds_of(tiles["members"].value_lengths().to_numpy()).tolist()
-    keys = zip(*(tiles[name].to_pylist() for name in ("band", "low", "high")))
-    for (band, low, high), (start, end) in zip(keys, itertools.pairwise(bounds)):
-        rows, columns = (start + np.flatnonzero(part[start:end] == side) for side in (low, high))
-        step = max(_PAIRS_AT_ONCE // max(len(columns), 1), 1)
-        for first in range(0, len(rows), step):
-            some = rows[first : first + step, None]
-            equal = (sketches[some] == sketches[columns]).sum(axis=2, dtype=np.int16)
-            wanted = (component[some] != component[columns]) & ((low != high) | (some < columns))
-            i, j = np.nonzero(wanted & (2 * equal >= similarity.threshold * similarity.registers))
-            a, b = _credible_in_band(some[i, 0], columns[j], band, sketches, size, similarity)
-            if len(a):
-                yield pa.record_batch({"a": node[a], "b": node[b], "weight": size[a] + size[b]})
-
-
-def _credible_in_band(
-    a: np.ndarray,
-    b: np.ndarray,
-    band: int,
-    sketches: np.ndarray,
-    sizes: np.ndarray,
-    similarity: Similarity,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that may be links and agree in no earlier band, so that each is reported once."""
-    if not len(a):
-        return a, b
-    agree = (sketches[a] == sketches[b]).reshape(len(a), similarity.bands, -1)
-    new = ~agree[:, :band].all(axis=2).any(axis=1)
-    a, b = a[new], b[new]
-    estimate = JointEstimate(sketches[a], sketches[b], sizes[a], sizes[b])
-    credible = estimate.may_reach(similarity.threshold)
-    return a[credible], b[credible]
-
-
 def confirm(
     pairs: DataFrame, members: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
@@ -190,10 +103,8 @@ def confirm(
     salts = pairs.groupBy("square").agg(
         F.ceil(F.sum("weight") / similarity.cell_shingles).alias("salts")
     )
-    cells = scratch.store(
-        pairs.join(salts, "square").selectExpr(
-            "xxhash64(square, pmod(xxhash64(a, b), salts)) AS cell", "a", "b"
-        )
+    cells = pairs.join(lookup_table(salts, scratch), "square").selectExpr(
+        "xxhash64(square, pmod(xxhash64(a, b), salts)) AS cell", "a", "b"
     )
     needed = cells.selectExpr("cell AS needed_in", "explode(array(a, b)) AS node").distinct()
     texts = needed.join(members.select("node", "text"), "node")
@@ -210,7 +121,7 @@ def _reach_threshold(pairs: pa.Table, texts: pa.Table, similarity: Similarity) -
     for rows in slice_bounds(texts["text"]):
         shingles, bounds = shingle_sets(texts["text"][rows], similarity.shingle_words)
         sets.update(zip(texts["node"][rows].to_pylist(), np.split(shingles, bounds[1:-1])))
-    needed, out_of = Fraction(str(similarity.threshold)).as_integer_ratio()
+    needed, out_of = similarity.ratio
 
     def linked(a: int, b: int) -> bool:
         both = np.concatenate([sets[a], sets[b]])

@@ -4,7 +4,7 @@
 2. Nodes whose registers agree in a whole band share a bucket.
 3. Each is paired with its buckets' hubs. The joint likelihood of two sketches rules most false
    pairs out, and the rest are confirmed on their full sets.
-4. Buckets that still hold several components are searched completely, in tiles.
+4. Buckets that still hold several components are searched for further links, exactly.
 
 Only sketches, and the texts that share a bucket, are shuffled or stored.
 """
@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from curbside.broadcasting import broadcast_if_few
 from curbside.llm.arrays import mix, pack, segment_sums
 from curbside.llm.columns import other_columns
+from curbside.llm.dedup.bridging import bridging_pairs
 from curbside.llm.dedup.components import connected_components
-from curbside.llm.dedup.linking import Similarity, bridging_pairs, confirm, hub_pairs
+from curbside.llm.dedup.linking import Similarity, confirm, hub_pairs
 from curbside.llm.dedup.setsketch import REGISTER, shingle_sets, sketch
-from curbside.llm.tasks import over_texts
+from curbside.llm.tasks import lookup_table, over_texts
 from curbside.scratch import Scratch
 from curbside.storage import unique_name
 
@@ -104,9 +105,9 @@ def _group(documents: DataFrame, similarity: Similarity, doc_id: str, text: str)
         labelled = nodes.join(components, "node", "left")
         linked = labelled.where("component IS NOT NULL")
         leaders = linked.groupBy("component").agg(F.min("leader").alias("leader"))
-        near = linked.drop("leader").join(leaders, "component").select(*_SET, "leader")
+        near = linked.select(*_SET, "component").join(lookup_table(leaders, scratch), "component")
         exact = labelled.where("component IS NULL AND copies > 1").select(*_SET, "leader")
-        led = lasting.store(near.union(exact))
+        led = lasting.store(near.select(*_SET, "leader").union(exact))
     leader = F.coalesce("leader", rank)
     return sketched.join(broadcast_if_few(led, led.count()), _SET, "left").select(
         "id",
@@ -144,10 +145,11 @@ def _members(
     nodes: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
     """The nodes that share a bucket, each with those buckets and with one of its texts."""
-    places = nodes.select("node", F.posexplode(_band_buckets(similarity)).alias("band", "bucket"))
+    places = nodes.select("node", F.explode(_band_buckets(similarity)).alias("bucket"))
     shared = places.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    buckets = F.collect_list(F.struct("band", "bucket", "crowd")).alias("buckets")
-    sharing = places.join(shared, "bucket").groupBy("node").agg(buckets).join(nodes, "node")
+    buckets = F.collect_list(F.struct("bucket", "crowd")).alias("buckets")
+    places = places.join(lookup_table(shared, scratch), "bucket")
+    sharing = places.groupBy("node").agg(buckets).join(nodes, "node")
     sharing = scratch.store(sharing.select("node", "size", "registers", "buckets", "leader.*"))
     wanted = _matching(texts, sharing, "id", "text", "left_semi").distinct().toDF("text_id", "text")
     joined = sharing.join(wanted, F.expr("id <=> text_id AND text_hash = xxhash64(text)"))
@@ -156,9 +158,10 @@ def _members(
 
 def _connect(members: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """``node`` and ``component`` for every member that has a link."""
-    links = confirm(hub_pairs(members, similarity), members, similarity, scratch)
+    links = confirm(hub_pairs(members, similarity, scratch), members, similarity, scratch)
     components = connected_components(links, scratch)
-    bridges = confirm(bridging_pairs(members, components, similarity), members, similarity, scratch)
+    pairs = bridging_pairs(members, components, similarity, scratch)
+    bridges = confirm(pairs, members, similarity, scratch)
     if bridges.isEmpty():
         return components
     return connected_components(bridges.union(components.where("node != component")), scratch)

@@ -85,7 +85,8 @@ def test_components_span_many_tasks(spark):
     assert len({row.component for row in found}) == len({expected[row.node] for row in found})
 
 
-def test_no_link_is_lost_in_crowded_buckets(spark):
+@pytest.mark.parametrize("crowded_from", [2, 24, 1000])
+def test_no_link_is_lost_in_crowded_buckets(spark, crowded_from):
     original, boilerplate, long = prose(1, 120), prose(2, 100), prose(3, 30_000)
     cloud = [edited(original, 1 + seed % 5, seed) for seed in range(90)]
     drift = list(
@@ -97,7 +98,7 @@ def test_no_link_is_lost_in_crowded_buckets(spark):
     borderline = [prose(5, 83), prose(5, 103), prose(6, 82), prose(6, 103)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, "A b", "a\nB", "É", "é", long, edited(long, 50, 0)]
     texts += [*cloud, *drift, *framed, *borderline, *[cloud[4]] * 80]
-    small_groups = Similarity(shingle_words=4, tile_members=8, cell_shingles=20_000)
+    small_groups = Similarity(4, crowded_from=crowded_from, tile_members=8, cell_shingles=20_000)
     assert_rows(
         group_near_copies(documents(spark, texts), small_groups), groups_by_all_pairs(texts, 4)
     )
