@@ -83,9 +83,8 @@ def _edited_windows(length: int, edits: int) -> tuple[np.ndarray, np.ndarray]:
     originals = random.integers(1, 2**64, (_TRIALS, length + edits), np.uint64)
     edited = []
     for words in originals.tolist():
-        for place, kind, word in random.integers(
-            (0, 0, 1), (length, 3, 2**63), (edits, 3), np.uint64
-        ).tolist():
+        changes = random.integers((0, 0, 1), (length, 3, 2**63), (edits, 3), np.uint64)
+        for place, kind, word in changes.tolist():
             words[place : place + (kind != 0)] = [word] * (kind != 1)
         edited.append(words[:length])
     return originals[:, :length].ravel(), np.array(edited, np.uint64).ravel()

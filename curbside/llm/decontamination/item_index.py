@@ -47,17 +47,12 @@ class ItemIndex:
         self._edit_share = edit_share
         parts = -(-words.counts // _SEGMENT_WORDS)
         items, numbers = owners_of(parts), ranges(0, parts)
-        starts, ends = (
-            words.bounds[items] + words.counts[items] * n // parts[items] for n in (
-                numbers, numbers + 1
-            )
-        )
-        self._pairs = self._pairs_of(starts, ends - starts)
-        classes = np.floor(np.log(ends - starts) / np.log(_SIZE_STEP))
-        segments = np.stack([items, starts, ends - starts])
-        self._classes = [
-            self._index(*segments[:, classes == c], recall) for c in np.unique(classes)
-        ]
+        first, end = (words.counts[items] * n // parts[items] for n in (numbers, numbers + 1))
+        starts, sizes = words.bounds[items] + first, end - first
+        self._pairs = self._pairs_of(starts, sizes)
+        classes = np.floor(np.log(sizes) / np.log(_SIZE_STEP))
+        groups = (classes == own for own in np.unique(classes))
+        self._classes = [self._index(items[own], starts[own], sizes[own], recall) for own in groups]
 
     def _edits_in(self, sizes: np.ndarray) -> np.ndarray:
         return np.floor(sizes * self._edit_share + 1e-9).astype(np.int64)
@@ -83,9 +78,8 @@ class ItemIndex:
             pattern = self._symbols[self._bounds[item] : self._bounds[item + 1]].tolist()
             distance, start, stop = best_occurrence(pattern, words.hashes[first:end].tolist())
             if distance <= self._edits_in(self._sizes[item]):
-                key, match = (int(words.owners[first]), item), (
-                    distance, first + start, first + stop
-                )
+                key = int(words.owners[first]), item
+                match = distance, first + start, first + stop
                 best[key] = min(best.get(key, match), match)
         matches = [[] for _ in range(len(texts))]
         for (text, item), (distance, start, stop) in sorted(best.items()):

@@ -45,10 +45,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     bad = F.expr("bool_or(quality = 0 OR toxic = 1) AS bad")
     labels = read_labels(spark, data_dir).groupBy("doc_id").agg(bad)
     shown = F.regexp_extract("path", r"(?<![0-9])([0-9]++)[^0-9]*+$", 1).try_cast("long")
-    labelled = pages.select(
-        *host_and_path("url")
-    ).withColumn("doc_id", shown).join(labels, "doc_id")
-    return judge_urls(pages, URL_RULES, learn_path_templates(labelled)).drop("url")
+    places = pages.select(*host_and_path("url")).withColumn("doc_id", shown)
+    templates = learn_path_templates(places.join(labels, "doc_id"))
+    return judge_urls(pages, URL_RULES, templates).drop("url")
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:

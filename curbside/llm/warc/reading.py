@@ -112,9 +112,8 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
         F.col("record_id").alias("original_id"), F.col("page_id").alias("refers_to"), *columns
     ).join(revisits.select("original_id").distinct(), "original_id", "left_semi")
     # Stored, which frees adaptive execution to broadcast it or to split a hot response's revisits.
-    resolved = revisits.drop(*columns).join(
-        stored(originals.dropDuplicates(["original_id"])), "original_id", "left"
-    )
+    originals = stored(originals.dropDuplicates(["original_id"]))
+    resolved = revisits.drop(*columns).join(originals, "original_id", "left")
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
@@ -129,8 +128,5 @@ def _decode_range(data: bytes, start: int, records: pa.StructArray) -> pa.Record
         kind, original_id = headers["WARC-Type"], bare_id(headers.get("WARC-Refers-To"))
         contents.append((record_id, kind, original_id, payload if kind == RESPONSE else None))
     columns = [pa.array(values, field.type) for values, field in zip(zip(*contents), _CONTENT)]
-    return pa.record_batch(
-        [
-            records.field("page_id"), records.field("url"), *columns
-        ], ["page_id", "url", *_CONTENT.names]
-    )
+    indexed = {name: records.field(name) for name in ("page_id", "url")}
+    return pa.record_batch(indexed | dict(zip(_CONTENT.names, columns)))

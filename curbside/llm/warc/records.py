@@ -73,9 +73,8 @@ def decode_page(member: bytes) -> Record:
     if not version.startswith("WARC/") or rest[size:] != _BLANK_LINE:
         raise DamagedRecord("the record doesn't end where its header says")
     payload = rest[:size].partition(_BLANK_LINE)[2]
-    if headers["WARC-Type"] == RESPONSE and headers[
-        "WARC-Payload-Digest"
-    ] != f"sha1:{payload_digest(payload)}":
+    is_intact = headers.get("WARC-Payload-Digest") == f"sha1:{payload_digest(payload)}"
+    if headers["WARC-Type"] == RESPONSE and not is_intact:
         raise DamagedRecord("the payload doesn't have its digest")
     return Record(headers, payload)
 

@@ -64,8 +64,8 @@ def write_archive(
 
     A null html is an empty payload, and a very long one is written whole. A null url is
     ``about:blank`` in the record and stays null in the index. A null ``page_id`` sorts last, and
-    rows that tie for the smallest are all responses. Other columns are ignored, and an empty
-    table gives an empty index. ``folder`` must be one that both Spark and Arrow can reach.
+    rows that tie for the smallest are all responses, with one record id. Other columns are ignored,
+    and an empty table gives an empty index. Both Spark and Arrow must be able to reach ``folder``.
     """
     spark = pages.sparkSession
     ship_package(spark)
@@ -88,7 +88,7 @@ def write_archive(
 
 
 def _with_originals(pages: DataFrame, least_revisit_bytes: int) -> DataFrame:
-    """The pages with their ``payload``, and whether each ``revisits`` another."""
+    """The pages with their ``payload``, whether that ``is_shared``, and if each ``revisits``."""
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     pages = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1"))
     repeated = (
@@ -98,7 +98,11 @@ def _with_originals(pages: DataFrame, least_revisit_bytes: int) -> DataFrame:
         .where("copies > 1")
     )
     return pages.join(broadcast_if_small(repeated), "sha1", "left").selectExpr(
-        "page_id", "url", "payload", "copies IS NOT NULL AND NOT page_id <=> first_id AS revisits"
+        "page_id",
+        "url",
+        "payload",
+        "copies IS NOT NULL AS is_shared",
+        "copies IS NOT NULL AND NOT page_id <=> first_id AS revisits",
     )
 
 
@@ -108,21 +112,13 @@ def _write_batch(
     places = []
     for page in pages.drop_columns("page_id").to_pylist():
         digest = payload_digest(page["payload"])
-        # A response is named after its payload, so a revisit can refer to it from any task.
-        response_id = str(uuid.uuid5(archive_id, digest))
-        record_id, original_id = (
-            str(uuid.uuid4()), response_id
-        ) if page["revisits"] else (response_id, None)
+        # A shared payload names its response, so a revisit can refer to it from any task.
+        own_id = uuid.uuid5(archive_id, digest) if page["is_shared"] else uuid.uuid4()
+        kind, record_id, original_id = RESPONSE, str(own_id), None
+        if page["revisits"]:
+            kind, record_id, original_id = REVISIT, str(uuid.uuid4()), record_id
         member = encode_page(record_id, page["url"], date, digest, page["payload"], original_id)
-        places.append(
-            (
-                record_id,
-                REVISIT if original_id else RESPONSE,
-                digest,
-                *output.append(member),
-                len(member),
-            )
-        )
+        places.append((record_id, kind, digest, *output.append(member), len(member)))
     names = ["page_id", "url", "record_id", "record_type", "digest", "file", "offset", "length"]
     return pa.record_batch([pages["page_id"], pages["url"], *map(pa.array, zip(*places))], names)
 

@@ -122,12 +122,10 @@ def test_the_job_finds_what_the_full_table_finds_without_a_shuffle(spark, small_
     for doc_id, words in folded(read_documents(spark, small_data)):
         for item_id, item in items:
             absent = len(item) - sum(map(set(words).__contains__, item))
-            if absent <= len(item) // 5 and (
-                distance := least_distance(item, words)
-            ) <= len(item) // 5:
+            distance = least_distance(item, words) if absent <= len(item) // 5 else absent
+            if distance <= len(item) // 5:
                 expected.add((doc_id, item_id, distance))
     result = benchmark_leaks(spark, small_data)
-    assert {
-        (row.doc_id, *leak[:2]) for row in result.collect() for leak in row.leaks
-    } == expected != set()
+    found = {(row.doc_id, *leak[:2]) for row in result.collect() for leak in row.leaks}
+    assert found == expected != set()
     assert "Exchange" not in physical_plan(result)

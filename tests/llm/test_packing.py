@@ -109,9 +109,8 @@ def test_pieces_have_the_ids_of_the_whole_text(spark, name, by_word):
 
 
 def test_sequences_hold_their_pieces_even_if_those_tie(spark):
-    rows = [
-        (seed % 7 or None, prose(seed % 40, seed % 40)) for seed in range(200)
-    ] + [(1, "hot")] * 150
+    rows = [(seed % 7 or None, prose(seed % 40, seed % 40)) for seed in range(200)]
+    rows += [(1, "hot")] * 150
     pieces = cut_into_pieces(
         with_ids(spark, rows), Vocabulary(tokenizer_file("word_bpe_49k.json"), 0), 32
     )
@@ -132,9 +131,8 @@ def test_no_pieces_give_no_rows_and_impossible_ones_an_error(spark):
         )
 
     assert packed([]).collect() == []
-    assert cut_into_pieces(
-        documents(spark, []), Vocabulary(tokenizer_file("word_bpe_49k.json"), 0), 8
-    ).count() == 0
+    vocabulary = Vocabulary(tokenizer_file("word_bpe_49k.json"), 0)
+    assert cut_into_pieces(documents(spark, []), vocabulary, 8).count() == 0
     for length in (None, 9):
         with pytest.raises(ValueError, match="1 to 8 tokens"):
             packed([3, length])

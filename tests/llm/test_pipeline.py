@@ -17,9 +17,8 @@ def data_set(spark, folder, rows):
         spark.createDataFrame(rows, COLUMNS), "score", "n_removed", "kept", "leaks", "document"
     )
     corpus.write.parquet(str(folder / "documents.parquet"))
-    spark.createDataFrame(
-        [(0, ITEM)], "item_id long, text string"
-    ).write.parquet(str(folder / "benchmark.parquet"))
+    benchmark = spark.createDataFrame([(0, ITEM)], "item_id long, text string")
+    benchmark.write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
 

@@ -83,9 +83,8 @@ def test_measurements_agree_with_plain_counting(spark):
 
 def test_each_rule_sets_its_own_bit(ledger):
     rows = by_id(apply_policy(ledger))
-    assert [row.failed_rules for row in rows] == [[name] for name in SAMPLES] + [
-        [], [], ["too_short", "shouting"]
-    ]
+    expected = [*([name] for name in SAMPLES), [], [], ["too_short", "shouting"]]
+    assert [row.failed_rules for row in rows] == expected
     assert [row.failure_bits for row in rows[: len(RULES)]] == [1 << rule.bit for rule in RULES]
     assert all(row.kept != bool(row.failed_rules) for row in rows)
 

@@ -67,9 +67,8 @@ def test_spacing_stays_and_repeated_rows_are_copies(spark):
     assert result.columns == ["doc_id", "text", "block", "column_0", "a.b", "n_words", "n_removed"]
     assert_rows(
         result.select("doc_id", "text", "n_removed", "block"),
-        [
-            (1, " a\tb  c\n", 3, "mine"), (None, "d ", 3, "mine"), (3, None, 0, "mine")
-        ] + [(2, "", 3, "mine")] * 2,
+        [(1, " a\tb  c\n", 3, "mine"), (None, "d ", 3, "mine"), (3, None, 0, "mine")]
+        + [(2, "", 3, "mine")] * 2,
     )
 
 

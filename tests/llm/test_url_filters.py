@@ -56,9 +56,8 @@ def test_hosts_paths_and_the_longest_rule(spark, unlearned):
 
 def test_blocking_wins_a_tie_and_no_pages_give_no_rows(spark, unlearned):
     rules = [UrlRule("allow", "a.test", "/"), UrlRule("block", "test", "/xy")]
-    assert judge_urls(
-        urls(spark, ["http://a.test/xyz"]), rules, unlearned
-    ).first().verdict == "block"
+    both = urls(spark, ["http://a.test/xyz"])
+    assert judge_urls(both, rules, unlearned).first().verdict == "block"
     assert judge_urls(urls(spark, []), [], unlearned).collect() == []
 
 
@@ -103,9 +102,8 @@ def test_templates_carry_labels_over_to_unseen_urls(spark):
 
 
 def test_numbers_and_identifiers_form_branches_of_their_own(spark):
-    rows = [
-        (f"http://a.test/page-{n}", True) for n in range(20)
-    ] + [(f"http://a.test/{n:09}e", False) for n in range(20)]
+    rows = [(f"http://a.test/page-{n}", True) for n in range(20)]
+    rows += [(f"http://a.test/{n:09}e", False) for n in range(20)]
     new = ["http://a.test/page-777", "http://a.test/123e4567-e89b-12d3-a456-426614174000"]
     result = judge_urls(urls(spark, new), [], learned(spark, rows))
     assert_rows(result.select("template", "verdict"), [("/page-{n}", "block"), ("/{id}", "allow")])
@@ -119,9 +117,8 @@ def test_the_job_judges_every_page_without_python(spark, small_data):
         fitting = [
             r for r in URL_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)
         ]
-        rule, row = max(
-            fitting, key=lambda rule: len(rule.name), default=None
-        ), judged.pop(page.page_id)
+        rule = max(fitting, key=lambda rule: len(rule.name), default=None)
+        row = judged.pop(page.page_id)
         assert (row.host, row.path, row.rule) == (host, path, rule and rule.name)
         assert row.verdict == (
             rule.verdict if rule else "block" if (row.bad_share or 0) >= 0.7 else "allow"
