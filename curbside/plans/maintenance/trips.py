@@ -68,4 +68,5 @@ def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all delivered trip records into the trips table, and say what became of each row."""
     table = attach_table(spark, data_dir, "taxi_trips")
+    partition_by_day(spark, table)
     return merge_trip_files(Archive.open(spark, data_dir, "trips"), table)

@@ -133,9 +133,8 @@ def test_one_day_of_a_compacted_table_reads_little_else(spark, medium_data):
     compacted = partition_by_day(spark, table)
     assert 0 < expected <= rows_scanned(trips_of_days(compacted, day, day)) < compacted.count() / 20
     tables.append_to_table(spark.createDataFrame([trip(-1)], TRIPS), table)
-    assert run_days(
-        tables.read_table(spark, table), f"{table}_daily", day
-    ).first().trips == expected + 1
+    daily = run_days(tables.read_table(spark, table), f"{table}_daily", day)
+    assert daily.first().trips == expected + 1
 
 
 def test_a_crowded_day_gets_several_files(spark, table, monkeypatch):

@@ -110,3 +110,9 @@ def test_communities_keep_more_trips_inside_than_boroughs(spark, data, request):
 @pytest.mark.parametrize("job", [zone_flow_rank, zone_travel_times, zone_communities])
 def test_no_zones_give_no_rows(spark, empty_data, job):
     assert job(spark, empty_data).isEmpty()
+
+
+def test_graph_jobs_leave_the_session_s_settings_alone(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "set", None)
+    for job in (zone_flow_rank, zone_travel_times, zone_communities):
+        assert not job(spark, awkward_data).isEmpty()
