@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from curbside.llm.columns import other_columns
 from curbside.llm.decontamination.item_index import ItemIndex
-from curbside.llm.tasks import lookup_table, over_texts
+from curbside.llm.tasks import LARGE_SLICE_BYTES, lookup_table, over_texts
 from curbside.scratch import Scratch
 from curbside.storage import unique_name
 
@@ -115,4 +115,4 @@ def _leaks_from(block: DataFrame, text: str, search: LeakSearch) -> tuple[Column
             [[(ids[item], *rest) for item, *rest in matches] for matches in found], leaks
         )
 
-    return over_texts(spark, search_for_items, text, leaks, 8 * 2**20), shared
+    return over_texts(spark, search_for_items, text, leaks, LARGE_SLICE_BYTES), shared

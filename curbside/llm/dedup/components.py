@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm.arrays import mix
-from curbside.llm.tasks import ship_package
+from curbside.llm.tasks import prepare_tasks
 from curbside.scratch import Scratch
 
 
@@ -25,7 +25,7 @@ def connected_components(
     links those roots in the next, smaller graph. Roots are drawn afresh each time, so the number
     of passes grows with the logarithm of the graph's size. Each pass is stored in ``scratch``.
     """
-    ship_package(links.sparkSession)
+    prepare_tasks(links.sparkSession)
     labels = links.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
     for turn in itertools.count():
         shares = math.ceil(links.count() / links_per_task)

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from curbside.llm.arrays import bounds_of, pack, ranges, run_hashes, segment_sums
 from curbside.llm.columns import other_columns
 from curbside.llm.dedup import census
-from curbside.llm.tasks import group_count, ship_package
+from curbside.llm.tasks import group_count, prepare_tasks
 from curbside.llm.words import Words
 
 # Perfect difference sets, by their period.
@@ -90,7 +90,7 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("a window needs at least one word")
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_tasks(spark)
     scheme = AnchorScheme(window)
     documents = documents.select(*other_columns(documents, "n_words", "n_removed"))
     blocks = group_count(spark, documents.agg(F.sum(F.octet_length(text))).first()[0], block_bytes)

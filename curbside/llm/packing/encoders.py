@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import os
-from functools import lru_cache
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
-from curbside.llm.arrays import pack, segment_sums
+from curbside.llm.arrays import bounds_of, pack, ranges, segment_sums, unpack
 from curbside.llm.words import Words
 
 TOKEN_ID = np.dtype("<u4")
 
 _WORDS_PER_CALL = 128
-_REMEMBERED_BYTES = 48 * 2**20
+_REMEMBERED_LETTERS = 12 * 2**20
+_IDLE_SECONDS = 5
+
+_handed_on: dict[str, tuple[TextEncoder, threading.Timer]] = {}
 
 
 class TextEncoder:
@@ -49,40 +54,84 @@ class WordEncoder(TextEncoder):
         # No word holds a space, so in this copy of the tokenizer its id can mark where one ends.
         self._tokenizer.add_tokens([AddedToken(" ", normalized=False)])
         self._space = self._tokenizer.token_to_id(" ")
-        self._remembered = pa.array([], pa.binary()), pa.array([], pa.large_list(pa.uint32()))
+        self._words = _Shelf(np.uint8)
+        self._word_ids = _Shelf(np.min_scalar_type(self._tokenizer.get_vocab_size()))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.between_spaces(_with_fewer_spellings(texts))
         distinct, places = words.distinct()
-        known_words, known_ids = self._remembered
-        met = pc.index_in(known_words, distinct).fill_null(-1).to_numpy()
+        met = pc.index_in(self._words.as_binary(), distinct).fill_null(-1).to_numpy()
         entries = np.full(len(distinct), -1)
         entries[met[met >= 0]] = np.flatnonzero(met >= 0)
 
-        new = entries < 0
-        entries[new] = len(known_words) + np.arange(new.sum())
-        known_words = pa.concat_arrays([known_words, distinct.filter(new)])
-        known_ids = pa.concat_arrays([known_ids, self._encode_each(distinct.filter(new))])
-        if known_words.nbytes + known_ids.nbytes < _REMEMBERED_BYTES:
-            self._remembered = known_words, known_ids
-        spelled = known_ids.take(entries[places])
-        counts = segment_sums(spelled.value_lengths().to_numpy(), words.bounds)
-        return spelled.flatten().to_numpy(), counts
-
-    def _encode_each(self, words: pa.Array) -> pa.Array:
+        new, known = entries < 0, self._words.count
+        entries[new] = known + np.arange(new.sum())
+        self._words.extend(*unpack(distinct.filter(new), np.uint8))
+        self._word_ids.extend(*self._encode_each(distinct.filter(new)))
+        own_ids, own_sizes = self._word_ids.take(entries)
+        if self._words.size > _REMEMBERED_LETTERS:
+            self._words.count = self._word_ids.count = known
+
+        sizes = own_sizes[places]
+        ids = own_ids[ranges(bounds_of(own_sizes)[places], sizes)]
+        return ids.astype(TOKEN_ID), segment_sums(sizes, words.bounds, np.int64)
+
+    def _encode_each(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         calls = pa.array([*range(0, len(words), _WORDS_PER_CALL), len(words)], pa.int32())
         lines = pc.binary_join(pa.ListArray.from_arrays(calls, words.view(pa.string())), " ")
         encoded = [self._ids(f"{line} ") for line in lines.to_pylist()]
         ids = np.concatenate([np.zeros(0, TOKEN_ID), *encoded])
         spaces = np.flatnonzero(ids == self._space)
-        bounds = np.append(0, spaces - np.arange(len(spaces)))
-        return pa.LargeListArray.from_arrays(bounds, np.delete(ids, spaces))
+        return np.delete(ids, spaces), np.append(0, spaces - np.arange(len(spaces)))
+
+
+class _Shelf:
+    """``count`` segments in arrays with room to spare, so adding some seldom copies the rest."""
+
+    def __init__(self, dtype: np.dtype):
+        self._values, self._bounds, self.count = np.zeros(0, dtype), np.zeros(1, np.int32), 0
+
+    @property
+    def size(self) -> int:
+        return int(self._bounds[self.count])
 
+    def extend(self, values: np.ndarray, bounds: np.ndarray) -> None:
+        self._values = _written(self._values, self.size, values)
+        self._bounds = _written(self._bounds, self.count, self.size + bounds)
+        self.count += len(bounds) - 1
 
-@lru_cache(maxsize=1)
-def encoder_for(job: str, kind: type[TextEncoder], definition: str) -> TextEncoder:
-    """One encoder for all of a job's tasks that this process runs, so they share what it learns."""
-    return kind(definition)
+    def take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """These segments end to end, and their sizes."""
+        sizes = self._bounds[numbers + 1] - self._bounds[numbers]
+        return self._values[ranges(self._bounds[numbers], sizes)], sizes
+
+    def as_binary(self) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._values)]
+        return pa.Array.from_buffers(pa.binary(), self.count, buffers)
+
+
+def _written(array: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    if start + len(values) > len(array):
+        array, old = np.empty(2 * (start + len(values)), array.dtype), array
+        array[:start] = old[:start]
+    array[start : start + len(values)] = values
+    return array
+
+
+@contextmanager
+def job_encoder(job: str, kind: type[TextEncoder], definition: str) -> Iterator[TextEncoder]:
+    """An encoder that a task hands on to the job's next one in this process, with what it learned.
+
+    If none comes soon, its memory is given back.
+    """
+    encoder, expiry = _handed_on.pop(job, (None, None))
+    if expiry:
+        expiry.cancel()
+    yield (encoder := encoder or kind(definition))
+    expiry = threading.Timer(_IDLE_SECONDS, _handed_on.pop, (job, None))
+    expiry.daemon, _handed_on[job] = True, (encoder, expiry)
+    expiry.start()
+    pa.default_memory_pool().release_unused()
 
 
 def _with_fewer_spellings(texts: pa.Array) -> pa.Array:

@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbside.llm.arrays import bounds_of, owners_of, pack, ranges
-from curbside.llm.packing.encoders import TextEncoder, WordEncoder, encoder_for
-from curbside.llm.tasks import ship_package, slice_bounds
+from curbside.llm.packing.encoders import TextEncoder, WordEncoder, job_encoder
+from curbside.llm.tasks import LARGE_SLICE_BYTES, prepare_tasks, slice_bounds
 from curbside.storage import unique_name
 
-_SLICE_BYTES = 6 * 2**20
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -49,18 +47,18 @@ def cut_into_pieces(
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_tasks(spark)
     definition = spark.sparkContext.broadcast(Path(vocabulary.path).read_text(encoding="utf-8"))
     texts = documents.select(F.col(doc_id).alias("id"), F.make_valid_utf8(text).alias("text"))
     job, kind = unique_name("tokenise"), WordEncoder if vocabulary.by_word else TextEncoder
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder_for(job, kind, definition.value)
-        for batch in batches:
-            for rows in slice_bounds(batch["text"], _SLICE_BYTES):
-                ids, counts = encode(batch["text"][rows])
-                ids = np.insert(ids, np.cumsum(counts), vocabulary.end_id)
-                yield _pieces(batch["id"][rows], ids, counts + 1, capacity)
+        with job_encoder(job, kind, definition.value) as encode:
+            for batch in batches:
+                for rows in slice_bounds(batch["text"], LARGE_SLICE_BYTES):
+                    ids, counts = encode(batch["text"][rows])
+                    ids = np.insert(ids, np.cumsum(counts), vocabulary.end_id)
+                    yield _pieces(batch["id"][rows], ids, counts + 1, capacity)
 
     figures = StructType.fromDDL("piece int, start long, length long, ids binary")
     pieces = texts.mapInArrow(tokenise, StructType([texts.schema["id"], *figures]).toNullable())

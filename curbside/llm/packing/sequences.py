@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from curbside.llm.arrays import bounds_of
 from curbside.llm.columns import other_columns
 from curbside.llm.packing.plan import Run, plan_sequences
-from curbside.llm.tasks import ship_package
+from curbside.llm.tasks import prepare_tasks
 from curbside.operators.numbering import number_rows
 from curbside.scratch import stored
 
@@ -37,7 +37,7 @@ def pack_pieces(
     named like the results are replaced.
     """
     spark = pieces.sparkSession
-    ship_package(spark)
+    prepare_tasks(spark)
     whole = F.struct(*other_columns(pieces, *_PLACE.names)).alias("piece")
     rows = stored(
         pieces.select(whole, F.col(length).alias("length"), F.xxhash64(*order_by).alias("turn"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from curbside.broadcasting import broadcast_budget
 from curbside.llm.arrays import bounds_of, ranges, segment_sums
 from curbside.llm.columns import with_fields
-from curbside.llm.tasks import SLICE_BYTES, over_texts, ship_package, slice_bounds
+from curbside.llm.tasks import SLICE_BYTES, over_texts, prepare_tasks, slice_bounds
 from curbside.llm.words import Words
 
 UNDETERMINED = "und"
@@ -57,7 +57,7 @@ def learn_languages(
     half a megabyte, and more labels than a broadcast can hold are refused.
     """
     spark = labelled.sparkSession
-    ship_package(spark)
+    prepare_tasks(spark)
     examples = labelled.select(
         F.make_valid_utf8(text).alias("text"), F.col(label).cast("string").alias("label")
     ).dropna()

@@ -21,7 +21,7 @@ from curbside.llm.arrays import bounds_of, segment_sums
 from curbside.llm.columns import other_columns
 from curbside.llm.scoring.bit_contexts import joints_of
 from curbside.llm.scoring.context_model import ContextModel, learn_context_model
-from curbside.llm.tasks import over_texts, ship_package, slice_bounds
+from curbside.llm.tasks import over_texts, prepare_tasks, slice_bounds
 from curbside.llm.words import Words
 from curbside.scratch import stored
 
@@ -64,7 +64,7 @@ def learn_language_model(
     each further bit nearly doubles that. ``mixer_bytes`` bounds the sample from which the mixing
     weights are fitted; all counts cover the whole corpus.
     """
-    ship_package(corpus.sparkSession)
+    prepare_tasks(corpus.sparkSession)
     texts = corpus.select(F.make_valid_utf8(text).alias("text"))
     tallies = texts.mapInArrow(_tally_units, "word binary, joint long, n long")
     units = stored(tallies.groupBy("word", "joint").agg(F.sum("n").alias("n")))

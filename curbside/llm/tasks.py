@@ -24,14 +24,29 @@ from curbside.scratch import Scratch
 from curbside.storage import locate, unique_name
 
 SLICE_BYTES = 2**20
+# For code whose every call has a fixed cost, or that gains by meeting a word several times.
+LARGE_SLICE_BYTES = 5 * 2**20
+
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ready a session for running this package's code on its executors.
+
+    Unless the session has its own limit for Arrow batches, it gets one of 4 MB. At Spark's 64 MB,
+    the copies of a batch of texts take hundreds of megabytes outside an executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    if spark.sparkContext not in _supplied:
+        _send_package(spark)
+        _supplied.add(spark.sparkContext)
+
+
+def _send_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, through the cluster's shared folder."""
-    if spark.sparkContext in _supplied:
-        return
     package = Path(curbside.__file__).parent
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w") as files:
@@ -45,7 +60,6 @@ def ship_package(spark: SparkSession) -> None:
     finally:
         stream.close()
     spark.sparkContext.addPyFile(path)
-    _supplied.add(spark.sparkContext)
 
 
 def slice_bounds(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slice]:
@@ -70,7 +84,7 @@ def over_texts(
     Bytes that aren't UTF-8 reach it as U+FFFD. It is marked non-deterministic only so that the
     optimiser never copies the call into a filter and runs it twice.
     """
-    ship_package(spark)
+    prepare_tasks(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
         parts = [function(texts[rows]).cast(result) for rows in slice_bounds(texts, slice_bytes)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from curbside.llm.tasks import group_count, ship_package
+from curbside.llm.tasks import group_count, prepare_tasks
 from curbside.llm.warc.records import RESPONSE, REVISIT, DamagedRecord, bare_id, decode_page
 from curbside.llm.warc.writing import open_folder
 from curbside.operators.running import up_to_here
@@ -78,7 +78,7 @@ def read_records(
     that is damaged or isn't the indexed one fails the job.
     """
     spark = selected.sparkSession
-    ship_package(spark)
+    prepare_tasks(spark)
     files = f"{qualified(spark, folder)}/warc"
 
     def fetch_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from curbside.broadcasting import broadcast_if_small
 from curbside.llm.columns import let
-from curbside.llm.tasks import ship_package, slice_bounds
+from curbside.llm.tasks import prepare_tasks, slice_bounds
 from curbside.llm.warc.records import RESPONSE, REVISIT, encode_info, encode_page, payload_digest
 from curbside.storage import exists, make_folder, qualified
 
@@ -68,7 +68,7 @@ def write_archive(
     and an empty table gives an empty index. Both Spark and Arrow must be able to reach ``folder``.
     """
     spark = pages.sparkSession
-    ship_package(spark)
+    prepare_tasks(spark)
     folder = qualified(spark, folder)
     if exists(spark, f"{folder}/index"):
         raise FileExistsError(f"{folder} holds an archive already")
