@@ -56,12 +56,10 @@ def word_events(words: pa.Array) -> tuple[ByteEvents, np.ndarray]:
 
 def joints_of(words: Words) -> np.ndarray:
     """The joints of all texts, one more each than it has words, as whole numbers."""
-    tails = np.zeros(len(words), np.int64)
-    for back in range(_JOINT_BYTES):
-        places = words.ends - 1 - back
-        tails |= (
-            words.data.take(places, mode="clip") * (places >= words.starts)
-        ).astype(np.int64) << 8 * back
+    padded = np.append(np.zeros(_JOINT_BYTES, np.uint8), words.data)
+    preceding = np.ndarray(len(words.data), f">u{_JOINT_BYTES}", padded, strides=(1,))
+    own_bytes = np.minimum(words.ends - words.starts, _JOINT_BYTES)
+    tails = preceding[words.ends].astype(np.int64) & ((1 << 8 * own_bytes) - 1)
     before = np.insert(tails, words.bounds[:-1], _LINE_FEED)
     return before << 8 | np.insert(words.data[words.starts], words.bounds[1:], _LINE_FEED)
 
@@ -85,25 +83,27 @@ class SlotLayout:
     def slot_count(self) -> int:
         return sum(1 << width for width in self._widths)
 
-    def cells(self, events: ByteEvents) -> np.ndarray:
-        """``16 * slot + nibble`` by predictor, nibble and event."""
+    def slots(self, events: ByteEvents) -> np.ndarray:
+        """The slots by predictor, nibble and event."""
         contexts = [events.recent & np.uint64((1 << 8 * order) - 1) for order in ORDERS]
-        high, low = events.symbols >> 4, events.symbols & 15
-        after_high = (high + np.uint64(1)) * GOLDEN
-        cells, first_slot = np.empty((PREDICTORS, 2, len(high)), np.int64), 0
-        for own, context, width in zip(cells, [*contexts, events.prefixes], self._widths):
-            hashed = mix(context)
-            for half, key, nibble in zip(
-                own, (hashed, (hashed ^ after_high) * GOLDEN), (high, low)
-            ):
-                half[:] = ((key >> np.uint64(64 - width)).view(np.int64) + first_slot) << 4 | nibble
-            first_slot += 1 << width
-        return cells
-
-
-# A nibble's decisions form a tree. Its root is node 1, and node n has the children 2n and 2n + 1.
-PATH_NODES = (16 + np.arange(16)[:, None]) >> np.arange(4, 0, -1)
-PATH_BITS = (np.arange(16)[:, None] >> np.arange(3, -1, -1)) & 1
+        hashed = mix(np.stack([*contexts, events.prefixes]))
+        after_high = (hashed ^ ((events.symbols >> 4) + np.uint64(1)) * GOLDEN) * GOLDEN
+        widths = np.array(self._widths)[:, None, None]
+        slots = np.stack([hashed, after_high], axis=1) >> (64 - widths).astype(np.uint64)
+        return slots.view(np.int64) + (np.cumsum(1 << widths, axis=0) - (1 << widths))
+
+
+def nibbles_of(symbols: np.ndarray) -> np.ndarray:
+    return np.stack([symbols >> 4, symbols & 15])
+
+
+def decisions_of(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The node and the bit of each decision, by its place in the nibble, nibble and byte.
+
+    A nibble's decisions form a tree. Its root is node 1, and node n has the children 2n and 2n + 1.
+    """
+    children = (nibbles_of(symbols) | 16) >> np.arange(3, -1, -1, dtype=np.int16)[:, None, None]
+    return children >> 1, children & 1
 
 
 def branch_counts(slots: np.ndarray) -> np.ndarray:

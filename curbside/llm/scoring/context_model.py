@@ -10,15 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.llm.arrays import bounds_of, pack, segment_sums, unpack
+from curbside.llm.arrays import pack, segment_sums, unpack
 from curbside.llm.scoring.bit_contexts import (
-    PATH_BITS,
-    PATH_NODES,
     ByteEvents,
     SlotLayout,
     branch_counts,
+    decisions_of,
     joint_events,
     joints_of,
+    nibbles_of,
     word_events,
 )
 from curbside.llm.scoring.mixer import Decisions, Mixer, opinions_from
@@ -36,8 +36,8 @@ class ContextModel:
     """Hashed-context bit predictors with their mixer. Its size is fixed by its layout."""
 
     layout: SlotLayout
-    paths: np.ndarray
-    """Per cell, the four opinions on the way to that nibble, packed into 64 bits."""
+    opinions: np.ndarray
+    """The opinion at ``16 * slot + node``."""
     mixer: Mixer
 
     def byte_costs(self, events: ByteEvents) -> np.ndarray:
@@ -45,24 +45,26 @@ class ContextModel:
         costs = np.empty(len(events.symbols))
         for first in range(0, len(costs), _BYTES_AT_ONCE):
             rows = slice(first, first + _BYTES_AT_ONCE)
-            opinions = self.paths.take(self.layout.cells(events.take(rows))).view(np.int16)
-            high, low = self.mixer.cost(
-                Decisions.of_bytes(events.symbols[rows], opinions)
-            ).reshape(2, -1)
-            costs[rows] = sum((high + low).reshape(-1, 4).T)
+            some = events.take(rows)
+            nodes, bits = decisions_of(some.symbols)
+            opinions = self.opinions.take((self.layout.slots(some) << 4)[:, None] + nodes)
+            spent = self.mixer.cost(Decisions.of_bytes(nodes, bits, opinions))
+            costs[rows] = sum(spent.reshape(8, -1))
         return costs
 
-    def text_costs(self, words: Words, distinct: pa.Array, places: np.ndarray) -> np.ndarray:
-        """The bits spent on each text, given its words and their :meth:`Words.distinct`."""
-        word_costs = np.empty(len(distinct))
-        for rows in slice_bounds(distinct, 2**16):
-            events, bounds = word_events(distinct[rows])
-            word_costs[rows] = segment_sums(self.byte_costs(events), bounds)
+    def word_costs(self, words: pa.Array) -> np.ndarray:
+        """The bits spent on each word after its first byte, the space that ends it included."""
+        costs = np.empty(len(words))
+        for rows in slice_bounds(words, 2**16):
+            events, bounds = word_events(words[rows])
+            costs[rows] = segment_sums(self.byte_costs(events), bounds)
+        return costs
+
+    def joint_costs(self, words: Words) -> np.ndarray:
+        """The bits spent on each of :func:`joints_of`."""
         joints = pa.array(joints_of(words)).dictionary_encode()
-        joint_costs = self.byte_costs(joint_events(joints.dictionary.to_numpy()))
-        return segment_sums(word_costs[places], words.bounds) + segment_sums(
-            joint_costs[joints.indices.to_numpy()], bounds_of(words.counts + 1)
-        )
+        costs = self.byte_costs(joint_events(joints.dictionary.to_numpy()))
+        return costs[joints.indices.to_numpy()]
 
 
 def learn_context_model(
@@ -78,12 +80,9 @@ def learn_context_model(
     mixer = _learn_mixer(
         _sample(units, mixer_bytes / max(coded_bytes, mixer_bytes)), counts, layout
     )
-    # The counts are no longer needed, so the opinions take their place in memory.
-    paths = counts.view(np.int16).reshape(-1, 16, 4)
-    for first in range(0, len(counts), 1 << _LEAST_TABLE_BITS):
-        rows = slice(first, first + (1 << _LEAST_TABLE_BITS))
-        paths[rows] = opinions_from(branch_counts(counts[rows]))[:, PATH_NODES]
-    return ContextModel(layout, counts.ravel(), mixer)
+    pages = counts.reshape(-1, 1 << _LEAST_TABLE_BITS, 16)
+    opinions = np.ravel([opinions_from(branch_counts(page)) for page in pages])
+    return ContextModel(layout, opinions, mixer)
 
 
 def _events_of(units: pa.RecordBatch | pa.Table) -> tuple[ByteEvents, np.ndarray]:
@@ -104,8 +103,9 @@ def _count_cells(units: DataFrame, layout: SlotLayout) -> np.ndarray:
         for batch in batches:
             for rows in slice_bounds(batch["word"], 2**16):
                 events, counts = _events_of(batch[rows])
-                for cells in layout.cells(events).reshape(-1, len(counts)):
-                    np.add.at(table, cells, counts)
+                cells = layout.slots(events) << 4 | nibbles_of(events.symbols)
+                for own in cells.reshape(-1, len(counts)):
+                    np.add.at(table, own, counts)
         for number, page in enumerate(table.reshape(-1, _CELLS_PER_PAGE)):
             if page.any():
                 yield _sparse_page(number, page)
@@ -121,10 +121,8 @@ def _count_cells(units: DataFrame, layout: SlotLayout) -> np.ndarray:
     schema = "page long, cells binary, counts binary"
     pages = units.mapInArrow(count_cells, schema).groupBy("page").applyInArrow(add_pages, schema)
     table = np.zeros((size // _CELLS_PER_PAGE, _CELLS_PER_PAGE), np.int64)
-    for page in pages.collect():
-        table[
-            page.page, np.frombuffer(page.cells, np.uint16)
-        ] = np.frombuffer(page.counts, np.int64)
+    for number, cells, counts in pages.collect():
+        table[number, np.frombuffer(cells, np.uint16)] = np.frombuffer(counts, np.int64)
     return table.reshape(-1, 16)
 
 
@@ -151,9 +149,9 @@ def _learn_mixer(stream: ByteEvents, counts: np.ndarray, layout: SlotLayout) ->
     mixer = Mixer()
     for first in range(0, len(stream.symbols), _BYTES_PER_STEP):
         events = stream.take(slice(first, first + _BYTES_PER_STEP))
-        slots, nibbles = np.divmod(layout.cells(events).ravel(), 16)
-        branches = branch_counts(counts.take(slots, axis=0)).reshape(-1, 2)
-        on_path = branches.take(16 * np.arange(len(slots))[:, None] + PATH_NODES[nibbles], axis=0)
-        itself = np.eye(2, dtype=np.int64)[PATH_BITS].take(nibbles, axis=0)
-        mixer.learn(Decisions.of_bytes(events.symbols, opinions_from(on_path - itself)))
+        (nodes, bits), slots = decisions_of(events.symbols), layout.slots(events)
+        branches = branch_counts(counts.take(slots.ravel(), axis=0)).reshape(-1, 2)
+        on_path = branches.take(16 * np.arange(slots.size).reshape(slots.shape)[:, None] + nodes, 0)
+        itself = np.stack([1 - bits, bits], axis=-1)
+        mixer.learn(Decisions.of_bytes(nodes, bits, opinions_from(on_path - itself)))
     return mixer

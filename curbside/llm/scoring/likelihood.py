@@ -2,7 +2,8 @@
 
 Texts are read with A to Z lower-cased, as words between ASCII white space and then an end token.
 Learning counts every word of the corpus into a table that stays on the cluster, and builds the
-context model from it. Scoring changes neither, so no score depends on how rows are partitioned.
+context model from it. While a text is coded, the predictions go on adapting to its own words so
+far. Every text starts from the same model, so no score depends on how rows are partitioned.
 """
 
 from __future__ import annotations
@@ -17,17 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.llm.arrays import bounds_of, segment_sums
+from curbside.llm.arrays import bounds_of, ranges, run_bounds, segment_sums
 from curbside.llm.columns import other_columns
 from curbside.llm.scoring.bit_contexts import joints_of
 from curbside.llm.scoring.context_model import ContextModel, learn_context_model
-from curbside.llm.tasks import over_texts, prepare_tasks, slice_bounds
+from curbside.llm.tasks import LARGE_SLICE_BYTES, over_texts, prepare_tasks, slice_bounds
 from curbside.llm.words import Words
 from curbside.scratch import stored
 
 SMOOTHING = 0.1
 
-_SLICE_BYTES = 6 * 2**20
 _TALLY_BYTES = 24 * 2**20
 _WORD_OVERHEAD_BYTES = 16
 
@@ -60,7 +60,7 @@ def learn_language_model(
 ) -> LanguageModel:
     """Learn from all rows. A null text counts as an empty one, and repeated rows count each time.
 
-    ``most_table_bits`` bounds the context model, which is broadcast: 18 gives 88 MB at most, and
+    ``most_table_bits`` bounds the context model, which is broadcast: 18 gives 22 MB, and
     each further bit nearly doubles that. ``mixer_bytes`` bounds the sample from which the mixing
     weights are fitted; all counts cover the whole corpus.
     """
@@ -84,28 +84,40 @@ def learn_language_model(
 
 
 def score_texts(
-    documents: DataFrame, model: LanguageModel, text: str = "text", common_bytes: int = 16 * 2**20
+    documents: DataFrame,
+    model: LanguageModel,
+    text: str = "text",
+    prior_words: float = 1000.0,
+    common_bytes: int = 16 * 2**20,
 ) -> DataFrame:
     """Replace each whole text by its scores.
 
     ``score`` is the context model's log10 probability of the text, and ``bits_per_byte`` the same
     as a coding rate. ``base_score`` is the log10 probability under add-0.1 unigrams, ``n_tokens``
     counts the words and the end, ``n_known`` those seen in training, and ``train_tokens`` all seen.
+    The model weighs as much as ``prior_words`` of the text's own words; raise that to adapt less.
 
-    The commonest words, ``common_bytes`` of them at most, are broadcast with their counts. Only
-    the others are joined with the word table, so no frequent word is ever a shuffle key.
+    The commonest words, ``common_bytes`` of them at most, are broadcast with their counts and
+    costs. Only the others are joined with the word table, so no frequent word is a shuffle key.
 
-    A null or empty text is the end token alone. A model of no texts gives 8 bits a byte and a
-    base score of 0. Repeated rows stay. Other columns pass through, and those named like the
+    A null or empty text is the end token alone. A model of no texts starts at 8 bits a byte and
+    has a base score of 0. Repeated rows stay. Other columns pass through, and those named like the
     results are replaced.
     """
     spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast((model.contexts, _common_words(model, common_bytes)))
+    contexts = spark.sparkContext.broadcast(model.contexts)
+
+    @F.arrow_udf("double")
+    def code_words(words: pa.Array) -> pa.Array:
+        return pa.array(contexts.value.word_costs(words))
+
+    priced = _common_words(model, common_bytes).withColumn("bits", code_words("word"))
+    common = spark.sparkContext.broadcast(priced.toArrow().combine_chunks())
 
     def code_texts(texts: pa.Array) -> pa.Array:
-        return _code(texts, *shared.value)
+        return _code(texts, contexts.value, common.value, prior_words)
 
-    coded = over_texts(spark, code_texts, text, _PARTIAL, _SLICE_BYTES)
+    coded = over_texts(spark, code_texts, text, _PARTIAL, LARGE_SLICE_BYTES)
     carried = other_columns(documents, text, *_RESULTS)
     aliases = [f"carried_{i}" for i in range(len(carried))]
     rows = documents.select(*carried, coded).toDF(*aliases, "coded")
@@ -142,6 +154,15 @@ def _words_of(texts: pa.Array) -> Words:
     return Words.between_spaces(pc.ascii_lower(texts))
 
 
+def _units_in(texts: pa.Array) -> pa.Table:
+    """A row for each distinct ``word``, and for each distinct ``joint``, with its count ``n``."""
+    words = _words_of(texts)
+    distinct, places = words.distinct()
+    joints, copies = np.unique(joints_of(words), return_counts=True)
+    both = [{"word": distinct, "n": np.bincount(places)}, {"joint": joints, "n": copies}]
+    return pa.concat_tables(map(pa.table, both), promote_options="default")
+
+
 def _tally_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count words and joints, merging the slices' counts until they fill a bounded buffer."""
     pending: list[pa.Table] = []
@@ -152,24 +173,15 @@ def _tally_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return tallies.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).to_batches(2**16)
 
     for batch in batches:
-        for rows in slice_bounds(batch["text"], _SLICE_BYTES):
-            words = _words_of(batch["text"][rows])
-            distinct, places = words.distinct()
-            joints, copies = np.unique(joints_of(words), return_counts=True)
-            no_joints, no_words = pa.nulls(
-                len(distinct), pa.int64()
-            ), pa.nulls(len(joints), pa.binary())
-            pending.append(
-                pa.table({"word": distinct, "joint": no_joints, "n": np.bincount(places)})
-            )
-            pending.append(pa.table({"word": no_words, "joint": joints, "n": copies}))
+        for rows in slice_bounds(batch["text"], LARGE_SLICE_BYTES):
+            pending.append(_units_in(batch["text"][rows]))
             if sum(table.nbytes for table in pending) > _TALLY_BYTES:
                 yield from merged()
     if pending:
         yield from merged()
 
 
-def _common_words(model: LanguageModel, most_bytes: int) -> pa.Table:
+def _common_words(model: LanguageModel, most_bytes: int) -> DataFrame:
     """The commonest words that fit, found from the bytes in each half doubling of the count."""
     level = F.floor(2 * F.log2("n"))
     sizes = model.word_counts.groupBy(level).agg(F.sum(F.length("word") + _WORD_OVERHEAD_BYTES))
@@ -179,24 +191,43 @@ def _common_words(model: LanguageModel, most_bytes: int) -> pa.Table:
         if most_bytes < 0:
             too_rare = each_level
             break
-    return model.word_counts.where(level > too_rare).toArrow().combine_chunks()
+    return model.word_counts.where(level > too_rare)
 
 
-def _code(texts: pa.Array, contexts: ContextModel, common: pa.Table) -> pa.Array:
+def _code(
+    texts: pa.Array, contexts: ContextModel, common: pa.Table, prior_words: float
+) -> pa.Array:
     words = _words_of(texts)
     distinct, places = words.distinct()
-    counts = common["n"].take(
-        pc.index_in(distinct, common["word"].combine_chunks())
-    ).fill_null(0).to_numpy()
-    logs = np.where(counts > 0, np.log10(counts + SMOOTHING), 0)
-    rare = (counts == 0)[places]
+    met = pc.index_in(common["word"], distinct).fill_null(-1).to_numpy()
+    known, is_common = common.filter(met >= 0), np.zeros(len(distinct), bool)
+    met, logs, bits = met[met >= 0], np.zeros(len(distinct)), np.empty(len(distinct))
+    is_common[met], logs[met] = True, np.log10(known["n"].to_numpy() + SMOOTHING)
+    bits[met] = known["bits"].to_numpy()
+    bits[~is_common] = contexts.word_costs(distinct.filter(~is_common))
+    rare = ~is_common[places]
     columns = [
         words.counts,
         segment_sums(words.ends - words.starts + 1, words.bounds) + 1,
-        contexts.text_costs(words, distinct, places),
+        _adapted_costs(words, places, bits[places], contexts.joint_costs(words), prior_words),
         segment_sums(logs[places], words.bounds),
         pa.ListArray.from_arrays(
             bounds_of(rare, np.int32)[words.bounds], distinct.take(places[rare])
         ),
     ]
     return pa.StructArray.from_arrays(columns, _PARTIAL.names)
+
+
+def _adapted_costs(
+    words: Words, ids: np.ndarray, word_bits: np.ndarray, joint_bits: np.ndarray, prior_words: float
+) -> np.ndarray:
+    """Each text's bits, with a token's probability moved towards its share of the text so far."""
+    kinds = words.owners * len(ids) + ids
+    order, earlier = np.argsort(kinds, kind="stable"), np.empty(len(ids))
+    earlier[order] = ranges(0, np.diff(run_bounds(kinds[order])))
+    earlier, bits = (np.insert(own, words.bounds[1:], 0) for own in (earlier, word_bits))
+    bits += joint_bits
+    again = np.flatnonzero(earlier)
+    bits[again] = -np.log2(np.exp2(-bits[again]) + earlier[again] / prior_words)
+    bits += np.log2(1 + ranges(0, words.counts + 1) / prior_words)
+    return segment_sums(bits, bounds_of(words.counts + 1))

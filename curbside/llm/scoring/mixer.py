@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from curbside.llm.scoring.bit_contexts import PATH_BITS, PATH_NODES, PREDICTORS
+from curbside.llm.scoring.bit_contexts import PREDICTORS
 
 # An opinion is 16 bits: the log-odds in steps of 1/256, then three bits of confidence.
 _STEPS_PER_NAT, _MOST_NATS = 256, 12
@@ -26,9 +26,6 @@ _GATED_PREDICTORS = 3
 _MAP_BUCKETS = 2 * _MOST_NATS + 1
 _WEIGHT_RATE, _MAP_RATE = 0.06, 0.03
 
-_NODES = np.stack([PATH_NODES, PATH_NODES + 16]).astype(np.int16)
-_SIGNS = (2 * PATH_BITS - 1).astype(np.float32)
-
 
 def opinions_from(branches: np.ndarray) -> np.ndarray:
     """The opinion for each count of zeros and ones, which lie along the last axis."""
@@ -46,11 +43,10 @@ class Decisions(NamedTuple):
     signs: np.ndarray
 
     @classmethod
-    def of_bytes(cls, symbols: np.ndarray, opinions: np.ndarray) -> Decisions:
-        """From opinions that are laid out by predictor, nibble, byte and bit."""
-        nibbles = np.stack([symbols >> 4, symbols & 15])
-        nodes = np.stack([half.take(nibble, axis=0) for half, nibble in zip(_NODES, nibbles)])
-        signs = _SIGNS.take(nibbles, axis=0)
+    def of_bytes(cls, nodes: np.ndarray, bits: np.ndarray, opinions: np.ndarray) -> Decisions:
+        """From ``decisions_of`` and each predictor's opinions. A low nibble's nodes start at 17."""
+        nodes = nodes + np.array([[0], [16]], np.int16)
+        signs = (2 * bits - 1).astype(np.float32)
         return cls(opinions.reshape(PREDICTORS, -1), nodes.ravel(), signs.ravel())
 
 

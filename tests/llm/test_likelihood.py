@@ -17,9 +17,8 @@ from curbside.llm.scoring.likelihood import LanguageModel, learn_language_model,
 from curbside.llm.scoring.mixer import Mixer
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, with_clashes, with_ids, words_of
 
-TRAINING = [
-    f"{prose(seed % 30, 150)} " + "The red fox saw a blue jay " * 5 for seed in range(60)
-] + ODD_TEXTS[:-1]
+TRAINING = [f"{prose(seed % 30, 150)} " + "The red fox saw a blue jay " * 5 for seed in range(60)]
+TRAINING += ODD_TEXTS[:-1]
 
 
 def assert_baseline(rows, texts, training):
@@ -28,9 +27,8 @@ def assert_baseline(rows, texts, training):
     for row, text in zip(rows, texts, strict=True):
         own = [counts[token] for token in [*words_of(text, lower=True), None]]
         score = sum(math.log10((c + 0.1) / (total + 0.1 * (len(counts) + 1))) for c in own)
-        assert (
-            row.n_tokens, row.n_known, row.train_tokens
-        ) == (len(own), sum(map(bool, own)), total)
+        assert (row.n_tokens, row.n_known) == (len(own), sum(map(bool, own)))
+        assert row.train_tokens == total
         assert row.base_score == pytest.approx(score, rel=1e-9, abs=1e-9)
         assert -math.inf < row.score < 0
 
@@ -65,12 +63,20 @@ def test_familiar_text_costs_less_than_reordered_new_or_foreign_text(spark, mode
 
 
 def test_learned_weights_beat_equal_ones_on_new_text(spark, model):
-    even = ContextModel(model.contexts.layout, model.contexts.paths, Mixer())
+    even = ContextModel(model.contexts.layout, model.contexts.opinions, Mixer())
     unlearned = LanguageModel(**{**vars(model), "contexts": even})
     text = documents(spark, [f"{prose(5, 150)} the red fox"])
     assert score_texts(text, model).first().score > score_texts(text, unlearned).first().score
 
 
+def test_a_text_s_own_words_get_cheaper_as_it_goes(spark, model):
+    texts = documents(spark, [prose(777, 50), f"{prose(777, 50)} {prose(777, 50)}"])
+    once, twice = (row.score for row in by_id(score_texts(texts, model)))
+    assert 1 < twice / once < 1.5
+    once, twice = (row.score for row in by_id(score_texts(texts, model, prior_words=math.inf)))
+    assert twice / once == pytest.approx(2, abs=0.05)
+
+
 def test_repeated_rows_score_alike_in_any_partition(spark, model):
     rows = [(1, TRAINING[0]), (1, TRAINING[0]), (None, TRAINING[0]), (2, "other")]
     corpus = with_clashes(with_ids(spark, rows), "score", "row", "bits", "a.b").repartition(3)
@@ -84,7 +90,8 @@ def test_empty_tables(spark, model):
     blank = score_texts(
         documents(spark, ["a b"]), learn_language_model(documents(spark, []))
     ).first()
-    assert (blank.n_known, blank.base_score, blank.bits_per_byte) == pytest.approx((0, 0, 8))
+    rate = (5 * 8 + math.log2(1.001 * 1.002)) / 5
+    assert (blank.n_known, blank.base_score, blank.bits_per_byte) == pytest.approx((0, 0, rate))
 
 
 def test_the_job_on_sample_data(spark, medium_data):
