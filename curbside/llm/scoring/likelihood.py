@@ -168,6 +168,7 @@ def _tally_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pending: list[pa.Table] = []
 
     def merged() -> list[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()
         tallies = pa.concat_tables(pending).group_by(["word", "joint"], use_threads=False)
         pending.clear()
         return tallies.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).to_batches(2**16)
@@ -179,6 +180,7 @@ def _tally_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield from merged()
     if pending:
         yield from merged()
+    pa.default_memory_pool().release_unused()
 
 
 def _common_words(model: LanguageModel, most_bytes: int) -> DataFrame:
@@ -222,12 +224,17 @@ def _adapted_costs(
     words: Words, ids: np.ndarray, word_bits: np.ndarray, joint_bits: np.ndarray, prior_words: float
 ) -> np.ndarray:
     """Each text's bits, with a token's probability moved towards its share of the text so far."""
-    kinds = words.owners * len(ids) + ids
-    order, earlier = np.argsort(kinds, kind="stable"), np.empty(len(ids))
-    earlier[order] = ranges(0, np.diff(run_bounds(kinds[order])))
+    earlier = _earlier_copies(words.owners * len(ids) + ids)
     earlier, bits = (np.insert(own, words.bounds[1:], 0) for own in (earlier, word_bits))
     bits += joint_bits
     again = np.flatnonzero(earlier)
     bits[again] = -np.log2(np.exp2(-bits[again]) + earlier[again] / prior_words)
     bits += np.log2(1 + ranges(0, words.counts + 1) / prior_words)
     return segment_sums(bits, bounds_of(words.counts + 1))
+
+
+def _earlier_copies(values: np.ndarray) -> np.ndarray:
+    """How many equal values come before each."""
+    order, earlier = np.argsort(values, kind="stable"), np.empty(len(values), np.int32)
+    earlier[order] = ranges(0, np.diff(run_bounds(values[order])))
+    return earlier

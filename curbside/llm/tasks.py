@@ -88,6 +88,8 @@ def over_texts(
 
     def apply(texts: pa.Array) -> pa.Array:
         parts = [function(texts[rows]).cast(result) for rows in slice_bounds(texts, slice_bytes)]
+        # Arrow's allocator would keep a hundred megabytes or so for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array(parts, result).combine_chunks()
 
     apply.__name__ = function.__name__
