@@ -1,15 +1,15 @@
 """Broadcasting the small side of a join, only after checking that it is small.
 
 Spark cannot tell in advance that an aggregate of a huge table is tiny, and would shuffle the huge
-side of a join with it. So such a side is counted first. One that turns out too large is left to
+side of a join with it. So such a side is measured first. One that turns out too large is left to
 the ordinary shuffle join, whose hot keys adaptive execution splits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from curbside.scratch import checkpointed
 from curbside.session import smallest_heap_bytes
@@ -40,7 +40,35 @@ def broadcast_if_few(rows: DataFrame, row_count: int | None) -> DataFrame:
     return F.broadcast(rows) if row_count is not None and fits_broadcast(rows, row_count) else rows
 
 
+def broadcast_if_fitting(rows: DataFrame) -> DataFrame:
+    """Measure rows that are cheap to read again, and mark them for broadcast if they fit."""
+    fits = measured_bytes(rows) <= broadcast_budget(rows.sparkSession)
+    return F.broadcast(rows) if fits else rows
+
+
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
-    """Compute a summary once, count it, and mark it for broadcast if it fits."""
-    summary = checkpointed(summary)
-    return broadcast_if_few(summary, summary.count())
+    """Compute a summary once, measure it, and mark it for broadcast if it fits."""
+    return broadcast_if_fitting(checkpointed(summary))
+
+
+def measured_bytes(rows: DataFrame) -> int:
+    """What a hash table of the rows would take, from the actual lengths of texts and lists."""
+    numbered = rows.toDF(*(f"column_{i}" for i in range(len(rows.columns))))
+    sizes = (_value_bytes(F.col(field.name), field.dataType) for field in numbered.schema)
+    return numbered.agg(F.sum(F.lit(sum(sizes, _ROW_BYTES)))).first()[0] or 0
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column | int:
+    if not isinstance(kind, _VARIABLE_TYPES):
+        return _FIXED_BYTES
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[part.name], part.dataType) for part in kind), _FIXED_BYTES)
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _value_bytes(F.map_entries(value), ArrayType(entry))
+    zero = F.lit(0).cast("long")
+    if isinstance(kind, ArrayType):
+        content = F.aggregate(value, zero, lambda n, one: n + _value_bytes(one, kind.elementType))
+    else:
+        content = F.octet_length(value)
+    return F.coalesce(content, zero) + _FIXED_BYTES
