@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.broadcasting import broadcast_if_few
+from curbside.broadcasting import broadcast_if_fitting
 from curbside.llm.arrays import mix, pack, segment_sums
 from curbside.llm.columns import other_columns
 from curbside.llm.dedup.bridging import bridging_pairs
@@ -79,7 +79,7 @@ def drop_near_copies(
 def _matching(documents: DataFrame, keys: DataFrame, doc_id: str, text: str, how: str) -> DataFrame:
     """Filter documents by stored ``id`` and ``text_hash``. Few of those spare a shuffle."""
     id_name, hash_name = unique_name("id"), unique_name("hash")
-    keys = broadcast_if_few(keys.select("id", "text_hash").toDF(id_name, hash_name), keys.count())
+    keys = broadcast_if_fitting(keys.select("id", "text_hash").toDF(id_name, hash_name))
     same = F.col(doc_id).eqNullSafe(F.col(id_name)) & (F.xxhash64(text) == F.col(hash_name))
     return documents.join(keys, same, how).select(*other_columns(documents))
 
@@ -109,7 +109,7 @@ def _group(documents: DataFrame, similarity: Similarity, doc_id: str, text: str)
         exact = labelled.where("component IS NULL AND copies > 1").select(*_SET, "leader")
         led = lasting.store(near.select(*_SET, "leader").union(exact))
     leader = F.coalesce("leader", rank)
-    return sketched.join(broadcast_if_few(led, led.count()), _SET, "left").select(
+    return sketched.join(broadcast_if_fitting(led), _SET, "left").select(
         "id",
         "text_hash",
         F.col("size").alias("n_shingles"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 import curbside
-from curbside.broadcasting import broadcast_if_few
+from curbside.broadcasting import broadcast_if_fitting
 from curbside.llm.arrays import bounds_of
 from curbside.scratch import Scratch
 from curbside.storage import locate, unique_name
@@ -104,8 +104,7 @@ def group_count(spark: SparkSession, amount: int | None, per_group: int) -> int:
 def lookup_table(summary: DataFrame, scratch: Scratch) -> DataFrame:
     """An aggregate made ready to be joined back to its rows.
 
-    It is stored and counted. If it is small it is broadcast, and otherwise adaptive execution can
+    It is stored and measured. If it is small it is broadcast, and otherwise adaptive execution can
     split the join's hot keys, which it cannot while the join sits on the aggregate's own shuffle.
     """
-    kept = scratch.store(summary)
-    return broadcast_if_few(kept, kept.count())
+    return broadcast_if_fitting(scratch.store(summary))
