@@ -8,7 +8,8 @@ and those are compared by 96-bit fingerprints. No repeated window can be missed.
 
 The texts are shuffled once, into blocks of bounded size, and all three passes read that shuffle.
 Copies are never paired with each other, so a passage in a third of all documents is no hot key.
-Rows are dealt by all their columns, so copies of a document spread out by their ids.
+Rows are dealt by all their columns, so copies of a document spread out by their ids. Rows that are
+equal in every column are numbered first, if there are enough of them to crowd a block.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from curbside.llm.arrays import bounds_of, pack, ranges, run_hashes, segment_sums
 from curbside.llm.columns import other_columns
 from curbside.llm.dedup import census
-from curbside.llm.tasks import group_count, prepare_tasks
+from curbside.llm.tasks import group_count, lookup_table, prepare_tasks
 from curbside.llm.words import Words
+from curbside.scratch import Scratch
 
 # Perfect difference sets, by their period.
 DIFFERENCE_COVERS = {
@@ -41,6 +43,11 @@ DIFFERENCE_COVERS = {
     91: (0, 1, 3, 9, 27, 49, 56, 61, 77, 81),
 }
 
+# What a block spends on a value besides its content, so that empty rows fill blocks too.
+_VALUE_BYTES = 8
+# Equal rows are a crowd when together they take more than this share of a block.
+_CROWD_SHARE = 1 / 8
+
 
 @dataclass(frozen=True)
 class AnchorScheme:
@@ -89,16 +96,12 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    spark = documents.sparkSession
-    prepare_tasks(spark)
+    prepare_tasks(documents.sparkSession)
     scheme = AnchorScheme(window)
     documents = documents.select(*other_columns(documents, "n_words", "n_removed"))
-    blocks = group_count(spark, documents.agg(F.sum(F.octet_length(text))).first()[0], block_bytes)
-
     names = ["text" if name == text else f"column_{i}" for i, name in enumerate(documents.columns)]
     renamed = documents.toDF(*names)
-    whole_row = F.xxhash64(*[F.col(name).cast("string") for name in names])
-    dealt = renamed.withColumn("block", F.pmod(whole_row, F.lit(blocks)).cast("int"))
+    dealt, blocks = _in_blocks(renamed, block_bytes)
     result = renamed.schema.toNullable().add("n_words", "long").add("n_removed", "long")
 
     def ask_about_anchors(key: tuple, rows: pa.Table) -> pa.Table:
@@ -123,6 +126,26 @@ def remove_repeated_passages(
     return cut.toDF(*documents.columns, "n_words", "n_removed")
 
 
+def _in_blocks(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The rows with a ``block`` that is the same in every attempt, and the number of blocks."""
+    spelled = [F.col(name).cast("string") for name in rows.columns]
+    size = sum(F.coalesce(F.octet_length(value), F.lit(0)) + _VALUE_BYTES for value in spelled)
+    keyed = rows.withColumn("key", F.xxhash64(*spelled))
+    kinds = keyed.groupBy("key").agg(F.count("*").alias("copies"), F.sum(size).alias("bytes"))
+    is_crowd = (F.col("copies") > 1) & (F.col("bytes") > _CROWD_SHARE * block_bytes)
+    total, crowds = kinds.agg(F.sum("bytes"), F.count_if(is_crowd)).first()
+    if crowds:
+        scratch = Scratch(rows.sparkSession, "crowds")
+        crowded = lookup_table(kinds.where(is_crowd).select("key"), scratch)
+        copies = keyed.join(crowded, "key", "left_semi")
+        numbered = scratch.store(copies.withColumn("key", F.monotonically_increasing_id()))
+        spread = numbered.withColumn("key", F.xxhash64("key"))
+        keyed = keyed.join(crowded, "key", "left_anti").unionByName(spread)
+    blocks = group_count(rows.sparkSession, total, block_bytes)
+    block = F.pmod("key", F.lit(blocks)).cast("int")
+    return keyed.select(*rows.columns, block.alias("block")), blocks
+
+
 def _in_order(block: pa.Table) -> tuple[pa.Table, Words]:
     """A block sorted by text, so that a place means the same word in every pass and attempt."""
     block = block.sort_by("text")

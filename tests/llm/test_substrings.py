@@ -7,10 +7,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbside.llm.corpus import read_documents
 from curbside.llm.dedup.substrings import DIFFERENCE_COVERS, remove_repeated_passages
 from curbside.llm.jobs import repeated_passage_removal
+from curbside.session import session_settings
 from tests.comparison import assert_rows
 from tests.llm.texts import (
     ODD_TEXTS,
@@ -72,6 +74,23 @@ def test_spacing_stays_and_repeated_rows_are_copies(spark):
     )
 
 
+@pytest.mark.parametrize("crowd", [prose(0, 40), "too short", None], ids=["long", "short", "null"])
+def test_a_third_of_all_rows_may_be_equal_without_crowding_a_task(spark, crowd):
+    rows = [(None, crowd)] * 1000 + [(n, prose(n, 45)) for n in range(2000)]
+    settings = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        cut = remove_repeated_passages(with_ids(spark, rows), 35, block_bytes=10_000)
+        result = cut.withColumn("task", F.spark_partition_id()).collect()
+    expected = zip((row[0] for row in rows), kept_words([row[1] for row in rows], 35))
+    assert Counter((row.doc_id, *words_of(row.text)) for row in result) == Counter(
+        (doc_id, *kept) for doc_id, kept in expected
+    )
+    assert max(Counter(row.task for row in result).values()) < len(rows) / 5
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
 
