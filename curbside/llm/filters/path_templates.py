@@ -1,9 +1,10 @@
 """A tree of path templates for each host, learned from labelled URLs.
 
 Numbers and identifiers in a path's segments become ``{n}`` and ``{id}``. Then the tree is grown
-one level at a time. A branch keeps its name only if its share of bad pages differs significantly
-from that of its siblings. All others are merged into one wildcard branch ``*``, subtrees included,
-so that ``/alice/spam`` and ``/bob/spam`` together can still show that ``/*/spam`` is bad.
+one level at a time. A branch stands out only if its share of bad pages differs significantly from
+that of a typical sibling. All others are merged into one wildcard branch ``*``, subtrees included,
+so that ``/alice/spam`` and ``/bob/spam`` together can still show that ``/*/spam`` is bad. Those
+that stand out alike are merged too, as ``{worse}`` or ``{better}``, and the rest keep their names.
 
 Every step is an aggregate or a join on counts. No host is ever gathered in one task.
 """
@@ -18,14 +19,15 @@ from pyspark.sql import functions as F
 from curbside.broadcasting import broadcast_if_small
 from curbside.scratch import stored
 
-WILDCARD = "*"
+WILDCARD, WORSE, BETTER = "*", "{worse}", "{better}"
 
 # UUIDs, and runs of eight or more hexadecimal digits that mix figures and letters.
 _IDENTIFIER = (
     r"(?i)\b(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
     r"|(?=[a-f]*+[0-9])(?=[0-9]*+[a-f])[0-9a-f]{8,}+)\b"
 )
-_BRANCH = ["host", "template", "segment"]
+_PARENT = ["host", "template"]
+_BRANCH = [*_PARENT, "segment"]
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,8 @@ class TreeSettings:
     """A branch with fewer labelled pages is always merged."""
     least_z: float = 3.0
     """By how many standard errors a branch must differ from its siblings to stay apart."""
+    least_difference: float = 0.1
+    """By how much its share must differ too; with enough labels, any difference is significant."""
     prior_pages: float = 5.0
     """A template is smoothed towards its host, and a host towards all, as if by this many pages."""
 
@@ -46,7 +50,7 @@ class PathTemplates:
 
     settings: TreeSettings
     named_branches: tuple[DataFrame, ...]
-    """Per level: the ``host``, the parent's ``template`` and the ``segment`` that stays apart."""
+    """Per level: ``host``, the parent's ``template``, a ``segment`` and its branch's ``label``."""
     templates: DataFrame
     """``host``, ``template``, its labelled ``pages`` and its smoothed ``template_share``."""
     hosts: DataFrame
@@ -112,31 +116,50 @@ def _at_root(rows: DataFrame, settings: TreeSettings) -> DataFrame:
 
 
 def _descend(rows: DataFrame, level: int, named: DataFrame) -> DataFrame:
-    """Extend each template by this level's segment if that is a named branch, else by ``*``."""
-    step = F.when(F.col("named"), F.col("segment")).when(F.isnotnull("segment"), WILDCARD)
+    """Extend each template by the label of this level's segment, or without one by ``*``."""
+    step = F.coalesce("label", F.when(F.isnotnull("segment"), WILDCARD))
     return (
         rows.withColumn("segment", F.get("segments", level))
         .join(named, _BRANCH, "left")
         .withColumn("template", F.concat_ws("/", "template", step))
-        .drop("segment", "named")
+        .drop("segment", "label")
     )
 
 
 def _distinctive(paths: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
-    """The branches that a two-proportion z-test tells from the rest of their parent."""
+    """The branches that stand out from their siblings, with one ``label`` for similar ones."""
     branches = _totals(
         paths.withColumn("segment", F.get("segments", level)).dropna(subset="segment"), *_BRANCH
     )
-    parents = _totals(branches, "host", "template").toDF("host", "template", "all_pages", "all_bad")
-    pooled, rest = F.expr("all_bad / all_pages"), F.expr("nullif(all_pages - pages, 0)")
-    difference = F.expr("bad / pages") - F.expr("all_bad - bad") / rest
-    error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("pages") + 1 / rest))
-    return (
-        branches.where(F.col("pages") >= settings.least_support)
-        .join(parents, ["host", "template"])
-        .where(F.abs(difference) > settings.least_z * error)
-        .select(*_BRANCH, F.lit(True).alias("named"))
+    outliers = (
+        _against_siblings(branches, _PARENT, settings)
+        .where(F.col("differs") & (F.col("pages") >= settings.least_support))
+        .withColumn("side", F.when(F.col("difference") > 0, WORSE).otherwise(BETTER))
     )
+    label = F.when(~F.col("differs"), F.col("side")).otherwise(F.col("segment")).alias("label")
+    return _against_siblings(outliers, [*_PARENT, "side"], settings).select(*_BRANCH, label)
+
+
+def _against_siblings(branches: DataFrame, family: list[str], settings: TreeSettings) -> DataFrame:
+    """Add the ``difference`` from the rest of the family, and if a z-test says that it ``differs``.
+
+    Both are null for a branch without siblings. Siblings have equal say once they have enough
+    pages, so that one huge branch cannot make all the others look unusual.
+    """
+    pages, share = F.col("pages"), F.col("bad") / F.col("pages")
+    say = F.least(pages, F.lit(max(settings.least_support, 1)))
+    own = {"say": say, "said_bad": say * share, "noise": say * say / pages}
+    totals = branches.groupBy(*family).agg(*(F.sum(part).alias(name) for name, part in own.items()))
+    rest = {name: F.col(name) - part for name, part in own.items()}
+    typical = F.try_divide(rest["said_bad"], rest["say"])
+    # As many pages as a plain sample would need to be as precise as that weighted mean.
+    worth = F.try_divide(rest["say"] ** 2, rest["noise"])
+    pooled = (F.col("bad") + typical * worth) / (pages + worth)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / pages + F.try_divide(F.lit(1), worth)))
+    gap = F.abs(share - typical)
+    differs = (gap > settings.least_z * error) & (gap >= settings.least_difference)
+    results = {"difference": share - typical, "differs": differs}
+    return branches.join(totals, family).withColumns(results).drop(*own)
 
 
 def _totals(rows: DataFrame, *keys: str) -> DataFrame:

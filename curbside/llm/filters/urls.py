@@ -9,13 +9,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbside.broadcasting import broadcast_if_fitting, broadcast_if_small
 from curbside.llm.columns import other_columns
 from curbside.llm.filters.path_templates import PathTemplates
+from curbside.scratch import stored
 
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _RESULTS = ("host", "path", "rule", "verdict", "template", "bad_share")
+_UNKNOWN_VERDICT = f"a rule's verdict must be {ALLOW} or {BLOCK}"
 
 
 class UrlRule(NamedTuple):
@@ -41,7 +44,7 @@ def host_and_path(url: Column | str) -> list[Column]:
 
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[UrlRule],
+    rules: Sequence[UrlRule] | DataFrame,
     templates: PathTemplates,
     block_from: float = 0.7,
     url: str = "url",
@@ -52,16 +55,21 @@ def judge_urls(
     ``rule`` is null, and the URL is blocked if its template's smoothed share of bad pages reaches
     ``block_from``. A host without labels has a null ``bad_share``, and is allowed.
 
+    A short list of rules is applied within each row. Give a long blocklist as a table of
+    ``verdict``, ``host`` and ``path``, which is joined; its rows with a null are ignored.
+
     A null URL, or one without ``://``, has an empty host and path. Paths of any length count
     whole. Repeated rows stay. Other columns pass through, and those named like the results are
     replaced.
     """
-    if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
-        raise ValueError(f"a rule's verdict must be {ALLOW} or {BLOCK}")
     rows = pages.select(
         F.struct(*other_columns(pages, *_RESULTS)).alias("page"), *host_and_path(url)
     )
-    rows = templates.match(rows).withColumn("rule", _longest_fitting(rules))
+    if isinstance(rules, DataFrame):
+        rows = rows.join(_longest_in_table(rows, rules), ["host", "path"], "left")
+    else:
+        rows = rows.withColumn("rule", _longest_fitting(rules))
+    rows = templates.match(rows)
     learned = F.when(F.col("bad_share") >= block_from, BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("rule.verdict", learned).alias("verdict")
     return rows.select(
@@ -70,6 +78,8 @@ def judge_urls(
 
 
 def _longest_fitting(rules: Sequence[UrlRule]) -> Column:
+    if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
+        raise ValueError(_UNKNOWN_VERDICT)
     host, path = F.col("host"), F.col("path")
     fitting = [
         F.when(
@@ -79,3 +89,30 @@ def _longest_fitting(rules: Sequence[UrlRule]) -> Column:
         for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule))
     ]
     return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
+
+
+def _longest_in_table(places: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each ``host`` and ``path`` that a rule fits, with the longest such ``rule``.
+
+    A place tries each of its domains with each length that the domain's rule paths have. Those are
+    equality joins, so a host's pages never meet all of its rules.
+    """
+    rules = stored(rules.selectExpr("verdict", "host AS domain", "path AS prefix").dropna())
+    depth, unknown = rules.agg(
+        F.max(F.size(F.split("domain", r"\."))), F.count_if(~F.col("verdict").isin(ALLOW, BLOCK))
+    ).first()
+    if unknown:
+        raise ValueError(_UNKNOWN_VERDICT)
+    lengths = rules.select("domain", F.length("prefix").alias("length")).distinct()
+    domains = F.array(*(F.substring_index("host", ".", -n - 1) for n in range(depth or 1)))
+    name = F.concat("domain", "prefix")
+    precedence = F.struct(-F.length(name), F.col("verdict") != BLOCK, "domain")
+    longest = F.min_by(F.struct(name.alias("name"), "verdict"), precedence)
+    return broadcast_if_small(
+        places.select("host", "path", F.explode(F.array_distinct(domains)).alias("domain"))
+        .join(broadcast_if_small(lengths), "domain")
+        .withColumn("prefix", F.left("path", "length"))
+        .join(broadcast_if_fitting(rules), ["domain", "prefix"])
+        .groupBy("host", "path")
+        .agg(longest.alias("rule"))
+    )

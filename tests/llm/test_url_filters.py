@@ -28,7 +28,17 @@ def unlearned(spark):
     return learned(spark, [])
 
 
-def test_hosts_paths_and_the_longest_rule(spark, unlearned):
+def rule_table(spark, rules):
+    return spark.createDataFrame(list(rules), "verdict string, host string, path string")
+
+
+@pytest.fixture(params=["list", "table"])
+def given(spark, request):
+    """Rules in either of the forms that they may have."""
+    return lambda rules: rule_table(spark, rules) if request.param == "table" else rules
+
+
+def test_hosts_paths_and_the_longest_rule(spark, unlearned, given):
     deep = "/a" * 30_000
     expected = [
         (
@@ -49,16 +59,33 @@ def test_hosts_paths_and_the_longest_rule(spark, unlearned):
         *[(url, "", "", None, "allow") for url in (None, None, "", "a.com/de/")],
     ]
     pages = with_clashes(urls(spark, [row[0] for row in expected]), "HOST", "segments", "page")
-    result = judge_urls(pages, URL_RULES, unlearned)
+    result = judge_urls(pages, given(URL_RULES), unlearned)
     assert_rows(result.select("url", "host", "path", "rule", "verdict"), expected)
     assert_rows(result.select("segments", "page", "bad_share").distinct(), [("mine", "mine", None)])
 
 
-def test_blocking_wins_a_tie_and_no_pages_give_no_rows(spark, unlearned):
+def test_blocking_wins_a_tie_and_no_pages_give_no_rows(spark, unlearned, given):
     rules = [UrlRule("allow", "a.test", "/"), UrlRule("block", "test", "/xy")]
     both = urls(spark, ["http://a.test/xyz"])
-    assert judge_urls(both, rules, unlearned).first().verdict == "block"
-    assert judge_urls(urls(spark, []), [], unlearned).collect() == []
+    assert judge_urls(both, given(rules), unlearned).first().verdict == "block"
+    assert judge_urls(urls(spark, []), given([]), unlearned).collect() == []
+    with pytest.raises(ValueError, match="verdict"):
+        judge_urls(both, given([UrlRule("maybe", "test")]), unlearned)
+
+
+def test_a_blocklist_of_any_length_may_have_repeats_and_nulls(spark, unlearned):
+    hosts = spark.range(100_000).selectExpr("'block'", "concat('h', id, '.test')", "'/'")
+    paths = spark.range(100_000).selectExpr("'block'", "'big.test'", "concat('/u/', id, '/')")
+    odd = [("allow", "h7.test", "/ok")] * 2 + [("block", None, "/"), (None, "test", "/")]
+    expected = [
+        ("http://www.h7.test/", "h7.test/", "block"),
+        *[("http://h7.test/okay", "h7.test/ok", "allow")] * 2,
+        ("http://big.test/u/99999/x", "big.test/u/99999/", "block"),
+        ("http://big.test/u/100000/x", None, "allow"),
+    ]
+    rules = rule_table(spark, odd).union(hosts).union(paths)
+    result = judge_urls(urls(spark, [row[0] for row in expected]), rules, unlearned)
+    assert_rows(result.select("url", "rule", "verdict"), expected)
 
 
 def test_templates_carry_labels_over_to_unseen_urls(spark):
@@ -101,6 +128,28 @@ def test_templates_carry_labels_over_to_unseen_urls(spark):
     assert_rows(result.select("url", "template", "verdict"), expected)
 
 
+def test_similar_branches_merge_whatever_their_sizes(spark):
+    def branch(url, pages, bad):
+        return [(url, n < bad) for n in range(pages)]
+
+    rows = branch("http://hot.test/spam", 5000, 5000) + branch("http://few.test/mixed", 400, 140)
+    rows += branch("http://big.test/a", 5000, 500) + branch("http://big.test/b", 5000, 750)
+    for name in prose(0, 200).split():
+        rows += branch(f"http://hot.test/{name}", 8, 0) + branch(f"http://few.test/{name}", 8, 0)
+    for name in prose(1, 12).split():
+        rows += branch(f"http://few.test/{name}", 6, 6)
+    expected = [
+        ("http://hot.test/spam", "/spam", "block"),
+        (f"http://hot.test/{prose(0, 1)}", "/*", "allow"),
+        ("http://hot.test/newcomer", "/*", "allow"),
+        ("http://big.test/b", "/*", "allow"),
+        (f"http://few.test/{prose(1, 1)}", "/{worse}", "block"),
+        ("http://few.test/mixed", "/mixed", "allow"),
+    ]
+    result = judge_urls(urls(spark, [row[0] for row in expected]), [], learned(spark, rows))
+    assert_rows(result.select("url", "template", "verdict"), expected)
+
+
 def test_numbers_and_identifiers_form_branches_of_their_own(spark):
     rows = [(f"http://a.test/page-{n}", True) for n in range(20)]
     rows += [(f"http://a.test/{n:09}e", False) for n in range(20)]
