@@ -8,6 +8,7 @@ document's set only if it raises the likelihood by more than a penalty.
 
 from __future__ import annotations
 
+import itertools
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -53,37 +54,41 @@ def learn_languages(
 ) -> LanguageProfiles:
     """Count the n-grams of all rows that have both a text and a label.
 
-    Each task sends one table of counts per language, however much text it read. A profile takes
+    The texts are read once, and each task sends one table of counts per language. A profile takes
     half a megabyte, and more labels than a broadcast can hold are refused.
     """
     spark = labelled.sparkSession
     prepare_tasks(spark)
     examples = labelled.select(
         F.make_valid_utf8(text).alias("text"), F.col(label).cast("string").alias("label")
-    ).dropna()
+    ).dropna(subset="label")
     most = int(broadcast_budget(spark)) // (4 << _BUCKET_BITS)
     names = sorted(row.label for row in examples.select("label").distinct().take(most + 1))
     if len(names) > most:
         raise ValueError(f"{label} has more than {most} values, too many to broadcast as languages")
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = defaultdict(lambda: np.zeros(1 << _BUCKET_BITS, np.int64))
+        # After the buckets comes the number of texts.
+        tables = defaultdict(lambda: np.zeros((1 << _BUCKET_BITS) + 1, np.int64))
         for batch in batches:
             for name in batch["label"].unique():
                 texts = batch["text"].filter(pc.equal(batch["label"], name))
+                table = tables[names.index(name.as_py())]
+                table[-1] += len(texts)
                 for rows in slice_bounds(texts):
                     for buckets in _ngram_buckets(Words.folded(texts[rows])):
-                        found = np.bincount(buckets, minlength=1 << _BUCKET_BITS)
-                        tables[names.index(name.as_py())] += found
+                        table[:-1] += np.bincount(buckets, minlength=1 << _BUCKET_BITS)
         for language, table in tables.items():
             seen = np.flatnonzero(table)
             yield pa.record_batch({"cell": seen * len(names) + language, "n": table[seen]})
 
-    partial = examples.mapInArrow(count_ngrams, "cell long, n long")
+    partial = examples.dropna().mapInArrow(count_ngrams, "cell long, n long")
     cells = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((1 << _BUCKET_BITS, len(names)))
+    counts = np.zeros(((1 << _BUCKET_BITS) + 1, len(names)))
     counts.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    return LanguageProfiles(tuple(names), _smoothed_logs(counts))
+    has_text = counts[-1] > 0
+    learned = tuple(itertools.compress(names, has_text))
+    return LanguageProfiles(learned, _smoothed_logs(counts[:-1].compress(has_text, axis=1)))
 
 
 def identify_languages(

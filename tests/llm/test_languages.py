@@ -77,3 +77,9 @@ def test_held_out_documents_get_their_language(spark, medium_data):
     held_out = joined.where("held_out").collect()
     assert len(held_out) > 100
     assert np.mean([row.lang_pred == row.lang for row in held_out]) >= 0.98
+
+
+def test_a_label_without_any_text_is_no_language(spark):
+    rows = [(None, "aa"), ("", "bb"), ("some words", "cc"), ("other words", None)]
+    profiles = learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert profiles.names == ("bb", "cc") and profiles.log_probabilities.shape[1] == 2
