@@ -3,7 +3,8 @@
 Each language is a distribution over hashed byte n-grams, counted in labelled texts. That gives
 every word a likelihood under every language. A document is taken to draw each word from one of a
 few languages. Expectation-maximisation finds their proportions, and a language joins the
-document's set only if it raises the likelihood by more than a penalty.
+document's set only if it raises the likelihood by more than a penalty. The score also weighs the
+learned languages against chance, so a text in none of them doesn't pass for the nearest one.
 """
 
 from __future__ import annotations
@@ -98,8 +99,9 @@ def identify_languages(
 
     ``languages`` lists the chosen set with each one's share of the words, largest first.
     ``lang_pred`` is the first of them. ``score`` is its share, lowered where a language outside
-    the set explains the text nearly as well. One more language must gain ``penalty`` nats plus
-    half the log of the word count.
+    the set explains the text nearly as well, and near 0 where random n-grams explain it better, as
+    for an unlearned script. One more language must gain ``penalty`` nats plus half the log of the
+    word count.
 
     A null text, one without a letter, and any text if no language was learned, is ``und`` with
     score 0 and no languages. Ties go to the first name in alphabetical order. Repeated rows stay,
@@ -143,12 +145,16 @@ def _ngram_buckets(words: Words) -> Iterator[np.ndarray]:
         yield (ngrams * _HASH_MULTIPLIER) >> np.uint32(32 - _BUCKET_BITS)
 
 
-def _word_log_likelihoods(words: Words, profiles: LanguageProfiles) -> np.ndarray:
-    """A row per word and a column per language, relative to the word's likeliest language."""
+def _word_log_likelihoods(
+    words: Words, profiles: LanguageProfiles
+) -> tuple[np.ndarray, np.ndarray]:
+    """Relative to each word's likeliest language: a column per language, and uniform n-grams."""
     per_byte = sum(profiles.log_probabilities.take(b, axis=0) for b in _ngram_buckets(words))
-    logs = segment_sums(per_byte, bounds_of(words.ends - words.starts + 1)) / len(_ORDERS)
-    logs = np.asfortranarray(logs)
-    return np.maximum(logs - logs.max(axis=1, keepdims=True), -_MOST_EVIDENCE)
+    ngrams = words.ends - words.starts + 1
+    logs = np.asfortranarray(segment_sums(per_byte, bounds_of(ngrams)) / len(_ORDERS))
+    likeliest = logs.max(axis=1)
+    by_chance = -np.log(1 << _BUCKET_BITS) * ngrams - likeliest
+    return np.maximum(logs - likeliest[:, None], -_MOST_EVIDENCE), by_chance
 
 
 def fit_proportions(likelihoods: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -199,7 +205,7 @@ def _predict(texts: pa.Array, profiles: LanguageProfiles, penalty: float) -> pa.
     if not profiles.names:
         return pa.array([(UNDETERMINED, 0.0, [])] * len(texts), _PREDICTION)
     words = Words.folded(texts)
-    logs = _word_log_likelihoods(words, profiles)
+    logs, by_chance = _word_log_likelihoods(words, profiles)
     totals = segment_sums(logs, words.bounds, np.float64)
     shares = _choose_mixtures(logs, totals, words, penalty)
     lettered = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(False)
@@ -209,6 +215,7 @@ def _predict(texts: pa.Array, profiles: LanguageProfiles, penalty: float) -> pa.
     ranked = np.take_along_axis(shares, order, axis=1)
     rivals = np.exp(np.minimum(totals - np.take_along_axis(totals, order[:, :1], axis=1), 0))
     score = np.minimum(ranked[:, 0], 1) / (1 + (rivals * (shares == 0)).sum(axis=1))
+    score *= np.exp(-np.logaddexp(0, segment_sums(by_chance, words.bounds)))
 
     names, present = pa.array([*profiles.names, UNDETERMINED]), ranked > 0
     entries = pa.StructArray.from_arrays(

@@ -61,6 +61,16 @@ def test_texts_without_letters_are_undetermined(spark, profiles):
         assert row.lang_pred in LETTERS and 0 <= row.score <= 1
 
 
+def test_a_text_in_no_learned_language_scores_next_to_nothing(spark, profiles):
+    only_one = learn_languages(labelled(spark, [(written_in(0, aa=3000), "aa")]))
+    greek, chinese = prose(1, 200, "αβγδεζηθικλμ"), prose(2, 50, "漢字文本语言模型")
+    texts = documents(spark, [f"{written_in(99, aa=200)} {greek[:60]}", greek, chinese])
+    for learned in (only_one, profiles):
+        quoting, *unlearned = by_id(identify_languages(texts, learned))
+        assert quoting.lang_pred == "aa" and quoting.score > 0.9
+        assert all(row.lang_pred in learned.names and row.score < 0.01 for row in unlearned)
+
+
 def test_ties_and_empty_tables(spark, profiles):
     twins = learn_languages(labelled(spark, [("same words", "yy"), ("same words", "xx")]))
     assert identify_languages(documents(spark, ["same"]), twins).first()[2:4] == ("xx", 0.5)
