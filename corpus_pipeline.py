@@ -4,12 +4,17 @@ Every stage takes the session, what the stage before it kept, and the data set's
 the last return documents with their columns unchanged. Each result is written as Parquet to the
 cluster's shared folder, so no stage is computed twice.
 
+As a program, it keeps the documents after every stage and writes the sequences with their token
+ids. Started again with the same arguments, it goes on after the last finished stage.
+
     spark-submit corpus_pipeline.py DATA_SET OUTPUT
 """
 
 from __future__ import annotations
 
 import argparse
+from contextlib import nullcontext
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +23,12 @@ from curbside.llm.corpus import read_benchmark, read_documents
 from curbside.llm.decontamination.leaks import drop_contaminated
 from curbside.llm.dedup.near_copies import drop_near_copies
 from curbside.llm.dedup.substrings import remove_repeated_passages
-from curbside.llm.jobs import pack_documents
+from curbside.llm.jobs import pack_documents, training_sequences
 from curbside.llm.scoring.languages import identify_languages, learn_languages
+from curbside.llm.stage_folder import StageFolder
 from curbside.scratch import Scratch
 from curbside.session import build_session
+from curbside.sources.dataset import table_path
 
 LEAST_LANGUAGE_SCORE = 0.6
 PASSAGE_WORDS = 50
@@ -73,14 +80,33 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a data set's documents. No documents give no pieces."""
-    scratch = Scratch(spark, "pipeline")
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = scratch.store(stage(spark, docs, sf_dir))
+    """Apply all stages to a data set's documents. No documents give no pieces.
+
+    A stage's scratch copy is removed once the next one is written, so two exist at most.
+    """
+    docs, previous = read_documents(spark, sf_dir), nullcontext()
+    for name, stage in STAGES:
+        scratch = Scratch(spark, name)
+        with previous:
+            docs = scratch.store(stage(spark, docs, sf_dir))
+        previous = scratch
     return docs
 
 
+def build_training_set(spark: SparkSession, data_dir: str, output: str) -> dict[str, DataFrame]:
+    """Store the documents after each filtering stage, and then the ``sequences``, under ``output``.
+
+    Returns those tables by name. The sequences are the ones that :func:`run` lays out. Tables that
+    an earlier call finished from the same input files are used as they are.
+    """
+    inputs = [table_path(data_dir, table) for table in ("documents", "benchmark")]
+    folder = StageFolder(spark, output, inputs)
+    docs, tables = read_documents(spark, data_dir), {}
+    for name, stage in STAGES[:-1]:
+        docs = tables[name] = folder.result(name, partial(stage, spark, docs, data_dir))
+    return tables | {"sequences": folder.result("sequences", partial(training_sequences, docs))}
+
+
 def _beside_text(docs: DataFrame) -> DataFrame:
     """The text, with all else in one struct, where no name can clash with an operator's results."""
     return docs.select("text", F.struct("*").withField("text", F.lit("")).alias("document"))
@@ -94,9 +120,11 @@ def _restored(rows: DataFrame) -> DataFrame:
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("output", help="folder for the results: new, or that of an unfinished run")
     options = parser.parse_args()
-    run(build_session("corpus-pipeline"), options.data).write.parquet(options.output)
+    tables = build_training_set(build_session("corpus-pipeline"), options.data, options.output)
+    for name, table in tables.items():
+        print(f"{name}: {table.count():,} rows")
 
 
 if __name__ == "__main__":

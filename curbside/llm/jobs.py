@@ -17,7 +17,7 @@ from curbside.llm.filters.quality import BASE_POLICY, apply_policy, build_ledger
 from curbside.llm.filters.urls import ALLOW, BLOCK, UrlRule, host_and_path, judge_urls
 from curbside.llm.licenses.scan import scan_licenses
 from curbside.llm.packing.pieces import Vocabulary, cut_into_pieces
-from curbside.llm.packing.sequences import pack_pieces
+from curbside.llm.packing.sequences import assemble_sequences, pack_pieces
 from curbside.llm.scoring.languages import identify_languages, learn_languages
 from curbside.llm.scoring.likelihood import learn_language_model, score_texts
 from curbside.llm.warc.reading import read_index, read_records, resolve_revisits
@@ -91,12 +91,24 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Every piece's place and a checksum of its ids. The folder defaults to ``TOKENIZER_DIR``."""
+    return _placed(_summed_pieces(documents, tokenizer_dir).drop("ids"))
+
+
+def training_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences that :func:`pack_documents` lays out, with their ids and each ``doc_id``."""
+    return assemble_sequences(_placed(_summed_pieces(documents, tokenizer_dir)), ["doc_id"])
+
+
+def _summed_pieces(documents: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = cut_into_pieces(
         documents, Vocabulary(path, end_id=0, by_word=True), SEQUENCE_TOKENS
     )
-    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(summed, SEQUENCE_TOKENS, order_by=["doc_id", "piece", "ids_crc32"])
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def _placed(pieces: DataFrame) -> DataFrame:
+    return pack_pieces(pieces, SEQUENCE_TOKENS, order_by=["doc_id", "piece", "ids_crc32"])
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:

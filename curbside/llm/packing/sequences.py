@@ -55,9 +55,12 @@ def pack_pieces(
     return placed.select("piece.*", "place.*")
 
 
-def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """A row per sequence, from pieces with ``ids``: all its ``ids``, and their ``offsets``."""
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
+def assemble_sequences(packed: DataFrame, listed: Sequence[str] = ()) -> DataFrame:
+    """A row per sequence, from pieces with ``ids``: all its ``ids``, and their ``offsets``.
+
+    Each ``listed`` column becomes the list of its pieces' values, in step with the offsets.
+    """
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "ids", *listed))).alias("pieces")
     return (
         packed.groupBy("sequence_id")
         .agg(pieces)
@@ -65,6 +68,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             "sequence_id",
             F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("pieces.offset").alias("offsets"),
+            *(F.col("pieces")[name].alias(name) for name in listed),
         )
     )
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import zlib
+
 import pytest
 
 import corpus_pipeline
-from curbside.scratch import stored
+from curbside.scratch import shared_folder, stored
+from curbside.storage import list_names
 from tests.llm.texts import edited, prose, with_clashes
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -62,3 +65,24 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 )
 def test_the_whole_pipeline_takes_empty_tables_and_nulls(spark, tmp_path, rows, pieces):
     assert corpus_pipeline.run(spark, data_set(spark, tmp_path, rows)).count() == pieces
+
+
+def test_the_training_set_holds_the_ids_of_exactly_the_pieces_that_are_laid_out(spark, tmp_path):
+    texts = [prose(n, 40 + 90 * n) for n in range(12)] + [prose(0, 40), f"{prose(20, 70)} {ITEM}"]
+    rows = [(n, text, "aa", None, len(text)) for n, text in enumerate(texts)]
+    folder = data_set(spark, tmp_path, rows)
+    tables = corpus_pipeline.build_training_set(spark, folder, str(tmp_path / "training set"))
+    assert [tables[name].count() for name, _ in corpus_pipeline.STAGES[:-1]] == [14, 13, 13, 12]
+
+    pieces = []
+    for row in tables["sequences"].collect():
+        ends = [*row.offsets[1:], len(row.ids) // 4]
+        for doc_id, start, end in zip(row.doc_id, row.offsets, ends, strict=True):
+            checksum = zlib.crc32(row.ids[4 * start : 4 * end])
+            pieces.append((doc_id, row.sequence_id, start, checksum))
+    placed = corpus_pipeline.run(spark, folder)
+    assert sorted(pieces) == sorted(
+        placed.select("doc_id", "sequence_id", "offset", "ids_crc32").collect()
+    )
+    left = " ".join(list_names(spark, shared_folder(spark)))
+    assert [name for name, _ in corpus_pipeline.STAGES if name in left] == ["packing"]
