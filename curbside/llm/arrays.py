@@ -30,9 +30,18 @@ def run_hashes(
     if seed:
         symbols = mix(symbols + np.uint64(seed))
     inverse = np.uint64(pow(int(GOLDEN), -1, 2**64))
-    sums = bounds_of(symbols * np.cumprod(np.full(len(symbols), GOLDEN)), np.uint64)
-    rewind = np.cumprod(np.full(len(symbols), inverse))
-    return mix((sums[starts + length] - sums[starts]) * rewind[starts])
+    hashes = _run_sums(symbols * _powers(GOLDEN, len(symbols)), starts, length)
+    hashes *= _powers(inverse, len(symbols))[starts]
+    return mix(hashes)
+
+
+def _powers(base: np.uint64, count: int) -> np.ndarray:
+    return np.cumprod(np.broadcast_to(base, count))
+
+
+def _run_sums(values: np.ndarray, starts: np.ndarray, length: int | np.ndarray) -> np.ndarray:
+    values = bounds_of(values, np.uint64)
+    return values[starts + length] - values[starts]
 
 
 def bounds_of(sizes: np.ndarray, dtype: type = np.int64) -> np.ndarray:

@@ -12,7 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
-from curbside.llm.arrays import bounds_of, pack, ranges, segment_sums, unpack
+from curbside.llm.arrays import bounds_of, pack, ranges, unpack
+from curbside.llm.memory import release_spare_memory
 from curbside.llm.words import Words
 
 TOKEN_ID = np.dtype("<u4")
@@ -58,8 +59,7 @@ class WordEncoder(TextEncoder):
         self._word_ids = _Shelf(np.min_scalar_type(self._tokenizer.get_vocab_size()))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words.between_spaces(_with_fewer_spellings(texts))
-        distinct, places = words.distinct()
+        distinct, places, text_bounds = _distinct_words(texts)
         met = pc.index_in(self._words.as_binary(), distinct).fill_null(-1).to_numpy()
         entries = np.full(len(distinct), -1)
         entries[met[met >= 0]] = np.flatnonzero(met >= 0)
@@ -72,9 +72,8 @@ class WordEncoder(TextEncoder):
         if self._words.size > _REMEMBERED_LETTERS:
             self._words.count = self._word_ids.count = known
 
-        sizes = own_sizes[places]
-        ids = own_ids[ranges(bounds_of(own_sizes)[places], sizes)]
-        return ids.astype(TOKEN_ID), segment_sums(sizes, words.bounds, np.int64)
+        ids, bounds = unpack(pack(own_ids, bounds_of(own_sizes)).take(places), own_ids.dtype)
+        return ids.astype(TOKEN_ID), np.diff(bounds[text_bounds])
 
     def _encode_each(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         calls = pa.array([*range(0, len(words), _WORDS_PER_CALL), len(words)], pa.int32())
@@ -127,11 +126,25 @@ def job_encoder(job: str, kind: type[TextEncoder], definition: str) -> Iterator[
     encoder, expiry = _handed_on.pop(job, (None, None))
     if expiry:
         expiry.cancel()
-    yield (encoder := encoder or kind(definition))
-    expiry = threading.Timer(_IDLE_SECONDS, _handed_on.pop, (job, None))
+    else:
+        encoder = kind(definition)
+        release_spare_memory()
+    yield encoder
+    expiry = threading.Timer(_IDLE_SECONDS, _forget, (job,))
     expiry.daemon, _handed_on[job] = True, (encoder, expiry)
     expiry.start()
-    pa.default_memory_pool().release_unused()
+    release_spare_memory()
+
+
+def _forget(job: str) -> None:
+    _handed_on.pop(job, None)
+    release_spare_memory()
+
+
+def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words, each word's place among them, and the texts' bounds among the words."""
+    words = Words.between_spaces(_with_fewer_spellings(texts))
+    return *words.distinct(), words.bounds
 
 
 def _with_fewer_spellings(texts: pa.Array) -> pa.Array:

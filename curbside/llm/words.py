@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 from curbside.llm.arrays import GOLDEN, bounds_of, mix, owners_of, ranges, segment_sums, unpack
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# So few that the temporary arrays of hashing them stay in the processor's cache.
+_WORDS_AT_ONCE = 2**15
 
 # The UTF-8 lead bytes of Latin-1 signs, general punctuation and CJK punctuation, by their width.
 _SIGN_PREFIXES = {b"\xc2": 2, b"\xe2\x80": 3, b"\xe3\x80": 3}
@@ -86,17 +88,11 @@ class Words:
         """A 64-bit hash of each word, taken eight bytes at a time."""
         padded = np.append(self.spelling, np.zeros(8, np.uint8))
         eights = np.ndarray(len(self.spelling), "<u8", padded, strides=(1,))
-        sizes = self.ends - self.starts
-        heads = eights[self.starts] & _LOW_BYTES[np.minimum(sizes, 8)]
-        hashes = mix(heads) + sizes.view(np.uint64) * GOLDEN
-
-        long = np.flatnonzero(sizes > 8)
-        further = (sizes[long] - 1) // 8
-        word, offset = np.repeat(long, further), 8 * ranges(1, further)
-        tails = eights[self.starts[word] + offset] & _LOW_BYTES[np.minimum(sizes[word] - offset, 8)]
-        tails = mix(mix(tails) + offset.view(np.uint64))
-        hashes[long] += segment_sums(tails, bounds_of(further))
-        return mix(hashes)
+        hashes = np.empty(len(self), np.uint64)
+        for first in range(0, len(self), _WORDS_AT_ONCE):
+            part = slice(first, first + _WORDS_AT_ONCE)
+            hashes[part] = _hash_words(eights, self.starts[part], self.ends[part])
+        return hashes
 
     def distinct(self) -> tuple[pa.Array, np.ndarray]:
         """The distinct words as binary values, and each word's place among them."""
@@ -122,6 +118,21 @@ class Words:
         return np.flatnonzero(self.data & 0xC0 == 0x80)
 
 
+def _hash_words(eights: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``eights`` has, for every byte, the eight bytes from there on as one number."""
+    sizes = ends - starts
+    heads = eights[starts] & _LOW_BYTES[np.minimum(sizes, 8)]
+    hashes = mix(heads) + sizes.view(np.uint64) * GOLDEN
+
+    long = np.flatnonzero(sizes > 8)
+    further = (sizes[long] - 1) // 8
+    word, offset = np.repeat(long, further), 8 * ranges(1, further)
+    tails = eights[starts[word] + offset] & _LOW_BYTES[np.minimum(sizes[word] - offset, 8)]
+    tails = mix(mix(tails) + offset.view(np.uint64))
+    hashes[long] += segment_sums(tails, bounds_of(further))
+    return mix(hashes)
+
+
 def _terminated(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     nothing, line_feed = (pa.scalar(value, pa.large_binary()) for value in (b"", b"\n"))
     filled = texts.cast(pa.large_binary()).fill_null(nothing)
