@@ -5,14 +5,15 @@ word, and that line feed, are predicted from the end of the word before; such a
 Every other byte is predicted from the start of its own word. So the cost of a text is a sum over
 its words and joints, and equal ones need to be counted and coded only once.
 
-A byte is two nibbles. For each, a context hashes to a *slot* of 16 counters, one per value, and
-the nibble's four binary decisions are read off sums of those.
+A context and the byte that follows it are a *cell*: one number, whose lowest eight bits are the
+byte. Sorted cells keep each context together, so the counts behind a byte's eight binary decisions
+are sums over ranges of them. Contexts of a fixed order are spelled out in their cells, and the
+whole word so far is a 54-bit hash.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,7 @@ PREDICTORS = len(ORDERS) + 1
 
 _SPACE, _LINE_FEED = 0x20, 0x0A
 _JOINT_BYTES = 4
+_BYTE, _WHOLE_WORD = np.uint64(0xFF), np.uint64(1 << 62)
 
 
 class ByteEvents(NamedTuple):
@@ -69,48 +71,42 @@ def joint_events(joints: np.ndarray) -> ByteEvents:
     return ByteEvents(joints.astype(np.uint8), recent, mix(recent + GOLDEN))
 
 
-@dataclass(frozen=True)
-class SlotLayout:
-    """One table of slots for all predictors. The longest contexts get ``2**bits`` slots each."""
+def order_cells(events: ByteEvents, order: int) -> np.ndarray:
+    """Each event's cell for the predictor that looks ``order`` bytes back."""
+    contexts = events.recent & np.uint64((1 << 8 * order) - 1) | np.uint64(1 << 8 * order)
+    return contexts << np.uint64(8) | events.symbols
 
-    bits: int
 
-    @cached_property
-    def _widths(self) -> list[int]:
-        return [min(self.bits, 10 + 5 * order // 2) for order in ORDERS] + [self.bits]
+def word_cells(events: ByteEvents) -> np.ndarray:
+    """Each event's cell for the whole-word predictor: above all others, with the top bit free."""
+    return mix(events.prefixes) >> np.uint64(2) & ~_BYTE | _WHOLE_WORD | events.symbols
 
-    @property
-    def slot_count(self) -> int:
-        return sum(1 << width for width in self._widths)
-
-    def slots(self, events: ByteEvents) -> np.ndarray:
-        """The slots by predictor, nibble and event."""
-        contexts = [events.recent & np.uint64((1 << 8 * order) - 1) for order in ORDERS]
-        hashed = mix(np.stack([*contexts, events.prefixes]))
-        after_high = (hashed ^ ((events.symbols >> 4) + np.uint64(1)) * GOLDEN) * GOLDEN
-        widths = np.array(self._widths)[:, None, None]
-        slots = np.stack([hashed, after_high], axis=1) >> (64 - widths).astype(np.uint64)
-        return slots.view(np.int64) + (np.cumsum(1 << widths, axis=0) - (1 << widths))
 
+def decisions_of(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The node and the bit of each byte's eight decisions, the highest bit first.
 
-def nibbles_of(symbols: np.ndarray) -> np.ndarray:
-    return np.stack([symbols >> 4, symbols & 15])
+    A nibble's decisions form a tree. Its root is node 1, and node n has the children 2n and 2n + 1.
+    The low nibble's nodes are numbered 16 higher.
+    """
+    nibbles = np.stack([symbols >> 4, symbols & 15], axis=1)
+    children = (nibbles | 16)[:, :, None] >> np.arange(3, -1, -1, dtype=np.int16)
+    nodes = (children >> 1) + np.array([[0], [16]], np.int16)
+    return nodes.reshape(-1, 8), (children & 1).reshape(-1, 8)
 
 
-def decisions_of(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The node and the bit of each decision, by its place in the nibble, nibble and byte.
+def branch_counts(
+    cells: np.ndarray, counts: np.ndarray, left_out: int = 0
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each decision in turn, how often each cell's context took a 0 there, and a 1.
 
-    A nibble's decisions form a tree. Its root is node 1, and node n has the children 2n and 2n + 1.
+    The cells are sorted and distinct. ``left_out`` occurrences of the cell itself don't count.
     """
-    children = (nibbles_of(symbols) | 16) >> np.arange(3, -1, -1, dtype=np.int16)[:, None, None]
-    return children >> 1, children & 1
-
-
-def branch_counts(slots: np.ndarray) -> np.ndarray:
-    """How often each node of each slot was left by a 0 and by a 1; node 0 is unused."""
-    reached = np.zeros((len(slots), 32), slots.dtype)
-    reached[:, 16:] = slots
-    for first in (8, 4, 2):
-        children = reached[:, 2 * first : 4 * first]
-        reached[:, first : 2 * first] = children[:, ::2] + children[:, 1::2]
-    return reached.reshape(-1, 16, 2)
+    before = bounds_of(counts)
+    low = before[np.searchsorted(cells, cells & ~_BYTE)]
+    high = before[np.searchsorted(cells, cells | _BYTE, "right")]
+    for shift in np.arange(8, dtype=np.uint64)[::-1]:
+        leading = cells >> shift
+        middle = before[np.searchsorted(cells, (leading | np.uint64(1)) << shift)]
+        one = (leading & np.uint64(1)).astype(bool)
+        yield middle - low - left_out * ~one, high - middle - left_out * one
+        low, high = np.where(one, middle, low), np.where(one, high, middle)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,148 +9,75 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.llm.arrays import pack, segment_sums, unpack
-from curbside.llm.scoring.bit_contexts import (
-    ByteEvents,
-    SlotLayout,
-    branch_counts,
-    decisions_of,
-    joint_events,
-    joints_of,
-    nibbles_of,
-    word_events,
-)
-from curbside.llm.scoring.mixer import Decisions, Mixer, opinions_from
-from curbside.llm.tasks import slice_bounds
-from curbside.llm.words import Words
-
-_LEAST_TABLE_BITS = 12
-_CELLS_PER_PAGE = 16 << _LEAST_TABLE_BITS
+from curbside.llm.arrays import segment_sums, unpack
+from curbside.llm.scoring.bit_contexts import PREDICTORS
+from curbside.llm.scoring.context_counts import Block, over_blocks
+from curbside.llm.scoring.mixer import Decisions, Mixer
+from curbside.scratch import stored
+
 _BYTES_PER_STEP = 256
 _BYTES_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
 class ContextModel:
-    """Hashed-context bit predictors with their mixer. Its size is fixed by its layout."""
+    """Bit predictors with their mixer. Every context has counts of its own, on the cluster."""
 
-    layout: SlotLayout
-    opinions: np.ndarray
-    """The opinion at ``16 * slot + node``."""
+    units: DataFrame
+    """Every distinct ``word`` and ``joint`` of the corpus, with its count ``n``."""
     mixer: Mixer
 
-    def byte_costs(self, events: ByteEvents) -> np.ndarray:
-        """The bits spent on each event."""
-        costs = np.empty(len(events.symbols))
-        for first in range(0, len(costs), _BYTES_AT_ONCE):
-            rows = slice(first, first + _BYTES_AT_ONCE)
-            some = events.take(rows)
-            nodes, bits = decisions_of(some.symbols)
-            opinions = self.opinions.take((self.layout.slots(some) << 4)[:, None] + nodes)
-            spent = self.mixer.cost(Decisions.of_bytes(nodes, bits, opinions))
-            costs[rows] = sum(spent.reshape(8, -1))
-        return costs
-
-    def word_costs(self, words: pa.Array) -> np.ndarray:
-        """The bits spent on each word after its first byte, the space that ends it included."""
-        costs = np.empty(len(words))
-        for rows in slice_bounds(words, 2**16):
-            events, bounds = word_events(words[rows])
-            costs[rows] = segment_sums(self.byte_costs(events), bounds)
-        return costs
-
-    def joint_costs(self, words: Words) -> np.ndarray:
-        """The bits spent on each of :func:`joints_of`."""
-        joints = pa.array(joints_of(words)).dictionary_encode()
-        costs = self.byte_costs(joint_events(joints.dictionary.to_numpy()))
-        return costs[joints.indices.to_numpy()]
-
-
-def learn_context_model(
-    units: DataFrame, coded_bytes: int, most_table_bits: int, mixer_bytes: int
-) -> ContextModel:
+    def priced(self, units: DataFrame) -> DataFrame:
+        """Each distinct ``word`` or ``joint`` given, with its count ``n`` and its cost in ``bits``.
+
+        A word's cost is that of its bytes after the first, the space that ends it included.
+        """
+        mixer = self.mixer
+
+        def price(block: Block, opinions: np.ndarray) -> pa.Table:
+            wanted, costs = block.units["wanted"], np.zeros(len(block.symbols))
+            events = block.events[np.repeat(wanted.to_numpy(), np.diff(block.bounds))]
+            events = np.flatnonzero(np.bincount(events))
+            for first in range(0, len(events), _BYTES_AT_ONCE):
+                some = events[first : first + _BYTES_AT_ONCE]
+                costs[some] = sum(mixer.cost(block.decisions(opinions, some)).reshape(-1, 8).T)
+            bits = pa.array(segment_sums(costs[block.events], block.bounds))
+            counted = block.units.select(["word", "joint", "n"])
+            return counted.append_column("bits", bits).filter(wanted)
+
+        both = (
+            units.selectExpr("word", "joint", "0L AS n", "true AS wanted")
+            .unionByName(self.units.withColumn("wanted", F.lit(False)))
+            .groupBy("word", "joint")
+            .agg(F.sum("n").alias("n"), F.max("wanted").alias("wanted"))
+        )
+        return over_blocks(stored(both), price, "word binary, joint long, n long, bits double")
+
+
+def learn_context_model(units: DataFrame, coded_bytes: int, mixer_bytes: int) -> ContextModel:
     """Learn from rows of a ``word`` or a ``joint`` with its count ``n``; together ``coded_bytes``.
 
-    The predictors count every row. Their tables grow with the corpus up to ``most_table_bits``.
-    The mixer learns online from a random stream of about ``mixer_bytes`` of the corpus's bytes.
+    The predictors count every row. The mixer learns online from a random stream of about
+    ``mixer_bytes`` of the corpus's bytes. Each is predicted from counts without itself, as a byte
+    of new text would be.
     """
-    layout = SlotLayout(max(min(coded_bytes.bit_length(), most_table_bits), _LEAST_TABLE_BITS))
-    counts = _count_cells(units, layout)
-    mixer = _learn_mixer(
-        _sample(units, mixer_bytes / max(coded_bytes, mixer_bytes)), counts, layout
-    )
-    pages = counts.reshape(-1, 1 << _LEAST_TABLE_BITS, 16)
-    opinions = np.ravel([opinions_from(branch_counts(page)) for page in pages])
-    return ContextModel(layout, opinions, mixer)
-
-
-def _events_of(units: pa.RecordBatch | pa.Table) -> tuple[ByteEvents, np.ndarray]:
-    """The events of words and joints, each with its unit's count."""
-    words, joints = (units.filter(units[kind].is_valid()) for kind in ("word", "joint"))
-    within, bounds = word_events(words["word"])
-    between = joint_events(joints["joint"].to_numpy())
-    counts = np.append(np.repeat(words["n"].to_numpy(), np.diff(bounds)), joints["n"].to_numpy())
-    return ByteEvents(*map(np.append, within, between)), counts
-
-
-def _count_cells(units: DataFrame, layout: SlotLayout) -> np.ndarray:
-    """The table of all counts. Tasks fill their own, and those are added up page by page."""
-    size = 16 * layout.slot_count
-
-    def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(size, np.int64)
-        for batch in batches:
-            for rows in slice_bounds(batch["word"], 2**16):
-                events, counts = _events_of(batch[rows])
-                cells = layout.slots(events) << 4 | nibbles_of(events.symbols)
-                for own in cells.reshape(-1, len(counts)):
-                    np.add.at(table, own, counts)
-        for number, page in enumerate(table.reshape(-1, _CELLS_PER_PAGE)):
-            if page.any():
-                yield _sparse_page(number, page)
-
-    def add_pages(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_CELLS_PER_PAGE, np.int64)
-        for batch in batches:
-            np.add.at(
-                total, unpack(batch["cells"], np.uint16)[0], unpack(batch["counts"], np.int64)[0]
-            )
-        yield _sparse_page(key[0].as_py(), total)
-
-    schema = "page long, cells binary, counts binary"
-    pages = units.mapInArrow(count_cells, schema).groupBy("page").applyInArrow(add_pages, schema)
-    table = np.zeros((size // _CELLS_PER_PAGE, _CELLS_PER_PAGE), np.int64)
-    for number, cells, counts in pages.collect():
-        table[number, np.frombuffer(cells, np.uint16)] = np.frombuffer(counts, np.int64)
-    return table.reshape(-1, 16)
-
-
-def _sparse_page(number: int, page: np.ndarray) -> pa.RecordBatch:
-    cells = np.flatnonzero(page).astype(np.uint16)
-    whole = np.array([0, len(cells)])
-    return pa.record_batch(
-        {"page": [number], "cells": pack(cells, whole), "counts": pack(page[cells], whole)}
-    )
-
-
-def _sample(units: DataFrame, rate: float) -> ByteEvents:
-    """Events drawn in proportion to their counts, in a random but repeatable order."""
-    chance = F.pmod(F.xxhash64("word", "joint"), F.lit(2**32)) / 2**32
-    drawn = units.withColumn("n", F.floor(F.col("n") * rate + chance)).where("n > 0").toArrow()
-    events, counts = _events_of(drawn.sort_by([("word", "ascending"), ("joint", "ascending")]))
-    return events.take(
-        np.random.default_rng(0).permutation(np.repeat(np.arange(len(counts)), counts))
-    )
-
-
-def _learn_mixer(stream: ByteEvents, counts: np.ndarray, layout: SlotLayout) -> Mixer:
-    """Each byte is predicted from counts without itself, as a byte of new text would be."""
-    mixer = Mixer()
-    for first in range(0, len(stream.symbols), _BYTES_PER_STEP):
-        events = stream.take(slice(first, first + _BYTES_PER_STEP))
-        (nodes, bits), slots = decisions_of(events.symbols), layout.slots(events)
-        branches = branch_counts(counts.take(slots.ravel(), axis=0)).reshape(-1, 2)
-        on_path = branches.take(16 * np.arange(slots.size).reshape(slots.shape)[:, None] + nodes, 0)
-        itself = np.stack([1 - bits, bits], axis=-1)
-        mixer.learn(Decisions.of_bytes(nodes, bits, opinions_from(on_path - itself)))
-    return mixer
+    rate = mixer_bytes / max(coded_bytes, mixer_bytes)
+
+    def draw(block: Block, opinions: np.ndarray) -> pa.Table:
+        number = block.units["block"][0].as_py()
+        chance = np.random.default_rng(number).random(len(block.counts))
+        events = np.repeat(np.arange(len(chance)), (block.counts * rate + chance).astype(int))
+        symbols, own = block.symbols[events], opinions[block.places.T[events]]
+        return pa.table(
+            {"block": [number], "symbols": [symbols.tobytes()], "opinions": [own.tobytes()]}
+        )
+
+    drawn = over_blocks(units, draw, "block long, symbols binary, opinions binary", left_out=1)
+    drawn = drawn.toArrow().sort_by("block")
+    symbols = unpack(drawn["symbols"], np.uint8)[0]
+    opinions = unpack(drawn["opinions"], np.int16)[0].reshape(-1, PREDICTORS, 8)
+    mixer, stream = Mixer(), np.random.default_rng(0).permutation(len(symbols))
+    for first in range(0, len(stream), _BYTES_PER_STEP):
+        some = stream[first : first + _BYTES_PER_STEP]
+        mixer.learn(Decisions.of_bytes(symbols[some], opinions[some].swapaxes(0, 1)))
+    return ContextModel(units, mixer)

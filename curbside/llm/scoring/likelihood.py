@@ -29,15 +29,28 @@ from curbside.scratch import stored
 SMOOTHING = 0.1
 
 _TALLY_BYTES = 24 * 2**20
-_WORD_OVERHEAD_BYTES = 16
+_UNIT_OVERHEAD_BYTES = 16
+# Whole numbers add up to the same sum in any order, so sums are taken in these fractions of 1.
+_LOG_SCALE, _BIT_SCALE = 2.0**32, 2.0**24
 
+# A word or joint whose cost is not broadcast. The cost of a token with ``earlier`` copies in its
+# text is no plain sum, so such a one also has its place, and the bits of it that are known.
+_RARE_UNIT = pa.struct(
+    [
+        ("word", pa.binary()),
+        ("joint", pa.int64()),
+        ("earlier", pa.int32()),
+        ("place", pa.int64()),
+        ("known_bits", pa.float64()),
+    ]
+)
 _PARTIAL = pa.struct(
     [
         ("n_words", pa.int64()),
         ("n_bytes", pa.int64()),
         ("bits", pa.float64()),
         ("common_logs", pa.float64()),
-        ("rare_words", pa.list_(pa.binary())),
+        ("rare_units", pa.list_(_RARE_UNIT)),
     ]
 )
 _RESULTS = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
@@ -56,13 +69,12 @@ class LanguageModel:
 
 
 def learn_language_model(
-    corpus: DataFrame, text: str = "text", most_table_bits: int = 18, mixer_bytes: int = 200_000
+    corpus: DataFrame, text: str = "text", mixer_bytes: int = 200_000
 ) -> LanguageModel:
     """Learn from all rows. A null text counts as an empty one, and repeated rows count each time.
 
-    ``most_table_bits`` bounds the context model, which is broadcast: 18 gives 22 MB, and
-    each further bit nearly doubles that. ``mixer_bytes`` bounds the sample from which the mixing
-    weights are fitted; all counts cover the whole corpus.
+    ``mixer_bytes`` bounds the sample from which the mixing weights are fitted; all counts cover
+    the whole corpus.
     """
     prepare_tasks(corpus.sparkSession)
     texts = corpus.select(F.make_valid_utf8(text).alias("text"))
@@ -79,7 +91,7 @@ def learn_language_model(
         texts=tokens - words,
         tokens=tokens,
         distinct_tokens=distinct_words + (tokens > 0),
-        contexts=learn_context_model(units, tokens + word_bytes, most_table_bits, mixer_bytes),
+        contexts=learn_context_model(units, tokens + word_bytes, mixer_bytes),
     )
 
 
@@ -97,25 +109,24 @@ def score_texts(
     counts the words and the end, ``n_known`` those seen in training, and ``train_tokens`` all seen.
     The model weighs as much as ``prior_words`` of the text's own words; raise that to adapt less.
 
-    The commonest words, ``common_bytes`` of them at most, are broadcast with their counts and
-    costs. Only the others are joined with the word table, so no frequent word is a shuffle key.
+    The commonest words and joints, ``common_bytes`` of them at most, are broadcast with their
+    counts and costs. The others get theirs, just as exact, by a join that has no frequent key.
 
     A null or empty text is the end token alone. A model of no texts starts at 8 bits a byte and
     has a base score of 0. Repeated rows stay. Other columns pass through, and those named like the
     results are replaced.
     """
     spark = documents.sparkSession
-    contexts = spark.sparkContext.broadcast(model.contexts)
-
-    @F.arrow_udf("double")
-    def code_words(words: pa.Array) -> pa.Array:
-        return pa.array(contexts.value.word_costs(words))
-
-    priced = _common_words(model, common_bytes).withColumn("bits", code_words("word"))
-    common = spark.sparkContext.broadcast(priced.toArrow().combine_chunks())
+    priced = model.contexts.priced(_common_units(model.contexts.units, common_bytes)).toArrow()
+    common = spark.sparkContext.broadcast(
+        [
+            priced.select(columns).drop_null().combine_chunks()
+            for columns in (["word", "n", "bits"], ["joint", "bits"])
+        ]
+    )
 
     def code_texts(texts: pa.Array) -> pa.Array:
-        return _code(texts, contexts.value, common.value, prior_words)
+        return _code(texts, *common.value, prior_words)
 
     coded = over_texts(spark, code_texts, text, _PARTIAL, LARGE_SLICE_BYTES)
     carried = other_columns(documents, text, *_RESULTS)
@@ -123,18 +134,10 @@ def score_texts(
     rows = documents.select(*carried, coded).toDF(*aliases, "coded")
     rows = stored(rows.select(*aliases, "coded.*", F.monotonically_increasing_id().alias("row")))
 
-    # Whole numbers add up to the same sum in any order.
-    scale = 2.0**32
-    gain = F.round(F.log10(F.col("n") / SMOOTHING + 1) * scale).cast("long")
-    known = (
-        rows.select("row", F.explode("rare_words").alias("word"))
-        .join(model.word_counts, "word")
-        .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), (F.sum(gain) / scale).alias("rare_gain"))
-    )
-    rows = rows.withColumn("n_rare", F.size("rare_words")).drop("rare_words")
-    rows = rows.join(known, "row", "left").fillna(0, ["rare_known", "rare_gain"])
+    rare = _rare_sums(rows.select("row", F.inline("rare_units")), model.contexts, prior_words)
+    rows = rows.drop("rare_units").join(rare, "row", "left").fillna(0, rare.columns)
 
+    bits = F.col("bits") + F.col("rare_bits")
     n_tokens = F.col("n_words") + 1
     rare_logs = F.col("n_rare") * math.log10(SMOOTHING) + F.col("rare_gain")
     numerators = F.col("common_logs") + rare_logs + math.log10(model.texts + SMOOTHING)
@@ -145,8 +148,8 @@ def score_texts(
         F.expr("n_words - n_rare + rare_known") + int(model.texts > 0),
         F.lit(model.tokens).cast("long"),
         numerators - n_tokens * denominator,
-        -F.col("bits") * math.log10(2),
-        F.col("bits") / F.col("n_bytes"),
+        -bits * math.log10(2),
+        bits / F.col("n_bytes"),
     ).toDF(*documents.select(*carried).columns, *_RESULTS)
 
 
@@ -183,54 +186,93 @@ def _tally_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pa.default_memory_pool().release_unused()
 
 
-def _common_words(model: LanguageModel, most_bytes: int) -> DataFrame:
-    """The commonest words that fit, found from the bytes in each half doubling of the count."""
+def _common_units(units: DataFrame, most_bytes: int) -> DataFrame:
+    """The commonest units that fit, found from the bytes in each half doubling of the count."""
     level = F.floor(2 * F.log2("n"))
-    sizes = model.word_counts.groupBy(level).agg(F.sum(F.length("word") + _WORD_OVERHEAD_BYTES))
+    unit_bytes = F.coalesce(F.length("word"), F.lit(0)) + _UNIT_OVERHEAD_BYTES
+    sizes = units.groupBy(level).agg(F.sum(unit_bytes))
     too_rare = -1
     for each_level, size in sorted(sizes.collect(), reverse=True):
         most_bytes -= size
         if most_bytes < 0:
             too_rare = each_level
             break
-    return model.word_counts.where(level > too_rare)
+    return units.where(level > too_rare)
+
+
+def _rare_sums(rare: DataFrame, contexts: ContextModel, prior_words: float) -> DataFrame:
+    """What the rare units of each ``row`` add to its counts and scores."""
+    prices = stored(contexts.priced(rare)).toDF("priced_word", "priced_joint", "n", "bits")
+    gain = F.when(F.col("word").isNotNull(), F.log10(F.col("n") / SMOOTHING + 1))
+    tokens = (
+        rare.join(prices, F.expr("word <=> priced_word AND joint <=> priced_joint"))
+        .groupBy("row", "earlier", "place", "known_bits")
+        .agg(
+            F.count("word").alias("words"),
+            F.expr("count(word) FILTER (WHERE n > 0)").alias("known"),
+            F.sum(F.rint(gain * _LOG_SCALE).cast("long")).alias("gain"),
+            F.sum(F.rint(F.col("bits") * _BIT_SCALE).cast("long")).alias("bits"),
+        )
+    )
+    bits = F.col("known_bits") + F.col("bits") / _BIT_SCALE
+    share = F.col("earlier") / prior_words
+    adapted = F.when(share > 0, -F.log2(F.pow(2.0, -bits) + share)).otherwise(bits)
+    return tokens.groupBy("row").agg(
+        F.sum("words").alias("n_rare"),
+        F.sum("known").alias("rare_known"),
+        (F.sum("gain") / _LOG_SCALE).alias("rare_gain"),
+        (F.sum(F.rint(adapted * _BIT_SCALE).cast("long")) / _BIT_SCALE).alias("rare_bits"),
+    )
 
 
 def _code(
-    texts: pa.Array, contexts: ContextModel, common: pa.Table, prior_words: float
+    texts: pa.Array, common_words: pa.Table, common_joints: pa.Table, prior_words: float
 ) -> pa.Array:
+    """Code each text's tokens, its words and its end, as far as the common units allow."""
     words = _words_of(texts)
     distinct, places = words.distinct()
-    met = pc.index_in(common["word"], distinct).fill_null(-1).to_numpy()
-    known, is_common = common.filter(met >= 0), np.zeros(len(distinct), bool)
-    met, logs, bits = met[met >= 0], np.zeros(len(distinct)), np.empty(len(distinct))
-    is_common[met], logs[met] = True, np.log10(known["n"].to_numpy() + SMOOTHING)
-    bits[met] = known["bits"].to_numpy()
-    bits[~is_common] = contexts.word_costs(distinct.filter(~is_common))
-    rare = ~is_common[places]
-    columns = [
-        words.counts,
-        segment_sums(words.ends - words.starts + 1, words.bounds) + 1,
-        _adapted_costs(words, places, bits[places], contexts.joint_costs(words), prior_words),
-        segment_sums(logs[places], words.bounds),
-        pa.ListArray.from_arrays(
-            bounds_of(rare, np.int32)[words.bounds], distinct.take(places[rare])
-        ),
-    ]
-    return pa.StructArray.from_arrays(columns, _PARTIAL.names)
+    rare_word, counts, bits = (own[places] for own in _looked_up(distinct, common_words))
+    logs = segment_sums(np.log10(counts + SMOOTHING) * ~rare_word, words.bounds)
+    earlier = _earlier_copies(words.owners * len(places) + places)
+    places, rare_word, earlier, bits = (
+        np.insert(own, words.bounds[1:], 0) for own in (places, rare_word, earlier, bits)
+    )
 
+    joints = pa.array(joints_of(words)).dictionary_encode()
+    rare_joint, joint_bits = _looked_up(joints.dictionary, common_joints)
+    rare_joint = rare_joint[joints.indices.to_numpy()]
+    bits += joint_bits[joints.indices.to_numpy()]
+
+    bounds, again = bounds_of(words.counts + 1), earlier > 0
+    rare, kinds = np.nonzero(np.stack([rare_word, rare_joint], axis=1))
+    fields = [
+        distinct.take(pa.array(places[rare], mask=kinds == 1)),
+        joints.take(pa.array(rare, mask=kinds == 0)).dictionary_decode(),
+        earlier[rare],
+        rare * again[rare],
+        bits[rare] * again[rare],
+    ]
+    rare_units = pa.ListArray.from_arrays(
+        np.searchsorted(rare, bounds).astype(np.int32),
+        pa.StructArray.from_arrays(fields, _RARE_UNIT.names),
+    )
 
-def _adapted_costs(
-    words: Words, ids: np.ndarray, word_bits: np.ndarray, joint_bits: np.ndarray, prior_words: float
-) -> np.ndarray:
-    """Each text's bits, with a token's probability moved towards its share of the text so far."""
-    earlier = _earlier_copies(words.owners * len(ids) + ids)
-    earlier, bits = (np.insert(own, words.bounds[1:], 0) for own in (earlier, word_bits))
-    bits += joint_bits
-    again = np.flatnonzero(earlier)
+    # A token's probability moves towards its share of the text so far.
     bits[again] = -np.log2(np.exp2(-bits[again]) + earlier[again] / prior_words)
+    bits[again & (rare_word | rare_joint)] = 0
     bits += np.log2(1 + ranges(0, words.counts + 1) / prior_words)
-    return segment_sums(bits, bounds_of(words.counts + 1))
+    sizes = segment_sums(words.ends - words.starts + 1, words.bounds) + 1
+    columns = [words.counts, sizes, segment_sums(bits, bounds), logs, rare_units]
+    return pa.StructArray.from_arrays(columns, _PARTIAL.names)
+
+
+def _looked_up(distinct: pa.Array, table: pa.Table) -> list[np.ndarray]:
+    """Which values the table's first column lacks, and its other columns, with 0 for those."""
+    met = pc.index_in(table[0], distinct).fill_null(-1).to_numpy()
+    known, met = table.filter(met >= 0), met[met >= 0]
+    lacking, found = np.ones(len(distinct), bool), np.zeros((table.num_columns - 1, len(distinct)))
+    lacking[met], found[:, met] = False, [column.to_numpy() for column in known.columns[1:]]
+    return [lacking, *found]
 
 
 def _earlier_copies(values: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from curbside.llm.scoring.bit_contexts import PREDICTORS
+from curbside.llm.scoring.bit_contexts import PREDICTORS, decisions_of
 
 # An opinion is 16 bits: the log-odds in steps of 1/256, then three bits of confidence.
 _STEPS_PER_NAT, _MOST_NATS = 256, 12
@@ -26,10 +26,12 @@ _GATED_PREDICTORS = 3
 _MAP_BUCKETS = 2 * _MOST_NATS + 1
 _WEIGHT_RATE, _MAP_RATE = 0.06, 0.03
 
+_NODES, _BITS = decisions_of(np.arange(256, dtype=np.uint8))
+_SIGNS = (2 * _BITS - 1).astype(np.float32)
 
-def opinions_from(branches: np.ndarray) -> np.ndarray:
-    """The opinion for each count of zeros and ones, which lie along the last axis."""
-    zeros, ones = branches[..., 0], branches[..., 1]
+
+def opinions_from(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """The opinion for each count of zeros and ones."""
     log_odds = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)).clip(-_MOST_NATS, _MOST_NATS)
     confidence = np.searchsorted(_CONFIDENCE_STEPS, zeros + ones, "right").astype(np.int16)
     return np.rint(log_odds * _STEPS_PER_NAT).astype(np.int16) << _CONFIDENCE_BITS | confidence
@@ -43,10 +45,9 @@ class Decisions(NamedTuple):
     signs: np.ndarray
 
     @classmethod
-    def of_bytes(cls, nodes: np.ndarray, bits: np.ndarray, opinions: np.ndarray) -> Decisions:
-        """From ``decisions_of`` and each predictor's opinions. A low nibble's nodes start at 17."""
-        nodes = nodes + np.array([[0], [16]], np.int16)
-        signs = (2 * bits - 1).astype(np.float32)
+    def of_bytes(cls, symbols: np.ndarray, opinions: np.ndarray) -> Decisions:
+        """From bytes, and the opinions by predictor, byte and decision."""
+        nodes, signs = _NODES.take(symbols, axis=0), _SIGNS.take(symbols, axis=0)
         return cls(opinions.reshape(PREDICTORS, -1), nodes.ravel(), signs.ravel())
 
 

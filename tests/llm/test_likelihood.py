@@ -4,16 +4,15 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from curbside.llm.corpus import read_documents
 from curbside.llm.jobs import text_likelihoods
-from curbside.llm.scoring.bit_contexts import joint_events
-from curbside.llm.scoring.context_model import ContextModel
-from curbside.llm.scoring.likelihood import LanguageModel, learn_language_model, score_texts
+from curbside.llm.scoring.likelihood import learn_language_model, score_texts
 from curbside.llm.scoring.mixer import Mixer
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, with_clashes, with_ids, words_of
 
@@ -33,6 +32,44 @@ def assert_baseline(rows, texts, training):
         assert -math.inf < row.score < 0
 
 
+def tokens_of(text):
+    """Each word and then the end, with the five contexts and the value of each of its bytes."""
+    before = b"\n"
+    for word in [*(text or "").encode().lower().split(), b"\n"]:
+        steps = [(before[-4:].lstrip(b"\0") + b" ", word[0])]
+        if word != b"\n":
+            steps += [(word[: i + 1], byte) for i, byte in enumerate(word[1:] + b" ")]
+        yield word, [
+            ([*((k, seen[-k:].lstrip(b"\0")) for k in (1, 2, 3, 5)), seen], byte)
+            for seen, byte in steps
+        ]
+        before = word
+
+
+def plain_bits(text, counts):
+    """The cost of a text under equal weights, from the counts of the bytes after each context."""
+    total, earlier = 0, Counter()
+    for word, events in tokens_of(text):
+        chance = 1
+        for contexts, byte in events:
+            for shift in range(8):
+                log_odds = 0
+                for context in contexts:
+                    same, other = (
+                        0.1 + sum(n for seen, n in counts[context].items() if seen >> shift == side)
+                        for side in (byte >> shift, byte >> shift ^ 1)
+                    )
+                    log_odds += round(256 * min(max(math.log(same / other), -12), 12)) / 256
+                chance /= 1 + math.exp(-log_odds / len(contexts))
+        total -= math.log2((1000 * chance + earlier[word]) / (1000 + earlier.total()))
+        earlier[word] += 1
+    return total
+
+
+def with_equal_weights(model):
+    return replace(model, contexts=replace(model.contexts, mixer=Mixer()))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return learn_language_model(documents(spark, TRAINING))
@@ -45,10 +82,29 @@ def test_the_baseline_is_exact_however_many_words_are_broadcast(spark, model, co
     assert_baseline(by_id(result), texts, TRAINING)
 
 
-def test_the_bytes_after_any_context_have_probabilities_that_add_up_to_one(model):
+def test_the_bytes_after_any_context_have_probabilities_that_add_up_to_one(spark, model):
     for word in (b"red", b"\xff?"):
-        events = joint_events(int.from_bytes(word, "big") << 8 | np.arange(256))
-        assert np.exp2(-model.contexts.byte_costs(events)).sum() == pytest.approx(1, abs=1e-4)
+        joints = [(None, int.from_bytes(word, "big") << 8 | byte) for byte in range(256)]
+        priced = model.contexts.priced(spark.createDataFrame(joints, "word binary, joint long"))
+        assert sum(2**-row.bits for row in priced.collect()) == pytest.approx(1, abs=1e-4)
+
+
+def test_every_context_has_its_own_counts_however_many_units_are_broadcast(spark):
+    # Enough distinct words for several blocks, and one stem that has to be spread over them.
+    many = " ".join(f"{zlib.crc32(b'%d' % i):x} item{i * i}" for i in range(12_000))
+    training = [many, *TRAINING]
+    counts = defaultdict(Counter)
+    for text in training:
+        for _, events in tokens_of(text):
+            for contexts, byte in events:
+                for context in contexts:
+                    counts[context][byte] += 1
+    texts = [training[0][-300:], TRAINING[0], "item144 item145 the é item145 the é zq", None]
+    expected = [plain_bits(text, counts) * -math.log10(2) for text in texts]
+    model = with_equal_weights(learn_language_model(documents(spark, training)))
+    for common_bytes in (0, 5000, 2**24):
+        result = by_id(score_texts(documents(spark, texts), model, common_bytes=common_bytes))
+        assert [row.score for row in result] == pytest.approx(expected, rel=1e-5)
 
 
 def test_familiar_text_costs_less_than_reordered_new_or_foreign_text(spark, model):
@@ -63,8 +119,7 @@ def test_familiar_text_costs_less_than_reordered_new_or_foreign_text(spark, mode
 
 
 def test_learned_weights_beat_equal_ones_on_new_text(spark, model):
-    even = ContextModel(model.contexts.layout, model.contexts.opinions, Mixer())
-    unlearned = LanguageModel(**{**vars(model), "contexts": even})
+    unlearned = with_equal_weights(model)
     text = documents(spark, [f"{prose(5, 150)} the red fox"])
     assert score_texts(text, model).first().score > score_texts(text, unlearned).first().score
 
