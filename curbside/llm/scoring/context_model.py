@@ -9,14 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.llm.arrays import segment_sums, unpack
-from curbside.llm.scoring.bit_contexts import PREDICTORS
+from curbside.llm.arrays import owners_of, ranges, segment_sums
 from curbside.llm.scoring.context_counts import Block, over_blocks
-from curbside.llm.scoring.mixer import Decisions, Mixer
+from curbside.llm.scoring.mixer import Mixer
 from curbside.scratch import stored
 
 _BYTES_PER_STEP = 256
 _BYTES_AT_ONCE = 4096
+_SPLITS_PER_BLOCK = 2**18
 
 
 @dataclass(frozen=True)
@@ -54,30 +54,40 @@ class ContextModel:
         return over_blocks(stored(both), price, "word binary, joint long, n long, bits double")
 
 
-def learn_context_model(units: DataFrame, coded_bytes: int, mixer_bytes: int) -> ContextModel:
-    """Learn from rows of a ``word`` or a ``joint`` with its count ``n``; together ``coded_bytes``.
+def learn_context_model(units: DataFrame) -> ContextModel:
+    """Learn from stored rows of a ``word`` or a ``joint`` with its count ``n``.
 
-    The predictors count every row. The mixer learns online from a random stream of about
-    ``mixer_bytes`` of the corpus's bytes. Each is predicted from counts without itself, as a byte
-    of new text would be.
+    The predictors count every row. On the executors, a mixer learns online from all bytes of each
+    block of rows, and these mixers are merged.
     """
-    rate = mixer_bytes / max(coded_bytes, mixer_bytes)
-
-    def draw(block: Block, opinions: np.ndarray) -> pa.Table:
-        number = block.units["block"][0].as_py()
-        chance = np.random.default_rng(number).random(len(block.counts))
-        events = np.repeat(np.arange(len(chance)), (block.counts * rate + chance).astype(int))
-        symbols, own = block.symbols[events], opinions[block.places.T[events]]
-        return pa.table(
-            {"block": [number], "symbols": [symbols.tobytes()], "opinions": [own.tobytes()]}
-        )
-
-    drawn = over_blocks(units, draw, "block long, symbols binary, opinions binary", left_out=1)
-    drawn = drawn.toArrow().sort_by("block")
-    symbols = unpack(drawn["symbols"], np.uint8)[0]
-    opinions = unpack(drawn["opinions"], np.int16)[0].reshape(-1, PREDICTORS, 8)
-    mixer, stream = Mixer(), np.random.default_rng(0).permutation(len(symbols))
-    for first in range(0, len(stream), _BYTES_PER_STEP):
-        some = stream[first : first + _BYTES_PER_STEP]
-        mixer.learn(Decisions.of_bytes(symbols[some], opinions[some].swapaxes(0, 1)))
+    learned = over_blocks(units, _learn_mixer, "place long, value float, uses long", left_out=1)
+    # Decimals add up to the same sum in any order.
+    total = F.sum((F.col("value").cast("double") * F.col("uses")).cast("decimal(28, 8)"))
+    merged = learned.groupBy("place").agg(total.cast("double") / F.sum("uses"), F.sum("uses"))
+    mixer = Mixer()
+    for place, value, uses in merged.collect():
+        mixer.parameters[place], mixer.uses[place] = value, uses
     return ContextModel(units, mixer)
+
+
+def _learn_mixer(block: Block, opinions: np.ndarray) -> pa.Table:
+    """Each byte is predicted from counts without itself, as a byte of new text would be."""
+    mixer, (events, counts) = Mixer(), _stream(block.counts)
+    for first in range(0, len(events), _BYTES_PER_STEP):
+        step = slice(first, first + _BYTES_PER_STEP)
+        mixer.learn(block.decisions(opinions, events[step]), np.repeat(counts[step], 8))
+    used = np.flatnonzero(mixer.uses)
+    return pa.table({"place": used, "value": mixer.parameters[used], "uses": mixer.uses[used]})
+
+
+def _stream(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All events in a random but repeatable order, with weights that add up to their counts.
+
+    A frequent event is split into several entries, so that it outweighs the others in no step.
+    """
+    heaviest = counts.sum() // _SPLITS_PER_BLOCK + 1
+    entries = -(-counts // heaviest)
+    events = owners_of(entries)
+    weights = (counts[events] + ranges(0, entries)) // entries[events]
+    order = np.random.default_rng(0).permutation(len(events))
+    return events[order], weights[order].astype(float)

@@ -68,30 +68,23 @@ class LanguageModel:
     contexts: ContextModel
 
 
-def learn_language_model(
-    corpus: DataFrame, text: str = "text", mixer_bytes: int = 200_000
-) -> LanguageModel:
-    """Learn from all rows. A null text counts as an empty one, and repeated rows count each time.
-
-    ``mixer_bytes`` bounds the sample from which the mixing weights are fitted; all counts cover
-    the whole corpus.
-    """
+def learn_language_model(corpus: DataFrame, text: str = "text") -> LanguageModel:
+    """Learn from all rows. A null text counts as empty, and repeated rows count each time."""
     prepare_tasks(corpus.sparkSession)
     texts = corpus.select(F.make_valid_utf8(text).alias("text"))
     tallies = texts.mapInArrow(_tally_units, "word binary, joint long, n long")
     units = stored(tallies.groupBy("word", "joint").agg(F.sum("n").alias("n")))
-    words, distinct_words, tokens, word_bytes = units.selectExpr(
+    words, distinct_words, tokens = units.selectExpr(
         "coalesce(sum(n) FILTER (WHERE word IS NOT NULL), 0)",
         "count(word)",
         "coalesce(sum(n) FILTER (WHERE joint IS NOT NULL), 0)",
-        "coalesce(sum(n * length(word)), 0)",
     ).first()
     return LanguageModel(
         word_counts=units.where("word IS NOT NULL").select("word", "n"),
         texts=tokens - words,
         tokens=tokens,
         distinct_tokens=distinct_words + (tokens > 0),
-        contexts=learn_context_model(units, tokens + word_bytes, mixer_bytes),
+        contexts=learn_context_model(units),
     )
 
 

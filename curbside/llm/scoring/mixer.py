@@ -4,7 +4,8 @@ Each predictor gives an *opinion*: the log-odds of a 1, and a confidence from ho
 The confidences of the longest contexts pick a set of weights, so the mixer can trust a context that
 is well attested and ignore one that isn't. The adaptive map then corrects the mixed log-odds by
 what it has learned for that size of log-odds at that node. Both learn online: they predict a few
-bits, see them, and take a gradient step on the coding cost.
+bits, see them, and take a gradient step on the coding cost. Mixers that learned from different
+parts of a corpus are merged by averaging each parameter over the decisions that used it.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ _CONFIDENCE_STEPS = (1, 2, 4, 10, 32, 256, 4096)
 _PRIOR_COUNT = 0.1
 
 _GATED_PREDICTORS = 3
+_GATES = 1 << _CONFIDENCE_BITS * _GATED_PREDICTORS
 _MAP_BUCKETS = 2 * _MOST_NATS + 1
 _WEIGHT_RATE, _MAP_RATE = 0.06, 0.03
 
@@ -55,25 +57,31 @@ class Mixer:
     """The gated weights and the adaptive map."""
 
     def __init__(self) -> None:
-        gates = 1 << _CONFIDENCE_BITS * _GATED_PREDICTORS
-        self._weights = np.full((PREDICTORS, gates), 1 / PREDICTORS, np.float32)
-        self._corrections = np.zeros(32 * _MAP_BUCKETS, np.float32)
-        self._weight_energy = np.ones_like(self._weights)
-        self._map_energy = np.ones_like(self._corrections)
+        self.parameters = np.zeros(PREDICTORS * _GATES + 32 * _MAP_BUCKETS, np.float32)
+        """Each predictor's weights by gate, and then the map's corrections."""
+        self.parameters[: PREDICTORS * _GATES] = 1 / PREDICTORS
+        self.uses = np.zeros(len(self.parameters), np.int64)
+        """How many decisions each parameter has learned from."""
+        self._energy = np.ones(len(self.parameters))
 
     def cost(self, decisions: Decisions) -> np.ndarray:
         """The bits that an ideal coder would spend on each decision."""
         refined = self._predict(decisions)[-1]
         return np.log1p(np.exp(-decisions.signs * refined)) / math.log(2)
 
-    def learn(self, decisions: Decisions) -> None:
-        """Predict these decisions, and then adapt to them by one AdaGrad step."""
+    def learn(self, decisions: Decisions, counts: np.ndarray) -> None:
+        """Predict these decisions, each made ``counts`` times, and adapt by one AdaGrad step."""
         inputs, gates, mixed, entries, refined = self._predict(decisions)
-        error = _surprise(mixed, decisions.signs)
-        for own, weights, energy in zip(inputs, self._weights, self._weight_energy):
-            _step(weights, energy, np.bincount(gates, error * own, len(weights)), _WEIGHT_RATE)
-        slope = np.bincount(entries, _surprise(refined, decisions.signs), len(self._corrections))
-        _step(self._corrections, self._map_energy, slope, _MAP_RATE)
+        (weights, corrections), (weight_energy, map_energy), (weight_uses, map_uses) = map(
+            _parts, (self.parameters, self._energy, self.uses)
+        )
+        error = counts * _surprise(mixed, decisions.signs)
+        slopes = np.stack([np.bincount(gates, error * own, _GATES) for own in inputs])
+        _step(weights, weight_energy, slopes, _WEIGHT_RATE)
+        slope = np.bincount(entries, counts * _surprise(refined, decisions.signs), len(corrections))
+        _step(corrections, map_energy, slope, _MAP_RATE)
+        weight_uses += np.bincount(gates, counts, _GATES).astype(np.int64)
+        map_uses += np.bincount(entries, counts, len(corrections)).astype(np.int64)
 
     def _predict(self, decisions: Decisions) -> tuple[np.ndarray, ...]:
         inputs = (decisions.opinions >> _CONFIDENCE_BITS) * np.float32(1 / _STEPS_PER_NAT)
@@ -81,10 +89,16 @@ class Mixer:
         for opinion in decisions.opinions[-_GATED_PREDICTORS:]:
             gates = gates << _CONFIDENCE_BITS | opinion & (1 << _CONFIDENCE_BITS) - 1
         gates = gates.astype(np.intp)
-        mixed = sum(weights.take(gates) * own for weights, own in zip(self._weights, inputs))
+        weights, corrections = _parts(self.parameters)
+        mixed = sum(by_gate.take(gates) * own for by_gate, own in zip(weights, inputs))
         mixed = mixed.clip(-_MOST_NATS, _MOST_NATS)
         entries = decisions.nodes * _MAP_BUCKETS + (mixed + (_MOST_NATS + 0.5)).astype(np.int16)
-        return inputs, gates, mixed, entries, mixed + self._corrections.take(entries)
+        return inputs, gates, mixed, entries, mixed + corrections.take(entries)
+
+
+def _parts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Views of a value per parameter: the weights' by predictor and gate, and the map's."""
+    return values[: PREDICTORS * _GATES].reshape(PREDICTORS, _GATES), values[PREDICTORS * _GATES :]
 
 
 def _surprise(log_odds: np.ndarray, signs: np.ndarray) -> np.ndarray:

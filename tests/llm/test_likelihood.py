@@ -124,6 +124,17 @@ def test_learned_weights_beat_equal_ones_on_new_text(spark, model):
     assert score_texts(text, model).first().score > score_texts(text, unlearned).first().score
 
 
+def test_the_mixer_learns_from_every_byte_and_alike_in_any_partitions(spark):
+    texts = [" ".join(f"{zlib.crc32(b'%d' % i):x} the fox" for i in range(30_000)), *TRAINING[:60]]
+    coded_bytes = sum(len(events) for text in texts for _, events in tokens_of(text))
+    one, other = (
+        learn_language_model(documents(spark, texts).repartition(n)).contexts.mixer for n in (1, 5)
+    )
+    # Each of a byte's eight decisions uses five weights and one entry of the map.
+    assert one.uses.sum() == coded_bytes * 8 * 6 and coded_bytes > 500_000
+    assert np.array_equal(one.parameters, other.parameters)
+
+
 def test_a_text_s_own_words_get_cheaper_as_it_goes(spark, model):
     texts = documents(spark, [prose(777, 50), f"{prose(777, 50)} {prose(777, 50)}"])
     once, twice = (row.score for row in by_id(score_texts(texts, model)))
