@@ -1,8 +1,10 @@
-"""Local sequence alignment within a band of diagonals."""
+"""Local sequence alignment within a band of diagonals, and chains of such alignments."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+
+import numpy as np
 
 _MATCH, _MISMATCH, _GAP = 3, -1, -1
 
@@ -38,3 +40,38 @@ def align_in_band(
         else:
             k -= 1
     return total, matched[::-1]
+
+
+def chain_alignments(
+    parts: Sequence[list[tuple[int, int]]], band: int, least_pairs: int
+) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+    """The score and the pairs of each chain through the parts that is in order in both sequences.
+
+    A chain may pass from one part to another at any pair, so where they overlap nothing counts
+    twice. That costs as much as the gap, but at least a gap of ``band``, which keeps stray phrases
+    out, and at most ``band`` matches, so that a longer part is reached over any distance. Only
+    ``least_pairs`` other matched places in between, enough for another copy, keep two parts apart.
+    """
+    nodes = sorted((j, i, part) for part, pairs in enumerate(parts) for i, j in pairs)
+    text, template, owners = np.array(nodes).T
+    ranks = np.unique(text, return_inverse=True)[1]
+    firsts, ends = np.searchsorted(ranks, [ranks - least_pairs, ranks])
+    scores, previous = np.full(len(nodes), _MATCH), np.full(len(nodes), -1)
+    for node, (j, i, part) in enumerate(nodes):
+        # The nearest comes first, and so wins a tie.
+        before = np.arange(ends[node] - 1, firsts[node] - 1, -1)
+        before = before[template[before] < i]
+        gaps = _GAP * (np.maximum(j - text[before], i - template[before]) - 1)
+        jumps = gaps.clip(-_MATCH * band, _GAP * band)
+        reached = scores[before] + np.where(owners[before] == part, gaps, jumps)
+        if reached.max(initial=0) > 0:
+            scores[node], previous[node] = reached.max() + _MATCH, before[reached.argmax()]
+
+    used = np.zeros(len(nodes), bool)
+    for last in np.argsort(-scores, kind="stable"):
+        pairs, node = [], last
+        while node >= 0 and not used[ranks[node]]:
+            pairs.append((int(template[node]), int(text[node])))
+            used[ranks[node]], node = True, previous[node]
+        if len(pairs) >= least_pairs:
+            yield int(scores[last] - (scores[node] if node >= 0 else 0)), pairs[::-1]

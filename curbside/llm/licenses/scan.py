@@ -2,15 +2,16 @@
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) keeps the smallest hash of every few consecutive
 word n-grams, so a text and a template choose the same fingerprints wherever they agree. An inverted
-index of the templates' fingerprints gives hits. Enough hits on nearby diagonals make a candidate,
-which is aligned within that band to measure how much of the template is there, and where.
+index of the templates' fingerprints gives hits. Enough hits in a text make a candidate. Each
+cluster of them on nearby diagonals is aligned within that band, and the alignments are chained to
+measure how much of the template is there, and where.
 """
 
 from __future__ import annotations
 
 import itertools
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from curbside.broadcasting import broadcast_budget
-from curbside.llm.arrays import HashIndex, opens_run, run_hashes
+from curbside.llm.arrays import HashIndex, opens_run, run_bounds, run_hashes
 from curbside.llm.columns import with_fields
-from curbside.llm.licenses.alignment import align_in_band
+from curbside.llm.licenses.alignment import align_in_band, chain_alignments
 from curbside.llm.licenses.templates import COMMON_TEMPLATES, Template
 from curbside.llm.tasks import over_texts
 from curbside.llm.words import Words
@@ -42,6 +43,9 @@ _FINDINGS = pa.struct(
 # What the index spends on a template, at most, per character of its text.
 _INDEX_BYTES_PER_CHARACTER = 64
 
+# A score, and the matched places in the template and among the texts' words.
+_Alignment = tuple[int, list[tuple[int, int]]]
+
 
 @dataclass(frozen=True)
 class LicenseSearch:
@@ -51,7 +55,7 @@ class LicenseSearch:
     window: int = 2
     """Any ``gram_words + window - 1`` words in common share a fingerprint."""
     band: int = 12
-    """How many words may be added or dropped in one place."""
+    """How many words may be added or dropped in one place before a match falls into parts."""
 
 
 class _Match(NamedTuple):
@@ -92,12 +96,22 @@ class TemplateIndex:
         """A row of findings for each text."""
         words = Words.folded(texts)
         found: list[list[_Match]] = [[] for _ in range(len(texts))]
-        for text, template, diagonals in self._candidates(words):
-            found[text] += self._align(words, text, template, diagonals)
+        for text, candidates in itertools.groupby(self._candidates(words), lambda own: own[0]):
+            present = set(words.hashes[words.bounds[text] : words.bounds[text + 1]].tolist())
+            for _, template, diagonals in candidates:
+                shared = sum(map(present.__contains__, self._symbols[template]))
+                if shared >= self._needed(template):
+                    parts = list(self._align(words, text, template, diagonals))
+                    found[text] += self._matches(template, parts)
         return [self._findings(words, matches) for matches in found]
 
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int, list[int]]]:
-        """Texts with a template and the sorted diagonals of one cluster of its hits."""
+    def _needed(self, template: int) -> int:
+        """How many of the template's words a match must have."""
+        length = len(self._symbols[template])
+        return length - int(length * (1 - self._search.least_coverage))
+
+    def _candidates(self, words: Words) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Texts with a template and the sorted diagonals of its hits."""
         places, fingerprints = winnow(words, self._search.gram_words, self._search.window)
         asked, indexed = self._index.find(fingerprints)
         hits = np.stack(
@@ -108,46 +122,56 @@ class TemplateIndex:
             ]
         )
         diagonals, templates, texts = hits[:, np.lexsort(hits)]
-        opens = opens_run(texts, templates)
-        opens[1:] |= np.diff(diagonals) > self._search.band
-        bounds = np.append(np.flatnonzero(opens), len(opens))
-        for cluster in np.flatnonzero(np.diff(bounds) >= self._least_hits[templates[opens]]):
-            first, end = bounds[cluster : cluster + 2]
-            yield int(texts[first]), int(templates[first]), diagonals[first:end].tolist()
+        bounds = run_bounds(texts, templates)
+        for run in np.flatnonzero(np.diff(bounds) >= self._least_hits[templates[bounds[:-1]]]):
+            first, end = bounds[run : run + 2]
+            yield int(texts[first]), int(templates[first]), diagonals[first:end]
 
     def _align(
-        self, words: Words, text: int, template: int, diagonals: list[int]
-    ) -> Iterator[_Match]:
-        """Align a cluster band by band; one of notices that follow each other needs several."""
-        symbols = self._symbols[template]
-        slack = int(len(symbols) * (1 - self._search.least_coverage))
+        self, words: Words, text: int, template: int, diagonals: np.ndarray
+    ) -> Iterator[_Alignment]:
+        """The alignment in each band of hits, if it could be a match or add to one."""
+        symbols, needed = self._symbols[template], self._needed(template)
+        slack = len(symbols) - needed
         margin = min(self._search.band, slack)
-        for _, group in itertools.groupby(
-            diagonals, lambda d: (d - diagonals[0]) // (2 * slack + 1)
-        ):
-            band = list(group)
+        for band in _bands(diagonals, self._search.band, 2 * slack + 1):
             first = max(band[0] - margin, int(words.bounds[text]))
             end = min(band[-1] + margin + len(symbols), int(words.bounds[text + 1]))
             nearby = words.hashes[first:end].tolist()
-            if sum(map(set(nearby).__contains__, symbols)) < len(symbols) - slack:
-                continue
             score, pairs = align_in_band(
                 symbols, nearby, band[0] - margin - first, band[-1] + margin - first
             )
-            if len(pairs) >= len(symbols) - slack and _intact(
-                self._key_phrases[template], dict(pairs)
-            ):
-                yield _Match(score, template, [first + place for _, place in pairs])
+            if len(pairs) >= needed or score > self._search.band:
+                yield score, [(own, first + place) for own, place in pairs]
+
+    def _matches(self, template: int, parts: list[_Alignment]) -> list[_Match]:
+        """The alignments, and the chains of them, that cover enough of the template."""
+        needed = self._needed(template)
+
+        def covering(alignments: Iterable[_Alignment]) -> list[_Match]:
+            return [
+                _Match(score, template, [place for _, place in pairs])
+                for score, pairs in alignments
+                if len(pairs) >= needed and _intact(self._key_phrases[template], dict(pairs))
+            ]
+
+        alone = covering(parts)
+        if len(parts) < 2:
+            return alone
+        chains = covering(chain_alignments([own for _, own in parts], self._search.band, needed))
+        holders = {place: match for match in sorted(alone) for place in match.places}
+        return alone + [chain for chain in chains if not _joins_copies(chain, holders)]
 
     def _findings(self, words: Words, matches: list[_Match]) -> tuple:
-        """Where matches overlap, the one with the highest score stands."""
+        """Where matches overlap, the highest score stands. One may lie in another's long gap."""
         taken, reported = set(), []
         for match in sorted(
             matches, key=lambda m: (-m.score, len(self._symbols[m.template]), m[1:])
         ):
             if taken.isdisjoint(match.places):
-                taken.update(range(match.places[0], match.places[-1] + 1))
-                runs = np.split(match.places, np.flatnonzero(np.diff(match.places) > 1) + 1)
+                for part in _clusters(match.places, self._search.band + 1):
+                    taken.update(range(part[0], part[-1] + 1))
+                runs = _clusters(match.places, 1)
                 spans = [words.character_span(run[0], run[-1] + 1) for run in runs]
                 coverage = len(match.places) / len(self._symbols[match.template])
                 reported.append(
@@ -169,6 +193,7 @@ def scan_licenses(
     A match has its ``license`` and ``template``, the ``coverage`` of the template's words, the
     code points from ``start`` up to ``end``, and the ``spans`` within those that match word for
     word. Case and punctuation don't count. Ties go to the shorter template, then the earlier.
+    A license with passages added or dropped is one match, if its parts together cover enough.
 
     A null, empty or unlicensed text has no matches, a null license and coverage 0. Repeated rows
     stay. Other columns pass through, and those named like the results are replaced. Nothing is
@@ -186,6 +211,24 @@ def scan_licenses(
     return with_fields(documents, findings, _FINDINGS.names)
 
 
+def _clusters(values: Sequence[int] | np.ndarray, step: int) -> list[np.ndarray]:
+    """Sorted values, cut wherever they rise by more than ``step``."""
+    return np.split(values, np.flatnonzero(np.diff(values) > step) + 1)
+
+
+def _bands(diagonals: np.ndarray, step: int, width: int) -> Iterator[list[int]]:
+    """Each cluster of diagonals in bands; one of notices that follow each other needs several."""
+    for cluster in _clusters(diagonals, step):
+        for first, end in itertools.pairwise(run_bounds((cluster - cluster[0]) // width)):
+            yield cluster[first:end].tolist()
+
+
+def _joins_copies(chain: _Match, holders: dict[int, _Match]) -> bool:
+    """Whether the chain takes places from two separate matches, each enough on its own."""
+    met = [holders[place].places for place in chain.places if place in holders]
+    return bool(met) and met[0][-1] < met[-1][0]
+
+
 def _bracketed(text: str) -> list[range]:
     """The word places of each phrase in square brackets."""
     bounds = Words.folded(pa.array(re.split(r"[\[\]]", text))).bounds.tolist()

@@ -74,6 +74,40 @@ def test_an_edited_text_has_less_coverage_and_several_spans(seed):
     assert not any("new" in text[start:end] for start, end in spans)
 
 
+def mit_sentences():
+    """The grant, the conditions and the disclaimer."""
+    return re.split("(?=subject to the)|(?=THE SOFTWARE IS)", wording(COMMON_TEMPLATES[0]))
+
+
+@pytest.mark.parametrize("added_words", [13, 30, 60, 5000])
+def test_a_license_with_a_passage_added_is_one_whole_match(added_words):
+    # The altered license is made up for the test.
+    grant, conditions, disclaimer = mit_sentences()
+    text = f"{grant}{conditions}{prose(3, added_words)} {disclaimer}"
+    ((license_id, _, coverage, start, end, spans),) = INDEX.scan(pa.array([text]))[0][2]
+    assert (license_id, coverage, start, end, len(spans)) == ("MIT", 1.0, 0, len(text) - 1, 2)
+
+
+@pytest.mark.parametrize("copies", [1, 3])
+def test_a_license_with_a_sentence_dropped_covers_the_rest(copies):
+    grant, _, disclaimer = mit_sentences()
+    matches = INDEX.scan(pa.array([f"{grant}{disclaimer} " * copies]))[0][2]
+    assert [(match[0], match[2]) for match in matches] == [("MIT", 138 / 163)] * copies
+
+
+def test_parts_count_once_in_order_within_a_text_and_hide_no_other_match():
+    # The altered licenses are made up for the test.
+    (grant, conditions, disclaimer), gap = mit_sentences(), f" {prose(3, 40)} "
+    assert licenses_in(disclaimer + gap + grant + conditions) == []
+    assert licenses_in((grant + conditions + gap) * 3) == []
+    assert [row[0] for row in INDEX.scan(pa.array([grant + conditions, disclaimer]))] == [None] * 2
+    inner = licenses_in(f"{grant}{conditions}{gap}All rights reserved.{gap}{disclaimer}")
+    assert inner == ["MIT", "LicenseRef-all-rights-reserved"]
+    whole = grant + conditions + disclaimer
+    assert licenses_in(whole[:-180] + gap + whole[180:]) == ["MIT"] * 2
+    assert licenses_in(f"Released under the{gap}the MIT") == []
+
+
 def test_look_alikes_and_fragments_are_no_match_but_each_repeat_is():
     assert licenses_in("Released under the Imaginary License. All wrongs reserved.") == []
     assert licenses_in("licensed under the GNU General Public License, version 9") == []
