@@ -1,11 +1,13 @@
 """Keeping one row of several, by aggregation.
 
 An aggregate reduces the rows of a key inside each task before the shuffle, where a ranking window
-would send them all, however many, to a single task.
+would send them all, however many, to a single task. Whole rows are mostly distinct, though, so a
+task would hold all that it reads. Those are dealt out first, unless they have very many copies.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +16,9 @@ from pyspark.sql.types import DoubleType
 
 from curbside.functions.sql_text import identifier
 
+ROWS_PER_TASK = 500_000
+
+_SLOTS_PER_TASK = 64
 _SIGNS_PER_MASK = 63
 
 
@@ -38,7 +43,24 @@ def first_copies(rows: DataFrame, row_id: str, compared: Sequence[str]) -> DataF
     """Of rows that are equal in ``compared``, the one with the lowest id, and their ``copies``.
 
     Null equals null and 0.0 equals -0.0. The kept row has its own signs, and its other columns.
+
+    A task holds about ``ROWS_PER_TASK`` rows, whatever the size of the input and of its files. A
+    hash slot with more rows than that has a much copied one, and is reduced where it is read. At
+    most one slot in 64 can be so crowded. The rows are read several times, so best are stored ones.
     """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(rows.count() / ROWS_PER_TASK))
+    key = [identifier(name) for name in compared]
+    slot = F.pmod(F.xxhash64(*key), F.lit(tasks * _SLOTS_PER_TASK))
+    sizes = rows.groupBy(slot.alias("slot")).count()
+    crowded = [row.slot for row in sizes.where(F.col("count") > ROWS_PER_TASK).collect()]
+
+    dealt = rows.where(~slot.isin(crowded)).repartition(tasks, *key)
+    in_place = rows.where(slot.isin(crowded))
+    return _reduce_copies(dealt, row_id, compared).union(_reduce_copies(in_place, row_id, compared))
+
+
+def _reduce_copies(rows: DataFrame, row_id: str, compared: Sequence[str]) -> DataFrame:
     masks, columns = zero_signs(rows, compared)
     known = {name.lower() for name in (row_id, *compared, "copies")}
     if others := [identifier(name) for name in rows.columns if name.lower() not in known]:

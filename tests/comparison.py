@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from curbside.session import session_settings
 from curbside.sources.dataset import TABLE_SCHEMAS, table_path
 
 
@@ -68,3 +69,18 @@ def rows_scanned(rows: DataFrame) -> int:
     rows.collect()
     scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
     return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
+def step_counts(rows: DataFrame, step: str, metric: str) -> list[tuple[int, int]]:
+    """Run a plan, and give a metric's total and the partitions of each step of that name."""
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        planned = rows.select("*")
+        planned.collect()
+    nodes = [planned._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+    return [
+        (node.metrics().apply(metric).value(), node.execute().getNumPartitions())
+        for node in nodes
+        if node.nodeName() == step
+    ]

@@ -10,6 +10,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from curbside.operators import dedupe
 from curbside.operators.chains import trace_chains
 from curbside.operators.dedupe import first_copies
 from curbside.operators.overlap import daily_peaks
@@ -22,7 +23,7 @@ from curbside.plans.reports.zone_report import label_trips
 from curbside.schemas import DROPOFF_KEY, DROPOFF_TIME, PICKUP_KEY, PICKUP_TIME, ROUTE, TRIP_TIMES
 from curbside.scratch import Scratch
 from curbside.sources.dataset import read_trips
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, step_counts
 from tests.datasets import GAP_NIGHT, at
 
 
@@ -91,6 +92,32 @@ def test_the_first_copy_keeps_the_sign_of_its_zero(spark):
     assert repr(tuple(kept)) == "(1, -0.0, 0.0, 2)"
 
 
+@pytest.mark.parametrize("count", [6_000, 30_000])
+def test_no_task_holds_a_large_split_while_copies_are_removed(spark, monkeypatch, count):
+    monkeypatch.setattr(dedupe, "ROWS_PER_TASK", 1_000)
+    rows = spark.range(count, numPartitions=2).selectExpr("id", "if(id % 3 = 0, 0, id) AS a")
+    kept = first_copies(rows, "id", ["a"])
+    expected = [(0, 0, count // 3), *((n, n, 1) for n in range(count) if n % 3)]
+    assert_rows(kept, expected)
+    held = step_counts(kept, "HashAggregate", "numOutputRows")
+    assert max(groups / tasks for groups, tasks in held) <= 1_000
+    shuffled = step_counts(kept, "Exchange", "shuffleRecordsWritten")
+    # The much copied row leaves each of the two splits only once.
+    assert sum(records for records, _ in shuffled) == len(expected) + 1
+
+
+@pytest.mark.parametrize("rows_per_task", [1, 2, 100])
+def test_copies_meet_however_the_rows_are_dealt(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(dedupe, "ROWS_PER_TASK", rows_per_task)
+    values = [(-0.0, "N"), (0.0, "N"), (0.0, "N"), (0.0, "n"), (0.0, "N "), (None, None)]
+    values += [(None, None), (math.nan, None), (-math.nan, None)]
+    numbered = [(n, *value, f"note {n}") for n, value in enumerate(values)]
+    rows = spark.createDataFrame(numbered, "id bigint, `a.b` double, slot string, note string")
+    kept = first_copies(rows, "id", ["a.b", "slot"]).collect()
+    expected = [(*numbered[n], copies) for n, copies in {0: 3, 3: 1, 4: 1, 5: 2, 7: 2}.items()]
+    assert repr(sorted(map(tuple, kept))) == repr(expected)
+
+
 def test_a_peak_can_be_carried_over_from_the_day_before(spark):
     spans = [
         ("2021-03-01 23:00", "2021-03-02 03:00"),
